@@ -1,0 +1,38 @@
+"""The inputs that most queries start from."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kerbline.folders import scratch_folder
+from kerbline.operators.motion import kinematics
+from kerbline.operators.readings import dedupe_readings, newest_time_us, rows_needed_since
+from kerbline.sources.tables import read_table
+
+
+def landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "readings")
+
+
+def readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dedupe_readings(landed(spark, data_dir))
+
+
+def roads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "roads")
+
+
+def now_us(rows: DataFrame) -> int:
+    """The newest reading serves as the clock. Without readings any moment will do."""
+    return newest_time_us(rows) or 0
+
+
+def recent_kinematics(spark: SparkSession, data_dir: str, reach_us: int) -> tuple[DataFrame, int]:
+    """Kinematics that are right for the last ``reach_us`` before the clock, and that clock."""
+    rows = landed(spark, data_dir)
+    as_of_us = now_us(rows)
+    return kinematics(dedupe_readings(rows_needed_since(rows, as_of_us - reach_us))), as_of_us
+
+
+def output(spark: SparkSession, out_dir: str | None, label: str) -> str:
+    return out_dir or scratch_folder(spark, label).path
