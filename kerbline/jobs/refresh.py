@@ -17,7 +17,7 @@ from kerbline.operators.danger import dangerous_driving
 from kerbline.operators.motion import kinematics
 from kerbline.operators.readings import newest_time_us
 from kerbline.operators.replay import scheduled_passes
-from kerbline.operators.reports import REPORTS
+from kerbline.operators.reports import REPORTS, list_digest
 from kerbline.operators.roads import road_stats
 from kerbline.operators.speeding import banned_vehicles
 from kerbline.operators.travel import top_vehicles
@@ -28,6 +28,16 @@ from kerbline.sources.changelog import ChangeLog
 from kerbline.sources.keyed_store import REJECTED_RECORD, parse_keyed_records, rejected_records, stored_readings
 from kerbline.sources.results import ResultStore
 
+# The column that stands for an entry of each list in the digest.
+_FIGURES = {
+    "list_over_speed": "speed",
+    "list_collisions_risk": "speed",
+    "top_100": "n_roads",
+    "list_banned_cars": "count_speeding",
+    "list_roads": "mean_speed",
+    "list_dangerous_cars": "risk_i",
+}
+
 
 def live_lists(flagged: DataFrame) -> dict[str, DataFrame]:
     """The two live lists of a snapshot with collision flags. Vehicles at risk are listed in road order."""
@@ -87,6 +97,12 @@ def refresh_all(readings: DataFrame, store: ResultStore, as_of_us: int | None =
     return True
 
 
+def digest(store: ResultStore) -> DataFrame:
+    """All that is published, as one row per list entry and one, with an empty ``item``, per count."""
+    counts = store.counts().selectExpr("metric", "''", "double(metric_value)", "stamp_us")
+    return list_digest(store.lists(), _FIGURES).union(counts)
+
+
 def quarantine(spark: SparkSession, root: str) -> ChangeLog:
     """The invalid records that the keyed store held when it was last loaded."""
     return ChangeLog(spark, f"{root}/rejected_records", REJECTED_RECORD, ["record_key"])

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +61,15 @@ def report(rows: DataFrame, name: str, whole: bool = False) -> DataFrame:
     return (ordered.limit(PREVIEW_ROWS) if shown.previewed and not whole else ordered).select(*shown.columns)
 
 
+def list_digest(lists: Mapping[str, DataFrame], figures: Mapping[str, str]) -> DataFrame:
+    """Stamped lists as one table: ``result_name``, the plate or road (``item``), one ``figure`` and ``stamp_us``."""
+    entries = [
+        rows.select(F.lit(name), REPORTS[name].columns[0], F.col(figures[name]).cast("double"), "stamp_us")
+        for name, rows in lists.items()
+    ]
+    return reduce(DataFrame.union, entries).toDF("result_name", "item", "figure", "stamp_us")
+
+
 def vehicle_lists(polls: DataFrame) -> DataFrame:
     """The rows and columns that the dashboard shows of each site's latest vehicle lists, numbered in text order."""
 

@@ -13,15 +13,17 @@ from kerbline.plans.joins import fan_out, row_salt
 _MAP_SIDE_LIMIT = 1000
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
-    """The first ``n`` rows of each key by ``order``, numbered from 1 in ``place``.
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, name: str = "place"
+) -> DataFrame:
+    """The first ``n`` rows of each key by ``order``, numbered from 1 in the column ``name``.
 
     No task receives more than ``n`` rows of a key from each upstream partition or salt.
     """
 
     def top(candidates: DataFrame, *groups: Column | str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-        return candidates.withColumn("place", place).where(F.col("place") <= n)
+        return candidates.withColumn(name, place).where(F.col(name) <= n)
 
     if n > _MAP_SIDE_LIMIT:
         rows = top(rows, *keys, row_salt(rows, fan_out(rows)))
@@ -30,7 +32,7 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], *versions: str) -> DataFrame:
     """The row of each key with the greatest ``versions``; a null version loses."""
-    return top_per_key(rows, keys, [F.desc(version) for version in versions], 1).drop("place")
+    return top_per_key(rows, keys, [F.desc(version) for version in versions], 1, "_age").drop("_age")
 
 
 def number_rows(rows: DataFrame, chunk: str, order: Sequence[str], name: str) -> DataFrame:

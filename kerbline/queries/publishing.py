@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +15,7 @@ from kerbline.sources.results import ResultStore
 from kerbline.sources.tables import read_table, stream_table
 from kerbline.streaming.monitor import Monitor
 
-# The column that stands for an entry of each list in a digest.
-_FIGURES = {
-    "list_over_speed": "speed",
-    "list_collisions_risk": "speed",
-    "top_100": "n_roads",
-    "list_banned_cars": "count_speeding",
-    "list_roads": "mean_speed",
-    "list_dangerous_cars": "risk_i",
-}
+# The historical lists, and the column that stands for an entry of each.
 _HISTORICAL_FIGURES = {
     "top_100": "n_roads",
     "list_banned_cars": "count_speeding",
@@ -37,25 +28,11 @@ def _store(spark: SparkSession, out_dir: str | None) -> ResultStore:
     return ResultStore(spark, _inputs.output(spark, out_dir, "results"))
 
 
-def _list_digest(lists: Mapping[str, DataFrame], figures: Mapping[str, str]) -> DataFrame:
-    """One row per list entry: the plate or road that it is about, one figure, and the stamp."""
-    entries = [
-        rows.selectExpr(f"'{name}' AS result_name", f"{rows.columns[0]} AS item", f"double({figures[name]}) AS figure", "stamp_us")
-        for name, rows in lists.items()
-    ]
-    return reduce(DataFrame.union, entries)
-
-
-def _digest(store: ResultStore) -> DataFrame:
-    counts = store.counts().selectExpr("metric", "''", "double(metric_value)", "stamp_us")
-    return _list_digest(store.lists(), _FIGURES).union(counts)
-
-
 def refresh_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One full pass from the keyed store to the ten published results."""
     store = _store(spark, out_dir)
     refresh.refresh_from_store(read_table(spark, data_dir, "keyed_records"), store)
-    return _digest(store)
+    return refresh.digest(store)
 
 
 def refresh_live(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -70,7 +47,7 @@ def refresh_historical(spark: SparkSession, data_dir: str, out_dir: str | None =
     store = _store(spark, out_dir)
     refresh.refresh_historical(_inputs.readings(spark, data_dir), store)
     seen = {name: reports.flagged(rows, name) for name, rows in store.lists(list(_HISTORICAL_FIGURES)).items()}
-    return _list_digest(seen, _HISTORICAL_FIGURES)
+    return reports.list_digest(seen, _HISTORICAL_FIGURES)
 
 
 def refresh_loop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -81,8 +58,7 @@ def refresh_loop(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the messages into stored kinematics, keeping all ten published results current."""
     job = Monitor(spark, _inputs.output(spark, out_dir, "monitor"))
-    job.drain(stream_table(spark, data_dir, "messages"))
-    return _digest(job.results)
+    return job.drain(stream_table(spark, data_dir, "messages"))
 
 
 def publish_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

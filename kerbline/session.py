@@ -12,6 +12,10 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
+    # A refresh runs the same few hundred generated classes again and again, more than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Each stream would otherwise get a class loader of its own, and compile all those classes once more.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression costs more than a small micro-batch does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -21,3 +25,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Return a session with the package's defaults. Without ``master``, ``spark-submit`` decides it."""
     builder = SparkSession.builder.appName("kerbline").config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Return a session on this machine, sized for tables of up to a few gigabytes."""
+    sized = {
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": (
+            "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+            "-XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -Xms2g"
+        ),
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.buffer.pageSize": "2m",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session(f"local[{cores}]", {**sized, **(settings or {})})

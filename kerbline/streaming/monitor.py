@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions.clock import micros
 from kerbline.jobs.kinematics import KinematicsTable
-from kerbline.jobs.refresh import publish_snapshot, verdict_lists
+from kerbline.jobs.refresh import digest, publish_snapshot, verdict_lists
 from kerbline.operators.danger import verdict_reach_us
 from kerbline.operators.live import current_vehicles
 from kerbline.plans.staging import run_together
@@ -62,5 +62,5 @@ class Monitor(StreamJob):
         publish_snapshot(self.results, current_vehicles(recent, as_of_us, rules.live_s), rules, lists)
 
     def result(self) -> DataFrame:
-        """The four counts. The lists are in ``results``."""
-        return self.results.counts()
+        """A digest of the ten results. The whole lists are in ``results``."""
+        return digest(self.results)

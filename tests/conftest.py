@@ -4,7 +4,9 @@ import os
 
 import pytest
 
-from kerbline.session import build_session
+from kerbline.session import local_session
+from tests import awkward
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -12,17 +14,28 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-        "spark.driver.memory": "6g",
-        "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[*]", settings)
-    yield session
-    session.stop()
+    return local_session(os.cpu_count(), "6g", settings)
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables() -> dict[str, list[dict]]:
+    return awkward.tables(seed=int(os.environ.get("KERBLINE_TEST_SEED", "1")))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory, awkward_tables) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
