@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import DAY_US, micros, utc_date
-from kerbline.operators.readings import dedupe_readings, working_set
-from kerbline.plans.joins import merge_rows
-from kerbline.plans.staging import run_together, write_and_read
+from kerbline.operators.readings import dedupe_into_tracks, dedupe_readings, working_set
+from kerbline.plans.joins import merge_rows, prefilter
+from kerbline.plans.staging import materialize, run_together, write_and_read
 from kerbline.rules import DangerRule
 from kerbline.schemas import DATE, LANDED_READING, LONG, READING, READING_FIELDS, READING_KEY, schema
 from kerbline.sources.changelog import ChangeLog
@@ -32,7 +32,7 @@ class ReadingHistory:
 
     def store(self, landed: DataFrame) -> None:
         """Compact landed rows into the table. Storing the same rows again writes nothing."""
-        self.readings.upsert(self.readings.next_batch(), _dated(dedupe_readings(landed)), clustered=True)
+        self.readings.upsert(self.readings.next_batch(), _dated(dedupe_into_tracks(landed)), clustered=True)
 
     def ingest(self, batch_id: int, messages: DataFrame) -> None:
         """Add a micro-batch of raw messages. Nothing stored is read, so the cost does not grow with the history."""
@@ -45,16 +45,17 @@ class ReadingHistory:
 
     def merge(self, messages: DataFrame) -> DataFrame:
         """Lay a batch of raw messages over the table. Returns every reading with the ``action`` taken on it."""
-        batch_id = self.readings.next_batch()
-        parsed = parse_messages(messages)
-        merged = merge_rows(self.readings.read(), _valid_readings(parsed), READING_KEY, READING_FIELDS)
-        changed = _dated(merged.where("action IN ('inserted', 'updated')"), revision=batch_id + 1)
-        run_together(
+        parsed, stored = parse_messages(messages), self.readings.read()
+        _, incoming = run_together(
             self.spark,
             lambda: self.rejects.upsert(self.rejects.next_batch(), rejected_messages(parsed)),
-            lambda: self.readings.append(batch_id, changed, clustered=True),
+            lambda: materialize(_valid_readings(parsed)),
         )
-        return merged.select(*READING.names, "action")
+        batch_id = self.readings.next_batch()
+        compared = merge_rows(prefilter(stored, incoming, READING_KEY), incoming, READING_KEY, READING_FIELDS)
+        changed = compared.where("action IN ('inserted', 'updated')")
+        self.readings.append(batch_id, _dated(changed, revision=batch_id + 1), clustered=True)
+        return merge_rows(stored, incoming.select(*READING.names), READING_KEY, READING_FIELDS)
 
     def scan(self, as_of_us: int | None = None) -> DataFrame:
         """The stored readings, or those up to ``as_of_us``, in which case later dates are not opened."""

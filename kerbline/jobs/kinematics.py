@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import HOUR_US, MINUTE_US, floor_to, periods_touched
-from kerbline.operators.readings import dedupe_readings, identified
+from kerbline.operators.readings import dedupe_into_tracks, dedupe_readings, identified
 from kerbline.operators.repair import REPAIRABLE, first_kinematics, repair_kinematics
 from kerbline.plans.ranking import newest_per_key, top_per_key
 from kerbline.plans.staging import staged
@@ -48,16 +48,16 @@ class KinematicsTable:
 
     def merge(self, batch_id: int, landed: DataFrame) -> DataFrame:
         """Take in landed rows as batch ``batch_id``, and return the rows that this wrote."""
-        readings = dedupe_readings(landed.select(*READING.names, "seq"))
+        landed = landed.select(*READING.names, "seq")
         previous = self.rows.last_batch(before=batch_id)
         if previous is None:
-            self.rows.append(batch_id, with_block(first_kinematics(readings)))
+            self.rows.append(batch_id, with_block(first_kinematics(dedupe_into_tracks(landed))))
         elif self.rows.last_batch() != batch_id:
             self._update_block_ends(previous)
             with staged(blocks_around(identified(landed))) as touched:
                 ends = self._block_ends.read(matching=touched.select("car_plate")).drop("place").distinct()
                 nearby = self.rows.read(batch_id, touched).unionByName(ends.join(touched, list(BLOCK), "left_anti"))
-                self.rows.append(batch_id, with_block(repair_kinematics(nearby, readings)))
+                self.rows.append(batch_id, with_block(repair_kinematics(nearby, dedupe_readings(landed))))
         return self.rows.changes(batch_id)
 
     def replaced(self, batch_id: int) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.models.linear import LinearModel, fit_least_squares
-from kerbline.operators.motion import TRACK, cells_moved, elapsed_s, is_jump, stays_on_road
+from kerbline.operators.motion import cells_moved, elapsed_s, is_jump, stays_on_road
+from kerbline.operators.readings import TRACK
 from kerbline.plans.joins import lookup
 from kerbline.plans.series import with_previous
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from kerbline.functions.clock import micros, seconds_between
 from kerbline.functions.traffic import holds
 from kerbline.models.linear import LinearModel, fit_least_squares, fit_logistic
-from kerbline.operators.motion import TRACK, cells_moved, elapsed_s, is_jump
+from kerbline.operators.motion import cells_moved, elapsed_s, is_jump
+from kerbline.operators.readings import TRACK
 from kerbline.operators.travel import trips
 from kerbline.plans.joins import lookup
 from kerbline.plans.runs import Measure

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.operators.motion import TRACK, cells_moved, elapsed_s, is_jump, stays_on_road
+from kerbline.operators.motion import cells_moved, elapsed_s, is_jump, stays_on_road
+from kerbline.operators.readings import TRACK
 from kerbline.operators.travel import trips
 from kerbline.plans import runs
 from kerbline.plans.joins import lookup

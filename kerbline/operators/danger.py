@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.clock import micros
 from kerbline.functions.traffic import holds
 from kerbline.operators.live import is_live
-from kerbline.operators.motion import TRACK
+from kerbline.operators.readings import TRACK
 from kerbline.plans.series import trailing_sum, with_lookback
 from kerbline.rules import LIVE_S, DangerRule
 from kerbline.schemas import LISTS

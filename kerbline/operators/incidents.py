@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.clock import SECOND_US, floor_to, micros, periods_touched
 from kerbline.operators.live import on_carriageway
-from kerbline.operators.motion import TRACK
-from kerbline.operators.readings import identified
+from kerbline.operators.readings import TRACK, identified
 from kerbline.operators.travel import time_span, without_silence
 from kerbline.plans import runs
-from kerbline.plans.joins import lookup
+from kerbline.plans.joins import lookup, prefilter
 from kerbline.plans.series import with_chain_start
 from kerbline.rules import STANDSTILL_S
 from kerbline.schemas import CELL
@@ -62,7 +61,7 @@ def approaching_vehicles(readings: DataFrame, stops: DataFrame, within_cells: in
     """For each standstill, the other plates that were at most ``within_cells`` behind it in its lane meanwhile.
 
     The ranges of time and position become equality keys: a reading meets only the standstills that cover its
-    few seconds and its stretch of the lane.
+    few seconds and its stretch of the lane. Most readings are near none, and are dropped before the shuffle.
     """
     cell = F.col("stopped_cell")
     zones = (
@@ -79,9 +78,11 @@ def approaching_vehicles(readings: DataFrame, stops: DataFrame, within_cells: in
         floor_to("time_us", _MATCH_PERIOD_US).alias("period_us"),
         floor_to(F.col("car_length").cast("long"), within_cells).alias("stretch"),
     )
+    zone = ["road_name", "car_lane", "period_us", "stretch"]
     gap = cell - F.col("car_length")
     return (
-        placed.join(zones, ["road_name", "car_lane", "period_us", "stretch"])
+        prefilter(placed, zones, zone)
+        .join(zones, zone)
         .where("car_plate <> stopped_plate AND time_us BETWEEN start_us AND end_us")
         .where(gap.between(1, within_cells))
         .groupBy("stopped_plate", "start_us", "car_plate", "road_name")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.clock import micros
 from kerbline.functions.traffic import at_exit, holds, is_over_speed, is_stopped
 from kerbline.operators.motion import MOTION_DEPTHS, with_motion
-from kerbline.operators.readings import dedupe_readings, latest_readings, rows_needed_since
+from kerbline.operators.readings import dedupe_readings, latest_readings, rows_for_latest_motion
 from kerbline.plans.ranking import newest_per_key
 from kerbline.plans.series import Series, previous_name, with_previous
 from kerbline.rules import LIVE_S, TWO_SECOND_RULE, CollisionRule
@@ -32,7 +32,7 @@ def current_vehicles(readings: DataFrame, as_of_us: int, live_s: float = LIVE_S)
 
 def live_snapshot(landed: DataFrame, as_of_us: int, live_s: float = LIVE_S) -> DataFrame:
     """``current_vehicles`` of the kinematics, straight from landed rows: only three readings a plate are used."""
-    needed = rows_needed_since(landed.where(F.col("time_us") <= as_of_us), as_of_us - micros(live_s))
+    needed = rows_for_latest_motion(landed.where(F.col("time_us") <= as_of_us), as_of_us - micros(live_s))
     newest_first = Window.partitionBy("car_plate").orderBy(F.desc("time_us"))
     before = {
         previous_name(column, back): F.lead(column, back).over(newest_first)
@@ -53,6 +53,7 @@ def with_follower(current: DataFrame, moment: Sequence[str] = ()) -> DataFrame:
         keys=(*moment, "road_name", "car_lane", "_has_speed"),
         order=("car_length", "car_plate"),
         slice="struct(car_length, left(car_plate, 2))",
+        sparse=True,
     )
     lined_up = with_previous(
         current.withColumn("_has_speed", F.col("speed").isNotNull()), lane, car_plate=1, car_length=1, speed=1

@@ -7,15 +7,13 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import MINUTE_US, SECOND_US, micros, seconds_between, ticks_between
+from kerbline.functions.clock import SECOND_US, micros, seconds_between, ticks_between
 from kerbline.functions.traffic import holds
-from kerbline.plans.series import Series, previous_name, with_previous
+from kerbline.operators.readings import TRACK
+from kerbline.plans.series import previous_name, with_previous
 from kerbline.rules import LIVE_S, SMOOTHING_S
 from kerbline.schemas import KINEMATICS, READING
 
-# A plate's readings in time order, handled a minute at a time.
-TRACK = Series(keys=("car_plate",), order=("time_us",), slice=f"time_us - pmod(time_us, {MINUTE_US})")
-
 # How far back ``with_motion`` looks at each column.
 MOTION_DEPTHS = {"time_us": 1, "car_length": 2, "car_lane": 1}
 

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import MINUTE_US, floor_to, micros
-from kerbline.operators.motion import TRACK
-from kerbline.operators.readings import LATE_S, dedupe_readings, delay_us, identified, is_late
+from kerbline.operators.readings import LATE_S, TRACK, dedupe_readings, delay_us, identified, is_late
 from kerbline.plans.joins import lookup
 from kerbline.plans.series import Series, with_previous, with_quantile_slices, with_running_max
 

@@ -6,17 +6,24 @@ the last version of a report that has a plate and a time, so a plate has one rea
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import MINUTE_US, micros
+from kerbline.functions.clock import MINUTE_US, SECOND_US, micros
 from kerbline.functions.traffic import holds
 from kerbline.plans.joins import lookup, prefilter
 from kerbline.plans.ranking import newest_per_key, top_per_key
+from kerbline.plans.series import Series
+from kerbline.plans.skew import hot_key_test
 from kerbline.schemas import READING_KEY
 
 # A row that takes longer than this to arrive is late.
 LATE_S = 60
+# A plate's readings in time order, handled a minute at a time.
+TRACK = Series(keys=("car_plate",), order=("time_us",), slice=f"time_us - pmod(time_us, {MINUTE_US})")
+
+# Units report every few seconds at the least, so this span nearly always holds two readings of a moving vehicle.
+_CONTEXT_US = 10 * SECOND_US
 
 
 def identified(landed: DataFrame) -> DataFrame:
@@ -25,20 +32,44 @@ def identified(landed: DataFrame) -> DataFrame:
 
 
 def dedupe_readings(landed: DataFrame) -> DataFrame:
-    """One row per plate and time: the one with the highest ``seq``, whole. Copies are cut before the shuffle."""
+    """One row per plate and time: the one with the highest ``seq``, whole.
+
+    Copies are cut before the shuffle, and a later filter on time still reaches the scan.
+    """
     return newest_per_key(identified(landed), READING_KEY, "seq")
 
 
+def dedupe_into_tracks(landed: DataFrame) -> DataFrame:
+    """The rows of ``dedupe_readings``, laid out so that kinematics, trips and the like need no further shuffle.
+
+    This is the cheaper way through a whole history. A scan of plates and times looks for floods of copies, and
+    only those are cut before the shuffle.
+    """
+    landed = identified(landed)
+    is_flood = hot_key_test(landed, READING_KEY)
+    if is_flood is not None:
+        landed = landed.where(~is_flood).union(dedupe_readings(landed.where(is_flood)))
+    next_us = F.lead("time_us").over(TRACK.in_slice().orderBy("time_us", "seq"))
+    versions = TRACK.cut(TRACK.arrange(landed, "seq")).withColumn("_next_us", next_us)
+    return versions.where("_next_us IS DISTINCT FROM time_us").drop("_slice", "_next_us")
+
+
 def dedupe_with_versions(landed: DataFrame) -> DataFrame:
     """``dedupe_readings`` plus ``n_versions``, the number of times that the reading was sent."""
-    others = [column for column in landed.columns if column not in READING_KEY]
-    return (
-        identified(landed)
-        .distinct()
-        .groupBy(*READING_KEY)
-        .agg(F.max_by(F.struct(*others), "seq").alias("newest"), F.count("*").alias("n_versions"))
-        .select(*READING_KEY, "newest.*", "n_versions")
+    landed = identified(landed)
+    is_flood = hot_key_test(landed, READING_KEY)
+    by_seq = Window.partitionBy(*READING_KEY).orderBy("seq")
+    counted = (
+        (landed if is_flood is None else landed.where(~is_flood))
+        .withColumns({"n_versions": F.dense_rank().over(by_seq).cast("long"), "_next": F.lead("seq").over(by_seq)})
+        .where("_next IS NULL")
+        .drop("_next")
     )
+    if is_flood is None:
+        return counted
+    floods = landed.where(is_flood)
+    sizes = floods.groupBy(*READING_KEY).agg(F.count_distinct("seq").alias("n_versions"))
+    return counted.unionByName(dedupe_readings(floods).join(sizes, list(READING_KEY)))
 
 
 def newest_time_us(landed: DataFrame) -> int | None:
@@ -60,22 +91,31 @@ def latest_readings(readings: DataFrame, n: int) -> DataFrame:
     return top_per_key(readings, ["car_plate"], [F.desc("time_us")], n)
 
 
-def rows_needed_since(landed: DataFrame, since_us: int) -> DataFrame:
+def rows_for_motion_since(landed: DataFrame, since_us: int) -> DataFrame:
     """Narrow a long history to the rows that the motion of readings from ``since_us`` on can depend on.
 
-    A reading depends on its plate's previous two, however old. For most plates those lie in the minute before
-    ``since_us``. Older rows are kept only for the other plates, and the rest of the history is never shuffled.
+    A reading depends on its plate's previous two, however old. For most plates those are just before ``since_us``.
+    """
+    return _recent_rows(landed, since_us - _CONTEXT_US, F.col("time_us") < since_us, enough=2)
+
+
+def rows_for_latest_motion(landed: DataFrame, since_us: int) -> DataFrame:
+    """Narrow a long history to what holds the last three readings of each plate heard from since ``since_us``."""
+    return _recent_rows(landed, since_us, F.lit(True), enough=3)
+
+
+def _recent_rows(landed: DataFrame, from_us: int, counts: Column, enough: int) -> DataFrame:
+    """The rows from ``from_us`` on, and the older rows of those plates that lack ``enough`` times that count.
+
+    The rest of the history is scanned but never shuffled.
     """
     landed = identified(landed)
-    near = F.col("time_us") >= since_us - MINUTE_US
-    earlier = F.when(F.col("time_us") < since_us, F.col("time_us"))
-    newcomers = (
-        landed.where(near)
-        .groupBy("car_plate")
-        .agg(F.max("time_us").alias("last_us"), holds(F.min(earlier) < F.max(earlier)).alias("has_two_earlier"))
-        .where((F.col("last_us") >= since_us) & ~F.col("has_two_earlier"))
-    )
-    return landed.where(near).union(prefilter(landed.where(~near), newcomers, "car_plate"))
+    recent = landed.where(F.col("time_us") >= from_us)
+    # Each time sets one of 64 bits, which gives a lower bound on the distinct times without shuffling them.
+    time_bit = F.when(counts, F.expr("shiftleft(1L, hash(time_us))"))
+    wanting = recent.groupBy("car_plate").agg(F.bit_count(F.bit_or(time_bit)).alias("times"))
+    older = prefilter(landed.where(F.col("time_us") < from_us), wanting.where(~holds(F.col("times") >= enough)), ["car_plate"])
+    return recent.union(older)
 
 
 def working_set(readings: DataFrame, after_us: int) -> DataFrame:

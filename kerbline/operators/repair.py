@@ -7,17 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.traffic import holds, is_speeding
-from kerbline.operators.motion import MOTION_DEPTHS, TRACK, speed, with_motion
+from kerbline.functions.traffic import is_speeding
+from kerbline.operators.motion import MOTION_DEPTHS, speed, with_motion
+from kerbline.operators.readings import TRACK
 from kerbline.plans.series import with_previous
-from kerbline.schemas import BOOLEAN, KINEMATICS, LONG, READING, READING_FIELDS, READING_KEY, STRING, schema
+from kerbline.schemas import BOOLEAN, KINEMATICS, LONG, READING, READING_KEY, STRING, schema
 
 # ``seq`` decides between versions of a reading, ``fined`` marks the start of a speeding episode, and ``action``
 # says what the last repair did to the row's kinematics.
 REPAIRABLE = schema(KINEMATICS, seq=LONG, fined=BOOLEAN, action=STRING)
 
 _DEPTHS = {**MOTION_DEPTHS, "time_us": 2, "speed_limit": 1}
-_REPORTED = (*READING_FIELDS, "seq")
 _VALUES = tuple(name for name in KINEMATICS.names if name not in READING_KEY)
 _BOOKKEEPING = ("seq", "fined")
 
@@ -39,17 +39,23 @@ def repair_kinematics(stored: DataFrame, readings: DataFrame) -> DataFrame:
     row, if any, and the two on either side. ``action`` is 'inserted' or 'updated', or 'unchanged' where only
     ``seq`` or ``fined`` moves.
     """
-    old, new, arrived = F.col("old"), F.col("new"), F.col("arrived")
+    old = F.col("old")
 
     def differs(columns: Sequence[str]) -> Column:
         return F.struct(*columns) != F.struct(*[old[name].alias(name) for name in columns])
 
+    reported = [*READING.names, "seq"]
+    versions = stored.select(*reported, F.lit(True).alias("stored"), F.struct(*_VALUES, *_BOOKKEEPING).alias("old")).union(
+        readings.select(*reported, F.lit(False), F.lit(None))
+    )
+    # The last version of an instant wins, the stored one if they tie. An arrival that wins follows the stored one.
+    in_order = TRACK.in_slice().orderBy("time_us", "seq", "stored")
+    replaced = F.when(F.lag("time_us").over(in_order) == F.col("time_us"), F.lag("old").over(in_order))
     merged = (
-        stored.select(*READING_KEY, F.struct(*_VALUES, *_BOOKKEEPING).alias("old"))
-        .join(readings.select(*READING_KEY, F.struct(*_REPORTED).alias("new")), list(READING_KEY), "full")
-        .withColumn("arrived", new.isNotNull() & ~holds(old.seq >= new.seq))
-        .withColumns({name: F.when(arrived, new[name]).otherwise(old[name]) for name in _REPORTED})
-        .drop("new")
+        TRACK.cut(TRACK.arrange(versions, "seq", "stored"))
+        .withColumns({"old": F.coalesce(old, replaced), "next_us": F.lead("time_us").over(in_order)})
+        .where("next_us IS DISTINCT FROM time_us")
+        .withColumn("arrived", ~F.col("stored"))
     )
     affected = with_previous(merged, TRACK, arrived=2, **_DEPTHS).where("arrived OR prev_arrived OR prev2_arrived")
     action = F.when(old.isNull(), "inserted").when(differs(_VALUES), "updated").when(differs(_BOOKKEEPING), "unchanged")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from kerbline.functions.clock import SECOND_US, ceil_to, floor_to, micros, ticks_between
 from kerbline.functions.traffic import at_exit, holds
 from kerbline.operators.live import close_followers, live_counts, with_collision_risk
-from kerbline.operators.motion import TRACK, speed
-from kerbline.operators.readings import identified
+from kerbline.operators.motion import speed
+from kerbline.operators.readings import TRACK, identified
 from kerbline.plans.joins import prefilter
 from kerbline.plans.ranking import newest_per_key, top_per_key
 from kerbline.plans.series import with_previous
@@ -57,7 +57,7 @@ def scheduled_passes(
     )
     if after_us is not None:
         passes = passes.where(F.col("pass_us") > after_us)
-        visible = prefilter(visible, visible.where(F.col("time_us") > after_us - micros(rules.live_s)), "car_plate")
+        visible = prefilter(visible, visible.where(F.col("time_us") > after_us - micros(rules.live_s)), ["car_plate"])
     counts = _counts_per_tick(_latest_as_seen(visible), every_us, rules).withColumnRenamed("tick_us", "pass_us")
     return passes.join(counts, "pass_us", "left").fillna(0, list(COUNTS))
 

@@ -29,11 +29,16 @@ def road_stats(moving: DataFrame) -> DataFrame:
 
 
 def road_totals(moving: DataFrame) -> DataFrame:
-    """The sums behind ``road_stats``. Speeds are summed as decimals, so that taking a row back leaves no residue."""
+    """The sums behind ``road_stats``.
+
+    The whole parts of the speeds are summed apart and exactly, so that taking back a wild one leaves no residue.
+    """
+    speed = F.abs("speed")
     return moving.groupBy("road_name").agg(
         F.count("*").alias("n_readings"),
         F.count("speed").alias("n_speeds"),
-        F.sum(F.abs("speed").cast("decimal(28, 17)")).alias("speed_sum"),
+        F.sum(F.floor(speed)).alias("whole_speed_sum"),
+        F.sum(speed - F.floor(speed)).alias("fraction_speed_sum"),
         F.count_if(is_stopped()).alias("n_accidents"),
         F.count("road_length").alias("n_lengths"),
         F.sum("road_length").alias("length_sum"),
@@ -42,7 +47,8 @@ def road_totals(moving: DataFrame) -> DataFrame:
 
 def road_stats_from_totals(totals: DataFrame) -> DataFrame:
     """``road_stats``, with ``n_readings``, from ``road_totals``."""
-    mean_speed = F.try_divide(F.col("speed_sum").cast("double"), "n_speeds")
+    speed_sum = F.expr("IF(n_accidents = n_speeds, 0, whole_speed_sum + fraction_speed_sum)")
+    mean_speed = F.try_divide(speed_sum, "n_speeds")
     return totals.select(
         "road_name",
         "n_readings",

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.clock import MINUTE_US, micros
 from kerbline.functions.traffic import is_over_speed, is_speeding
-from kerbline.operators.motion import TRACK, speed
+from kerbline.operators.motion import speed
+from kerbline.operators.readings import TRACK
 from kerbline.plans import runs
 from kerbline.plans.ranking import top_per_key
 from kerbline.plans.series import trailing_sum, with_lookback, with_previous

@@ -7,10 +7,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import micros
+from kerbline.functions.clock import MINUTE_US, floor_to, micros
 from kerbline.functions.traffic import holds
-from kerbline.operators.motion import TRACK, cells_moved, elapsed_s, is_jump, speed, stays_on_road
+from kerbline.operators.motion import cells_moved, elapsed_s, is_jump, speed, stays_on_road
 from kerbline.operators.quality import is_flip
+from kerbline.operators.readings import TRACK
 from kerbline.plans.graphs import connected_components
 from kerbline.plans.joins import lookup
 from kerbline.plans.series import Series, with_previous, with_running_max, with_running_sum
@@ -20,33 +21,44 @@ from kerbline.schemas import CELL, READING_KEY
 
 # A vehicle that has not reported on a road for this long has left it.
 _LEG_GAP_S = 10
+# A plate is shared if this share of its readings in some minute clash. Faulty readings alone stay below it.
+_CLASH_SHARE = 0.02
 
 
 def split_shared_plates(readings: DataFrame) -> DataFrame:
-    """The readings of every shared plate, each with its vehicle's track and its true ``speed``.
+    """Every reading with its vehicle's ``track``, whether its plate is ``shared``, and its true ``speed``.
 
-    ``track_us``, the time of a track's first reading, tells a plate's tracks apart. Readings are first sorted
-    into legs, each one vehicle's way along one road, and the legs are then chained. Speeds are taken within legs
-    only. A reading without a road cannot be placed, and has neither track nor speed.
+    The readings of a shared plate are sorted into legs, each one vehicle's way along one road, and the legs are
+    chained into tracks named ``<plate>@<time of the first reading>``. Any other plate is its own track, and so
+    is what cannot be placed for want of a road. No speed is taken across roads or vehicles.
     """
-    shared = materialize(_of_shared_plates(readings.select(*READING_KEY, *CELL)))
-    placed = materialize(_with_leg(shared.where("road_name IS NOT NULL")))
+    screened = materialize(_screened(readings.select(*READING_KEY, *CELL)))
+    marked = lookup(screened, materialize(_shared_plates(screened)), ["car_plate"]).fillna(False, ["shared"])
+    to_split = F.col("shared") & F.col("road_name").isNotNull()
+
+    placed = materialize(_with_leg(marked.where(to_split).select(*READING_KEY, *CELL, "shared")))
     legs = placed.groupBy("car_plate", "leg_us").agg(F.max("time_us").alias("end_us"))
     chains = connected_components(_handovers(legs)).select("node.*", F.col("component.leg_us").alias("track_us"))
-    tracked = lookup(placed, materialize(chains), ["car_plate", "leg_us"])
-    return tracked.select(*shared.columns, F.coalesce("track_us", "leg_us").alias("track_us"), "speed").unionByName(
-        shared.where("road_name IS NULL"), allowMissingColumns=True
-    )
+    track = F.concat_ws("@", "car_plate", F.coalesce("track_us", "leg_us"))
+    columns = [*READING_KEY, *CELL, "shared", "speed"]
+    split = lookup(placed, materialize(chains), ["car_plate", "leg_us"]).select(*columns, track.alias("track"))
+    return split.union(marked.where(~to_split).select(*columns, "car_plate"))
 
 
-def _of_shared_plates(readings: DataFrame) -> DataFrame:
-    """The readings of plates that flip between two roads, or jump three times running on one."""
+def _screened(readings: DataFrame) -> DataFrame:
+    """Add the speed along the road, and ``clash``: a flip between roads, or the third jump running on one."""
     zigzags = F.lit(True)
     for back in range(3):
         zigzags &= stays_on_road(back) & is_jump(back)
-    suspects = with_previous(readings, TRACK, time_us=3, road_name=3, car_length=3).where(is_flip() | zigzags)
-    plates = materialize(suspects.select("car_plate", F.lit(True).alias("shared")).distinct())
-    return lookup(readings, plates, ["car_plate"]).where("shared").drop("shared")
+    return with_previous(readings, TRACK, time_us=3, road_name=3, car_length=3).select(
+        *readings.columns, F.when(stays_on_road(), speed()).alias("speed"), holds(is_flip() | zigzags).alias("clash")
+    )
+
+
+def _shared_plates(screened: DataFrame) -> DataFrame:
+    minutes = screened.groupBy("car_plate", floor_to("time_us", MINUTE_US))
+    clashing = minutes.agg(F.avg(F.col("clash").cast("int")).alias("share")).where(F.col("share") >= _CLASH_SHARE)
+    return clashing.select("car_plate", F.lit(True).alias("shared")).distinct()
 
 
 def _with_leg(readings: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.clock import MINUTE_US, floor_to, micros, seconds_between
 from kerbline.functions.traffic import at_exit, holds
-from kerbline.operators.motion import TRACK, elapsed_s
+from kerbline.operators.motion import elapsed_s
+from kerbline.operators.readings import TRACK
 from kerbline.plans import runs
 from kerbline.plans.series import with_chain_start, with_previous
 from kerbline.rules import LIVE_S, RANKING_SIZE

@@ -4,26 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MIN_FAN_OUT = 32
-# A key is hot if it holds this share of the rows, so there are at most 1 / _HOT_SHARE hot keys.
-_HOT_SHARE = 0.001
+from kerbline.plans.skew import fan_out, hot_key_test, row_salt
+
 # The number of values that keys are hashed to for a prefilter, which bounds its broadcast.
 _FILTER_SLOTS = 1 << 22
 
 
-def fan_out(rows: DataFrame) -> int:
-    """Into how many pieces to split a hot key: enough to reach every shuffle partition."""
-    return max(_MIN_FAN_OUT, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
-def row_salt(rows: DataFrame, salts: int) -> Column:
-    """A number below ``salts`` that depends only on the row, so a retried task sends it the same way."""
-    return F.pmod(F.xxhash64(*rows.columns), F.lit(salts)).cast("int")
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -38,11 +27,12 @@ def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFr
     """
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(keys), "left")
-    key_hash = F.xxhash64(*keys)
-    is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0])
-    salts = fan_out(rows)
-    salted = rows.withColumn("_salt", F.when(is_hot, row_salt(rows, salts)).otherwise(0))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    is_hot = hot_key_test(rows, keys)
+    if is_hot is None:
+        return rows.join(dimension, list(keys), "left")
+    salted = rows.withColumn("_salt", F.when(is_hot, row_salt(rows)).otherwise(0))
+    last_salt = F.when(is_hot, fan_out(rows) - 1).otherwise(0)
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(repeated, [*keys, "_salt"], "left").drop("_salt")
 
 
@@ -56,12 +46,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Keep every row whose ``key`` is in ``wanted``, and a few others, without shuffling ``rows``.
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep every row whose ``keys`` are in ``wanted``, and a few others, without shuffling ``rows``.
 
     Only hash slots are broadcast, so the broadcast has a fixed bound however many keys are wanted.
     """
-    slot = F.pmod(F.hash(key), F.lit(_FILTER_SLOTS))
+    slot = F.pmod(F.hash(*keys), F.lit(_FILTER_SLOTS))
     slots = wanted.select(slot.alias("_slot")).distinct()
     return rows.join(F.broadcast(slots), slot == F.col("_slot"), "left_semi")
 

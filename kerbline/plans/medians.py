@@ -4,37 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.plans.joins import fan_out, join_null_safe, row_salt
+from kerbline.plans.joins import join_null_safe, lookup
+from kerbline.plans.staging import materialize
 
 
 def aggregate_with_median(
-    rows: DataFrame, keys: Sequence[str], value: Column, name: str, *others: Column, accuracy: int = 10_000
+    rows: DataFrame, keys: Sequence[str], value: Column, name: str, *others: Column, accuracy: int = 2000
 ) -> DataFrame:
     """Group by ``keys`` and return the aggregates ``others``, then the exact median of ``value`` as ``name``.
 
-    Spark's ``median`` holds every distinct value of a group in one task's memory. So for groups of more than
-    ``accuracy`` rows, a mergeable sketch first finds two values that are sure to enclose the middle. Moving
-    all other values onto those two leaves the median as it is, with a few in ``accuracy`` still distinct.
+    Spark's ``median`` holds every distinct value of a group in one task's memory. So a mergeable sketch first
+    finds two values that are sure to enclose the middle. Moving all other values onto those two leaves the median
+    as it is, and only a few in ``accuracy`` distinct. These are counted, and ranked in a window, which can spill.
     """
-    salts = fan_out(rows)
-    valued = rows.withColumns({"_value": value, "_salt": row_salt(rows, salts)})
-    margin = min(0.5, 3 / accuracy)
-    bounds = (
-        valued.groupBy(*keys)
-        .agg(
-            F.count("_value").alias("_rows"),
-            F.percentile_approx("_value", [0.5 - margin, 0.5 + margin], accuracy).alias("_bounds"),
-        )
-        .where(F.col("_rows") > accuracy)
-        .select(*keys, "_bounds", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
-    )
-    exact, low, high = F.col("_value"), F.col("_bounds")[0], F.col("_bounds")[1]
-    enclosed = F.when(exact < low, low).when(exact > high, high).otherwise(exact)
-    return (
-        join_null_safe(valued, bounds, [*keys, "_salt"], "left")
+    rows = materialize(rows)
+    margin = min(0.5, 4 / accuracy)
+    sketched = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)
+    bounds = materialize(rows.groupBy(*keys).agg(sketched[0].alias("_low"), sketched[1].alias("_high")))
+
+    low, high = F.col("_low"), F.col("_high")
+    enclosed = F.when(value < low, low).when(value > high, high).otherwise(value)
+    ascending = Window.partitionBy(*keys).orderBy("_value")
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    medians = (
+        lookup(rows.where(value.isNotNull()), bounds, keys)
+        .groupBy(*keys, enclosed.alias("_value"))
+        .agg(F.count("*").alias("_rows"))
+        .withColumns({"_up_to": F.sum("_rows").over(ascending), "_all": F.sum("_rows").over(whole)})
+        .where("_all BETWEEN 2 * (_up_to - _rows) AND 2 * _up_to")
         .groupBy(*keys)
-        .agg(*others, F.median(enclosed).alias(name))
+        .agg(F.avg("_value").alias(name))
     )
+    return join_null_safe(rows.groupBy(*keys).agg(*others), medians, keys, "left") if others else medians

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.plans.joins import fan_out, row_salt
+from kerbline.plans.skew import row_salt
 
 # Up to this many rows per key, Spark applies a rank filter before the shuffle as well as after it.
 _MAP_SIDE_LIMIT = 1000
@@ -26,7 +26,7 @@ def top_per_key(
         return candidates.withColumn(name, place).where(F.col(name) <= n)
 
     if n > _MAP_SIDE_LIMIT:
-        rows = top(rows, *keys, row_salt(rows, fan_out(rows)))
+        rows = top(rows, *keys, row_salt(rows))
     return top(rows, *keys)
 
 

@@ -69,29 +69,26 @@ def fold_runs(rows: DataFrame, series: Series, run: Run, keep: Column | None = N
     """One row per maximal run that passes ``keep``: the keys, ``run.same``, the measures and the tallies."""
     (position,) = series.order
     keep = F.lit(True) if keep is None else keep
-    in_slice = series.in_slice()
     pieces = series.cut(rows).select(
         *series.keys,
         *run.same,
         *[measure.value.alias(name) for name, measure in run.measures.items()],
         *[F.lit(0).alias(name) for name in run.tallies],
         "_slice",
-        F.col("_slice").alias("_scope"),
         F.col(position).alias("_position"),
-        (F.lag(position).over(in_slice).isNull() | F.lead(position).over(in_slice).isNull()).alias("_at_seam"),
     )
     sliced_runs = (
-        _fold(pieces, series.keys, run, across_slices=False)
+        _fold(pieces, series.keys, "_slice", run, keep)
         .where(F.col("_at_seam") | keep)
         .withColumn("_scope", F.when(~F.col("_at_seam"), F.col("_slice")))
     )
-    whole_runs = _fold(sliced_runs, series.keys, run, across_slices=True)
+    whole_runs = _fold(sliced_runs, series.keys, "_scope", run, keep)
     return whole_runs.where(keep).select(*series.keys, *run.same, *run.measures, *run.tallies)
 
 
-def _fold(pieces: DataFrame, keys: Sequence[str], run: Run, across_slices: bool) -> DataFrame:
-    """Merge the neighbouring pieces of each ``_scope`` that belong to one run."""
-    window = Window.partitionBy(*keys, "_scope").orderBy("_position")
+def _fold(pieces: DataFrame, keys: Sequence[str], scope: str, run: Run, keep: Column) -> DataFrame:
+    """Merge the neighbouring pieces of each ``scope`` that belong to one run."""
+    window = Window.partitionBy(*keys, scope).orderBy("_position")
 
     def previous(name: str) -> Column:
         return F.lag(name).over(window)
@@ -99,19 +96,27 @@ def _fold(pieces: DataFrame, keys: Sequence[str], run: Run, across_slices: bool)
     joined = run.joins(previous) if run.joins else F.lit(True)
     for name in run.same:
         joined &= F.col(name) == previous(name)
-    if across_slices:
+    if scope != "_slice":
+        # Pieces of one slice that belong together are merged already.
         joined &= F.col("_slice") != previous("_slice")
 
     counted = {name: F.col(name) + F.when(joined & test(previous), 1).otherwise(0) for name, test in run.tallies.items()}
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    neighbours = {
+        "_opens": F.when(joined, 0).otherwise(1),
+        "_at_seam": previous("_position").isNull() | F.lead("_position").over(window).isNull(),
+    }
+    numbered = {
+        "_run": F.sum("_opens").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "_alone": F.col("_opens") + F.lead("_opens", 1, 1).over(window) == 2,
+    }
     return (
-        pieces.withColumns({**counted, "_opens": F.when(joined, 0).otherwise(1)})
-        .withColumn("_run", F.sum("_opens").over(so_far))
-        .groupBy(*keys, "_scope", "_run", *run.same)
+        pieces.withColumns({**counted, **neighbours})
+        .withColumns(numbered)
+        .where(F.expr("_at_seam OR NOT _alone") | keep)
+        .groupBy(*keys, scope, "_run", *run.same)
         .agg(
             *[measure.combine(name).alias(name) for name, measure in run.measures.items()],
             *[F.sum(name).alias(name) for name in run.tallies],
-            F.min("_slice").alias("_slice"),
             F.min("_position").alias("_position"),
             F.max("_at_seam").alias("_at_seam"),
         )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import periods_touched
-from kerbline.plans.joins import fan_out
+from kerbline.plans.skew import fan_out
 
 
 @dataclass(frozen=True)
@@ -24,23 +24,29 @@ class Series:
     """How rows line up. ``keys`` name a series and ``order`` is unique within it.
 
     ``slice`` is a SQL expression that never decreases along ``order``; rows of a series that agree on it are
-    handled together.
+    handled together. A series is ``sparse`` if most of its slices hold only a row or two.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     slice: str
+    sparse: bool = False
 
     def window(self, *within: Column | str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *within).orderBy(*self.order)
 
     def cut(self, rows: DataFrame) -> DataFrame:
-        """Label the rows with their slice. A caller's own ``in_slice`` windows then share the next shuffle."""
-        return rows if "_slice" in rows.columns else rows.withColumn("_slice", F.expr(self.slice))
+        """Label the rows with their slice, for windows that are ``in_slice``."""
+        return rows.withColumn("_slice", F.expr(self.slice))
 
     def in_slice(self) -> WindowSpec:
         return self.window("_slice")
 
+    def arrange(self, rows: DataFrame, *then: Column | str) -> DataFrame:
+        """Shuffle and sort the rows by slice. Later work inside slices then needs neither again."""
+        slices = [*self.keys, F.expr(self.slice)]
+        return rows.repartition(*slices).sortWithinPartitions(*slices, *self.order, *then)
+
 
 def with_quantile_slices(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add ``name``, which cuts the rows into slices of about equal size along a non-null numeric ``column``.
@@ -61,26 +67,29 @@ def with_previous(rows: DataFrame, series: Series, **depths: int) -> DataFrame:
     """Add earlier values of columns: ``x=2`` adds ``prev_x`` and ``prev2_x``, null where the series starts.
 
     Only the first few rows of a slice look outside it, and what they need is the last few rows of earlier
-    slices. Those rows alone meet in the window over the whole series. Both branches read the same shuffle.
+    slices. Those rows alone meet in the window over the whole series. The others bypass it on a branch that
+    reads the same shuffle or, where they are too few to be worth that, go along in windows of their own.
     """
-
-    def lags(window: WindowSpec) -> list[Column]:
-        return [
-            F.lag(column, back).over(window).alias(previous_name(column, back))
-            for column, depth in depths.items()
-            for back in range(1, depth + 1)
-        ]
-
-    reach = max(depths.values())
-    in_slice = series.in_slice()
-    marked = series.cut(rows).select(
-        *rows.columns,
-        *lags(in_slice),
-        F.lag(F.lit(False), reach, True).over(in_slice).alias("_opens"),
-        F.lead(F.lit(False), reach, True).over(in_slice).alias("_closes"),
+    backs = {previous_name(column, back): (column, back) for column in depths for back in range(1, depths[column] + 1)}
+
+    def lags(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.lag(column, back).over(window) for name, (column, back) in backs.items()}
+
+    reach, in_slice = max(depths.values()), series.in_slice()
+    marked = series.cut(rows).withColumns(
+        {
+            **lags(in_slice),
+            "_opens": F.lag(F.lit(False), reach, True).over(in_slice),
+            "_closes": F.lead(F.lit(False), reach, True).over(in_slice),
+        }
     )
-    seams = marked.where("_opens OR _closes").select(*rows.columns, *lags(series.window()), "_opens", "_closes")
-    return marked.where("NOT _opens").union(seams.where("_opens")).drop("_slice", "_opens", "_closes")
+    if series.sparse:
+        across = lags(series.window(F.expr("IF(_opens OR _closes, NULL, _slice)")))
+        mended = marked.withColumns({name: F.when(F.col("_opens"), across[name]).otherwise(F.col(name)) for name in backs})
+    else:
+        seams = marked.where("_opens OR _closes").withColumns(lags(series.window()))
+        mended = marked.where("NOT _opens").union(seams.where("_opens"))
+    return mended.drop("_slice", "_opens", "_closes")
 
 
 def with_running_max(rows: DataFrame, series: Series, value: Column, name: str) -> DataFrame:
@@ -111,7 +120,7 @@ def _with_running(
     )
     own = aggregate(value).over(series.in_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow))
     joined = sliced.join(openings, [*series.keys, "_slice"])
-    return joined.select(*rows.columns, combine(carried, own).alias(name)).drop("_slice")
+    return joined.select(*rows.columns, combine(carried, own).alias(name))
 
 
 def with_lookback(rows: DataFrame, time: str, width: int, reach: int, name: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.folders import scratch_folder
 from kerbline.operators.motion import kinematics
-from kerbline.operators.readings import dedupe_readings, newest_time_us, rows_needed_since
+from kerbline.operators.readings import dedupe_into_tracks, dedupe_readings, newest_time_us, rows_for_motion_since
 from kerbline.sources.tables import read_table
 
 
@@ -15,7 +15,7 @@ def landed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedupe_readings(landed(spark, data_dir))
+    return dedupe_into_tracks(landed(spark, data_dir))
 
 
 def roads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def recent_kinematics(spark: SparkSession, data_dir: str, reach_us: int) -> tupl
     """Kinematics that are right for the last ``reach_us`` before the clock, and that clock."""
     rows = landed(spark, data_dir)
     as_of_us = now_us(rows)
-    return kinematics(dedupe_readings(rows_needed_since(rows, as_of_us - reach_us))), as_of_us
+    return kinematics(dedupe_readings(rows_for_motion_since(rows, as_of_us - reach_us))), as_of_us
 
 
 def output(spark: SparkSession, out_dir: str | None, label: str) -> str:

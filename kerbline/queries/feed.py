@@ -94,11 +94,9 @@ def repair_kinematics(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def archive_old_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the history into a working table and an archive without changing any recent speed."""
-    as_of_us = _inputs.now_us(_inputs.landed(spark, data_dir))
-    root = _inputs.output(spark, out_dir, "tiers")
-    return history.archive_old_readings(_inputs.readings(spark, data_dir), root, as_of_us).select(
-        "car_plate", "time_us", "seq", "tier"
-    )
+    landed, root = _inputs.landed(spark, data_dir), _inputs.output(spark, out_dir, "tiers")
+    tiers = history.archive_old_readings(readings.dedupe_readings(landed), root, _inputs.now_us(landed))
+    return tiers.select("car_plate", "time_us", "seq", "tier")
 
 
 def audit_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.clock import micros
 from kerbline.functions.traffic import is_over_speed
 from kerbline.operators import live, motion, replay
+from kerbline.operators.readings import dedupe_readings
 from kerbline.queries import _inputs
 from kerbline.schemas import READING
 
@@ -19,7 +20,8 @@ def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot without motion, for which the scan can skip all but the last minute."""
-    return live.current_vehicles(_inputs.readings(spark, data_dir), _inputs.now_us(_inputs.landed(spark, data_dir)))
+    landed = _inputs.landed(spark, data_dir)
+    return live.current_vehicles(dedupe_readings(landed), _inputs.now_us(landed))
 
 
 def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch touches few dates or hours, so their files are written side by side instead of after a sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.ui.enabled": "false",
     # A refresh runs the same few hundred generated classes again and again, more than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "4000",

@@ -7,14 +7,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from kerbline.functions.clock import HOUR_US, floor_to
 from kerbline.jobs.kinematics import KinematicsTable
 from kerbline.operators import roads
 from kerbline.operators.readings import dedupe_readings, identified
 from kerbline.operators.travel import top_vehicles
-from kerbline.schemas import LONG, READING_KEY, STRING, schema
+from kerbline.schemas import DOUBLE, LONG, READING_KEY, STRING, schema
 from kerbline.sources.changelog import RunningTotals
 from kerbline.sources.results import ResultStore
 from kerbline.streaming.job import StreamJob
@@ -28,7 +27,8 @@ class RoadTotals(RunningTotals):
             road_name=STRING,
             n_readings=LONG,
             n_speeds=LONG,
-            speed_sum=DecimalType(38, 17),
+            whole_speed_sum=LONG,
+            fraction_speed_sum=DOUBLE,
             n_accidents=LONG,
             n_lengths=LONG,
             length_sum=LONG,

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.clock import HOUR_US, floor_to, micros
 from kerbline.jobs.kinematics import KinematicsTable
-from kerbline.operators.motion import TRACK, speed
-from kerbline.operators.readings import LATE_S, dedupe_readings, identified, latest_readings
+from kerbline.operators.motion import speed
+from kerbline.operators.readings import LATE_S, TRACK, dedupe_readings, identified, latest_readings
 from kerbline.operators.travel import extend_sessions
 from kerbline.plans.series import previous_name
 from kerbline.rules import LIVE_S

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -70,6 +71,41 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def executed(rows: DataFrame) -> list[tuple[str, dict[str, int]]]:
+    """Run a query, and return the name and the row and file counts of each operator in its final plan."""
+    rows = rows.select("*")
+    rows.toArrow()
+    found, pending = [], [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        name, metrics, children = node.nodeName(), node.metrics(), node.children()
+        if name == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(node.plan())
+        else:
+            wanted = [key for key in ("shuffleRecordsWritten", "numFiles") if metrics.contains(key)]
+            found.append((name, {key: metrics.apply(key).value() for key in wanted}))
+            pending += [children.apply(n) for n in range(children.size())]
+    return found
+
+
+def files_read(rows: DataFrame) -> int:
+    return sum(metrics.get("numFiles", 0) for _, metrics in executed(rows))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLES:

@@ -1,4 +1,8 @@
-"""Every query that has a definition in SQL returns just what that says."""
+"""Every query that has a definition in SQL returns just what that says: on sample, awkward and empty tables."""
+
+from __future__ import annotations
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,8 +11,34 @@ from kerbline.queries.definitions import defined_names
 from tests.support import assert_same, defined
 
 DEFINED = [name for name in QUERIES if name in defined_names()]
+UNDEFINED = [name for name in QUERIES if name not in DEFINED]
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The result of each selected case. Small queries mostly wait for planning, so several run side by side."""
 
+    def run(name: str, data_dir: str):
+        return QUERIES[name](spark, data_dir).toArrow()
 
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_sample_tables(spark, sample_dir, name):
-    assert_same(QUERIES[name](spark, sample_dir), defined(name, sample_dir))
+def test_query_matches_its_definition(request, results, name, tables):
+    expected = defined(name, request.getfixturevalue(tables))
+    assert expected.num_rows or tables == "empty_dir", "two empty results would prove nothing"
+    assert_same(results.pop((name, tables)).result(), expected)
+
+
+@pytest.mark.parametrize("tables", ["empty_dir"])
+@pytest.mark.parametrize("name", UNDEFINED)
+def test_no_input_gives_no_rows(results, name, tables):
+    assert results.pop((name, tables)).result().num_rows == 0
