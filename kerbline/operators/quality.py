@@ -69,6 +69,19 @@ def arrival_lateness(landed: DataFrame, late_s: float = LATE_S) -> DataFrame:
     )
 
 
+def feed_health(parsed: DataFrame) -> DataFrame:
+    """Parsed messages counted per minute of arrival and ``verdict``: 'valid', or the reason for rejection.
+
+    Copies count, since they load the channel too. Works on a stream as well.
+    """
+    verdict = F.coalesce("reject_reason", F.lit("valid")).alias("verdict")
+    return (
+        parsed.groupBy(F.window("received_at", "1 minute"), verdict)
+        .agg(F.count("*").alias("n_messages"), F.max(delay_us()).alias("max_delay_us"))
+        .select(F.unix_micros("window.start").alias("minute_us"), "verdict", "n_messages", "max_delay_us")
+    )
+
+
 def is_flip(within_s: float = 5) -> Column:
     """Whether a plate's last three readings go to another road and back within ``within_s``, as no vehicle can."""
     there_and_back = F.expr("road_name = prev2_road_name AND road_name <> prev_road_name")

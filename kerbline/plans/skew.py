@@ -20,8 +20,12 @@ def fan_out(rows: DataFrame) -> int:
 
 
 def row_salt(rows: DataFrame) -> Column:
-    """A number below ``fan_out`` that depends only on the row, so a retried task sends the row the same way."""
-    return F.pmod(F.xxhash64(*rows.columns), F.lit(fan_out(rows))).cast("int")
+    """A number below ``fan_out`` that depends only on the row, so a retried task sends the row the same way.
+
+    Doubles are left out, because a recomputed sum can differ in its last bit.
+    """
+    exact = [name for name, kind in rows.dtypes if "double" not in kind]
+    return F.pmod(F.xxhash64(*exact), F.lit(fan_out(rows))).cast("int")
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:

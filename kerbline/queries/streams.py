@@ -22,6 +22,12 @@ def ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return job.drain(stream_table(spark, data_dir, "messages"))
 
 
+def stream_feed_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The channel's messages per minute, valid or by their reason for rejection."""
+    job = ingest.FeedHealth(spark, _inputs.output(spark, out_dir, "feed-health"))
+    return job.drain(stream_table(spark, data_dir, "messages"))
+
+
 def stream_kinematics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Speed, acceleration and lane flag as readings arrive, up to a minute late."""
     job = vehicles.Kinematics(spark, _inputs.output(spark, out_dir, "kinematics"))

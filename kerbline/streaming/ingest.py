@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.jobs.history import ReadingHistory
+from kerbline.operators.quality import feed_health
 from kerbline.plans.ranking import newest_per_key
-from kerbline.plans.staging import run_together
-from kerbline.schemas import KEYED_RECORD, LONG, READING, schema
+from kerbline.plans.staging import run_together, staged
+from kerbline.schemas import KEYED_RECORD, LONG, READING, STRING, schema
 from kerbline.sources.keyed_store import message_records
-from kerbline.sources.messages import REJECTED_MESSAGE, rejected_messages
+from kerbline.sources.messages import REJECTED_MESSAGE, parse_messages, rejected_messages
 from kerbline.streaming.job import StreamJob
 
 
@@ -53,3 +54,28 @@ class Ingest(StreamJob):
 
     def result(self) -> DataFrame:
         return self.history.scan().select(*READING.names, "seq", "reading_date")
+
+
+class FeedHealth(StreamJob):
+    """How many messages came in each minute, and why any were rejected, so that a bad firmware shows at once.
+
+    Arrival times come from the subscriber's own clock and only go forward. Here a watermark is therefore safe: a
+    minute's counts are held in Spark's state until the log has moved ``settle_s`` past it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, settle_s: float = 3600) -> None:
+        super().__init__(spark, root)
+        self.settle_s = settle_s
+        columns = schema(minute_us=LONG, verdict=STRING, n_messages=LONG, max_delay_us=LONG)
+        self.minutes = self.table("minutes", columns, ["minute_us", "verdict"])
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return feed_health(parse_messages(stream.withWatermark("received_at", f"{self.settle_s} seconds")))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        # Staging runs the batch even when it is a repeat that the table skips; Spark needs that to save its state.
+        with staged(batch) as counted:
+            self.minutes.append(batch_id, counted)
+
+    def result(self) -> DataFrame:
+        return self.minutes.read()

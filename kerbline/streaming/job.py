@@ -2,7 +2,7 @@
 
 Spark's stateful operators drop whatever arrives behind the watermark, and give each key to one task. Here late
 and corrected readings must count in any order of delivery, and one plate can be a third of the feed. So the jobs
-keep their state in tables, and each micro-batch revises, with the batch operators, just what its rows touch.
+on readings keep their state in tables, and each micro-batch revises, with the batch operators, what its rows touch.
 """
 
 from __future__ import annotations
@@ -26,6 +26,10 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark, self.root = spark, root
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """What Spark does to the stream before ``process`` sees it; by default nothing."""
+        return stream
+
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch. Doing so again after a failure at any point must give the same tables."""
@@ -40,8 +44,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every_s: float | None = None) -> StreamingQuery:
         """Look for new rows every ``every_s`` seconds, or without it, work off the backlog and stop."""
         trigger = {"availableNow": True} if every_s is None else {"processingTime": f"{every_s} seconds"}
-        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.root}/checkpoint")
-        return writer.trigger(**trigger).start()
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.process)
+        return writer.option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger).start()
 
     def drain(self, stream: DataFrame) -> DataFrame:
         """Work off the backlog and return the result."""

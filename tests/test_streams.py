@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -21,6 +22,8 @@ from tests.support import arrow_table, assert_same, defined, run_sql
 JOBS = {
     "subscribe_to_store": ("messages", ingest.Subscriber),
     "ingest_stream": ("messages", ingest.Ingest),
+    # The test's files are decades out of order.
+    "stream_feed_health": ("messages", partial(ingest.FeedHealth, settle_s=2_000_000_000)),
     "monitor": ("messages", Monitor),
     "collect_metric_history": ("metric_polls", MetricHistory),
     "stream_kinematics": ("readings", vehicles.Kinematics),
