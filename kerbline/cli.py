@@ -103,7 +103,8 @@ def _show(spark: SparkSession, args: Arguments) -> None:
     else:
         store.counts().where(F.col("metric") == args.name).drop("stamp_us").show()
     stamp = store.stamps().where(F.col("result_name") == args.name)
-    stamp.select(F.timestamp_micros("stamp_us").alias("stamp"), age_s(F.lit(_wall_clock_us())).alias("age_s")).show()
+    age = age_s(F.lit(_wall_clock_us()))
+    stamp.select(F.timestamp_micros("stamp_us").alias("stamp"), age.alias("age_s")).show(truncate=False)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -160,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     passes = job("log-passes", _log_passes)
     passes.add_argument("readings", help="landed readings as Parquet")
     passes.add_argument("--period", type=float, default=900, metavar="SECONDS", help="the time between passes")
-    passes.add_argument("--grace", type=float, default=60, metavar="SECONDS", help="how long received rows take to land")
+    passes.add_argument("--grace", type=float, default=60, metavar="SECONDS", help="the time that rows take to land")
 
     roads = command("load-roads", _load_roads)
     roads.add_argument("file")

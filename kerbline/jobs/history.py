@@ -89,7 +89,9 @@ def _dated(readings: DataFrame, revision: int = 0) -> DataFrame:
     return readings.withColumns({"revision": F.lit(revision), "reading_date": utc_date("time_us")})
 
 
-def archive_old_readings(readings: DataFrame, root: str, as_of_us: int, keep_s: float = DangerRule.lookback_s) -> DataFrame:
+def archive_old_readings(
+    readings: DataFrame, root: str, as_of_us: int, keep_s: float = DangerRule.lookback_s
+) -> DataFrame:
     """Write the new tables ``working`` and ``archive`` under ``root``, and return both with each row's ``tier``.
 
     The live results, the bans and the danger verdicts can be refreshed from the working table alone.

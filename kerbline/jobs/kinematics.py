@@ -73,5 +73,5 @@ class KinematicsTable:
         """Readings are never removed, so a block's new ends are among its old ends and the ends of its changes."""
         written = self.rows.changes(batch_id)
         old = self._block_ends.read(batch_id, written.select(*BLOCK).distinct())
-        candidates = _ends(written).withColumn("is_new", F.lit(True)).unionByName(old.withColumn("is_new", F.lit(False)))
+        candidates = _ends(written).withColumn("is_new", F.lit(True)).unionByName(old, allowMissingColumns=True)
         self._block_ends.append(batch_id, _ends(newest_per_key(candidates, READING_KEY, "is_new")))

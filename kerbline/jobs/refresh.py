@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators import live
@@ -26,7 +26,7 @@ from kerbline.rules import Rules
 from kerbline.schemas import COUNTS, LONG, schema
 from kerbline.sources.changelog import ChangeLog
 from kerbline.sources.keyed_store import REJECTED_RECORD, parse_keyed_records, rejected_records, stored_readings
-from kerbline.sources.results import ResultStore
+from kerbline.sources.results import Entry, ResultStore
 
 # The column that stands for an entry of each list in the digest.
 _FIGURES = {
@@ -61,9 +61,15 @@ def historical_lists(moving: DataFrame, as_of_us: int, rules: Rules = Rules()) -
 
 def publish_snapshot(store: ResultStore, current: DataFrame, rules: Rules, others: Mapping[str, DataFrame]) -> None:
     """Publish the live group of the vehicles in ``current``, together with ``others``."""
-    with staged(live.with_collision_risk(current, rules.collision)) as flagged:
-        figures = live.live_counts(flagged).first()
-        store.publish({**live_lists(flagged), **others}, {name: figures[name] for name in COUNTS}, figures.stamp_us)
+
+    def write_live_group() -> tuple[Row, list[Entry]]:
+        with staged(live.with_collision_risk(current, rules.collision)) as flagged:
+            return run_together(
+                store.spark, lambda: live.live_counts(flagged).first(), lambda: store.write_lists(live_lists(flagged))
+            )
+
+    (figures, lists), other_lists = run_together(store.spark, write_live_group, lambda: store.write_lists(others))
+    store.commit([*[Entry(name, figures[name]) for name in COUNTS], *lists, *other_lists], figures.stamp_us)
 
 
 def refresh_live(landed: DataFrame, store: ResultStore, as_of_us: int | None = None, rules: Rules = Rules()) -> None:
@@ -120,7 +126,9 @@ def load_store(records: DataFrame, root: str) -> DataFrame:
     return stored_readings(parsed)
 
 
-def refresh_from_store(records: DataFrame, store: ResultStore, as_of_us: int | None = None, rules: Rules = Rules()) -> bool:
+def refresh_from_store(
+    records: DataFrame, store: ResultStore, as_of_us: int | None = None, rules: Rules = Rules()
+) -> bool:
     """One full pass, from the keyed store's records to the ten results. Invalid records are quarantined."""
     parsed = parse_keyed_records(records)
     _, published = run_together(

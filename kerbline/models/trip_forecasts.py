@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import micros, seconds_between
 from kerbline.functions.traffic import holds
 from kerbline.models.linear import LinearModel, fit_least_squares, fit_logistic
-from kerbline.operators.motion import cells_moved, elapsed_s, is_jump
+from kerbline.operators.motion import cells_moved, elapsed_s, is_sound_move
 from kerbline.operators.readings import TRACK
 from kerbline.operators.travel import trips
 from kerbline.plans.joins import lookup
 from kerbline.plans.runs import Measure
 from kerbline.plans.series import Series, with_previous
+from kerbline.plans.staging import materialize
 from kerbline.rules import LIVE_S
 
 _OPENING = 3
@@ -29,27 +32,34 @@ _STANDSTILL_FEATURES = ("log_collision_rate", "log_pace", "from_entry", "has_ope
 _TRIP_EVENTS = Series(("car_plate",), ("time_us", "is_stop"), TRACK.slice)
 
 
-def trip_features(readings: DataFrame, roads: DataFrame) -> DataFrame:
-    """One row per trip with its span, whether it is ``complete``, and features that use only its opening."""
+def _trips_with_opening(readings: DataFrame) -> DataFrame:
+    """Trips with ``opening``, the array of their first three readings."""
     # Only a reading among the first three of its trip within the slice can be among the trip's first three.
     early = F.lit(False)
     for back in range(1, _OPENING + 1):
         early |= ~holds(F.lag("road_name", back).over(TRACK.in_slice()) == F.col("road_name"))
     reading = F.array(F.struct("time_us", "car_length", "road_length", "speed_limit"))
     marked = TRACK.cut(readings).withColumn("opening", F.when(early, reading))
-    opening = Measure(F.col("opening"), lambda name: F.slice(F.sort_array(F.flatten(F.collect_list(name))), 1, _OPENING))
 
+    def earliest(name: str) -> Column:
+        return F.slice(F.sort_array(F.flatten(F.collect_list(name))), 1, _OPENING)
+
+    return trips(marked, opening=Measure(F.col("opening"), earliest))
+
+
+def trip_features(readings: DataFrame, roads: DataFrame) -> DataFrame:
+    """One row per trip with its span, whether it is ``complete``, and features that use only its opening."""
+    # Named as seen from the third reading, the opening fits the expressions for motion.
+    as_motion = {
+        f"{prefix}{column}": F.get("opening", position)[column]
+        for position, prefix in enumerate(("prev2_", "prev_", ""))
+        for column in ("time_us", "car_length")
+    }
     listing = roads.select("road_name", "length", F.col("speed_limit").alias("listed_limit"), "prob_of_collision")
-    opened = lookup(trips(marked, opening=opening), listing, ["road_name"]).withColumns(
-        {
-            f"{prefix}{column}": F.get("opening", position)[column]
-            for position, prefix in enumerate(("prev2_", "prev_", ""))
-            for column in ("time_us", "car_length")
-        }
-    )
+    opened = lookup(materialize(_trips_with_opening(readings)), listing, ["road_name"]).withColumns(as_motion)
 
-    def over_sound_moves(amount) -> Column:
-        return sum(F.when(cells_moved(back).isNotNull() & ~is_jump(back), amount(back)).otherwise(0) for back in (0, 1))
+    def over_sound_moves(amount: Callable[[int], Column]) -> Column:
+        return sum(F.when(is_sound_move(back), amount(back)).otherwise(0) for back in (0, 1))
 
     length = _first_positive(F.array_max("opening.road_length"), F.col("length"), usual=_USUAL_LENGTH)
     limit = _first_positive(F.col("listed_limit"), F.array_max("opening.speed_limit"), usual=_USUAL_LIMIT)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.operators.motion import cells_moved, elapsed_s, is_jump, stays_on_road
+from kerbline.operators.motion import cells_moved, elapsed_s, is_sound_move, stays_on_road
 from kerbline.operators.readings import TRACK
 from kerbline.operators.travel import trips
 from kerbline.plans import runs
@@ -30,7 +30,7 @@ def trip_traits(readings: DataFrame, roads: DataFrame, min_s: float = 3) -> Data
     lane changes per second and ``standing`` its share of time at rest. Jumps are faults of the unit, not of the
     driving, and are left out.
     """
-    sound = stays_on_road() & cells_moved().isNotNull() & ~is_jump()
+    sound = stays_on_road() & is_sound_move()
     speed = cells_moved() / (elapsed_s() + SMOOTHING_S)
 
     def over_time(value: Column) -> runs.Measure:
@@ -81,12 +81,10 @@ def score_trips(traits: DataFrame, norms: DataFrame, threshold: float = UNUSUAL_
     """
     departures = {trait: (F.col(trait) - F.col(f"{trait}_mean")) / F.col(f"{trait}_spread") for trait in TRAITS}
     score = F.sqrt(sum(departure * departure for departure in departures.values()))
-    farthest = F.greatest(
-        *[F.struct(F.abs(departure).alias("size"), F.lit(trait).alias("trait")) for trait, departure in departures.items()]
-    )
+    sizes = [F.struct(F.abs(departures[trait]).alias("size"), F.lit(trait).alias("trait")) for trait in TRAITS]
     return lookup(traits, norms, ["road_name"]).select(
         *traits.columns,
         score.alias("score"),
-        F.when(score.isNotNull(), farthest.trait).alias("reason"),
+        F.when(score.isNotNull(), F.greatest(*sizes).trait).alias("reason"),
         F.coalesce(score >= threshold, F.lit(False)).alias("unusual"),
     )

@@ -27,7 +27,9 @@ def companions(readings: DataFrame, within_s: float = 3, min_roads: int = 3) ->
         .groupBy("car_plate", "road_name", floor_to("time_us", within_us).alias("period_us"))
         .agg(F.min("time_us").alias("first_us"), F.max("time_us").alias("last_us"))
     )
-    habits = entries.groupBy("car_plate").agg(F.count_distinct("road_name").alias("n_roads"), F.count("*").alias("n_entries"))
+    habits = entries.groupBy("car_plate").agg(
+        F.count_distinct("road_name").alias("n_roads"), F.count("*").alias("n_entries")
+    )
     travelled = lookup(entries, habits, ["car_plate"]).where(F.col("n_roads") >= min_roads)
     quiet = materialize(_without_most_crowded(travelled, entries, min_roads - 1))
 
@@ -75,9 +77,7 @@ def _together(within_us: int) -> Column:
 
 
 def convoy_groups(readings: DataFrame, within_s: float = 3, min_roads: int = 3) -> DataFrame:
-    """Every plate with a companion, its ``convoy`` (the least plate linked to it), that convoy's size and its
-    own number of companions.
-    """
+    """Every plate with companions, with their number, its ``convoy`` (the least linked plate) and its size."""
     pairs = materialize(companions(readings, within_s, min_roads))
     degrees = pairs.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").count()
     grouped = connected_components(pairs).join(degrees, "node")

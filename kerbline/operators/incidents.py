@@ -63,11 +63,9 @@ def approaching_vehicles(readings: DataFrame, stops: DataFrame, within_cells: in
     The ranges of time and position become equality keys: a reading meets only the standstills that cover its
     few seconds and its stretch of the lane. Most readings are near none, and are dropped before the shuffle.
     """
-    cell = F.col("stopped_cell")
+    cell = F.col("stopped_cell").cast("long")
     zones = (
-        stops.selectExpr(
-            "car_plate AS stopped_plate", "start_us", "end_us", "road_name", "car_lane", "bigint(car_length) AS stopped_cell"
-        )
+        stops.withColumnsRenamed({"car_plate": "stopped_plate", "car_length": "stopped_cell"})
         .withColumn("period_us", periods_touched("start_us", "end_us", _MATCH_PERIOD_US))
         .withColumn("stretch", periods_touched(cell - within_cells, cell - 1, within_cells))
     )

@@ -133,7 +133,11 @@ def colocated_vehicles(current: DataFrame) -> DataFrame:
 
 def road_board(current: DataFrame, roads: DataFrame) -> DataFrame:
     """Vehicles, speeders, stopped vehicles and vehicles per cell, for every listed or occupied road."""
-    tallies = {"n_cars": F.count("*"), "n_over_speed": F.count_if(is_over_speed()), "n_stopped": F.count_if(is_stopped())}
+    tallies = {
+        "n_cars": F.count("*"),
+        "n_over_speed": F.count_if(is_over_speed()),
+        "n_stopped": F.count_if(is_stopped()),
+    }
     traffic = (
         current.where("road_name IS NOT NULL")
         .groupBy("road_name")

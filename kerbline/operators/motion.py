@@ -48,9 +48,18 @@ def stays_on_road(back: int = 0) -> Column:
     return holds(same_road & (earlier("time_us", back) - earlier("time_us", back + 1) < micros(LIVE_S)))
 
 
+def _is_possible(back: int) -> Column:
+    return cells_moved(back).between(-_JITTER_CELLS, elapsed_s(back) * _TOP_SPEED + _JITTER_CELLS)
+
+
+def is_sound_move(back: int = 0) -> Column:
+    """Whether a move is known, and one that a vehicle can make."""
+    return holds(_is_possible(back))
+
+
 def is_jump(back: int = 0) -> Column:
-    """Whether a move is one that no vehicle makes, backwards or too fast: a faulty position, or another vehicle's."""
-    return holds(~cells_moved(back).between(-_JITTER_CELLS, elapsed_s(back) * _TOP_SPEED + _JITTER_CELLS))
+    """Whether a move is known, and backwards or too fast: a faulty position, or another vehicle's."""
+    return holds(~_is_possible(back))
 
 
 def with_motion(rows: DataFrame, eps: float = SMOOTHING_S) -> DataFrame:

@@ -19,7 +19,7 @@ def road_rank(transfers: DataFrame, damping: float = 0.85, tolerance: float = 0.
     """Each linked road's ``score``: the share of its time that traffic following the observed flows spends there."""
     leaving = F.sum("n_transfers").over(Window.partitionBy("src"))
     flows = _links(transfers).withColumn("share", F.col("n_transfers") / leaving)
-    return page_rank(flows, damping, tolerance).toDF("road_name", "score")
+    return page_rank(materialize(flows), damping, tolerance).toDF("road_name", "score")
 
 
 def road_networks(transfers: DataFrame, roads: DataFrame) -> DataFrame:

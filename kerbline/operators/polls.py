@@ -72,7 +72,7 @@ def history_range(history: DataFrame, clocks: DataFrame, ranges: Mapping[str, fl
 
 def overview_chart(polls: DataFrame) -> DataFrame:
     """A site's four counts side by side for each stamp, each as it was first polled."""
-    first_polled = [F.min_by("metric_value", F.when(F.col("metric") == name, F.col("seq"))).alias(name) for name in COUNTS]
+    first_polled = [F.expr(f"min_by(metric_value, seq) FILTER (WHERE metric = '{name}') AS {name}") for name in COUNTS]
     return (
         polls.where(F.col("metric").isin(*COUNTS) & F.col("stamp_us").isNotNull())
         .groupBy("site_id", "stamp_us")

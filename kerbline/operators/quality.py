@@ -19,7 +19,9 @@ def audit_readings(landed: DataFrame, roads: DataFrame) -> DataFrame:
     The superseded rows of a road are its identified rows less its readings, which saves matching each row with
     its later versions.
     """
-    listing = roads.selectExpr("road_name", "bigint(lanes_f) + lanes_b AS lanes", "length", "speed_limit AS listed_limit")
+    listing = roads.selectExpr(
+        "road_name", "bigint(lanes_f) + lanes_b AS lanes", "length", "speed_limit AS listed_limit"
+    )
     listed = F.count("length") > 0
 
     def against_listing(fault: str) -> Column:
@@ -52,8 +54,9 @@ def audit_readings(landed: DataFrame, roads: DataFrame) -> DataFrame:
 
 
 def arrival_lateness(landed: DataFrame, late_s: float = LATE_S) -> DataFrame:
-    """Per minute of arrival: how many rows were late, how many were overtaken by a newer reading of their plate,
-    and the longest delay. It shows how long a stream should wait.
+    """Late rows, rows out of order and the longest delay per minute of arrival: how long a stream should wait.
+
+    A row is out of order if a newer reading of its plate arrived before it.
     """
     arrivals = identified(landed).select("seq", "received_at", "car_plate", "time_us")
     sliced = with_quantile_slices(arrivals, "seq", _ARRIVALS.slice).distinct()

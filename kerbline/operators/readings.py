@@ -113,9 +113,9 @@ def _recent_rows(landed: DataFrame, from_us: int, counts: Column, enough: int) -
     recent = landed.where(F.col("time_us") >= from_us)
     # Each time sets one of 64 bits, which gives a lower bound on the distinct times without shuffling them.
     time_bit = F.when(counts, F.expr("shiftleft(1L, hash(time_us))"))
-    wanting = recent.groupBy("car_plate").agg(F.bit_count(F.bit_or(time_bit)).alias("times"))
-    older = prefilter(landed.where(F.col("time_us") < from_us), wanting.where(~holds(F.col("times") >= enough)), ["car_plate"])
-    return recent.union(older)
+    plates = recent.groupBy("car_plate").agg(F.bit_count(F.bit_or(time_bit)).alias("times"))
+    lacking = plates.where(~holds(F.col("times") >= enough))
+    return recent.union(prefilter(landed.where(F.col("time_us") < from_us), lacking, ["car_plate"]))
 
 
 def working_set(readings: DataFrame, after_us: int) -> DataFrame:

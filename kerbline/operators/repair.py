@@ -45,8 +45,9 @@ def repair_kinematics(stored: DataFrame, readings: DataFrame) -> DataFrame:
         return F.struct(*columns) != F.struct(*[old[name].alias(name) for name in columns])
 
     reported = [*READING.names, "seq"]
-    versions = stored.select(*reported, F.lit(True).alias("stored"), F.struct(*_VALUES, *_BOOKKEEPING).alias("old")).union(
-        readings.select(*reported, F.lit(False), F.lit(None))
+    before = F.struct(*_VALUES, *_BOOKKEEPING).alias("old")
+    versions = stored.select(*reported, F.lit(True).alias("stored"), before).unionByName(
+        readings.select(*reported, F.lit(False).alias("stored")), allowMissingColumns=True
     )
     # The last version of an instant wins, the stored one if they tie. An arrival that wins follows the stored one.
     in_order = TRACK.in_slice().orderBy("time_us", "seq", "stored")

@@ -34,7 +34,8 @@ def _counts_per_tick(states: DataFrame, every_us: int, rules: Rules) -> DataFram
 def overview_backfill(moving: DataFrame, until_us: int, every_s: float = 10, rules: Rules = Rules()) -> DataFrame:
     """The live counts and their stamp at every tick up to ``until_us`` at which a vehicle was live."""
     every_us = micros(every_s)
-    states = newest_per_key(moving.withColumn("from_us", ceil_to("time_us", every_us)), ["car_plate", "from_us"], "time_us")
+    ticked = moving.withColumn("from_us", ceil_to("time_us", every_us))
+    states = newest_per_key(ticked, ["car_plate", "from_us"], "time_us")
     return _counts_per_tick(states, every_us, rules).where(F.col("tick_us") <= until_us)
 
 

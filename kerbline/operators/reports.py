@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -39,7 +39,9 @@ REPORTS = {
     "list_collisions_risk": Report(["car_plate", "speed"], [*CELL, "car_plate"], flag="collision_risk", previewed=True),
     "top_100": Report(["car_plate", "n_roads"], ranked_by="n_roads"),
     "list_banned_cars": Report(["car_plate"]),
-    "list_roads": Report(["road_name", "mean_speed", "avg_traversal_time", "n_accidents"], ["road_name"], previewed=True),
+    "list_roads": Report(
+        ["road_name", "mean_speed", "avg_traversal_time", "n_accidents"], ["road_name"], previewed=True
+    ),
     "list_dangerous_cars": Report(["car_plate"], flag="dangerous_driving"),
 }
 
@@ -73,7 +75,7 @@ def list_digest(lists: Mapping[str, DataFrame], figures: Mapping[str, str]) -> D
 def vehicle_lists(polls: DataFrame) -> DataFrame:
     """The rows and columns that the dashboard shows of each site's latest vehicle lists, numbered in text order."""
 
-    def is_list(test) -> Column:
+    def is_list(test: Callable[[Report], bool]) -> Column:
         return F.col("list_name").isin([name for name, shown in _VEHICLE_REPORTS.items() if test(shown)])
 
     def is_shown(line: Column) -> Column:

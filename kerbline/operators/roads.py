@@ -90,7 +90,8 @@ def segment_speeds(steps: DataFrame, segment_cells: int = 50) -> DataFrame:
 
 def hourly_direction_stats(steps: DataFrame, roads: DataFrame) -> DataFrame:
     """Traffic per road, direction and UTC hour. Lanes that the road table does not know have direction 'unknown'."""
-    per_vehicle = steps.groupBy("road_name", "car_lane", floor_to("time_us", HOUR_US).alias("hour_us"), "car_plate").agg(
+    hour = floor_to("time_us", HOUR_US).alias("hour_us")
+    per_vehicle = steps.groupBy("road_name", "car_lane", hour, "car_plate").agg(
         F.count("*").alias("n_steps"),
         F.sum(F.abs("speed")).alias("speed_sum"),
         F.count_if(is_stopped()).alias("n_stopped"),
@@ -154,7 +155,8 @@ def window_sightings(landed: DataFrame, window_s: float = 60, slide_s: float = 1
     window_us, slide_us = micros(window_s), micros(slide_s)
     if window_us % slide_us:
         raise ValueError("window_s must be a multiple of slide_s")
-    slides = landed.select("road_name", floor_to("time_us", slide_us).alias("slide_us"), "car_plate").dropna().distinct()
+    slide = floor_to("time_us", slide_us).alias("slide_us")
+    slides = landed.select("road_name", slide, "car_plate").dropna().distinct()
     starts = periods_touched(F.col("slide_us") - window_us + slide_us, "slide_us", slide_us)
     return slides.select("road_name", starts.alias("window_start_us"), "car_plate").distinct()
 

@@ -85,9 +85,7 @@ def _handovers(legs: DataFrame) -> DataFrame:
 
     Ends and starts pair up like brackets: counting ends up and starts down gives both of a pair the same level.
     """
-    events = legs.selectExpr(
-        "car_plate", "leg_us", "inline(array(struct(leg_us AS time_us, false AS ends), struct(end_us AS time_us, true AS ends)))"
-    )
+    events = legs.selectExpr("car_plate", "leg_us", "stack(2, leg_us, false, end_us, true) AS (time_us, ends)")
     in_order = Series(("car_plate",), ("time_us", "ends"), TRACK.slice)
     counted = with_running_sum(events, in_order, F.when(F.col("ends"), 1).otherwise(-1), "level")
     levelled = counted.withColumn("level", F.col("level") + F.when(F.col("ends"), 0).otherwise(1))

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.plans.joins import lookup
-from kerbline.plans.staging import materialize
+from kerbline.plans.staging import materialize, materialize_and_observe
 
 # Hops that are planned as one job before the state is written and tested for convergence.
-_HOPS_PER_JOB = 8
+_HOPS_PER_JOB = 6
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -29,18 +29,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     renamings: list[DataFrame] = []
     links = materialize(_both_ways(edges))
-    while not renamings or not links.isEmpty():
-        sweep = F.lit(len(renamings))
-        ends = [F.struct(F.xxhash64(sweep, end).alias("hash"), F.col(end).alias("node")) for end in ("src", "dst")]
-        renaming = materialize(links.groupBy(F.col("src").alias("node")).agg(F.min(F.least(*ends)).node.alias("label")))
+    while True:
+        sweep = len(renamings)
+        ends = [F.expr(f"struct(xxhash64({sweep}, {end}) AS hash, {end} AS node)") for end in ("src", "dst")]
+        renaming = links.groupBy(F.col("src").alias("node")).agg(F.min(F.least(*ends)).node.alias("label"))
         renamings.append(renaming)
-        links = materialize(
+        renamed = (
             links.join(renaming.toDF("src", "new_src"), "src")
             .join(renaming.toDF("dst", "new_dst"), "dst")
             .selectExpr("new_src AS src", "new_dst AS dst")
-            .where("src <> dst")
-            .distinct()
         )
+        links, seen = materialize_and_observe(renamed.where("src <> dst").distinct(), n_links=F.count("*"))
+        if not seen["n_links"]:
+            break
 
     labels = renamings.pop()
     for renaming in reversed(renamings):
@@ -52,36 +53,40 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup(labels, components, ["label"]).drop("label")
 
 
+def _with_stays(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add a move that ``stays`` at each node. It carries the node's state along, so a hop is one join and one sum."""
+    stays = nodes.selectExpr("node AS src", "node AS dst", "true AS stays").distinct()
+    return materialize(edges.withColumn("stays", F.lit(False)).unionByName(stays, allowMissingColumns=True))
+
+
 def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """``node`` and ``score``: the share of visits by a random walk, within a relative error of ``tolerance``.
 
     An edge's ``share`` is the chance of taking it from ``src``. With probability ``1 - damping``, and always at
     a dead end, the walk jumps to any node.
 
-    The scores are proportional to the solution of ``visits = 1 + damping * inflow(visits)``. If one more hop
-    moves no node by more than ``e``, every node is within a share ``e`` of that solution, and within about
-    ``2e`` once the scores are scaled to sum to 1.
+    The scores are proportional to the solution of ``visits = 1 + damping * inflow(visits)``. Each job also follows
+    the ``echo``, what is left of the visits that it started from. If a job changes no node by more than a share
+    ``moved``, and leaves none an echo above a share ``kept``, all later jobs together change it by at most
+    ``moved * (kept + kept ** 2 + ...)``. That bounds the error, which scaling the sum to 1 can double.
     """
-    edges = materialize(edges.select("src", "dst", "share"))
-    jumps = materialize(_both_ways(edges).select(F.col("src").alias("node"), F.lit(1.0).alias("visits")).distinct())
-
-    def arrivals(state: DataFrame) -> DataFrame:
-        followed = edges.join(state, F.col("src") == F.col("node"))
-        return jumps.union(followed.select("dst", F.col("visits") * F.col("share") * damping))
-
-    state = jumps.withColumn("visits", F.lit(1 / (1 - damping)))
+    moves = _with_stays(edges.select("src", "dst", "share"), edges.selectExpr("explode(array(src, dst)) AS node"))
+    hop = [
+        (1 + damping * F.coalesce(F.expr("sum(share * visits)"), F.lit(0.0))).alias("visits"),
+        (damping * F.coalesce(F.expr("sum(share * echo)"), F.lit(0.0))).alias("echo"),
+        F.expr("max(start) FILTER (WHERE stays) AS start"),
+    ]
+    state = moves.where("stays").select(F.col("dst").alias("node"), F.lit(1 / (1 - damping)).alias("visits"))
     while True:
-        for _ in range(_HOPS_PER_JOB - 1):
-            state = arrivals(state).groupBy("node").agg(F.sum("visits").alias("visits"))
-        state = materialize(
-            arrivals(state)
-            .unionByName(state.toDF("node", "before"), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.sum("visits").alias("visits"), F.sum("before").alias("before"))
+        state = state.selectExpr("node", "visits", "visits AS echo", "visits AS start")
+        for _ in range(_HOPS_PER_JOB):
+            state = state.join(moves, F.expr("node = src")).groupBy(F.expr("dst AS node")).agg(*hop)
+        state, seen = materialize_and_observe(
+            state, moved=F.expr("max(abs(visits / start - 1))"), kept=F.expr("max(echo / start)")
         )
-        moved, total = state.agg(F.max(F.abs(F.col("visits") - F.col("before"))), F.sum("visits")).first()
-        if moved is None or moved <= tolerance / (2 + tolerance):
-            return state.select("node", (F.col("visits") / F.lit(total)).alias("score"))
+        moved, kept = seen["moved"] or 0, seen["kept"] or 0
+        if max(moved, kept) < 1 and moved * kept / (1 - kept) / (1 - moved) <= tolerance / (2 + tolerance):
+            return state.select("node", (F.col("visits") / state.agg(F.sum("visits")).scalar()).alias("score"))
 
 
 def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -90,26 +95,20 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     Edges have a positive ``cost``; sources have ``node`` and a starting ``distance``. Only nodes that have just
     improved offer their neighbours a route, and the search ends when none has.
     """
-    moves = materialize(edges.select("src", "dst", "cost"))
-    nodes = moves.select("dst").union(sources.select("node")).distinct()
-    # A move that stays put carries each node's best route into the next hop, so a hop reads the state once.
-    moves = materialize(moves.union(nodes.select("dst", "dst", F.lit(None))))
-    stays = F.col("cost").isNull()
-    route = F.struct(
-        (F.col("distance") + F.coalesce("cost", F.lit(0.0))).alias("distance"),
-        (~stays).alias("improved"),
-        F.when(stays, F.col("previous")).otherwise(F.col("src")).alias("previous"),
+    moves = _with_stays(edges.select("src", "dst", "cost"), sources.select("node").union(edges.select("dst")))
+    # Of two equally short routes the old one sorts first, so that ties do not count as improvements.
+    best = F.expr(
+        """min(struct(
+            IF(stays, distance, distance + cost) AS distance,
+            NOT stays AS improved,
+            IF(stays, previous, src) AS previous
+        )) AS best"""
     )
-
-    no_node = F.lit(None).cast(sources.schema["node"].dataType)
-    state = sources.select("node", "distance", F.lit(True).alias("improved"), no_node.alias("previous"))
-    while not state.where("improved").isEmpty():
+    state = sources.selectExpr("node", "distance", "true AS improved", "NULL AS previous")
+    while True:
         for _ in range(_HOPS_PER_JOB):
-            state = (
-                moves.join(state, (F.col("src") == F.col("node")) & (stays | F.col("improved")))
-                .groupBy("dst")
-                .agg(F.min(route).alias("best"))
-                .select(F.col("dst").alias("node"), "best.*")
-            )
-        state = materialize(state)
-    return state.drop("improved")
+            offers = state.join(moves, F.expr("node = src AND (stays OR improved)"))
+            state = offers.groupBy("dst").agg(best).selectExpr("dst AS node", "best.*")
+        state, seen = materialize_and_observe(state, n_improved=F.count_if("improved"))
+        if not seen["n_improved"]:
+            return state.drop("improved")

@@ -100,7 +100,9 @@ def _fold(pieces: DataFrame, keys: Sequence[str], scope: str, run: Run, keep: Co
         # Pieces of one slice that belong together are merged already.
         joined &= F.col("_slice") != previous("_slice")
 
-    counted = {name: F.col(name) + F.when(joined & test(previous), 1).otherwise(0) for name, test in run.tallies.items()}
+    counted = {
+        name: F.col(name) + F.when(joined & test(previous), 1).otherwise(0) for name, test in run.tallies.items()
+    }
     neighbours = {
         "_opens": F.when(joined, 0).otherwise(1),
         "_at_seam": previous("_position").isNull() | F.lead("_position").over(window).isNull(),

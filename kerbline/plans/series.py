@@ -85,7 +85,8 @@ def with_previous(rows: DataFrame, series: Series, **depths: int) -> DataFrame:
     )
     if series.sparse:
         across = lags(series.window(F.expr("IF(_opens OR _closes, NULL, _slice)")))
-        mended = marked.withColumns({name: F.when(F.col("_opens"), across[name]).otherwise(F.col(name)) for name in backs})
+        opens = F.col("_opens")
+        mended = marked.withColumns({name: F.when(opens, across[name]).otherwise(F.col(name)) for name in backs})
     else:
         seams = marked.where("_opens OR _closes").withColumns(lags(series.window()))
         mended = marked.where("NOT _opens").union(seams.where("_opens"))

@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from kerbline.folders import scratch_folder
 
@@ -21,6 +21,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_and_read(rows, scratch_folder(rows.sparkSession, "stage").path)
 
 
+def materialize_and_observe(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, and the values of some ``aggregates`` over all rows, gathered during the same job."""
+    observation = Observation()
+    written = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
+    return written, observation.get
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for rows that are not needed after the ``with`` block."""
@@ -37,8 +44,8 @@ def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> tuple:
     """Submit independent Spark actions at once, wait for all of them and return their results."""
     with ThreadPoolExecutor(max(1, len(actions))) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+    return tuple(future.result() for future in futures)

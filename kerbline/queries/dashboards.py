@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.operators import polls, reports
-from kerbline.queries import _inputs
+from kerbline.queries import inputs
 from kerbline.sources.tables import read_table, stream_table
 from kerbline.streaming.metrics import MetricHistory
 
@@ -17,7 +17,7 @@ def metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_metric_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Follow the polls as a stream, and keep each site's chart history in a table."""
-    job = MetricHistory(spark, _inputs.output(spark, out_dir, "metric-history"))
+    job = MetricHistory(spark, inputs.output(spark, out_dir, "metric-history"))
     return job.drain(stream_table(spark, data_dir, "metric_polls"))
 
 

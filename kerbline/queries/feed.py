@@ -8,7 +8,7 @@ from kerbline.jobs import history, refresh
 from kerbline.jobs.kinematics import KinematicsTable
 from kerbline.jobs.roads import RoadTable
 from kerbline.operators import quality, readings
-from kerbline.queries import _inputs
+from kerbline.queries import inputs
 from kerbline.schemas import KINEMATICS, READING
 from kerbline.sources import keyed_store, messages
 from kerbline.sources.tables import read_table
@@ -22,14 +22,14 @@ def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the landed readings as wire messages in text files, for replay into another system."""
-    encoded = messages.encode_messages(_inputs.landed(spark, data_dir))
-    messages.export_messages(encoded, _inputs.output(spark, out_dir, "messages"))
+    encoded = messages.encode_messages(inputs.landed(spark, data_dir))
+    messages.export_messages(encoded, inputs.output(spark, out_dir, "messages"))
     return encoded
 
 
 def to_keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings as the key and value strings of the keyed store."""
-    return keyed_store.to_keyed_records(_inputs.readings(spark, data_dir))
+    return keyed_store.to_keyed_records(inputs.readings(spark, data_dir))
 
 
 def parse_keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,53 +40,54 @@ def parse_keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The keyed store as typed readings; its invalid records are quarantined."""
-    return refresh.load_store(read_table(spark, data_dir, "keyed_records"), _inputs.output(spark, out_dir, "store"))
+    return refresh.load_store(read_table(spark, data_dir, "keyed_records"), inputs.output(spark, out_dir, "store"))
 
 
 def load_road_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the road file's valid lines as a typed road table, and quarantine the others."""
-    table = RoadTable(spark, _inputs.output(spark, out_dir, "roads"))
+    table = RoadTable(spark, inputs.output(spark, out_dir, "roads"))
     table.load(read_table(spark, data_dir, "road_lines"))
     return table.read()
 
 
 def upsert_roads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge a revised road file into a copy of the road table, and say what became of each road."""
-    table = RoadTable(spark, _inputs.output(spark, out_dir, "roads"))
+    table = RoadTable(spark, inputs.output(spark, out_dir, "roads"))
     if table.roads.last_batch() is None:
-        table.store(_inputs.roads(spark, data_dir))
+        table.store(inputs.roads(spark, data_dir))
     return table.load(read_table(spark, data_dir, "road_lines"))
 
 
 def enrich_with_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed row with its road's length and limit as the road table has them."""
-    return readings.enrich_with_roads(_inputs.landed(spark, data_dir).drop("received_at"), _inputs.roads(spark, data_dir))
+    positions = inputs.landed(spark, data_dir).drop("received_at")
+    return readings.enrich_with_roads(positions, inputs.roads(spark, data_dir))
 
 
 def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last version of each reading, and how many versions there were."""
-    return readings.dedupe_with_versions(_inputs.landed(spark, data_dir).select(*READING.names, "seq"))
+    return readings.dedupe_with_versions(inputs.landed(spark, data_dir).select(*READING.names, "seq"))
 
 
 def store_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compact the landed rows into a history table partitioned by date, and describe each stored date."""
-    stored = history.ReadingHistory(spark, _inputs.output(spark, out_dir, "history"))
-    stored.store(_inputs.landed(spark, data_dir))
+    stored = history.ReadingHistory(spark, inputs.output(spark, out_dir, "history"))
+    stored.store(inputs.landed(spark, data_dir))
     return stored.summary()
 
 
 def merge_messages_into_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert raw messages into a copy of the reading history, and say what became of each reading."""
-    stored = history.ReadingHistory(spark, _inputs.output(spark, out_dir, "history"))
+    stored = history.ReadingHistory(spark, inputs.output(spark, out_dir, "history"))
     if stored.readings.last_batch() is None:
-        stored.store(_inputs.landed(spark, data_dir))
+        stored.store(inputs.landed(spark, data_dir))
     return stored.merge(read_table(spark, data_dir, "messages"))
 
 
 def repair_kinematics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the kinematics of the timely rows, merge the late rows in, and return the rows that this changed."""
-    table = KinematicsTable(spark, _inputs.output(spark, out_dir, "kinematics"))
-    landed = _inputs.landed(spark, data_dir)
+    table = KinematicsTable(spark, inputs.output(spark, out_dir, "kinematics"))
+    landed = inputs.landed(spark, data_dir)
     table.merge(table.rows.next_batch(), landed.where(~readings.is_late()))
     repaired = table.merge(table.rows.next_batch(), landed.where(readings.is_late()))
     return repaired.where("action <> 'unchanged'").select(*KINEMATICS.names, "action")
@@ -94,26 +95,26 @@ def repair_kinematics(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def archive_old_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the history into a working table and an archive without changing any recent speed."""
-    landed, root = _inputs.landed(spark, data_dir), _inputs.output(spark, out_dir, "tiers")
-    tiers = history.archive_old_readings(readings.dedupe_readings(landed), root, _inputs.now_us(landed))
+    landed, root = inputs.landed(spark, data_dir), inputs.output(spark, out_dir, "tiers")
+    tiers = history.archive_old_readings(readings.dedupe_readings(landed), root, inputs.now_us(landed))
     return tiers.select("car_plate", "time_us", "seq", "tier")
 
 
 def audit_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incomplete, superseded, misplaced and outdated rows, counted per road."""
-    return quality.audit_readings(_inputs.landed(spark, data_dir), _inputs.roads(spark, data_dir))
+    return quality.audit_readings(inputs.landed(spark, data_dir), inputs.roads(spark, data_dir))
 
 
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and how far out of order rows arrive, minute by minute."""
-    return quality.arrival_lateness(_inputs.landed(spark, data_dir))
+    return quality.arrival_lateness(inputs.landed(spark, data_dir))
 
 
 def shared_plates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plates that two vehicles use at once, which makes their speeds and bans false."""
-    return quality.shared_plates(_inputs.readings(spark, data_dir))
+    return quality.shared_plates(inputs.readings(spark, data_dir))
 
 
 def heavy_reporters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plates that flood the feed."""
-    return quality.heavy_reporters(_inputs.landed(spark, data_dir))
+    return quality.heavy_reporters(inputs.landed(spark, data_dir))

@@ -9,19 +9,19 @@ from kerbline.functions.clock import micros
 from kerbline.models import next_position, styles, trip_forecasts, unusual
 from kerbline.operators import incidents, motion
 from kerbline.plans.staging import materialize
-from kerbline.queries import _inputs
+from kerbline.queries import inputs
 
 HOLDOUT_S = 1200
 
 
 def _cut_us(spark: SparkSession, data_dir: str, holdout_s: float) -> int:
-    return _inputs.now_us(_inputs.landed(spark, data_dir)) - micros(holdout_s)
+    return inputs.now_us(inputs.landed(spark, data_dir)) - micros(holdout_s)
 
 
 def crossing_time_model(spark: SparkSession, data_dir: str, holdout_s: float = HOLDOUT_S) -> DataFrame:
     """The actual and the predicted duration of each complete trip, from its first three readings."""
     cut_us = _cut_us(spark, data_dir, holdout_s)
-    trips = materialize(trip_forecasts.trip_features(_inputs.readings(spark, data_dir), _inputs.roads(spark, data_dir)))
+    trips = trip_forecasts.trip_features(inputs.readings(spark, data_dir), inputs.roads(spark, data_dir))
     model = trip_forecasts.fit_crossing_time(trip_forecasts.finished_by(trips, cut_us))
     return trips.where(F.col("complete") & (F.col("start_us") > cut_us)).select(
         "car_plate",
@@ -35,9 +35,9 @@ def crossing_time_model(spark: SparkSession, data_dir: str, holdout_s: float = H
 def standstill_risk_model(spark: SparkSession, data_dir: str, holdout_s: float = HOLDOUT_S) -> DataFrame:
     """Whether each trip came to a standstill, and the risk of that as its first three readings showed it."""
     cut_us = _cut_us(spark, data_dir, holdout_s)
-    readings = _inputs.readings(spark, data_dir)
-    features = trip_forecasts.trip_features(readings, _inputs.roads(spark, data_dir))
-    trips = materialize(trip_forecasts.with_stopped(materialize(features), incidents.standstills(readings)))
+    readings = inputs.readings(spark, data_dir)
+    features = trip_forecasts.trip_features(readings, inputs.roads(spark, data_dir))
+    trips = materialize(trip_forecasts.with_stopped(features, incidents.standstills(readings)))
     model = trip_forecasts.fit_standstill_risk(trip_forecasts.finished_by(trips, cut_us))
     held_out = trips.where(F.col("start_us") > cut_us)
     return held_out.select("car_plate", "start_us", "road_name", "stopped", model.probability().alias("risk"))
@@ -46,7 +46,7 @@ def standstill_risk_model(spark: SparkSession, data_dir: str, holdout_s: float =
 def next_position_model(spark: SparkSession, data_dir: str, holdout_s: float = HOLDOUT_S) -> DataFrame:
     """The actual and the predicted position at each report, from the readings before it."""
     cut_us = _cut_us(spark, data_dir, holdout_s)
-    steps = materialize(next_position.step_features(_inputs.readings(spark, data_dir), _inputs.roads(spark, data_dir)))
+    steps = materialize(next_position.step_features(inputs.readings(spark, data_dir), inputs.roads(spark, data_dir)))
     model = next_position.fit_next_position(steps.where(F.col("time_us") <= cut_us))
     return steps.where(F.col("time_us") > cut_us).select(
         "car_plate", "time_us", "previous_cell", "actual_cell", next_position.next_cell(model).alias("predicted_cell")
@@ -55,10 +55,10 @@ def next_position_model(spark: SparkSession, data_dir: str, holdout_s: float = H
 
 def driver_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles grouped into four driving styles by pace, lane changing and stopping."""
-    return styles.with_style(styles.driving_habits(motion.steps(_inputs.readings(spark, data_dir))))
+    return styles.with_style(styles.driving_habits(motion.steps(inputs.readings(spark, data_dir))))
 
 
 def unusual_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip scored by how far it departs from normal driving on its road, with the main reason."""
-    traits = materialize(unusual.trip_traits(_inputs.readings(spark, data_dir), _inputs.roads(spark, data_dir)))
+    traits = materialize(unusual.trip_traits(inputs.readings(spark, data_dir), inputs.roads(spark, data_dir)))
     return unusual.score_trips(traits, unusual.road_norms(traits))

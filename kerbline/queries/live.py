@@ -9,19 +9,19 @@ from kerbline.functions.clock import micros
 from kerbline.functions.traffic import is_over_speed
 from kerbline.operators import live, motion, replay
 from kerbline.operators.readings import dedupe_readings
-from kerbline.queries import _inputs
+from kerbline.queries import inputs
 from kerbline.schemas import READING
 
 
 def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    landed = _inputs.landed(spark, data_dir)
-    return live.live_snapshot(landed, _inputs.now_us(landed))
+    landed = inputs.landed(spark, data_dir)
+    return live.live_snapshot(landed, inputs.now_us(landed))
 
 
 def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot without motion, for which the scan can skip all but the last minute."""
-    landed = _inputs.landed(spark, data_dir)
-    return live.current_vehicles(dedupe_readings(landed), _inputs.now_us(landed))
+    landed = inputs.landed(spark, data_dir)
+    return live.current_vehicles(dedupe_readings(landed), inputs.now_us(landed))
 
 
 def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,14 +85,14 @@ def colocated_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_road_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live vehicles, speeders, stopped vehicles and density per road, quiet and unlisted roads included."""
-    return live.road_board(_snapshot(spark, data_dir), _inputs.roads(spark, data_dir))
+    return live.road_board(_snapshot(spark, data_dir), inputs.roads(spark, data_dir))
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str, as_of_us: int | None = None, ago_s: float = 75) -> DataFrame:
     """The live vehicles at a past moment: ``as_of_us``, or else ``ago_s`` before the newest reading."""
-    landed = _inputs.landed(spark, data_dir)
+    landed = inputs.landed(spark, data_dir)
     if as_of_us is None:
-        as_of_us = _inputs.now_us(landed) - micros(ago_s)
+        as_of_us = inputs.now_us(landed) - micros(ago_s)
     return live.live_snapshot(landed, as_of_us).select(
         *READING.names, "speed", is_over_speed().alias("over_speed"), F.lit(as_of_us).cast("long").alias("as_of_us")
     )
@@ -100,10 +100,10 @@ def snapshot_as_of(spark: SparkSession, data_dir: str, as_of_us: int | None = No
 
 def overview_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four live counts at every ten seconds of the history."""
-    until_us = _inputs.now_us(_inputs.landed(spark, data_dir))
-    return replay.overview_backfill(motion.kinematics(_inputs.readings(spark, data_dir)), until_us)
+    until_us = inputs.now_us(inputs.landed(spark, data_dir))
+    return replay.overview_backfill(motion.kinematics(inputs.readings(spark, data_dir)), until_us)
 
 
 def tailgating_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-second rule over all history: who followed whom too closely, and for how long."""
-    return replay.tailgating_history(_inputs.readings(spark, data_dir))
+    return replay.tailgating_history(inputs.readings(spark, data_dir))

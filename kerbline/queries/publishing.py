@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbline.jobs import refresh
 from kerbline.operators import live, reports
-from kerbline.queries import _inputs
+from kerbline.queries import inputs
 from kerbline.schemas import CELL
 from kerbline.sources.results import ResultStore
 from kerbline.sources.tables import read_table, stream_table
@@ -25,7 +25,7 @@ _HISTORICAL_FIGURES = {
 
 
 def _store(spark: SparkSession, out_dir: str | None) -> ResultStore:
-    return ResultStore(spark, _inputs.output(spark, out_dir, "results"))
+    return ResultStore(spark, inputs.output(spark, out_dir, "results"))
 
 
 def refresh_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -38,34 +38,34 @@ def refresh_all(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def refresh_live(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the four counts and the two live lists from one snapshot."""
     store = _store(spark, out_dir)
-    refresh.refresh_live(_inputs.landed(spark, data_dir), store)
+    refresh.refresh_live(inputs.landed(spark, data_dir), store)
     return store.counts()
 
 
 def refresh_historical(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the ranking, the bans, the road statistics and the danger verdicts from one snapshot."""
     store = _store(spark, out_dir)
-    refresh.refresh_historical(_inputs.readings(spark, data_dir), store)
+    refresh.refresh_historical(inputs.readings(spark, data_dir), store)
     seen = {name: reports.flagged(rows, name) for name, rows in store.lists(list(_HISTORICAL_FIGURES)).items()}
     return reports.list_digest(seen, _HISTORICAL_FIGURES)
 
 
 def refresh_loop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Log the live counts as a pass at the end of each quarter hour sees them."""
-    return refresh.record_passes(_inputs.landed(spark, data_dir), _inputs.output(spark, out_dir, "passes"))
+    return refresh.record_passes(inputs.landed(spark, data_dir), inputs.output(spark, out_dir, "passes"))
 
 
 def monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the messages into stored kinematics, keeping all ten published results current."""
-    job = Monitor(spark, _inputs.output(spark, out_dir, "monitor"))
+    job = Monitor(spark, inputs.output(spark, out_dir, "monitor"))
     return job.drain(stream_table(spark, data_dir, "messages"))
 
 
 def publish_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the collision-risk list as sorted CSV, and read it back with its rows numbered."""
     store, name = _store(spark, out_dir), "list_collisions_risk"
-    landed = _inputs.landed(spark, data_dir)
-    as_of_us = _inputs.now_us(landed)
+    landed = inputs.landed(spark, data_dir)
+    as_of_us = inputs.now_us(landed)
     flagged = live.with_collision_risk(live.live_snapshot(landed, as_of_us))
     store.publish({name: refresh.live_lists(flagged)[name]}, {}, as_of_us)
     numbered = store.numbered(name, reports.REPORTS[name].order)
@@ -75,6 +75,8 @@ def publish_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None =
 def report_preview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish all results from the readings, and stack the six tables that the dashboard shows of them."""
     store = _store(spark, out_dir)
-    refresh.refresh_all(_inputs.readings(spark, data_dir), store)
-    shown = [reports.report(rows, name).select(F.lit(name).alias("result_name"), "*") for name, rows in store.lists().items()]
+    refresh.refresh_all(inputs.readings(spark, data_dir), store)
+    shown = [
+        reports.report(rows, name).select(F.lit(name).alias("result_name"), "*") for name, rows in store.lists().items()
+    ]
     return reduce(lambda stacked, rows: stacked.unionByName(rows, allowMissingColumns=True), shown)

@@ -5,29 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.operators import estimates, incidents, motion, network, roads, travel
-from kerbline.queries import _inputs
+from kerbline.queries import inputs
 
 
 def _steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return motion.steps(_inputs.readings(spark, data_dir))
+    return motion.steps(inputs.readings(spark, data_dir))
 
 
 def _stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    return incidents.standstills(_inputs.readings(spark, data_dir))
+    return incidents.standstills(inputs.readings(spark, data_dir))
 
 
 def _transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return travel.transfers(_inputs.readings(spark, data_dir))
+    return travel.transfers(inputs.readings(spark, data_dir))
 
 
 def road_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean speed, stopped readings and estimated crossing time per road."""
-    return roads.road_stats(motion.kinematics(_inputs.readings(spark, data_dir)))
+    return roads.road_stats(motion.kinematics(inputs.readings(spark, data_dir)))
 
 
 def measured_crossing_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crossing time per road as measured from entry to exit, beside the time at the limit."""
-    return roads.measured_crossing_times(travel.trips(_inputs.readings(spark, data_dir)), _inputs.roads(spark, data_dir))
+    trips = travel.trips(inputs.readings(spark, data_dir))
+    return roads.measured_crossing_times(trips, inputs.roads(spark, data_dir))
 
 
 def segment_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def segment_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_direction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic per road, direction and hour, without the false speeds of road changes."""
-    return roads.hourly_direction_stats(_steps(spark, data_dir), _inputs.roads(spark, data_dir))
+    return roads.hourly_direction_stats(_steps(spark, data_dir), inputs.roads(spark, data_dir))
 
 
 def lane_change_flows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def speed_density_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_vehicle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct vehicles per road and hour, with totals for either and both."""
-    return estimates.vehicle_counts(_inputs.landed(spark, data_dir))
+    return estimates.vehicle_counts(inputs.landed(spark, data_dir))
 
 
 def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standstills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stop of ten seconds or more, once, and whether it outlasted the road's time to clear it."""
-    return incidents.with_overdue(_stops(spark, data_dir), _inputs.roads(spark, data_dir))
+    return incidents.with_overdue(_stops(spark, data_dir), inputs.roads(spark, data_dir))
 
 
 def crash_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def crash_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicles_approaching_standstills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles that came up behind a standing one in its lane."""
-    return incidents.approaching_vehicles(_inputs.readings(spark, data_dir), _stops(spark, data_dir))
+    return incidents.approaching_vehicles(inputs.readings(spark, data_dir), _stops(spark, data_dir))
 
 
 def standstill_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +83,12 @@ def standstill_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def road_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which road vehicles take next, and in what shares."""
-    return travel.road_transfers(_inputs.readings(spark, data_dir))
+    return travel.road_transfers(inputs.readings(spark, data_dir))
 
 
 def origin_destination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Journeys counted and timed by their first and last road."""
-    return travel.origin_destination(_inputs.readings(spark, data_dir))
+    return travel.origin_destination(inputs.readings(spark, data_dir))
 
 
 def road_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +98,9 @@ def road_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def road_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roads grouped into the separate networks that vehicles travel in."""
-    return network.road_networks(_transfers(spark, data_dir), _inputs.roads(spark, data_dir))
+    return network.road_networks(_transfers(spark, data_dir), inputs.roads(spark, data_dir))
 
 
 def fastest_routes(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """The least travel time at the limit from ``source``, by default the busiest road, to every road it leads to."""
-    return network.fastest_routes(_transfers(spark, data_dir), _inputs.roads(spark, data_dir), source)
+    return network.fastest_routes(_transfers(spark, data_dir), inputs.roads(spark, data_dir), source)

@@ -3,7 +3,9 @@ WITH polls AS (
     FROM list_payloads
     WHERE list_name = 'list_banned_cars' AND csv_text IS NOT NULL
 ), listed AS (
-    SELECT DISTINCT seq AS list_seq, car_plate FROM $list_lines WHERE list_name = 'list_banned_cars' AND car_plate IS NOT NULL
+    SELECT DISTINCT seq AS list_seq, car_plate
+    FROM $list_lines
+    WHERE list_name = 'list_banned_cars' AND car_plate IS NOT NULL
 )
 SELECT site_id, seq, car_plate, CASE WHEN max(list_seq) = seq THEN 'banned' ELSE 'released' END AS change, stamp_us
 FROM polls JOIN listed ON list_seq IN (seq, seq_before)

@@ -5,7 +5,9 @@ WITH paired AS (
 ), journeys AS (
     SELECT car_plate, arg_min(road_name, time_us) AS origin_road, arg_max(road_name, time_us) AS destination_road,
            (max(time_us) - min(time_us)) / 1e6 AS duration_s
-    FROM (SELECT *, count(*) FILTER (after_silence) OVER (PARTITION BY car_plate ORDER BY time_us) AS journey FROM paired)
+    FROM (
+        SELECT *, count(*) FILTER (after_silence) OVER (PARTITION BY car_plate ORDER BY time_us) AS journey FROM paired
+    )
     GROUP BY car_plate, journey
 )
 SELECT origin_road, destination_road, count(*) AS n_journeys, count(DISTINCT car_plate) AS n_vehicles,

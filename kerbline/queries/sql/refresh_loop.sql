@@ -5,7 +5,8 @@ WITH passes AS (
     WHERE car_plate IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY tick_us, car_plate, time_us ORDER BY seq DESC) = 1
 ), snapshots AS (
-    SELECT *, (car_length::BIGINT - lag(car_length) OVER track) / ((time_us - lag(time_us) OVER track) / 1e6 + 1e-1) AS speed
+    SELECT *, (car_length::BIGINT - lag(car_length) OVER track)
+              / ((time_us - lag(time_us) OVER track) / 1e6 + 1e-1) AS speed
     FROM seen
     WINDOW track AS (PARTITION BY tick_us, car_plate ORDER BY time_us)
     QUALIFY lead(time_us) OVER track IS NULL AND time_us > tick_us - 60000000

@@ -7,7 +7,8 @@ FROM (
                   + coalesce(acceleration > 100, false)::INT
                   + coalesce(lane_change AND bool_or(lane_change) OVER earlier, false)::INT AS risk_counter
         FROM moving
-        WINDOW earlier AS (PARTITION BY car_plate ORDER BY time_us RANGE BETWEEN 100000000 PRECEDING AND 1000000 PRECEDING)
+        WINDOW earlier AS (PARTITION BY car_plate ORDER BY time_us
+                           RANGE BETWEEN 100000000 PRECEDING AND 1000000 PRECEDING)
     )
     WINDOW frame AS (PARTITION BY car_plate ORDER BY time_us RANGE BETWEEN 100000000 PRECEDING AND 1000000 PRECEDING)
 )

@@ -1,5 +1,6 @@
 WITH paired AS (
-    SELECT *, coalesce(road_name = lag(road_name) OVER track AND time_us - lag(time_us) OVER track < 60000000, false) AS goes_on,
+    SELECT *, coalesce(road_name = lag(road_name) OVER track
+                       AND time_us - lag(time_us) OVER track < 60000000, false) AS goes_on,
            car_lane <> lag(car_lane) OVER track AS changes_lane
     FROM $latest_versions
     WINDOW track AS (PARTITION BY car_plate ORDER BY time_us)

@@ -4,85 +4,85 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.queries import _inputs
+from kerbline.queries import inputs
 from kerbline.sources.tables import read_table, stream_table
 from kerbline.streaming import alerts, ingest, totals, vehicles
 
 
 def subscribe_to_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the channel's messages into a copy of the keyed store, where the last write to a key wins."""
-    job = ingest.Subscriber(spark, _inputs.output(spark, out_dir, "subscriber"))
+    job = ingest.Subscriber(spark, inputs.output(spark, out_dir, "subscriber"))
     job.seed(read_table(spark, data_dir, "keyed_records"))
     return job.drain(stream_table(spark, data_dir, "messages"))
 
 
 def ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the channel's messages into a validated reading history, stored by date."""
-    job = ingest.Ingest(spark, _inputs.output(spark, out_dir, "ingest"))
+    job = ingest.Ingest(spark, inputs.output(spark, out_dir, "ingest"))
     return job.drain(stream_table(spark, data_dir, "messages"))
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The channel's messages per minute, valid or by their reason for rejection."""
-    job = ingest.FeedHealth(spark, _inputs.output(spark, out_dir, "feed-health"))
+    job = ingest.FeedHealth(spark, inputs.output(spark, out_dir, "feed-health"))
     return job.drain(stream_table(spark, data_dir, "messages"))
 
 
 def stream_kinematics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Speed, acceleration and lane flag as readings arrive, up to a minute late."""
-    job = vehicles.Kinematics(spark, _inputs.output(spark, out_dir, "kinematics"))
+    job = vehicles.Kinematics(spark, inputs.output(spark, out_dir, "kinematics"))
     return job.drain(stream_table(spark, data_dir, "readings"))
 
 
 def stream_current_vehicles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every vehicle's latest position and speed, and whether it is still live."""
-    job = vehicles.CurrentVehicles(spark, _inputs.output(spark, out_dir, "current-vehicles"))
+    job = vehicles.CurrentVehicles(spark, inputs.output(spark, out_dir, "current-vehicles"))
     return job.drain(stream_table(spark, data_dir, "readings"))
 
 
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """When each vehicle became live and when it fell silent."""
-    job = vehicles.Sessions(spark, _inputs.output(spark, out_dir, "sessions"))
+    job = vehicles.Sessions(spark, inputs.output(spark, out_dir, "sessions"))
     return job.drain(stream_table(spark, data_dir, "readings"))
 
 
 def stream_fines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The register of fines per vehicle, one for each speeding episode."""
-    job = alerts.Fines(spark, _inputs.output(spark, out_dir, "fines"))
+    job = alerts.Fines(spark, inputs.output(spark, out_dir, "fines"))
     return job.drain(stream_table(spark, data_dir, "readings"))
 
 
 def stream_ban_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """An alert whenever a vehicle reaches ten speeding episodes within ten seconds."""
-    job = alerts.BanAlerts(spark, _inputs.output(spark, out_dir, "ban-alerts"))
+    job = alerts.BanAlerts(spark, inputs.output(spark, out_dir, "ban-alerts"))
     return job.drain(stream_table(spark, data_dir, "readings"))
 
 
 def stream_danger_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """An alert whenever a vehicle's risk score reaches the threshold, counting real lane changes."""
-    job = alerts.DangerAlerts(spark, _inputs.output(spark, out_dir, "danger-alerts"))
+    job = alerts.DangerAlerts(spark, inputs.output(spark, out_dir, "danger-alerts"))
     return job.drain(stream_table(spark, data_dir, "readings"))
 
 
 def stream_crash_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """An alert whenever different vehicles report the same cell within the same second."""
-    job = alerts.CrashAlerts(spark, _inputs.output(spark, out_dir, "crash-alerts"))
+    job = alerts.CrashAlerts(spark, inputs.output(spark, out_dir, "crash-alerts"))
     return job.drain(stream_table(spark, data_dir, "readings"))
 
 
 def stream_top_vehicles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ranking of the 100 most-travelled vehicles."""
-    job = totals.TopVehicles(spark, _inputs.output(spark, out_dir, "top-vehicles"))
+    job = totals.TopVehicles(spark, inputs.output(spark, out_dir, "top-vehicles"))
     return job.drain(stream_table(spark, data_dir, "readings"))
 
 
 def stream_road_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The statistics per road, revised when late readings change earlier speeds."""
-    job = totals.RoadStats(spark, _inputs.output(spark, out_dir, "road-stats"))
+    job = totals.RoadStats(spark, inputs.output(spark, out_dir, "road-stats"))
     return job.drain(stream_table(spark, data_dir, "readings"))
 
 
 def stream_road_traffic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Vehicles per road over a sliding minute, and per lane."""
-    job = totals.RoadTraffic(spark, _inputs.output(spark, out_dir, "road-traffic"), _inputs.roads(spark, data_dir))
+    job = totals.RoadTraffic(spark, inputs.output(spark, out_dir, "road-traffic"), inputs.roads(spark, data_dir))
     return job.drain(stream_table(spark, data_dir, "readings"))

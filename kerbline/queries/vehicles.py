@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions.clock import micros
 from kerbline.operators import convoys, danger, estimates, motion, reports, speeding, tracks, travel
-from kerbline.queries import _inputs
+from kerbline.queries import inputs
 from kerbline.rules import BanRule, DangerRule
 
 _VERDICT = ("car_plate", "time_us", "road_name", "risk_counter", "risk_i")
@@ -14,52 +14,52 @@ _VERDICT = ("car_plate", "time_us", "road_name", "risk_counter", "risk_i")
 
 def kinematics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed, acceleration and lane flag for every reading."""
-    return motion.kinematics(_inputs.readings(spark, data_dir))
+    return motion.kinematics(inputs.readings(spark, data_dir))
 
 
 def resample_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vehicle's position at each whole second, for replay and comparison."""
-    return motion.resample_tracks(_inputs.readings(spark, data_dir))
+    return motion.resample_tracks(inputs.readings(spark, data_dir))
 
 
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's history cut into trips along one road."""
-    return travel.trips(_inputs.readings(spark, data_dir))
+    return travel.trips(inputs.readings(spark, data_dir))
 
 
 def top_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 vehicles seen on the most roads."""
-    return travel.top_vehicles(_inputs.readings(spark, data_dir))
+    return travel.top_vehicles(inputs.readings(spark, data_dir))
 
 
 def approx_top_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the 100 most-travelled vehicles that skips resolving re-sent readings."""
-    return estimates.top_vehicles(_inputs.landed(spark, data_dir))
+    return estimates.top_vehicles(inputs.landed(spark, data_dir))
 
 
 def convoy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of vehicles that keep entering the same roads together."""
-    return convoys.convoy_groups(_inputs.readings(spark, data_dir))
+    return convoys.convoy_groups(inputs.readings(spark, data_dir))
 
 
 def split_shared_plates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of shared plates sorted into one track per vehicle, with true speeds."""
-    return tracks.split_shared_plates(_inputs.readings(spark, data_dir))
+    return tracks.split_shared_plates(inputs.readings(spark, data_dir))
 
 
 def speeding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unbroken run of speeding, as evidence for fines and bans."""
-    return speeding.speeding_episodes(_inputs.readings(spark, data_dir))
+    return speeding.speeding_episodes(inputs.readings(spark, data_dir))
 
 
 def top_speeders_per_road(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five vehicles most often above the limit on each road."""
-    return speeding.top_speeders_per_road(motion.steps(_inputs.readings(spark, data_dir)))
+    return speeding.top_speeders_per_road(motion.steps(inputs.readings(spark, data_dir)))
 
 
 def banned_vehicles(spark: SparkSession, data_dir: str, rule: BanRule = BanRule()) -> DataFrame:
     """The vehicles with ten or more speeding episodes in the last ten seconds."""
-    moving, as_of_us = _inputs.recent_kinematics(spark, data_dir, micros(rule.window_s))
+    moving, as_of_us = inputs.recent_kinematics(spark, data_dir, micros(rule.window_s))
     return speeding.banned_vehicles(moving, as_of_us, rule)
 
 
@@ -70,7 +70,7 @@ def ban_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dangerous_driving(spark: SparkSession, data_dir: str, rule: DangerRule = DangerRule()) -> DataFrame:
     """The rolling risk score and verdict of every live vehicle, by the rule of the published list."""
-    moving, as_of_us = _inputs.recent_kinematics(spark, data_dir, danger.verdict_reach_us(rule))
+    moving, as_of_us = inputs.recent_kinematics(spark, data_dir, danger.verdict_reach_us(rule))
     return danger.dangerous_driving(moving, as_of_us, rule)
 
 
@@ -81,7 +81,7 @@ def dangerous_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dangerous_vehicles_corrected(spark: SparkSession, data_dir: str, rule: DangerRule = DangerRule()) -> DataFrame:
     """The dangerous live vehicles when changing lanes earns risk points and keeping a lane does not."""
-    moving, as_of_us = _inputs.recent_kinematics(spark, data_dir, danger.verdict_reach_us(rule))
+    moving, as_of_us = inputs.recent_kinematics(spark, data_dir, danger.verdict_reach_us(rule))
     verdicts = danger.dangerous_driving(motion.with_real_lane_changes(moving), as_of_us, rule)
     return reports.flagged(verdicts, "list_dangerous_cars").select(*_VERDICT)
 

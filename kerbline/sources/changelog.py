@@ -12,11 +12,12 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbline.folders import MARK_SUCCESS, FreshFolder, finished_folders
+from kerbline.functions.clock import HOUR_US, floor_to
 from kerbline.plans.joins import join_null_safe, merge_rows
 from kerbline.plans.ranking import newest_per_key
 from kerbline.schemas import BOOLEAN, LONG, schema
@@ -35,7 +36,8 @@ class _Folder(NamedTuple):
 
 
 def empty_table(spark: SparkSession, columns: StructType) -> DataFrame:
-    return spark.range(0).selectExpr(*[f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in columns]).limit(0)
+    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in columns)
+    return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
 class ChangeLog:
@@ -90,8 +92,8 @@ class ChangeLog:
             raise ValueError(f"{self.path} has no folder for batch {batch_id}")
         return self._scan(own[:1]).where("NOT _withdrawn").select(*self.columns.names)
 
-    def append(self, batch_id: int, rows: DataFrame, withdrawn: Column | None = None, clustered: bool = False) -> None:
-        """Write ``rows`` without looking at the table; those that are ``withdrawn`` delete their keys.
+    def append(self, batch_id: int, rows: DataFrame, withdrawn: str = "false", clustered: bool = False) -> None:
+        """Write ``rows`` without looking at the table; those that pass the test ``withdrawn`` delete their keys.
 
         Repeating the last batch does nothing. A batch that spans many partitions should be ``clustered``, which
         spends a shuffle to write a few full files per partition rather than one per task and partition.
@@ -99,11 +101,12 @@ class ChangeLog:
         last = self.last_batch()
         if last is not None and batch_id < last:
             raise ValueError(f"{self.path} is at batch {last}, past {batch_id}; was the stream's checkpoint lost?")
-        if batch_id != last:
-            typed = [F.col(field.name).cast(field.dataType) for field in self.columns]
-            marks = F.lit(batch_id).cast(LONG), F.lit(False) if withdrawn is None else withdrawn
-            self._write(rows.select(*typed, *marks).toDF(*self._stored().names), batch_id, batch_id, clustered)
-            self._compact()
+        if batch_id == last:
+            return
+        typed = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.columns]
+        stored = rows.selectExpr(*typed, f"{batch_id}L AS _batch", f"{withdrawn} AS _withdrawn")
+        self._write(stored, batch_id, batch_id, clustered)
+        self._compact()
 
     def upsert(self, batch_id: int, rows: DataFrame, clustered: bool = False) -> None:
         """Write those of ``rows`` that the table does not hold yet, so that ``changes`` gives only the news."""
@@ -119,7 +122,7 @@ class ChangeLog:
             return
         values = [name for name in self.columns.names if name not in self.keys]
         merged = merge_rows(self.read(batch_id, scope), rows.select(*self.columns.names), self.keys, values)
-        self.append(batch_id, merged.where("action <> 'unchanged'"), withdrawn=F.col("action") == "kept")
+        self.append(batch_id, merged.where("action <> 'unchanged'"), withdrawn="action = 'kept'")
 
     def _stored(self) -> StructType:
         return schema(self.columns, _batch=LONG, _withdrawn=BOOLEAN)
@@ -172,7 +175,9 @@ class ChangeLog:
             if newest[0].last - newest[0].first > newest[-1].last - newest[-1].first:
                 break
             merged = self._newest(self._scan(newest))
-            self._write(merged if older else merged.where("NOT _withdrawn"), newest[0].first, newest[-1].last, clustered=True)
+            if not older:
+                merged = merged.where("NOT _withdrawn")
+            self._write(merged, newest[0].first, newest[-1].last, clustered=True)
             folders = self._current_folders()
         if folders[-1].name not in in_use:
             for folder in spent:
@@ -180,6 +185,19 @@ class ChangeLog:
                 self._made.remove(folder)
 
 
+class SeenRows(ChangeLog):
+    """The distinct rows that a stream has delivered, however long ago, partitioned by the hour of ``time``."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: StructType, time: str) -> None:
+        super().__init__(spark, path, schema(columns, hour_us=LONG), columns.names, partition_by="hour_us")
+        self._time = time
+
+    def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Record distinct ``rows``, and return those that no earlier batch had."""
+        self.upsert(batch_id, rows.withColumn("hour_us", floor_to(self._time, HOUR_US)))
+        return self.changes(batch_id)
+
+
 class RunningTotals(ChangeLog):
     """Sums per key. The first column after the keys counts rows, and a key is dropped when it reaches 0."""
 
@@ -197,4 +215,4 @@ class RunningTotals(ChangeLog):
             .groupBy(*self.keys)
             .agg(*[F.sum(name).alias(name) for name in sums])
         )
-        self.append(batch_id, totals, withdrawn=F.col(sums[0]) == 0)
+        self.append(batch_id, totals, withdrawn=f"{sums[0]} = 0")

@@ -10,12 +10,14 @@ import uuid
 from collections import deque
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import starmap
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.folders import FreshFolder
-from kerbline.plans.ranking import newest_per_key, number_rows
+from kerbline.plans.ranking import number_rows
 from kerbline.plans.staging import run_together
 from kerbline.schemas import COUNTS, LISTS, LONG, STRING, schema
 from kerbline.sources.changelog import ChangeLog, empty_table
@@ -36,6 +38,14 @@ _CSV = {
 _KEPT_EDITIONS = 8
 
 
+class Entry(NamedTuple):
+    """A result that is ready to be published: a count's value, or the folder that a list was written to."""
+
+    name: str
+    value: int | None = None
+    folder: FreshFolder | None = None
+
+
 class ResultStore:
     """The results under ``root``, published by one job at a time."""
 
@@ -46,26 +56,39 @@ class ResultStore:
 
     def publish(self, lists: Mapping[str, DataFrame], counts: Mapping[str, int], stamp_us: int | None) -> None:
         """Replace the given lists and counts, also with empty ones, and leave the other results as they are."""
-        seq = self._metrics.next_batch()
-        folders = {name: FreshFolder(self.spark, f"{self.root}/{name}", f"edition-{seq:010d}") for name in lists}
-        run_together(self.spark, *[partial(self._write, name, rows, folders[name]) for name, rows in lists.items()])
+        self.commit([*self.write_lists(lists), *starmap(Entry, counts.items())], stamp_us)
+
+    def write_lists(self, lists: Mapping[str, DataFrame]) -> list[Entry]:
+        """The first half of ``publish``: write lists side by side, where no reader looks yet."""
 
-        entries = [(name, seq, stamp_us, value, None, None) for name, value in counts.items()]
-        entries += [(name, seq, stamp_us, None, folder.name, self.file_format) for name, folder in folders.items()]
-        rows = F.array(*[F.struct(*map(F.lit, entry)).cast(_METRICS) for entry in entries])
-        self._metrics.append(seq, self.spark.range(1, numPartitions=1).select(F.inline(rows)))
+        def write(name: str) -> Entry:
+            folder = FreshFolder(self.spark, f"{self.root}/{name}", "edition")
+            writer = lists[name].select(*LISTS[name].names).write
+            writer.save(folder.path, self.file_format, **_options(self.file_format))
+            return Entry(name, folder=folder)
 
-        for name, folder in folders.items():
-            self._editions[name].append(folder)
-            if len(self._editions[name]) > _KEPT_EDITIONS:
-                self._editions[name].popleft().remove()
+        return run_together(self.spark, *[partial(write, name) for name in lists])
 
-    def _write(self, name: str, rows: DataFrame, folder: FreshFolder) -> None:
-        options = _CSV if self.file_format == "csv" else {}
-        rows.select(*LISTS[name].names).write.format(self.file_format).options(**options).save(folder.path)
+    def commit(self, entries: Sequence[Entry], stamp_us: int | None) -> None:
+        """The second half of ``publish``. The batch repeats the other results' rows, so readers need only the last."""
+        seq = self._metrics.next_batch()
+        rows = [
+            F.struct(*map(F.lit, [name, seq, stamp_us, value, folder and folder.name, folder and self.file_format]))
+            for name, value, folder in entries
+        ]
+        published = self.spark.sql("SELECT 1").select(F.inline(F.array(*[row.cast(_METRICS) for row in rows])))
+        others = self._latest().where(~F.col("metric").isin([entry.name for entry in entries]))
+        self._metrics.append(seq, published.union(others))
+
+        for name, _, folder in entries:
+            if folder:
+                self._editions[name].append(folder)
+                if len(self._editions[name]) > _KEPT_EDITIONS:
+                    self._editions[name].popleft().remove()
 
     def _latest(self) -> DataFrame:
-        return newest_per_key(self._metrics.read(), ["metric"], "seq")
+        last = self._metrics.last_batch()
+        return empty_table(self.spark, _METRICS) if last is None else self._metrics.changes(last)
 
     def stamps(self) -> DataFrame:
         """``result_name`` and ``stamp_us`` of every result that has been published."""
@@ -88,15 +111,20 @@ class ResultStore:
         return number_rows(self._read([name])[name], "_file", order, "row_no").drop("_file")
 
     def _read(self, names: Sequence[str]) -> dict[str, DataFrame]:
-        entries = {entry.metric: entry for entry in self._latest().where(F.col("metric").isin(*names)).collect()}
-        found = {}
-        for name in names:
-            entry = entries.get(name)
-            if entry is None:
-                found[name] = empty_table(self.spark, schema(LISTS[name], stamp_us=LONG, _file=STRING))
-                continue
-            # Given a null marker that no text equals, the reader tells an empty field from a quoted empty text.
-            options = {**_CSV, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"} if entry.file_format == "csv" else {}
-            rows = self.spark.read.load(f"{self.root}/{name}/{entry.folder}", entry.file_format, LISTS[name], **options)
-            found[name] = rows.withColumns({"stamp_us": F.lit(entry.stamp_us).cast(LONG), "_file": F.col("_metadata.file_name")})
-        return found
+        published = {row.metric: row for row in self._latest().collect()}
+        return {name: self._read_list(name, published.get(name)) for name in names}
+
+    def _read_list(self, name: str, published: Row | None) -> DataFrame:
+        if published is None:
+            return empty_table(self.spark, schema(LISTS[name], stamp_us=LONG, _file=STRING))
+        # Given a null marker that no text equals, the reader tells an empty field from a quoted empty text.
+        options = _options(published.file_format, nullValue=uuid.uuid4().hex, mode="FAILFAST")
+        rows = self.spark.read.load(
+            f"{self.root}/{name}/{published.folder}", published.file_format, LISTS[name], **options
+        )
+        stamp = F.lit(published.stamp_us).cast("long")
+        return rows.withColumns({"stamp_us": stamp, "_file": F.col("_metadata.file_name")})
+
+
+def _options(file_format: str, **for_reading: str) -> dict[str, str]:
+    return {**_CSV, **for_reading} if file_format == "csv" else {}

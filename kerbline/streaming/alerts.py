@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from kerbline.functions.clock import HOUR_US, floor_to
 from kerbline.jobs.kinematics import BLOCK, BLOCK_US, KinematicsTable, blocks_around, with_block
 from kerbline.operators import danger, speeding
 from kerbline.operators.incidents import cell_sightings, crash_alerts
@@ -21,6 +20,7 @@ from kerbline.operators.readings import LATE_S
 from kerbline.plans.staging import staged
 from kerbline.rules import BanRule, DangerRule
 from kerbline.schemas import DOUBLE, INT, LONG, READING_KEY, STRING, STRINGS, schema
+from kerbline.sources.changelog import SeenRows
 from kerbline.streaming.job import StreamJob, TimelyJob
 
 
@@ -35,7 +35,7 @@ class Fines(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         judged = self.kinematics.merge(batch_id, batch).where("fined OR action <> 'inserted'")
-        self.fines.append(batch_id, judged, withdrawn=~F.col("fined"))
+        self.fines.append(batch_id, judged, withdrawn="NOT fined")
         plates = judged.select("car_plate").distinct()
         entries = (
             self.fines.read(matching=plates)
@@ -104,14 +104,11 @@ class CrashAlerts(TimelyJob):
     def __init__(self, spark: SparkSession, root: str, late_s: float = LATE_S) -> None:
         super().__init__(spark, root, late_s)
         place = schema(road_name=STRING, car_lane=INT, car_length=INT, second_us=LONG)
-        self.sightings = self.table(
-            "sightings", schema(place, car_plate=STRING, hour_us=LONG), [*place.names, "car_plate"], partition_by="hour_us"
-        )
+        self.sightings = SeenRows(spark, f"{root}/sightings", schema(place, car_plate=STRING), "second_us")
         self.alerts = self.table("alerts", schema(place, n_vehicles=LONG, plates=STRINGS), place.names)
 
     def process_timely(self, batch: DataFrame, batch_id: int) -> None:
-        self.sightings.upsert(batch_id, cell_sightings(batch).withColumn("hour_us", floor_to("second_us", HOUR_US)))
-        unseen = self.sightings.changes(batch_id)
+        unseen = self.sightings.add(batch_id, cell_sightings(batch))
         already_there = self.sightings.read(batch_id, unseen.drop("car_plate"))
         self.alerts.append(batch_id, crash_alerts(unseen.union(already_there)))
 

@@ -59,18 +59,20 @@ class Ingest(StreamJob):
 class FeedHealth(StreamJob):
     """How many messages came in each minute, and why any were rejected, so that a bad firmware shows at once.
 
-    Arrival times come from the subscriber's own clock and only go forward. Here a watermark is therefore safe: a
-    minute's counts are held in Spark's state until the log has moved ``settle_s`` past it.
+    The counts live in Spark's own state, a few rows per minute. By default they stay there, so that a log may be
+    replayed in any order. With ``settle_s``, a watermark closes each minute once the log has moved that far past it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, settle_s: float = 3600) -> None:
+    def __init__(self, spark: SparkSession, root: str, settle_s: float | None = None) -> None:
         super().__init__(spark, root)
         self.settle_s = settle_s
         columns = schema(minute_us=LONG, verdict=STRING, n_messages=LONG, max_delay_us=LONG)
         self.minutes = self.table("minutes", columns, ["minute_us", "verdict"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return feed_health(parse_messages(stream.withWatermark("received_at", f"{self.settle_s} seconds")))
+        if self.settle_s is not None:
+            stream = stream.withWatermark("received_at", f"{self.settle_s} seconds")
+        return feed_health(parse_messages(stream))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Staging runs the batch even when it is a repeat that the table skips; Spark needs that to save its state.

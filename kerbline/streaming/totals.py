@@ -14,7 +14,7 @@ from kerbline.operators import roads
 from kerbline.operators.readings import dedupe_readings, identified
 from kerbline.operators.travel import top_vehicles
 from kerbline.schemas import DOUBLE, LONG, READING_KEY, STRING, schema
-from kerbline.sources.changelog import RunningTotals
+from kerbline.sources.changelog import RunningTotals, SeenRows
 from kerbline.sources.results import ResultStore
 from kerbline.streaming.job import StreamJob
 
@@ -50,7 +50,8 @@ class Visits(RunningTotals):
         super().__init__(spark, f"{root}/visits", columns, ["car_plate", "road_name"])
 
     def revise(self, batch_id: int, written: DataFrame, replaced: DataFrame) -> None:
-        self.add(batch_id, *[rows.groupBy(*self.keys).agg(F.count("*").alias("n_readings")) for rows in (written, replaced)])
+        counted = F.count("*").alias("n_readings")
+        self.add(batch_id, written.groupBy(*self.keys).agg(counted), replaced.groupBy(*self.keys).agg(counted))
 
     def ranking(self) -> DataFrame:
         return top_vehicles(self.read())
@@ -89,10 +90,14 @@ class TopVehicles(StreamJob):
         self.results = ResultStore(spark, f"{root}/results")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        landed = identified(batch).select(*READING_KEY, "road_name", "seq", floor_to("time_us", HOUR_US).alias("hour_us"))
+        hour = floor_to("time_us", HOUR_US).alias("hour_us")
+        landed = identified(batch).select(*READING_KEY, "road_name", "seq", hour)
         stored = self.sightings.read(batch_id, landed.select("hour_us"))
-        versions = stored.select(*READING_KEY, F.col("seq").alias("stored_seq"))
-        newer = dedupe_readings(landed).join(versions, list(READING_KEY), "left").where("stored_seq IS NULL OR seq > stored_seq")
+        newer = (
+            dedupe_readings(landed)
+            .join(stored.select(*READING_KEY, F.col("seq").alias("stored_seq")), list(READING_KEY), "left")
+            .where("stored_seq IS NULL OR seq > stored_seq")
+        )
         self.sightings.append(batch_id, newer)
 
         written = self.sightings.changes(batch_id)
@@ -112,15 +117,11 @@ class RoadTraffic(StreamJob):
         super().__init__(spark, root)
         self.road_table = road_table
         window = schema(road_name=STRING, window_start_us=LONG)
-        self.sightings = self.table(
-            "sightings", schema(window, car_plate=STRING, hour_us=LONG), [*window.names, "car_plate"], partition_by="hour_us"
-        )
+        self.sightings = SeenRows(spark, f"{root}/sightings", schema(window, car_plate=STRING), "window_start_us")
         self.windows = RunningTotals(spark, f"{root}/windows", schema(window, n_vehicles=LONG), window.names)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        seen = roads.window_sightings(batch).withColumn("hour_us", floor_to("window_start_us", HOUR_US))
-        self.sightings.upsert(batch_id, seen)
-        unseen = self.sightings.changes(batch_id)
+        unseen = self.sightings.add(batch_id, roads.window_sightings(batch))
         self.windows.add(batch_id, unseen.groupBy(*self.windows.keys).agg(F.count("*").alias("n_vehicles")))
 
     def result(self) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import HOUR_US, floor_to, micros
+from kerbline.functions.clock import micros
 from kerbline.jobs.kinematics import KinematicsTable
 from kerbline.operators.motion import speed
 from kerbline.operators.readings import LATE_S, TRACK, dedupe_readings, identified, latest_readings
@@ -13,6 +13,7 @@ from kerbline.operators.travel import extend_sessions
 from kerbline.plans.series import previous_name
 from kerbline.rules import LIVE_S
 from kerbline.schemas import INT, KINEMATICS, LONG, READING, READING_KEY, STRING, schema
+from kerbline.sources.changelog import SeenRows
 from kerbline.streaming.job import StreamJob, TimelyJob
 
 
@@ -57,11 +58,13 @@ class CurrentVehicles(StreamJob):
             .unionByName(remembered, allowMissingColumns=True)
         )
         before = {previous_name(name): F.lag(name).over(TRACK.window()) for name in self._REMEMBERED}
-        self.vehicles.append(batch_id, latest_readings(dedupe_readings(known), 2).withColumns(before).where("place = 1"))
+        last_two = latest_readings(dedupe_readings(known), 2)
+        self.vehicles.append(batch_id, last_two.withColumns(before).where("place = 1"))
 
     def result(self) -> DataFrame:
         vehicles = self.vehicles.read()
-        return vehicles.select(*READING.names, speed().alias("speed"), _is_still_live(vehicles, "time_us").alias("live"))
+        live = _is_still_live(vehicles, "time_us")
+        return vehicles.select(*READING.names, speed().alias("speed"), live.alias("live"))
 
 
 class Sessions(StreamJob):
@@ -69,17 +72,12 @@ class Sessions(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.times = self.table(
-            "times", schema(car_plate=STRING, time_us=LONG, hour_us=LONG), READING_KEY, partition_by="hour_us"
-        )
-        self.sessions = self.table(
-            "sessions", schema(car_plate=STRING, start_us=LONG, end_us=LONG, n_readings=LONG), ["car_plate", "start_us"]
-        )
+        self.times = SeenRows(spark, f"{root}/times", schema(car_plate=STRING, time_us=LONG), "time_us")
+        columns = schema(car_plate=STRING, start_us=LONG, end_us=LONG, n_readings=LONG)
+        self.sessions = self.table("sessions", columns, ["car_plate", "start_us"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        times = identified(batch).select(*READING_KEY).distinct()
-        self.times.upsert(batch_id, times.withColumn("hour_us", floor_to("time_us", HOUR_US)))
-        unseen = self.times.changes(batch_id)
+        unseen = self.times.add(batch_id, identified(batch).select(*READING_KEY).distinct())
         plates = unseen.select("car_plate").distinct()
         self.sessions.replace(batch_id, extend_sessions(self.sessions.read(batch_id, plates), unseen), plates)
 

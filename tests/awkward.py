@@ -18,6 +18,8 @@ EXIT = 59
 _GAPS_S = [0.1] * 6 + [0.5] * 6 + [0.9, 1, 1, 1, 2, 2.5, 5, 5, 10]
 _LONG_GAPS_S = [59.999999, 60, 99, 100, 100.000001, 700, 4000]
 _DELAYS_S = [0.01] * 40 + [0, 5, 30, 60, 60.000001, 200, 2000, -3, -1000]
+_ODD_FIELDS = ["", "nan", "1.7e9", "+3", "2.5", "99999999999", "３", " 1", "1\n", "-0"]
+_SERIES = [(1, "n_cars")] * 14 + [(1, "n_roads"), (1, "N_CARS"), (2, "n_over_speed"), (2, "n_collisions_risk")]
 
 
 def tables(seed: int) -> dict[str, list[dict]]:
@@ -84,7 +86,8 @@ def _ending_at(reports: list[dict], end_s: float) -> list[dict]:
 def _spoil(rng: random.Random, report: dict, chance: float) -> dict:
     if rng.random() >= chance:
         return report
-    faults = [{name: None} for name in report] + [{"road_name": rng.choice(ROADS)}, {"car_length": rng.randrange(EXIT)}] * 3
+    faults = [{name: None} for name in report]
+    faults += [{"road_name": rng.choice(ROADS)}, {"car_length": rng.randrange(EXIT)}] * 3
     extremes = [{"car_length": 2**31 - 1}, {"car_length": -(2**31)}, {"road_length": -(2**31)}]
     return {**report, **rng.choice([*faults, *extremes, {"speed_limit": 0}, {"car_lane": -1}])}
 
@@ -98,7 +101,8 @@ def _number(rng: random.Random, rows: list[dict], copies: bool = True) -> list[d
 
 
 def _land(rng: random.Random, reports: list[dict]) -> list[dict]:
-    sent = [(report, 0.06) for report in reports] + [(report, 0.7) for report in rng.sample(reports, len(reports) // 12)]
+    resent = rng.sample(reports, len(reports) // 12)
+    sent = [(report, 0.06) for report in reports] + [(report, 0.7) for report in resent]
     rows = [
         {**_spoil(rng, report, chance), "received_at": instant(report["time_us"] + round(rng.choice(_DELAYS_S) * 1e6))}
         for report, chance in sent
@@ -110,15 +114,17 @@ def _land(rng: random.Random, reports: list[dict]) -> list[dict]:
 def _texts(rng: random.Random, report: dict) -> dict[str, str]:
     texts = {name: str(value) for name, value in report.items()}
     seconds = f"{report['time_us'] // 10**6}.{report['time_us'] % 10**6:06d}"
-    texts["time_us"] = rng.choice([seconds] * 9 + [seconds + "49", seconds + "5", seconds + "4" + "9" * 60, seconds.rstrip("0")])
+    spellings = [seconds + "49", seconds + "5", seconds + "4" + "9" * 60, seconds.rstrip("0")]
+    texts["time_us"] = rng.choice([seconds] * 9 + spellings)
     if rng.random() < 0.06:
-        texts[rng.choice(list(texts))] = rng.choice(["", "nan", "1.7e9", "+3", "2.5", "99999999999", "３", " 1", "1\n", "-0"])
+        texts[rng.choice(list(texts))] = rng.choice(_ODD_FIELDS)
     return texts
 
 
 def _mangle(rng: random.Random, fields: list[str], separator: str) -> str | None:
     whole = separator.join(fields)
-    return rng.choice([whole] * 60 + [None, "", separator.join(fields[:-1]), whole + separator, whole + separator + "x"])
+    damaged = [None, "", separator.join(fields[:-1]), whole + separator, whole + separator + "x"]
+    return rng.choice([whole] * 60 + damaged)
 
 
 def _messages(rng: random.Random, reports: list[dict]) -> list[dict]:
@@ -148,20 +154,27 @@ def _road_lines(rng: random.Random, roads: list[dict]) -> list[dict]:
     revised = [_road(rng, rng.choice(["A3", "a1", "new", "New", ""])) for _ in range(20)] + roads[:2]
     lines = [" ".join([road["road_name"], *[f"{road[name]:03d}" for name in ROAD.names[1:]]]) for road in revised]
     broken = [lines[0] + " ", lines[1] + " 1", lines[2][:-4], lines[3].replace(" ", "  ", 1), lines[4] + "\n", ""]
-    return [{"line_no": number, "line_text": text} for number, text in enumerate([" ".join(ROAD.names), *lines, *broken])]
+    header = " ".join(ROAD.names)
+    return [{"line_no": number, "line_text": text} for number, text in enumerate([header, *lines, *broken])]
 
 
 def _metric_polls(rng: random.Random) -> list[dict]:
     rows, stamps = [], {}
     for step in range(3600):
-        series = rng.choice([(1, "n_cars")] * 14 + [(1, "n_roads"), (1, "N_CARS"), (2, "n_over_speed"), (2, "n_collisions_risk")])
+        series = rng.choice(_SERIES)
         polled_us = at(step * 0.5 + rng.choice([0] * 9 + [-20]))
         if series not in stamps or rng.random() < (0.6 if series == (1, "n_cars") else 0.15):
             stamps[series] = polled_us - rng.choice([0, 0, 500_000, 2_500_000, 3_500_000, -1_500_000])
         stamp_us = rng.choice([stamps[series]] * 19 + [None])
         value = rng.choice([None, *range(9)])
         rows.append(
-            {"site_id": series[0], "metric": series[1], "polled_at": instant(polled_us), "stamp_us": stamp_us, "metric_value": value}
+            {
+                "site_id": series[0],
+                "metric": series[1],
+                "polled_at": instant(polled_us),
+                "stamp_us": stamp_us,
+                "metric_value": value,
+            }
         )
     return _number(rng, rows)
 
@@ -171,6 +184,7 @@ def _list_payloads(rng: random.Random) -> list[dict]:
         "string": ["007", "7", " 7", '"8"', "Ａ", ""],
         "boolean": ["True", "True", "1", "False", "0", "true", ""],
         "double": ["1.5", "-0.25", "3", "1e-05", "nan", "1.5d", " 2", ""],
+        **dict.fromkeys(["integer", "long"], ["4", "-04", "2.0", "+1", ""]),
     }
     rows = []
     for step in range(260):
@@ -179,7 +193,7 @@ def _list_payloads(rng: random.Random) -> list[dict]:
         fields = rng.sample(fields, len(fields) - rng.choice([0] * 7 + [1]))
         lines = [",".join(field.name for field in fields)]
         for _ in range(rng.randrange(16)):
-            texts = [rng.choice(words.get(field.dataType.typeName(), ["4", "-04", "2.0", "+1", ""])) for field in fields]
+            texts = [rng.choice(words[field.dataType.typeName()]) for field in fields]
             lines.append(rng.choice([",".join(texts)] * 9 + ["", ",".join(texts[1:]), ",".join(texts) + ","]))
         text = rng.choice(["\n", "\r\n"]).join(lines) + rng.choice(["", "\n", "\r"])
         rows.append(

@@ -130,7 +130,8 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
 
 def _plain(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    fields = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    naive = pa.timestamp("us")
+    fields = [field.with_type(naive) if pa.types.is_timestamp(field.type) else field for field in table.schema]
     return table.cast(pa.schema(fields))
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from kerbline.schemas import LONG, STRING, schema
 from kerbline.sources import changelog
@@ -96,7 +95,7 @@ def test_compaction_keeps_the_contents_and_removes_only_folders_of_this_run(spar
     for batch_id in range(1, 12):
         before = {key: n for key, n in expected.items() if n}
         batch = {key: rng.choice([0, batch_id, batch_id]) for key in rng.sample("abcdefgh", 3)}
-        log.append(batch_id, rows(**batch), withdrawn=F.col("n") == 0)
+        log.append(batch_id, rows(**batch), withdrawn="n = 0")
         expected |= batch
         assert dict(values(log.read(before=batch_id))) == before
 

@@ -16,6 +16,11 @@ from kerbline.schemas import DOUBLE, LONG, schema
 from tests.support import defined, frame, landed, reading, run_sql, values
 
 
+def edges(spark, rows: list[tuple], *weights: str):
+    columns = schema(src=LONG, dst=LONG, **dict.fromkeys(weights, DOUBLE))
+    return frame(spark, [dict(zip(columns.names, row)) for row in rows], columns)
+
+
 def exact_scores(shares: list[tuple]) -> dict:
     nodes = sorted({node for *ends, _ in shares for node in ends})
     inflow = np.zeros((len(nodes), len(nodes)))
@@ -37,23 +42,24 @@ def assert_shortest(found: list[tuple], costs: dict[tuple, float], source, start
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
-    pairs = [(n + 1, n) for n in range(299)] + [(1000, 1001 + n) for n in range(50)] + [(2000, 2000), (3001, 3000), (3000, 3001)]
-    edges = frame(spark, [{"src": src, "dst": dst} for src, dst in pairs], schema(src=LONG, dst=LONG))
+    chain, star = [(n + 1, n) for n in range(299)], [(1000, 1001 + n) for n in range(50)]
+    found = connected_components(edges(spark, [*chain, *star, (2000, 2000), (3001, 3000), (3000, 3001)]))
     groups = [range(300), range(1000, 1051), [2000], [3000, 3001]]
-    assert values(connected_components(edges)) == [(node, group[0], len(group)) for group in groups for node in group]
+    assert values(found) == [(node, group[0], len(group)) for group in groups for node in group]
 
 
 def test_page_rank_with_a_hub_a_cycle_and_a_dead_end(spark):
-    shares = [(leaf, 0, 1.0) for leaf in range(10, 60)] + [(0, 1, 0.9), (0, 3, 0.1), (1, 2, 1.0), (2, 0, 0.5), (2, 3, 0.5)]
-    edges = frame(spark, [dict(zip(("src", "dst", "share"), edge)) for edge in shares], schema(src=LONG, dst=LONG, share=DOUBLE))
-    assert dict(values(page_rank(edges, 0.85, 0.01))) == pytest.approx(exact_scores(shares), rel=0.01)
+    shares = [(0, 1, 0.9), (0, 3, 0.1), (1, 2, 1.0), (2, 0, 0.5), (2, 3, 0.5)]
+    shares += [(leaf, 0, 1.0) for leaf in range(10, 60)]
+    found = page_rank(edges(spark, shares, "share"), 0.85, 0.01)
+    assert dict(values(found)) == pytest.approx(exact_scores(shares), rel=0.01)
 
 
 def test_shortest_paths_prefer_many_cheap_hops(spark):
     costs = {(n, n + 1): 1.0 for n in range(20)} | {(0, 20): 50.0, (20, 0): 1.0, (20, 21): 1.0, (99, 5): 1.0}
-    rows = [{"src": src, "dst": dst, "cost": cost} for (src, dst), cost in costs.items()]
     sources = frame(spark, [{"node": 0, "distance": 2.0}], schema(node=LONG, distance=DOUBLE))
-    assert_shortest(values(shortest_paths(frame(spark, rows, schema(src=LONG, dst=LONG, cost=DOUBLE)), sources)), costs, 0, 2.0)
+    found = shortest_paths(edges(spark, [(*ends, cost) for ends, cost in costs.items()], "cost"), sources)
+    assert_shortest(values(found), costs, 0, 2.0)
 
 
 def test_road_rank(spark, sample_dir):
@@ -68,10 +74,12 @@ def test_fastest_routes(request, spark, tables, source):
     data_dir = request.getfixturevalue(tables)
     usable = run_sql("SELECT * FROM roads WHERE length > 0 AND speed_limit > 0", data_dir).to_pylist()
     crossing = {road["road_name"]: road["length"] / road["speed_limit"] for road in usable}
-    flows = [f for f in defined("road_transfers", data_dir).to_pylist() if {f["from_road"], f["to_road"]} <= set(crossing)]
+    flows = defined("road_transfers", data_dir).to_pylist()
+    flows = [f for f in flows if f["from_road"] in crossing and f["to_road"] in crossing]
     busiest = min(crossing, key=lambda road: (-sum(f["n_transfers"] for f in flows if f["from_road"] == road), road))
     costs = {(f["from_road"], f["to_road"]): crossing[f["to_road"]] for f in flows}
-    assert_shortest(values(roads.fastest_routes(spark, data_dir, source)), costs, source or busiest, crossing[source or busiest])
+    start = source or busiest
+    assert_shortest(values(roads.fastest_routes(spark, data_dir, source)), costs, start, crossing[start])
 
 
 def test_companions_in_a_crowd(spark):
@@ -84,7 +92,8 @@ def test_companions_in_a_crowd(spark):
         if a != b and road_a == road_b and abs(time_a - time_b) <= 3:
             shared.setdefault(frozenset((a, b)), set()).add(road_a)
 
-    found = values(convoys.companions(landed(spark, [reading(plate, t, 0, road_name=road) for plate, road, t in entries])))
+    rows = landed(spark, [reading(plate, seconds, 0, road_name=road) for plate, road, seconds in entries])
+    found = values(convoys.companions(rows))
     assert sorted(map(sorted, found)) == sorted(sorted(pair) for pair, on in shared.items() if len(on) >= 3)
 
 

@@ -37,8 +37,10 @@ def test_merging_the_same_messages_again_changes_nothing(spark, awkward_dir, tmp
     assert set(values(again, "action")) == {"kept", "unchanged"}
 
     history = ReadingHistory(spark, str(tmp_path))
-    assert_same(history.scan().select(*READING.names), defined("merge_messages_into_readings", awkward_dir).drop("action"))
-    invalid = f"SELECT DISTINCT * FROM messages ANTI JOIN ({definition('valid_messages')}) USING (seq) WHERE kind = 'message'"
+    expected = defined("merge_messages_into_readings", awkward_dir).drop("action")
+    assert_same(history.scan().select(*READING.names), expected)
+    valid = definition("valid_messages")
+    invalid = f"SELECT DISTINCT * FROM messages ANTI JOIN ({valid}) USING (seq) WHERE kind = 'message'"
     assert_same(history.rejects.read().drop("reject_reason"), run_sql(invalid, awkward_dir))
 
 
@@ -54,7 +56,8 @@ def test_merging_the_same_road_file_again_changes_nothing(spark, awkward_dir, tm
 
 def test_repaired_kinematics_equal_kinematics_over_all_rows(spark, awkward_dir, tmp_path):
     feed.repair_kinematics(spark, awkward_dir, str(tmp_path))
-    assert_same(KinematicsTable(spark, str(tmp_path)).rows.read().select(*KINEMATICS.names), defined("kinematics", awkward_dir))
+    stored = KinematicsTable(spark, str(tmp_path)).rows.read()
+    assert_same(stored.select(*KINEMATICS.names), defined("kinematics", awkward_dir))
 
 
 def test_a_late_reading_repairs_rows_days_later_without_opening_their_hours(spark, tmp_path):
@@ -73,7 +76,8 @@ def test_a_late_reading_repairs_rows_days_later_without_opening_their_hours(spar
     for path, content in untouched.items():
         path.write_bytes(content)
 
-    assert values(written, "time_us", "action") == [(at(0), "inserted"), (at(DAY_S), "updated"), (at(2 * DAY_S), "updated")]
+    expected = [(at(0), "inserted"), (at(DAY_S), "updated"), (at(2 * DAY_S), "updated")]
+    assert values(written, "time_us", "action") == expected
     assert_same(table.rows.read().select(*KINEMATICS.names), kinematics(landed(spark, early + later + other + late)))
 
 

@@ -16,7 +16,9 @@ CUT = f"({definition('newest_time')}) - {learning.HOLDOUT_S} * 1000000"
 
 def test_crossing_times_beat_the_mean_by_half(spark, sample_dir):
     found = learning.crossing_time_model(spark, sample_dir)
-    complete = f"SELECT car_plate, start_us, road_name, (end_us - start_us) / 1e6 AS actual_s FROM ({definition('trips')}) WHERE complete"
+    complete = f"""
+        SELECT car_plate, start_us, road_name, (end_us - start_us) / 1e6 AS actual_s
+        FROM ({definition("trips")}) WHERE complete"""
     assert_same(found.drop("predicted_s"), run_sql(f"{complete} AND start_us > {CUT}", sample_dir))
 
     trips = found.toPandas()
@@ -48,7 +50,8 @@ def test_next_position_beats_standing_still(spark, sample_dir):
 
     steps = found.toPandas()
     assert np.isfinite(steps.predicted_cell).all()
-    assert (steps.predicted_cell - steps.actual_cell).abs().mean() <= 0.4 * (steps.previous_cell - steps.actual_cell).abs().mean()
+    standing_error = (steps.previous_cell - steps.actual_cell).abs().mean()
+    assert (steps.predicted_cell - steps.actual_cell).abs().mean() <= 0.4 * standing_error
 
 
 def test_styles_are_tight_clusters_of_the_exact_habits(spark, sample_dir):
@@ -87,7 +90,8 @@ def test_forecasts_do_not_look_ahead(spark, tmp_path, query, time, forecast):
     past += [reading(f"S{n}", n * 50 + second, min(second, 2) * 25) for n in range(5) for second in range(15)]
     past.append(reading("clock", 3000))
     smooth = crossing("X", 2000, 20)
-    held_up = smooth[:3] + [reading("X", 2003 + n * 6, cell, road_length=200) for n, cell in enumerate([41, 41, 41, 199])]
+    standing = [reading("X", 2003 + n * 6, cell, road_length=200) for n, cell in enumerate([41, 41, 41, 199])]
+    held_up = smooth[:3] + standing
 
     def opening_forecasts(name: str, future: list[dict]) -> list[float]:
         found = query(spark, write_tables(tmp_path / name, readings=arrived(past + future)))

@@ -86,7 +86,8 @@ def test_runs(rows, points, min_size):
     for (key, x), members in itertools.groupby(points, lambda point: (point["key"], point["x"])):
         times = [member["t"] for member in members]
         if x is not None and len(times) >= min_size:
-            expected.append((key, x, times[0], times[-1], len(times), sum(b - a > 1 for a, b in itertools.pairwise(times))))
+            n_gaps = sum(later - earlier > 1 for earlier, later in itertools.pairwise(times))
+            expected.append((key, x, times[0], times[-1], len(times), n_gaps))
     keep = F.col("x").isNotNull() & (F.col("n") >= min_size)
     assert values(runs.fold_runs(rows, SERIES, run, keep)) == sorted(expected)
 

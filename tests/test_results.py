@@ -15,8 +15,8 @@ from kerbline.sources.tables import read_table
 from tests.support import assert_same, at, defined, frame, landed, reading, values
 
 # Plates made up for the test, which CSV is likely to mangle.
-HARD_TEXT = ["007", "", " ", " x ", '"', '""', 'a"b', "a,b", "a\nb", "a\r\nb", "\r", "\\", '\\"', "#1", "null", "Ａ\U0001f697", None]
-HARD_TEXT += ["\t", "\0", "a\0b", "\ufeffx", "car_plate", "\n", "\u2028"]
+HARD_TEXT = ["007", "", " ", " x ", '"', '""', 'a"b', "a,b", "a\nb", "a\r\nb", "\r", "\\", '\\"', "#1", "null"]
+HARD_TEXT += ["Ａ\U0001f697", None, "\t", "\0", "a\0b", "\ufeffx", "car_plate", "\n", "\u2028"]
 
 
 @pytest.fixture
@@ -70,7 +70,8 @@ def test_a_full_refresh_publishes_every_list_whole(spark, store, awkward_dir):
 
 
 def test_a_refresh_follows_its_clock_and_rules(spark, store):
-    rows = landed(spark, [reading(plate, n, start + n * 11) for plate, start in [("A", 0), ("B", 15)] for n in range(9)])
+    starts = {"A": 0, "B": 15}
+    rows = landed(spark, [reading(plate, n, start + n * 11) for plate, start in starts.items() for n in range(9)])
     refresh.refresh_live(rows, store, at(4.5), Rules(collision=TWO_SECOND_RULE))
     assert values(store.lists()["list_collisions_risk"], "car_plate", "car_length", "stamp_us") == [("B", 59, at(4))]
     refresh.refresh_all(rows, store, at(68))
@@ -96,7 +97,10 @@ def test_reports_pick_columns_flags_and_previews(spark):
 @pytest.mark.parametrize(("limit", "expected"), [(1024, [(1, 5), (2, 6), (3, 6)]), (2, [(2, 6), (3, 6)])])
 def test_history_keeps_the_first_poll_of_each_stamp(spark, limit, expected):
     polled = [(1, 5), (None, 9), (1, 6), (2, 6), (3, 6)]
-    rows = [{"seq": n, "site_id": 1, "metric": "n_cars", "stamp_us": s, "metric_value": v} for n, (s, v) in enumerate(polled)]
+    rows = [
+        {"seq": seq, "site_id": 1, "metric": "n_cars", "stamp_us": stamp_us, "metric_value": value}
+        for seq, (stamp_us, value) in enumerate(polled)
+    ]
     assert values(polls.metric_history(frame(spark, rows, METRIC_POLL), limit), "stamp_us", "metric_value") == expected
 
 

@@ -49,7 +49,7 @@ def test_a_snapshot_uses_earlier_readings_however_old(spark):
 
 @pytest.fixture(scope="module")
 def lane(spark):
-    vehicles = [("A", 100, 20), ("G", 110, None), ("B", 130, 5), ("C", 200, -16), ("D", 400, 10), ("E", 400, 0), ("F", 401, 15)]
+    vehicles = zip("AGBCDEF", [100, 110, 130, 200, 400, 400, 401], [20, None, 5, -16, 10, 0, 15])
     return moving(spark, [reading(plate, 0, cell, speed=speed) for plate, cell, speed in vehicles])
 
 

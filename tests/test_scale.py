@@ -35,7 +35,8 @@ def feed(spark):
 
 def largest_partition(spark, rows) -> int:
     with settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
-        return materialize(rows.withColumn("task", F.spark_partition_id())).groupBy("task").count().agg(F.max("count")).first()[0]
+        placed = materialize(rows.withColumn("task", F.spark_partition_id()))
+        return max(values(placed.groupBy("task").count(), "count"))
 
 
 def rows_shuffled(rows) -> int:
@@ -48,7 +49,8 @@ def test_floods_of_copies_are_resolved_exactly_and_before_the_shuffle(feed):
     for resolved in (plain, readings.dedupe_into_tracks(feed), readings.dedupe_with_versions(feed)):
         assert rows_shuffled(resolved) < 0.68 * ROWS
         assert_same(resolved.select(*feed.columns), plain)
-    assert values(readings.dedupe_with_versions(feed).where("n_versions > 1"), "car_plate", "n_versions") == [("echo", 10)]
+    resent = readings.dedupe_with_versions(feed).where("n_versions > 1")
+    assert values(resent, "car_plate", "n_versions") == [("echo", 10)]
 
 
 def test_a_hot_plate_is_spread_over_the_tasks(spark, feed):
@@ -85,7 +87,9 @@ def test_how_many_times_over_a_query_shuffles_its_input(spark, sample_dir, name,
     assert rows_shuffled(QUERIES[name](spark, sample_dir)) <= times * n_rows
 
 
-@pytest.mark.parametrize("name", ["overview", "dangerous_driving", "crash_events", "load_vehicle_lists", "heavy_reporters"])
+@pytest.mark.parametrize(
+    "name", ["overview", "dangerous_driving", "crash_events", "load_vehicle_lists", "heavy_reporters"]
+)
 def test_plans_have_no_python_and_no_cross_join(spark, sample_dir, name):
     operators = {operator for operator, _ in executed(QUERIES[name](spark, sample_dir))}
     assert not [op for op in operators if any(word in op for word in ("Python", "Pandas", "Cartesian", "NestedLoop"))]

@@ -12,7 +12,11 @@ from kerbline.schemas import MESSAGE, READING, ROAD
 from kerbline.sources import keyed_store, messages, road_file
 from tests.support import assert_same, defined, frame, instant, landed, reading, run_sql, settings, values
 
-REPORTS = [reading("007", 0.000001, 10), reading("Ａ7", 0.5, -3, road_name='"B"', car_lane=2), reading("7", 1, 999999999)]
+REPORTS = [
+    reading("007", 0.000001, 10),
+    reading("Ａ7", 0.5, -3, road_name='"B"', car_lane=2),
+    reading("7", 1, 999999999),
+]
 
 
 def channel(spark, payloads, kind="message"):

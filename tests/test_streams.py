@@ -3,27 +3,25 @@
 from __future__ import annotations
 
 import random
-from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from kerbline.schemas import TABLES
+from kerbline.schemas import METRIC_POLL, TABLES
 from kerbline.sources.changelog import ChangeLog
 from kerbline.sources.tables import read_table, stream_files
 from kerbline.streaming import alerts, ingest, totals, vehicles
 from kerbline.streaming.job import TimelyJob
 from kerbline.streaming.metrics import MetricHistory
 from kerbline.streaming.monitor import Monitor
-from tests.support import arrow_table, assert_same, defined, run_sql
+from tests.support import arrow_table, assert_same, at, defined, frame, instant, landed, reading, run_sql, values
 
 JOBS = {
     "subscribe_to_store": ("messages", ingest.Subscriber),
     "ingest_stream": ("messages", ingest.Ingest),
-    # The test's files are decades out of order.
-    "stream_feed_health": ("messages", partial(ingest.FeedHealth, settle_s=2_000_000_000)),
+    "stream_feed_health": ("messages", ingest.FeedHealth),
     "monitor": ("messages", Monitor),
     "collect_metric_history": ("metric_polls", MetricHistory),
     "stream_kinematics": ("readings", vehicles.Kinematics),
@@ -39,25 +37,28 @@ JOBS = {
 }
 
 
-def deliver(rows: list[dict], table: str, inbox: Path) -> None:
+def deliver(rows: list[dict], table: str, inbox: Path) -> list[dict]:
     """Three files in no order of time, some rows in two of them. The last is small, so most rows stay untouched."""
     rows = random.Random(7).sample(rows, len(rows))
+    parts = [rows[: len(rows) // 2], rows[len(rows) // 2 - 30 : -40], rows[-40:] + rows[:5]]
     inbox.mkdir()
-    for number, part in enumerate([rows[: len(rows) // 2], rows[len(rows) // 2 - 30 : -40], rows[-40:] + rows[:5]]):
+    for number, part in enumerate(parts):
         pq.write_table(arrow_table(part, TABLES[table]), inbox / f"part-{number}.parquet")
+    return [row for part in parts for row in part]
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_result_survives_disorder_and_a_crash(spark, awkward_tables, awkward_dir, tmp_path, monkeypatch, name):
+def test_result_survives_disorder_and_a_crash(spark, awkward_tables, tmp_path, monkeypatch, name):
     table, job_class = JOBS[name]
-    deliver(awkward_tables[table], table, tmp_path / "inbox")
+    delivered = deliver(awkward_tables[table], table, tmp_path / "inbox")
+    data_dir = write_tables(tmp_path / "all", **{**awkward_tables, table: delivered})
     stream = stream_files(spark, str(tmp_path / "inbox"), TABLES[table], max_files=1)
 
     def new_job():
-        extra = [read_table(spark, awkward_dir, "roads")] if job_class is totals.RoadTraffic else []
+        extra = [read_table(spark, data_dir, "roads")] if job_class is totals.RoadTraffic else []
         job = job_class(spark, str(tmp_path / "job"), *extra)
         if job_class is ingest.Subscriber:
-            job.seed(read_table(spark, awkward_dir, "keyed_records"))
+            job.seed(read_table(spark, data_dir, "keyed_records"))
         return job
 
     append = ChangeLog.append
@@ -72,7 +73,49 @@ def test_result_survives_disorder_and_a_crash(spark, awkward_tables, awkward_dir
         new_job().drain(stream)
 
     job = new_job()
-    assert_same(job.drain(stream), defined(name, awkward_dir))
+    assert_same(job.drain(stream), defined(name, data_dir))
     if isinstance(job, TimelyJob):
         late = "SELECT DISTINCT * FROM readings WHERE epoch_us(received_at) - time_us > 60000000"
-        assert_same(job.late_rows.read(), run_sql(late, awkward_dir))
+        assert_same(job.late_rows.read(), run_sql(late, data_dir))
+
+
+@pytest.mark.parametrize(("settle_s", "first_minute"), [(None, 2), (600, 1)])
+def test_feed_health_closes_a_minute_only_if_asked_to(spark, tmp_path, settle_s, first_minute):
+    (tmp_path / "inbox").mkdir()
+    stream = stream_files(spark, str(tmp_path / "inbox"), TABLES["messages"])
+    for number, times in enumerate([[0, 3600], [30]]):
+        rows = [{"seq": t, "received_at": instant(at(t)), "kind": "message", "payload": ""} for t in times]
+        pq.write_table(arrow_table(rows, TABLES["messages"]), tmp_path / "inbox" / f"{number}.parquet")
+        counted = ingest.FeedHealth(spark, str(tmp_path / "job"), settle_s).drain(stream)
+    assert values(counted, "minute_us", "n_messages") == [(at(0), first_minute), (at(3600), 1)]
+
+
+def test_a_corrected_reading_withdraws_a_fine(spark, tmp_path):
+    job = alerts.Fines(spark, str(tmp_path))
+    job.process(landed(spark, [reading("X", 0, 0), reading("X", 1, 90)]), 0)
+    assert values(job.result()) == [("X", 1, at(1))]
+    job.process(landed(spark, [reading("X", 1, 9, seq=5)]), 1)
+    assert job.result().isEmpty()
+
+
+def test_an_alert_is_written_once_and_withdrawn_if_disproved(spark, tmp_path):
+    # The ten episodes straddle an hour, and with it a block of the stored kinematics.
+    jerky = [reading("X", n * 0.4 - 4, (n + 1) // 2 * 20) for n in range(20)]
+    job = alerts.BanAlerts(spark, str(tmp_path))
+    job.process(landed(spark, jerky), 0)
+    job.process(landed(spark, [reading("X", 4, 200)]), 1)
+    assert values(job.result(), "time_us") == [at(3.6)] and job.alerts.changes(1).isEmpty()
+    job.process(landed(spark, [{**jerky[1], "speed_limit": 99, "seq": 50}]), 2)
+    assert job.result().isEmpty()
+
+
+def test_metric_history_lets_old_polls_go_but_still_places_late_ones(spark, tmp_path):
+    def polled(stamps: dict[int, int]):
+        rows = [{"seq": seq, "site_id": 1, "metric": "n_cars", "stamp_us": stamp} for seq, stamp in stamps.items()]
+        return frame(spark, rows, METRIC_POLL)
+
+    job = MetricHistory(spark, str(tmp_path), limit=2)
+    job.process(polled({10: 1, 20: 2, 30: 3, 40: 4, 50: 5}), 0)
+    assert values(job.polls.read(), "seq") == [30, 40, 50]
+    job.process(polled({25: 4, 35: 4}), 1)
+    assert values(job.result(), "seq", "stamp_us") == [(35, 4), (50, 5)]
