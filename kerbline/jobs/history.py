@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.clock import DAY_US, micros, utc_date
 from kerbline.operators.readings import dedupe_into_tracks, dedupe_readings, working_set
-from kerbline.plans.joins import merge_rows, prefilter
+from kerbline.plans.joins import merge_rows
 from kerbline.plans.staging import materialize, run_together, write_and_read
 from kerbline.rules import DangerRule
 from kerbline.schemas import DATE, LANDED_READING, LONG, READING, READING_FIELDS, READING_KEY, schema
@@ -52,7 +52,8 @@ class ReadingHistory:
             lambda: materialize(_valid_readings(parsed)),
         )
         batch_id = self.readings.next_batch()
-        compared = merge_rows(prefilter(stored, incoming, READING_KEY), incoming, READING_KEY, READING_FIELDS)
+        contested = self.readings.read(matching=_dated(incoming).select(*READING_KEY, "reading_date"), exact=False)
+        compared = merge_rows(contested, incoming, READING_KEY, READING_FIELDS)
         changed = compared.where("action IN ('inserted', 'updated')")
         self.readings.append(batch_id, _dated(changed, revision=batch_id + 1), clustered=True)
         return merge_rows(stored, incoming.select(*READING.names), READING_KEY, READING_FIELDS)

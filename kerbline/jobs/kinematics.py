@@ -7,13 +7,13 @@ table of their own. Hours that the batch does not touch are therefore never open
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import HOUR_US, MINUTE_US, floor_to, periods_touched
 from kerbline.operators.readings import dedupe_into_tracks, dedupe_readings, identified
 from kerbline.operators.repair import REPAIRABLE, first_kinematics, repair_kinematics
-from kerbline.plans.ranking import newest_per_key, top_per_key
+from kerbline.plans.ranking import top_per_key
 from kerbline.plans.staging import staged
 from kerbline.schemas import INT, LONG, READING, READING_KEY, schema
 from kerbline.sources.changelog import ChangeLog
@@ -32,10 +32,24 @@ def blocks_around(rows: DataFrame, before_us: int = 0, after_us: int = 0, time:
     return rows.select("car_plate", block).distinct().withColumn("hour_us", floor_to("block_us", HOUR_US))
 
 
-def _ends(rows: DataFrame) -> DataFrame:
-    """Each block's first two rows, at ``place`` 1 and 2, and its last two, at -1 and -2."""
-    last = top_per_key(rows, BLOCK, [F.desc("time_us")], 2).withColumn("place", -F.col("place"))
-    return top_per_key(rows, BLOCK, ["time_us"], 2).unionByName(last)
+def _revised_ends(ends: DataFrame, written: DataFrame) -> DataFrame:
+    """Each block's first two rows, at ``place`` 1 and 2, and its last two, at -1 and -2.
+
+    Readings are never removed, so these are among the block's former ``ends`` and the ends of what was ``written``.
+    """
+    outermost = top_per_key(written, BLOCK, ["time_us"], 2).union(top_per_key(written, BLOCK, [F.desc("time_us")], 2))
+    in_order = Window.partitionBy(*BLOCK).orderBy("time_us", "is_new")
+    from_start = F.row_number().over(in_order)
+    size = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return (
+        outermost.withColumn("is_new", F.lit(True))
+        .union(ends.withColumn("is_new", F.lit(False)))
+        .withColumn("next_us", F.lead("time_us").over(in_order))
+        .where("next_us IS DISTINCT FROM time_us")
+        .withColumn("places", F.array(from_start, from_start - size - 1))
+        .withColumn("place", F.explode("places"))
+        .where("abs(place) <= 2")
+    )
 
 
 class KinematicsTable:
@@ -55,8 +69,8 @@ class KinematicsTable:
         elif self.rows.last_batch() != batch_id:
             self._update_block_ends(previous)
             with staged(blocks_around(identified(landed))) as touched:
-                ends = self._block_ends.read(matching=touched.select("car_plate")).drop("place").distinct()
-                nearby = self.rows.read(batch_id, touched).unionByName(ends.join(touched, list(BLOCK), "left_anti"))
+                ends = self._block_ends.read(matching=touched.select("car_plate")).drop("place")
+                nearby = self.rows.read(batch_id, touched).union(ends)
                 self.rows.append(batch_id, with_block(repair_kinematics(nearby, dedupe_readings(landed))))
         return self.rows.changes(batch_id)
 
@@ -70,8 +84,6 @@ class KinematicsTable:
         return self.rows.read().where((F.col("hour_us") > time_us - HOUR_US) & (F.col("time_us") >= time_us))
 
     def _update_block_ends(self, batch_id: int) -> None:
-        """Readings are never removed, so a block's new ends are among its old ends and the ends of its changes."""
         written = self.rows.changes(batch_id)
-        old = self._block_ends.read(batch_id, written.select(*BLOCK).distinct())
-        candidates = _ends(written).withColumn("is_new", F.lit(True)).unionByName(old, allowMissingColumns=True)
-        self._block_ends.append(batch_id, _ends(newest_per_key(candidates, READING_KEY, "is_new")))
+        ends = self._block_ends.read(batch_id, written.select(*BLOCK))
+        self._block_ends.append(batch_id, _revised_ends(ends, written))

@@ -7,16 +7,17 @@ and somewhere in its frame. ``risk_i`` is the sum of the points in the frame, nu
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import micros
+from kerbline.functions.clock import floor_to, micros
 from kerbline.functions.traffic import holds
 from kerbline.operators.live import is_live
 from kerbline.operators.readings import TRACK
+from kerbline.plans.joins import lookup
 from kerbline.plans.series import trailing_sum, with_lookback
 from kerbline.rules import LIVE_S, DangerRule
-from kerbline.schemas import LISTS
+from kerbline.schemas import KINEMATICS
 
 
 def _point(test: Column) -> Column:
@@ -28,16 +29,8 @@ def _with_own_points(moving: DataFrame, rule: DangerRule) -> DataFrame:
     return moving.withColumn("risk_counter", unsafe)
 
 
-def _with_score(pointed: DataFrame, window: WindowSpec, rule: DangerRule) -> DataFrame:
-    def in_frame(value: Column) -> Column:
-        return trailing_sum(value, window, micros(rule.frame_s), micros(rule.settle_s))
-
-    lane_point = _point(F.col("lane_change") & (in_frame(_point(F.col("lane_change"))) > 0))
-    return (
-        pointed.withColumns({"risk_counter": F.col("risk_counter") + lane_point, "frame_size": in_frame(F.lit(1))})
-        .withColumn("risk_i", F.when(F.col("frame_size") > 0, in_frame(F.col("risk_counter"))))
-        .withColumn("dangerous_driving", holds(F.col("risk_i") >= rule.threshold))
-    )
+def _verdict(rule: DangerRule) -> Column:
+    return holds(F.col("risk_i") >= rule.threshold)
 
 
 def verdict_reach_us(rule: DangerRule, live_s: float = LIVE_S) -> int:
@@ -50,22 +43,50 @@ def dangerous_driving(
 ) -> DataFrame:
     """The latest kinematics row of every live vehicle with its score and verdict, dangerous or not.
 
-    Only the last few minutes are read, which also bounds a plate's rows in the window.
+    One score per vehicle takes only aggregates, which a busy plate cannot unbalance. Time is cut into periods
+    as long as a frame; a frame then holds a lane flag only if it holds the first or the last flag of a period.
     """
-    in_reach = moving.where(F.col("time_us").between(as_of_us - verdict_reach_us(rule, live_s) + 1, as_of_us))
-    window = TRACK.window()
+    frame_us, settle_us = micros(rule.frame_s), micros(rule.settle_s)
+    time, latest = F.col("time_us"), F.col("latest_us")
+
+    def in_frame(earlier: Column, judged: Column) -> Column:
+        return earlier.between(judged - frame_us, judged - settle_us)
+
+    recent = moving.where(time.between(as_of_us - verdict_reach_us(rule, live_s) + 1, as_of_us))
+    flagged = F.when(F.col("lane_change"), time)
+    vehicles = (
+        recent.groupBy("car_plate", floor_to(time, frame_us - settle_us + 1))
+        .agg(F.array(F.min(flagged), F.max(flagged)).alias("flags_us"), F.max(time).alias("latest_us"))
+        .groupBy("car_plate")
+        .agg(F.flatten(F.collect_list("flags_us")).alias("flags_us"), F.max(latest).alias("latest_us"))
+    )
+    lane_point = _point(F.col("lane_change") & F.exists("flags_us", lambda flag: in_frame(flag, time)))
     return (
-        _with_score(_with_own_points(in_reach, rule), window, rule)
-        .withColumn("latest", F.lead("time_us").over(window).isNull())
-        .where(F.col("latest") & is_live(as_of_us, live_s))
-        .select(*LISTS["list_dangerous_cars"].names)
+        lookup(_with_own_points(recent, rule), vehicles, ["car_plate"])
+        .where(is_live(as_of_us, live_s, "latest_us") & (time >= latest - frame_us))
+        .withColumn("risk_counter", F.col("risk_counter") + lane_point)
+        .groupBy("car_plate")
+        .agg(
+            F.max_by(F.struct(*KINEMATICS.names, "risk_counter"), time).alias("reading"),
+            F.sum(F.when(in_frame(time, latest), F.col("risk_counter"))).alias("risk_i"),
+        )
+        .select("reading.*", "risk_i", _verdict(rule).alias("dangerous_driving"))
     )
 
 
 def _scored_slices(moving: DataFrame, rule: DangerRule, reach_us: int) -> DataFrame:
     """Scores per slice of a track. A slice is as long as its lookback, so every row is shuffled twice."""
-    sliced = with_lookback(_with_own_points(moving, rule), "time_us", reach_us, reach_us, "slice_us")
-    return _with_score(sliced, TRACK.window("slice_us"), rule)
+
+    def in_frame(value: Column) -> Column:
+        return trailing_sum(value, TRACK.window("slice_us"), micros(rule.frame_s), micros(rule.settle_s))
+
+    lane_point = _point(F.col("lane_change") & (in_frame(_point(F.col("lane_change"))) > 0))
+    return (
+        with_lookback(_with_own_points(moving, rule), "time_us", reach_us, reach_us, "slice_us")
+        .withColumns({"risk_counter": F.col("risk_counter") + lane_point, "frame_size": in_frame(F.lit(1))})
+        .withColumn("risk_i", F.when(F.col("frame_size") > 0, in_frame(F.col("risk_counter"))))
+        .withColumn("dangerous_driving", _verdict(rule))
+    )
 
 
 def risk_scores(moving: DataFrame, rule: DangerRule = DangerRule()) -> DataFrame:

@@ -12,7 +12,7 @@ from kerbline.functions.traffic import holds
 from kerbline.operators.readings import TRACK
 from kerbline.plans.series import previous_name, with_previous
 from kerbline.rules import LIVE_S, SMOOTHING_S
-from kerbline.schemas import KINEMATICS, READING
+from kerbline.schemas import KINEMATICS
 
 # How far back ``with_motion`` looks at each column.
 MOTION_DEPTHS = {"time_us": 1, "car_length": 2, "car_lane": 1}
@@ -86,7 +86,7 @@ def kinematics(readings: DataFrame, eps: float = SMOOTHING_S, lane_rule: LaneRul
     """
     if lane_rule not in ("same", "changed"):
         raise ValueError(f"lane_rule must be 'same' or 'changed', not {lane_rule!r}")
-    paired = with_previous(readings.select(*READING.names), TRACK, **MOTION_DEPTHS)
+    paired = with_previous(readings, TRACK, **MOTION_DEPTHS)
     moving = with_motion(paired, eps).select(*KINEMATICS.names)
     return with_real_lane_changes(moving) if lane_rule == "changed" else moving
 
@@ -101,7 +101,7 @@ def steps(readings: DataFrame) -> DataFrame:
 
     A step has the later reading's columns, its ``speed``, and the earlier reading's ``prev_`` columns.
     """
-    paired = with_previous(readings.select(*READING.names), TRACK, time_us=1, road_name=1, car_lane=1, car_length=1)
+    paired = with_previous(readings, TRACK, time_us=1, road_name=1, car_lane=1, car_length=1)
     return paired.where(stays_on_road() & cells_moved().isNotNull()).withColumn("speed", speed())
 
 

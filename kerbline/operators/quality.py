@@ -94,7 +94,7 @@ def is_flip(within_s: float = 5) -> Column:
 def shared_plates(readings: DataFrame) -> DataFrame:
     """The plates that flip between roads, how often, and from when to when."""
     return (
-        with_previous(readings.select("car_plate", "time_us", "road_name"), TRACK, time_us=2, road_name=2)
+        with_previous(readings, TRACK, time_us=2, road_name=2)
         .where(is_flip())
         .groupBy("car_plate")
         .agg(

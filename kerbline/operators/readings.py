@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import MINUTE_US, SECOND_US, micros
+from kerbline.functions.clock import MINUTE_US, SECOND_US, floor_to, micros
 from kerbline.functions.traffic import holds
 from kerbline.plans.joins import lookup, prefilter
 from kerbline.plans.ranking import newest_per_key, top_per_key
@@ -19,8 +19,8 @@ from kerbline.schemas import READING_KEY
 
 # A row that takes longer than this to arrive is late.
 LATE_S = 60
-# A plate's readings in time order, handled a minute at a time.
-TRACK = Series(keys=("car_plate",), order=("time_us",), slice=f"time_us - pmod(time_us, {MINUTE_US})")
+# A plate's readings in time order, handled a minute at a time unless they carry shorter slices.
+TRACK = Series(["car_plate"], ["time_us"], slice=f"time_us - pmod(time_us, {MINUTE_US})", own_slice="track_slice")
 
 # Units report every few seconds at the least, so this span nearly always holds two readings of a moving vehicle.
 _CONTEXT_US = 10 * SECOND_US
@@ -39,16 +39,25 @@ def dedupe_readings(landed: DataFrame) -> DataFrame:
     return newest_per_key(identified(landed), READING_KEY, "seq")
 
 
+def sliced_every(readings: DataFrame, width_us: int) -> DataFrame:
+    """Have work along tracks handle these rows ``width_us`` at a time: whole seconds that divide a minute."""
+    return readings.withColumn(TRACK.own_slice, floor_to("time_us", width_us))
+
+
 def dedupe_into_tracks(landed: DataFrame) -> DataFrame:
     """The rows of ``dedupe_readings``, laid out so that kinematics, trips and the like need no further shuffle.
 
-    This is the cheaper way through a whole history. A scan of plates and times looks for floods of copies, and
-    only those are cut before the shuffle.
+    This is the cheaper way through a whole history. A scan of plates and times first looks for minutes in which
+    one plate floods the feed. Only their copies are cut before the shuffle, and they are sliced by the second,
+    which holds a million readings at most. The slices travel with the rows as ``track_slice``.
     """
     landed = identified(landed)
-    is_flood = hot_key_test(landed, READING_KEY)
-    if is_flood is not None:
-        landed = landed.where(~is_flood).union(dedupe_readings(landed.where(is_flood)))
+    is_flood = hot_key_test(landed, ["car_plate", F.expr(TRACK.slice)])
+    if is_flood is None:
+        landed = sliced_every(landed, MINUTE_US)
+    else:
+        floods = sliced_every(dedupe_readings(landed.where(is_flood)), SECOND_US)
+        landed = sliced_every(landed.where(~is_flood), MINUTE_US).union(floods)
     next_us = F.lead("time_us").over(TRACK.in_slice().orderBy("time_us", "seq"))
     versions = TRACK.cut(TRACK.arrange(landed, "seq")).withColumn("_next_us", next_us)
     return versions.where("_next_us IS DISTINCT FROM time_us").drop("_slice", "_next_us")

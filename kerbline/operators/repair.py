@@ -28,7 +28,7 @@ def _derive(paired: DataFrame) -> DataFrame:
 
 def first_kinematics(readings: DataFrame) -> DataFrame:
     """What ``repair_kinematics`` gives when nothing is stored yet."""
-    paired = with_previous(readings.select(*READING.names, "seq"), TRACK, **_DEPTHS)
+    paired = with_previous(readings, TRACK, **_DEPTHS)
     return _derive(paired).withColumn("action", F.lit("inserted")).select(*REPAIRABLE.names)
 
 
@@ -36,8 +36,8 @@ def repair_kinematics(stored: DataFrame, readings: DataFrame) -> DataFrame:
     """The rows to write over ``stored`` so that it takes in ``readings``.
 
     A reading changes its own row and at most the next two, so ``stored`` need only hold each reading's own
-    row, if any, and the two on either side. ``action`` is 'inserted' or 'updated', or 'unchanged' where only
-    ``seq`` or ``fined`` moves.
+    row, if any, and the two on either side; repeats do no harm. ``action`` is 'inserted' or 'updated', or
+    'unchanged' where only ``seq`` or ``fined`` moves.
     """
     old = F.col("old")
 

@@ -99,7 +99,7 @@ def tailgating_history(readings: DataFrame, rule: CollisionRule = TWO_SECOND_RUL
 
     Each second is a snapshot of every plate's last reading within it.
     """
-    # Seconds do not straddle minutes, so the last reading of each is found in the shuffle that pairs readings.
+    # Seconds do not straddle slices, so the last reading of each is found in the shuffle that pairs readings.
     next_us = F.lead("time_us").over(TRACK.in_slice())
     timed = TRACK.cut(readings).withColumn("second_us", floor_to("time_us", SECOND_US))
     marked = timed.withColumn("outdated", holds(next_us < F.col("second_us") + SECOND_US))

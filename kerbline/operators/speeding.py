@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import MINUTE_US, micros
+from kerbline.functions.clock import MINUTE_US, SECOND_US, micros
 from kerbline.functions.traffic import is_over_speed, is_speeding
 from kerbline.operators.motion import speed
-from kerbline.operators.readings import TRACK
+from kerbline.operators.readings import TRACK, sliced_every
 from kerbline.plans import runs
 from kerbline.plans.ranking import top_per_key
 from kerbline.plans.series import trailing_sum, with_lookback, with_previous
@@ -16,15 +18,14 @@ from kerbline.rules import BanRule
 
 
 def banned_vehicles(moving: DataFrame, as_of_us: int, rule: BanRule = BanRule()) -> DataFrame:
-    """The plates banned at ``as_of_us``, with ``count_speeding``, their episodes in the rule's window.
-
-    The window is shorter than a slice of a track, so a plate's rows in it need no further splitting.
-    """
+    """The plates banned at ``as_of_us``, with ``count_speeding``, their episodes in the rule's window."""
+    in_window = moving.where(F.col("time_us").between(as_of_us - micros(rule.window_s), as_of_us))
+    flags = sliced_every(in_window.select("car_plate", "time_us", is_speeding().alias("speeding")), SECOND_US)
     return (
-        moving.where(F.col("time_us").between(as_of_us - micros(rule.window_s), as_of_us))
-        .withColumn("starts", is_speeding() & ~F.lag(is_speeding(), 1, False).over(TRACK.window()))
+        with_previous(flags, replace(TRACK, sparse=True), speeding=1)
+        .where("speeding AND prev_speeding IS NOT TRUE")
         .groupBy("car_plate")
-        .agg(F.count_if("starts").alias("count_speeding"))
+        .agg(F.count("*").alias("count_speeding"))
         .where(F.col("count_speeding") >= rule.min_episodes)
     )
 

@@ -32,7 +32,7 @@ def split_shared_plates(readings: DataFrame) -> DataFrame:
     chained into tracks named ``<plate>@<time of the first reading>``. Any other plate is its own track, and so
     is what cannot be placed for want of a road. No speed is taken across roads or vehicles.
     """
-    screened = materialize(_screened(readings.select(*READING_KEY, *CELL)))
+    screened = materialize(_screened(readings))
     marked = lookup(screened, materialize(_shared_plates(screened)), ["car_plate"]).fillna(False, ["shared"])
     to_split = F.col("shared") & F.col("road_name").isNotNull()
 
@@ -51,7 +51,7 @@ def _screened(readings: DataFrame) -> DataFrame:
     for back in range(3):
         zigzags &= stays_on_road(back) & is_jump(back)
     return with_previous(readings, TRACK, time_us=3, road_name=3, car_length=3).select(
-        *readings.columns, F.when(stays_on_road(), speed()).alias("speed"), holds(is_flip() | zigzags).alias("clash")
+        *READING_KEY, *CELL, F.when(stays_on_road(), speed()).alias("speed"), holds(is_flip() | zigzags).alias("clash")
     )
 
 

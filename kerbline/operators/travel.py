@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import MINUTE_US, floor_to, micros, seconds_between
+from kerbline.functions.clock import floor_to, micros, seconds_between
 from kerbline.functions.traffic import at_exit, holds
 from kerbline.operators.motion import elapsed_s
 from kerbline.operators.readings import TRACK
@@ -68,9 +68,8 @@ def trips(readings: DataFrame, **extra: runs.Measure) -> DataFrame:
 
 def transfers(readings: DataFrame) -> DataFrame:
     """One row each time that a vehicle, while live, goes from the exit of one road to cell 0 of another."""
-    marked = readings.select("car_plate", "time_us", "road_name", "car_length", at_exit().alias("exits"))
     return (
-        with_previous(marked, TRACK, time_us=1, road_name=1, exits=1)
+        with_previous(readings.withColumn("exits", at_exit()), TRACK, time_us=1, road_name=1, exits=1)
         .where("prev_exits AND car_length = 0 AND road_name <> prev_road_name")
         .where(F.col("time_us") - F.col("prev_time_us") < micros(LIVE_S))
         .select(
@@ -123,7 +122,7 @@ def extend_sessions(sessions: DataFrame, new_times: DataFrame) -> DataFrame:
     so they are folded before any plate's rows meet.
     """
     minutes = (
-        new_times.groupBy("car_plate", floor_to("time_us", min(MINUTE_US, micros(LIVE_S))).alias("minute_us"))
+        new_times.groupBy("car_plate", floor_to("time_us", micros(LIVE_S)).alias("minute_us"))
         .agg(F.min("time_us").alias("start_us"), F.max("time_us").alias("end_us"), F.count("*").alias("n_readings"))
         .drop("minute_us")
     )

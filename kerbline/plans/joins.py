@@ -51,7 +51,9 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
 
     Only hash slots are broadcast, so the broadcast has a fixed bound however many keys are wanted.
     """
-    slot = F.pmod(F.hash(*keys), F.lit(_FILTER_SLOTS))
+    # Equal values hash alike only if they have one type.
+    typed = [F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys]
+    slot = F.pmod(F.hash(*typed), F.lit(_FILTER_SLOTS))
     slots = wanted.select(slot.alias("_slot")).distinct()
     return rows.join(F.broadcast(slots), slot == F.col("_slot"), "left_semi")
 

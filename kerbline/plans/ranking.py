@@ -21,13 +21,13 @@ def top_per_key(
     No task receives more than ``n`` rows of a key from each upstream partition or salt.
     """
 
-    def top(candidates: DataFrame, *groups: Column | str) -> DataFrame:
+    def leading(candidates: DataFrame, *groups: Column | str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
         return candidates.withColumn(name, place).where(F.col(name) <= n)
 
     if n > _MAP_SIDE_LIMIT:
-        rows = top(rows, *keys, row_salt(rows))
-    return top(rows, *keys)
+        rows = leading(rows, *keys, row_salt(rows))
+    return leading(rows, *keys)
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], *versions: str) -> DataFrame:

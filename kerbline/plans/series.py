@@ -24,12 +24,14 @@ class Series:
     """How rows line up. ``keys`` name a series and ``order`` is unique within it.
 
     ``slice`` is a SQL expression that never decreases along ``order``; rows of a series that agree on it are
-    handled together. A series is ``sparse`` if most of its slices hold only a row or two.
+    handled together. Rows that have the column ``own_slice`` bring their own, to suit their density. A series
+    is ``sparse`` if most of its slices hold only a row or two.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     slice: str
+    own_slice: str | None = None
     sparse: bool = False
 
     def window(self, *within: Column | str) -> WindowSpec:
@@ -37,16 +39,19 @@ class Series:
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Label the rows with their slice, for windows that are ``in_slice``."""
-        return rows.withColumn("_slice", F.expr(self.slice))
+        return rows.withColumn("_slice", self._slice_of(rows))
 
     def in_slice(self) -> WindowSpec:
         return self.window("_slice")
 
     def arrange(self, rows: DataFrame, *then: Column | str) -> DataFrame:
         """Shuffle and sort the rows by slice. Later work inside slices then needs neither again."""
-        slices = [*self.keys, F.expr(self.slice)]
+        slices = [*self.keys, self._slice_of(rows)]
         return rows.repartition(*slices).sortWithinPartitions(*slices, *self.order, *then)
 
+    def _slice_of(self, rows: DataFrame) -> Column:
+        return F.expr(self.own_slice if self.own_slice in rows.columns else self.slice)
+
 
 def with_quantile_slices(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add ``name``, which cuts the rows into slices of about equal size along a non-null numeric ``column``.

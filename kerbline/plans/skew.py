@@ -28,7 +28,7 @@ def row_salt(rows: DataFrame) -> Column:
     return F.pmod(F.xxhash64(*exact), F.lit(fan_out(rows))).cast("int")
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_test(rows: DataFrame, keys: Sequence[Column | str]) -> Column | None:
     """A test for the keys whose rows alone would fill half a shuffle partition, or None if there are none.
 
     One scan of the key columns counts the rows in a bounded number of hash slots. Keys that share a slot with a

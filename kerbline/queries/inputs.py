@@ -5,10 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.folders import scratch_folder
+from kerbline.functions.clock import SECOND_US
 from kerbline.operators.motion import kinematics
-from kerbline.operators.readings import dedupe_into_tracks, dedupe_readings, newest_time_us, rows_for_motion_since
+from kerbline.operators.readings import (
+    dedupe_into_tracks,
+    dedupe_readings,
+    newest_time_us,
+    rows_for_motion_since,
+    sliced_every,
+)
 from kerbline.sources.tables import read_table
 
+# A few minutes must spread over the cluster too, so they get shorter slices than a whole history.
+_RECENT_SLICE_US = 10 * SECOND_US
+
 
 def landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "readings")
@@ -31,7 +41,8 @@ def recent_kinematics(spark: SparkSession, data_dir: str, reach_us: int) -> tupl
     """Kinematics that are right for the last ``reach_us`` before the clock, and that clock."""
     rows = landed(spark, data_dir)
     as_of_us = now_us(rows)
-    return kinematics(dedupe_readings(rows_for_motion_since(rows, as_of_us - reach_us))), as_of_us
+    recent = dedupe_readings(rows_for_motion_since(rows, as_of_us - reach_us))
+    return kinematics(sliced_every(recent, _RECENT_SLICE_US)), as_of_us
 
 
 def output(spark: SparkSession, out_dir: str | None, label: str) -> str:

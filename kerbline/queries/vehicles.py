@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions.clock import micros
 from kerbline.operators import convoys, danger, estimates, motion, reports, speeding, tracks, travel
+from kerbline.plans.staging import materialize
 from kerbline.queries import inputs
 from kerbline.rules import BanRule, DangerRule
 
@@ -71,7 +72,7 @@ def ban_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def dangerous_driving(spark: SparkSession, data_dir: str, rule: DangerRule = DangerRule()) -> DataFrame:
     """The rolling risk score and verdict of every live vehicle, by the rule of the published list."""
     moving, as_of_us = inputs.recent_kinematics(spark, data_dir, danger.verdict_reach_us(rule))
-    return danger.dangerous_driving(moving, as_of_us, rule)
+    return danger.dangerous_driving(materialize(moving), as_of_us, rule)
 
 
 def dangerous_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def dangerous_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
 def dangerous_vehicles_corrected(spark: SparkSession, data_dir: str, rule: DangerRule = DangerRule()) -> DataFrame:
     """The dangerous live vehicles when changing lanes earns risk points and keeping a lane does not."""
     moving, as_of_us = inputs.recent_kinematics(spark, data_dir, danger.verdict_reach_us(rule))
-    verdicts = danger.dangerous_driving(motion.with_real_lane_changes(moving), as_of_us, rule)
+    verdicts = danger.dangerous_driving(motion.with_real_lane_changes(materialize(moving)), as_of_us, rule)
     return reports.flagged(verdicts, "list_dangerous_cars").select(*_VERDICT)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from kerbline.folders import MARK_SUCCESS, FreshFolder, finished_folders
 from kerbline.functions.clock import HOUR_US, floor_to
-from kerbline.plans.joins import join_null_safe, merge_rows
+from kerbline.plans.joins import fits_broadcast, join_null_safe, merge_rows, prefilter
 from kerbline.plans.ranking import newest_per_key
 from kerbline.schemas import BOOLEAN, LONG, schema
 
@@ -69,28 +69,29 @@ class ChangeLog:
         last = self.last_batch()
         return 0 if last is None else last + 1
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None, matching: DataFrame | None = None, exact: bool = True) -> DataFrame:
         """The table, or the table as it stood ``before`` a batch; empty and typed if nothing is written.
 
-        ``matching`` narrows it, ahead of any shuffle, to the rows that agree with one of its own. Its columns
-        must follow from the keys. If the partition column is among them, other partitions are not opened.
+        ``matching`` narrows it, ahead of any shuffle, to the rows that agree with one of its own, or unless
+        ``exact``, to those and a few others. Its columns must follow from the keys. If the partition column is
+        among them, other partitions are not opened.
         """
         folders = self._current_folders(before)
         if not folders:
             return empty_table(self.spark, self.columns)
         rows = self._scan(folders)
         if matching is not None:
-            rows = self._narrow(rows, matching)
+            rows = self._narrow(rows, matching, exact)
         if len(folders) > 1:
             rows = self._newest(rows)
-        return rows.where("NOT _withdrawn").select(*self.columns.names)
+        return rows.where("NOT _withdrawn").drop("_batch", "_withdrawn")
 
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that one of the latest batches inserted or updated."""
         own = [folder for folder in self._folders() if folder.first == folder.last == batch_id]
         if not own:
             raise ValueError(f"{self.path} has no folder for batch {batch_id}")
-        return self._scan(own[:1]).where("NOT _withdrawn").select(*self.columns.names)
+        return self._scan(own[:1]).where("NOT _withdrawn").drop("_batch", "_withdrawn")
 
     def append(self, batch_id: int, rows: DataFrame, withdrawn: str = "false", clustered: bool = False) -> None:
         """Write ``rows`` without looking at the table; those that pass the test ``withdrawn`` delete their keys.
@@ -111,7 +112,7 @@ class ChangeLog:
     def upsert(self, batch_id: int, rows: DataFrame, clustered: bool = False) -> None:
         """Write those of ``rows`` that the table does not hold yet, so that ``changes`` gives only the news."""
         if self.last_batch(batch_id) is not None:
-            stored = self.read(batch_id, rows.select(*self._partitions) if self._partitions else None)
+            stored = self.read(batch_id, rows.select(*self.keys, *self._partitions), exact=False)
             rows = join_null_safe(rows, stored, self.columns.names, "left_anti")
         self.append(batch_id, rows, clustered=clustered)
 
@@ -142,13 +143,15 @@ class ChangeLog:
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         reader = self.spark.read.schema(self._stored()).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{folder.name}" for folder in folders]).select(*self._stored().names)
+        return reader.parquet(*[f"{self.path}/{folder.name}" for folder in folders]).selectExpr(*self._stored().names)
 
-    def _narrow(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+    def _narrow(self, rows: DataFrame, matching: DataFrame, exact: bool) -> DataFrame:
         for partition in set(self._partitions) & set(matching.columns):
             wanted = [row[0] for row in matching.select(partition).distinct().collect()]
             rows, matching = rows.where(F.col(partition).isin(wanted)), matching.drop(partition)
-        return join_null_safe(rows, matching, matching.columns, "left_semi") if matching.columns else rows
+        if not (exact and fits_broadcast(matching)):
+            rows = prefilter(rows, matching, matching.columns)
+        return join_null_safe(rows, matching, matching.columns, "left_semi") if exact else rows
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return newest_per_key(rows, [*self.keys, *self._partitions], *self._versions, "_batch")

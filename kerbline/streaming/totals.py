@@ -92,7 +92,7 @@ class TopVehicles(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         hour = floor_to("time_us", HOUR_US).alias("hour_us")
         landed = identified(batch).select(*READING_KEY, "road_name", "seq", hour)
-        stored = self.sightings.read(batch_id, landed.select("hour_us"))
+        stored = self.sightings.read(batch_id, landed.select(*READING_KEY, "hour_us"), exact=False)
         newer = (
             dedupe_readings(landed)
             .join(stored.select(*READING_KEY, F.col("seq").alias("stored_seq")), list(READING_KEY), "left")

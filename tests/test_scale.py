@@ -11,7 +11,7 @@ from kerbline.folders import scratch_folder
 from kerbline.operators import danger, live, motion, readings
 from kerbline.plans.staging import materialize, staged
 from kerbline.queries.catalog import QUERIES
-from tests.support import assert_same, executed, run_sql, settings, values
+from tests.support import arrived, assert_same, defined, executed, reading, run_sql, settings, values, write_tables
 
 ROWS = 90_000
 
@@ -59,6 +59,26 @@ def test_a_hot_plate_is_spread_over_the_tasks(spark, feed):
     assert largest_partition(spark, danger.risk_scores(moving)) < ROWS / 15
 
 
+@pytest.fixture(scope="module")
+def burst_dir(tmp_path_factory, awkward_tables) -> str:
+    """The awkward tables, and one plate that sends most of all rows within a single minute."""
+    burst = [
+        reading("van", n / 150 - 65, n // 7 % 60 * (n % 4000 > 1800), seq=10**6 + n, road_name=f"A{1 + n // 4100}")
+        for n in range(9500)
+    ]
+    tables = {**awkward_tables, "readings": awkward_tables["readings"] + arrived(burst)}
+    return write_tables(tmp_path_factory.mktemp("burst"), **tables)
+
+
+def test_a_burst_within_a_minute_is_spread_over_the_tasks(spark, burst_dir):
+    assert largest_partition(spark, QUERIES["kinematics"](spark, burst_dir)) < 9500 / 6
+
+
+@pytest.mark.parametrize("name", ["kinematics", "trips", "standstills", "speeding_episodes", "tailgating_history"])
+def test_shorter_slices_change_no_result(spark, burst_dir, name):
+    assert_same(QUERIES[name](spark, burst_dir), defined(name, burst_dir))
+
+
 def test_a_jam_in_one_cell_is_spread_over_the_tasks(spark):
     jam = spark.range(ROWS).selectExpr(
         "reverse(string(id)) AS car_plate", "'A1' AS road_name", "0 AS car_lane", "499 AS car_length", "1D AS speed"

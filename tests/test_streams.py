@@ -16,7 +16,19 @@ from kerbline.streaming import alerts, ingest, totals, vehicles
 from kerbline.streaming.job import TimelyJob
 from kerbline.streaming.metrics import MetricHistory
 from kerbline.streaming.monitor import Monitor
-from tests.support import arrow_table, assert_same, at, defined, frame, instant, landed, reading, run_sql, values
+from tests.support import (
+    arrow_table,
+    assert_same,
+    at,
+    defined,
+    frame,
+    instant,
+    landed,
+    reading,
+    run_sql,
+    values,
+    write_tables,
+)
 
 JOBS = {
     "subscribe_to_store": ("messages", ingest.Subscriber),
