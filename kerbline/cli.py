@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import micros
@@ -17,17 +18,36 @@ from kerbline.jobs.roads import RoadTable
 from kerbline.operators.polls import age_s
 from kerbline.operators.reports import report
 from kerbline.queries.catalog import QUERIES
-from kerbline.schemas import COUNTS, KEYED_RECORD, LANDED_READING, LISTS
+from kerbline.rules import Rules
+from kerbline.schemas import COUNTS, KEYED_RECORD, LANDED_READING, LISTS, METRIC_POLL
 from kerbline.session import build_session, local_session
 from kerbline.sources.messages import read_messages
 from kerbline.sources.results import ResultStore
 from kerbline.sources.road_file import read_road_lines
+from kerbline.sources.tables import stream_files
+from kerbline.streaming import alerts, totals, vehicles
 from kerbline.streaming.ingest import Ingest, Subscriber
 from kerbline.streaming.job import StreamJob
+from kerbline.streaming.metrics import MetricHistory
 from kerbline.streaming.monitor import Monitor
 
 Arguments = argparse.Namespace
 
+_log = logging.getLogger("kerbline")
+_FOLLOWERS = {
+    "kinematics": vehicles.Kinematics,
+    "current-vehicles": vehicles.CurrentVehicles,
+    "sessions": vehicles.Sessions,
+    "fines": alerts.Fines,
+    "ban-alerts": alerts.BanAlerts,
+    "danger-alerts": alerts.DangerAlerts,
+    "crash-alerts": alerts.CrashAlerts,
+    "top-vehicles": totals.TopVehicles,
+    "road-stats": totals.RoadStats,
+    "road-traffic": totals.RoadTraffic,
+    "metric-history": MetricHistory,
+}
+
 
 def _wall_clock_us() -> int:
     return micros(time.time())
@@ -60,7 +80,21 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 def _monitor(spark: SparkSession, args: Arguments) -> None:
     """Stream messages in and keep the ten results under OUT/results current."""
-    _follow_messages(Monitor(spark, args.out), args)
+    _follow_messages(Monitor(spark, args.out, args.rules), args)
+
+
+def _follow(spark: SparkSession, args: Arguments) -> None:
+    """Run a stream on landed readings, or for metric-history on polls."""
+    needs = []
+    if args.job == "road-traffic":
+        if not args.roads:
+            raise SystemExit("road-traffic needs --roads")
+        needs.append(RoadTable(spark, args.roads).read())
+    columns = METRIC_POLL if args.job == "metric-history" else LANDED_READING
+    stream = stream_files(spark, args.input, columns, max_files=args.max_files)
+    job = _FOLLOWERS[args.job](spark, args.out, *needs)
+    job.start(stream, args.every).awaitTermination()
+    job.result().show()
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
@@ -70,12 +104,13 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     def one_pass() -> None:
         as_of_us = _wall_clock_us() if args.wall_clock else args.as_of_us
         if args.history:
-            published = refresh.refresh_all(ReadingHistory(spark, args.history).scan(as_of_us), store, as_of_us)
+            run, source = refresh.refresh_all, ReadingHistory(spark, args.history).scan(as_of_us)
         elif args.store:
-            published = refresh.refresh_from_store(Subscriber(spark, args.store).result(), store, as_of_us)
+            run, source = refresh.refresh_from_store, Subscriber(spark, args.store).result()
         else:
-            published = refresh.refresh_from_store(spark.read.schema(KEYED_RECORD).parquet(args.dump), store, as_of_us)
-        print("published" if published else "no readings yet")
+            run, source = refresh.refresh_from_store, spark.read.schema(KEYED_RECORD).parquet(args.dump)
+        if not run(source, store, as_of_us, args.rules):
+            _log.info("no readings yet, so nothing is published")
 
     _repeat(one_pass, args.every)
 
@@ -114,7 +149,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     options = {name: value for name, value in given.items() if value is not None}
     if unknown := options.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{args.name} takes no {', '.join(sorted(unknown))}")
-    result: DataFrame = query(spark, args.data, **options)
+    result = query(spark, args.data, **options)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -147,9 +182,16 @@ def _parser() -> argparse.ArgumentParser:
 
     stream("subscribe", _subscribe).add_argument("--seed", help="Parquet records that a new store starts from")
     stream("ingest", _ingest)
-    stream("monitor", _monitor)
+
+    following = job("follow", _follow)
+    following.add_argument("job", choices=_FOLLOWERS)
+    following.add_argument("input", help="a folder in which Parquet files land, or one file")
+    following.add_argument("--max-files", type=int, help="files per micro-batch")
+    following.add_argument("--roads", help="the folder of the road table, for road-traffic")
 
     refreshing = job("refresh", _refresh)
+    for publisher in (stream("monitor", _monitor), refreshing):
+        publisher.add_argument("--rules", type=Rules.from_json, default=Rules(), help="other thresholds, as JSON")
     source = refreshing.add_mutually_exclusive_group(required=True)
     source.add_argument("--store", help="the folder of a subscribe job")
     source.add_argument("--history", help="the folder of an ingest job")
@@ -190,6 +232,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    _log.setLevel(logging.INFO)
     args.run(SparkSession.getActiveSession() or (local_session(args.local) if args.local else build_session()), args)
 
 

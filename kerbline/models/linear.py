@@ -36,10 +36,11 @@ def _examples(rows: DataFrame, label: Column, features: Sequence[str]) -> DataFr
 
 
 def fit_least_squares(rows: DataFrame, label: Column, features: Sequence[str], ridge: float = 0.001) -> LinearModel:
-    """Ridge regression in one pass over the rows."""
+    """Ridge regression in one pass. Features are not rescaled, so one that hardly varies gets no huge weight."""
     if rows.isEmpty():
         return LinearModel()
-    fitted = LinearRegression(solver="normal", regParam=ridge).fit(_examples(rows, label, features))
+    regression = LinearRegression(solver="normal", regParam=ridge, standardization=False)
+    fitted = regression.fit(_examples(rows, label, features))
     return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
 

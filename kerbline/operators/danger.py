@@ -24,6 +24,11 @@ def _point(test: Column) -> Column:
     return holds(test).cast("int")
 
 
+def _lane_flag(rule: DangerRule) -> Column:
+    """The flag that earns points, given kinematics whose ``lane_change`` is true for an unchanged lane."""
+    return ~F.col("lane_change") if rule.real_lane_changes else F.col("lane_change")
+
+
 def _with_own_points(moving: DataFrame, rule: DangerRule) -> DataFrame:
     unsafe = _point(F.col("speed") > rule.safe_speed) + _point(F.col("acceleration") > rule.safe_acceleration)
     return moving.withColumn("risk_counter", unsafe)
@@ -53,14 +58,14 @@ def dangerous_driving(
         return earlier.between(judged - frame_us, judged - settle_us)
 
     recent = moving.where(time.between(as_of_us - verdict_reach_us(rule, live_s) + 1, as_of_us))
-    flagged = F.when(F.col("lane_change"), time)
+    flagged = F.when(_lane_flag(rule), time)
     vehicles = (
         recent.groupBy("car_plate", floor_to(time, frame_us - settle_us + 1))
         .agg(F.array(F.min(flagged), F.max(flagged)).alias("flags_us"), F.max(time).alias("latest_us"))
         .groupBy("car_plate")
         .agg(F.flatten(F.collect_list("flags_us")).alias("flags_us"), F.max(latest).alias("latest_us"))
     )
-    lane_point = _point(F.col("lane_change") & F.exists("flags_us", lambda flag: in_frame(flag, time)))
+    lane_point = _point(_lane_flag(rule) & F.exists("flags_us", lambda flag: in_frame(flag, time)))
     return (
         lookup(_with_own_points(recent, rule), vehicles, ["car_plate"])
         .where(is_live(as_of_us, live_s, "latest_us") & (time >= latest - frame_us))
@@ -80,7 +85,7 @@ def _scored_slices(moving: DataFrame, rule: DangerRule, reach_us: int) -> DataFr
     def in_frame(value: Column) -> Column:
         return trailing_sum(value, TRACK.window("slice_us"), micros(rule.frame_s), micros(rule.settle_s))
 
-    lane_point = _point(F.col("lane_change") & (in_frame(_point(F.col("lane_change"))) > 0))
+    lane_point = _point(_lane_flag(rule) & (in_frame(_point(_lane_flag(rule))) > 0))
     return (
         with_lookback(_with_own_points(moving, rule), "time_us", reach_us, reach_us, "slice_us")
         .withColumns({"risk_counter": F.col("risk_counter") + lane_point, "frame_size": in_frame(F.lit(1))})

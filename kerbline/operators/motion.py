@@ -88,12 +88,7 @@ def kinematics(readings: DataFrame, eps: float = SMOOTHING_S, lane_rule: LaneRul
         raise ValueError(f"lane_rule must be 'same' or 'changed', not {lane_rule!r}")
     paired = with_previous(readings, TRACK, **MOTION_DEPTHS)
     moving = with_motion(paired, eps).select(*KINEMATICS.names)
-    return with_real_lane_changes(moving) if lane_rule == "changed" else moving
-
-
-def with_real_lane_changes(moving: DataFrame) -> DataFrame:
-    """Turn the default lane flag into one that is true when the lane differs from the previous reading's."""
-    return moving.withColumn("lane_change", ~F.col("lane_change"))
+    return moving.withColumn("lane_change", ~F.col("lane_change")) if lane_rule == "changed" else moving
 
 
 def steps(readings: DataFrame) -> DataFrame:

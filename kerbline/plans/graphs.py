@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins. Edges have the columns ``src`` and ``dst``.
 
 Each algorithm runs until its answer is settled, with no cap on iterations, and keeps its state in the shared
-checkpoint folder.
+checkpoint folder. Joins are null-safe so that adaptive execution can split the edges of a hub.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.plans.joins import lookup
+from kerbline.plans.joins import join_null_safe, lookup
 from kerbline.plans.staging import materialize, materialize_and_observe
 
 # Hops that are planned as one job before the state is written and tested for convergence.
@@ -34,11 +34,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = [F.expr(f"struct(xxhash64({sweep}, {end}) AS hash, {end} AS node)") for end in ("src", "dst")]
         renaming = links.groupBy(F.col("src").alias("node")).agg(F.min(F.least(*ends)).node.alias("label"))
         renamings.append(renaming)
-        renamed = (
-            links.join(renaming.toDF("src", "new_src"), "src")
-            .join(renaming.toDF("dst", "new_dst"), "dst")
-            .selectExpr("new_src AS src", "new_dst AS dst")
-        )
+        renamed = links
+        for end in ("src", "dst"):
+            renamed = join_null_safe(renamed, renaming.toDF(end, f"new_{end}"), [end], "inner")
+        renamed = renamed.selectExpr("new_src AS src", "new_dst AS dst")
         links, seen = materialize_and_observe(renamed.where("src <> dst").distinct(), n_links=F.count("*"))
         if not seen["n_links"]:
             break
@@ -80,7 +79,7 @@ def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     while True:
         state = state.selectExpr("node", "visits", "visits AS echo", "visits AS start")
         for _ in range(_HOPS_PER_JOB):
-            state = state.join(moves, F.expr("node = src")).groupBy(F.expr("dst AS node")).agg(*hop)
+            state = state.join(moves, F.expr("node <=> src")).groupBy(F.expr("dst AS node")).agg(*hop)
         state, seen = materialize_and_observe(
             state, moved=F.expr("max(abs(visits / start - 1))"), kept=F.expr("max(echo / start)")
         )
@@ -107,7 +106,7 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     state = sources.selectExpr("node", "distance", "true AS improved", "NULL AS previous")
     while True:
         for _ in range(_HOPS_PER_JOB):
-            offers = state.join(moves, F.expr("node = src AND (stays OR improved)"))
+            offers = state.join(moves, F.expr("node <=> src AND (stays OR improved)"))
             state = offers.groupBy("dst").agg(best).selectExpr("dst AS node", "best.*")
         state, seen = materialize_and_observe(state, n_improved=F.count_if("improved"))
         if not seen["n_improved"]:

@@ -8,9 +8,7 @@ from kerbline.functions.clock import micros
 from kerbline.operators import convoys, danger, estimates, motion, reports, speeding, tracks, travel
 from kerbline.plans.staging import materialize
 from kerbline.queries import inputs
-from kerbline.rules import BanRule, DangerRule
-
-_VERDICT = ("car_plate", "time_us", "road_name", "risk_counter", "risk_i")
+from kerbline.rules import WEAVING_RULE, BanRule, DangerRule
 
 
 def kinematics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,16 +73,15 @@ def dangerous_driving(spark: SparkSession, data_dir: str, rule: DangerRule = Dan
     return danger.dangerous_driving(materialize(moving), as_of_us, rule)
 
 
-def dangerous_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+def dangerous_vehicles(spark: SparkSession, data_dir: str, rule: DangerRule = DangerRule()) -> DataFrame:
     """The live vehicles that the published list marks as dangerous."""
-    return reports.flagged(dangerous_driving(spark, data_dir), "list_dangerous_cars").select(*_VERDICT)
+    dangerous = reports.flagged(dangerous_driving(spark, data_dir, rule), "list_dangerous_cars")
+    return dangerous.select("car_plate", "time_us", "road_name", "risk_counter", "risk_i")
 
 
-def dangerous_vehicles_corrected(spark: SparkSession, data_dir: str, rule: DangerRule = DangerRule()) -> DataFrame:
+def dangerous_vehicles_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dangerous live vehicles when changing lanes earns risk points and keeping a lane does not."""
-    moving, as_of_us = inputs.recent_kinematics(spark, data_dir, danger.verdict_reach_us(rule))
-    verdicts = danger.dangerous_driving(motion.with_real_lane_changes(materialize(moving)), as_of_us, rule)
-    return reports.flagged(verdicts, "list_dangerous_cars").select(*_VERDICT)
+    return dangerous_vehicles(spark, data_dir, WEAVING_RULE)
 
 
 def risk_score_history(spark: SparkSession, data_dir: str) -> DataFrame:

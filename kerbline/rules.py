@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 # A vehicle that has been silent this long is no longer live, and its trip is over.
@@ -42,7 +43,8 @@ class DangerRule:
     """Driving is dangerous when the risk points of the last ``frame_s`` reach ``threshold``.
 
     The frame stops ``settle_s`` short of the reading being judged. Readings older than ``lookback_s`` play no
-    part in a live verdict.
+    part in a live verdict. The published list gives points for keeping a lane; ``real_lane_changes`` gives them
+    for changing it.
     """
 
     safe_speed: float = 100
@@ -51,6 +53,10 @@ class DangerRule:
     frame_s: float = 100
     settle_s: float = 1
     threshold: int = 6
+    real_lane_changes: bool = False
+
+
+WEAVING_RULE = DangerRule(real_lane_changes=True)
 
 
 @dataclass(frozen=True)
@@ -61,3 +67,10 @@ class Rules:
     collision: CollisionRule = CollisionRule()
     ban: BanRule = BanRule()
     danger: DangerRule = DangerRule()
+
+    @classmethod
+    def from_json(cls, text: str) -> Rules:
+        """Rules that differ from the defaults as ``text`` says, for example ``{"ban": {"window_s": 60}}``."""
+        parts = {"collision": CollisionRule, "ban": BanRule, "danger": DangerRule}
+        given = dict(json.loads(text))
+        return cls(**{name: parts[name](**value) if name in parts else value for name, value in given.items()})

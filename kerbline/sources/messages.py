@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.text import INTEGER, NAME, TIME, Layout
@@ -47,7 +47,15 @@ def read_messages(
         return rows
     written = F.col("_metadata.file_modification_time")
     seq = F.shiftleft(F.unix_millis(written), _LINE_BITS) + F.pmod(F.xxhash64("value"), F.lit(1 << _LINE_BITS))
-    return rows.select(seq, written, F.lit("message"), "value").toDF(*MESSAGE.names)
+    return as_messages(rows, seq, written)
+
+
+def as_messages(rows: DataFrame, seq: Column, received_at: Column) -> DataFrame:
+    """Messages from any source that has its payloads in ``value``, such as a broker's topic.
+
+    ``seq`` must tell messages apart, and grow with the arrival of each plate's messages.
+    """
+    return rows.select(seq, received_at, F.lit("message"), F.col("value").cast("string")).toDF(*MESSAGE.names)
 
 
 def telemetry(messages: DataFrame) -> DataFrame:

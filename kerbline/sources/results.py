@@ -6,6 +6,7 @@ Readers go through that table, so they see a publication's results and stamps al
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections import deque
 from collections.abc import Mapping, Sequence
@@ -22,6 +23,8 @@ from kerbline.plans.staging import run_together
 from kerbline.schemas import COUNTS, LISTS, LONG, STRING, schema
 from kerbline.sources.changelog import ChangeLog, empty_table
 
+_log = logging.getLogger(__name__)
+
 # ``seq`` numbers the publications. A count has a ``metric_value``; a list has a ``folder`` and a ``file_format``.
 _METRICS = schema(metric=STRING, seq=LONG, stamp_us=LONG, metric_value=LONG, folder=STRING, file_format=STRING)
 
@@ -79,6 +82,7 @@ class ResultStore:
         published = self.spark.sql("SELECT 1").select(F.inline(F.array(*[row.cast(_METRICS) for row in rows])))
         others = self._latest().where(~F.col("metric").isin([entry.name for entry in entries]))
         self._metrics.append(seq, published.union(others))
+        _log.info("published %d results under %s with stamp %s", len(entries), self.root, stamp_us)
 
         for name, _, folder in entries:
             if folder:

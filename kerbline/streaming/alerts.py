@@ -15,10 +15,9 @@ from pyspark.sql.types import DataType
 from kerbline.jobs.kinematics import BLOCK, BLOCK_US, KinematicsTable, blocks_around, with_block
 from kerbline.operators import danger, speeding
 from kerbline.operators.incidents import cell_sightings, crash_alerts
-from kerbline.operators.motion import with_real_lane_changes
 from kerbline.operators.readings import LATE_S
 from kerbline.plans.staging import staged
-from kerbline.rules import BanRule, DangerRule
+from kerbline.rules import WEAVING_RULE, BanRule, DangerRule
 from kerbline.schemas import DOUBLE, INT, LONG, READING_KEY, STRING, STRINGS, schema
 from kerbline.sources.changelog import SeenRows
 from kerbline.streaming.job import StreamJob, TimelyJob
@@ -88,14 +87,14 @@ class BanAlerts(_TrackAlerts):
 
 
 class DangerAlerts(_TrackAlerts):
-    """An alert at each reading where driving turns dangerous, with points for real lane changes."""
+    """An alert at each reading where driving turns dangerous, by default with points for real lane changes."""
 
-    def __init__(self, spark: SparkSession, root: str, late_s: float = LATE_S, rule: DangerRule = DangerRule()) -> None:
+    def __init__(self, spark: SparkSession, root: str, late_s: float = LATE_S, rule: DangerRule = WEAVING_RULE) -> None:
         super().__init__(spark, root, late_s, danger.alert_reach_us(rule), risk_i=LONG)
         self.rule = rule
 
     def detect(self, moving: DataFrame) -> DataFrame:
-        return danger.danger_alerts(with_real_lane_changes(moving), self.rule)
+        return danger.danger_alerts(moving, self.rule)
 
 
 class CrashAlerts(TimelyJob):

@@ -7,6 +7,8 @@ on readings keep their state in tables, and each micro-batch revises, with the b
 
 from __future__ import annotations
 
+import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -19,6 +21,8 @@ from kerbline.plans.staging import run_together
 from kerbline.schemas import LANDED_READING
 from kerbline.sources.changelog import ChangeLog
 
+_log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A streaming job whose tables and checkpoint lie under ``root``. Started again on that root, it resumes."""
@@ -44,7 +48,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every_s: float | None = None) -> StreamingQuery:
         """Look for new rows every ``every_s`` seconds, or without it, work off the backlog and stop."""
         trigger = {"availableNow": True} if every_s is None else {"processingTime": f"{every_s} seconds"}
-        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.process)
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._process_and_log)
         return writer.option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger).start()
 
     def drain(self, stream: DataFrame) -> DataFrame:
@@ -52,6 +56,11 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _process_and_log(self, batch: DataFrame, batch_id: int) -> None:
+        started = time.monotonic()
+        self.process(batch, batch_id)
+        _log.info("%s took in batch %d in %.1f s", type(self).__name__, batch_id, time.monotonic() - started)
+
 
 class TimelyJob(StreamJob):
     """A job on landed readings that sets aside those that took more than ``late_s`` to arrive.

@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -71,6 +72,11 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def selected_cases(request: pytest.FixtureRequest) -> list[dict]:
+    """The parameters of the tests in this run that use the requesting fixture."""
+    return [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in changed}

@@ -9,7 +9,7 @@ from kerbline.cli import main
 from kerbline.queries.catalog import QUERIES
 from kerbline.sources.results import ResultStore
 from kerbline.streaming.ingest import Subscriber
-from tests.support import at, values
+from tests.support import arrived, at, reading, values, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -49,18 +49,24 @@ def test_ingest_and_refresh_by_the_wall_clock(spark, inbox, tmp_path):
     assert values(store.lists()["list_roads"], "road_name", "mean_speed") == [("A1", 40.0)]
 
 
-def test_monitor_resumes_with_new_files(spark, inbox, tmp_path):
+def test_monitor_resumes_with_new_files_and_rules(spark, inbox, tmp_path):
     run("monitor", inbox, "--format", "text", "--out", tmp_path / "job")
     (inbox / "2.txt").write_text("101.0,B2,008,0,0,500,15\n")
-    run("monitor", inbox, "--format", "text", "--out", tmp_path / "job")
-    log = ResultStore(spark, str(tmp_path / "job" / "results")).count_log()
+    run("monitor", inbox, "--format", "text", "--out", tmp_path / "job", "--rules", '{"ban": {"min_episodes": 1}}')
+    store = ResultStore(spark, str(tmp_path / "job" / "results"))
+    assert values(store.lists()["list_banned_cars"], "car_plate") == ["007"]
+    log = store.count_log()
     assert values(log.where("metric = 'n_cars'"), "stamp_us", "metric_value") == [(100_900_000, 1), (101_000_000, 2)]
 
 
-def test_load_roads(tmp_path, capsys):
+def test_load_roads_and_follow_their_traffic(tmp_path, capsys):
     (tmp_path / "roads.txt").write_text("A1 2 1 500 015 20 15 03 004 018 -02 001 20\n")
     run("load-roads", tmp_path / "roads.txt", "--out", tmp_path / "table")
     assert "|inserted|1|" in capsys.readouterr().out.replace(" ", "")
+    write_tables(tmp_path, readings=arrived([reading(plate, 0) for plate in "XYZ"]))
+    landed = tmp_path / "readings.parquet"
+    run("follow", "road-traffic", landed, "--roads", tmp_path / "table", "--out", tmp_path / "job")
+    assert f"|A1|{at(0)}|3|1.0|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_query_takes_its_own_options_only(awkward_dir, tmp_path):

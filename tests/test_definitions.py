@@ -8,7 +8,7 @@ import pytest
 
 from kerbline.queries.catalog import QUERIES
 from kerbline.queries.definitions import defined_names
-from tests.support import assert_same, defined
+from tests.support import assert_same, defined, selected_cases
 
 DEFINED = [name for name in QUERIES if name in defined_names()]
 UNDEFINED = [name for name in QUERIES if name not in DEFINED]
@@ -21,11 +21,10 @@ def results(request, spark):
     def run(name: str, data_dir: str):
         return QUERIES[name](spark, data_dir).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
-        for case in cases
+        for case in selected_cases(request)
     }
     pool.shutdown(cancel_futures=True)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kerbline.plans import runs
-from kerbline.plans.joins import fits_broadcast, lookup, merge_rows, prefilter
+from kerbline.plans.joins import fits_broadcast, join_null_safe, lookup, merge_rows, prefilter
 from kerbline.plans.medians import aggregate_with_median
 from kerbline.plans.ranking import number_rows, top_per_key
 from kerbline.plans.series import (
@@ -25,7 +25,7 @@ from kerbline.plans.series import (
 )
 from kerbline.plans.skew import hot_key_test
 from kerbline.schemas import DOUBLE, LONG, STRING, schema
-from tests.support import assert_same, frame, settings, values
+from tests.support import assert_same, executed, frame, settings, values
 
 SERIES = Series(keys=("key",), order=("t",), slice="t div 10")
 
@@ -140,8 +140,22 @@ def test_lookup_salts_hot_keys_when_the_dimension_is_too_large_to_broadcast(spar
         assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 9000 / 4
 
 
+def test_adaptive_execution_can_split_a_null_safe_join_with_an_aggregate(spark, skewed):
+    eager_to_split = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    with settings(spark, eager_to_split):
+        joined = join_null_safe(skewed, skewed.groupBy("key").count(), ["key"], "left")
+        assert joined.where("count IS NULL").isEmpty()
+        assert "SortMergeJoin(skew=true)" in dict(executed(joined.groupBy("key").sum("id", "count")))
+
+
 def test_prefilter_keeps_all_wanted_rows_and_few_others(spark, skewed):
-    kept = prefilter(skewed, spark.range(5, 10).toDF("key"), ["key"])
+    kept = prefilter(skewed, spark.range(5, 10).selectExpr("int(id) AS key"), ["key"])
     assert_same(kept.where("key BETWEEN 5 AND 9"), skewed.where("key BETWEEN 5 AND 9"))
     assert kept.count() < 100
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from kerbline.schemas import METRIC_POLL, TABLES
 from kerbline.sources.changelog import ChangeLog
 from kerbline.sources.tables import read_table, stream_files
 from kerbline.streaming import alerts, ingest, totals, vehicles
-from kerbline.streaming.job import TimelyJob
+from kerbline.streaming.job import StreamJob, TimelyJob
 from kerbline.streaming.metrics import MetricHistory
 from kerbline.streaming.monitor import Monitor
 from tests.support import (
@@ -26,6 +27,7 @@ from tests.support import (
     landed,
     reading,
     run_sql,
+    selected_cases,
     values,
     write_tables,
 )
@@ -59,33 +61,46 @@ def deliver(rows: list[dict], table: str, inbox: Path) -> list[dict]:
     return [row for part in parts for row in part]
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_result_survives_disorder_and_a_crash(spark, awkward_tables, tmp_path, monkeypatch, name):
-    table, job_class = JOBS[name]
-    delivered = deliver(awkward_tables[table], table, tmp_path / "inbox")
-    data_dir = write_tables(tmp_path / "all", **{**awkward_tables, table: delivered})
-    stream = stream_files(spark, str(tmp_path / "inbox"), TABLES[table], max_files=1)
-
-    def new_job():
-        extra = [read_table(spark, data_dir, "roads")] if job_class is totals.RoadTraffic else []
-        job = job_class(spark, str(tmp_path / "job"), *extra)
-        if job_class is ingest.Subscriber:
-            job.seed(read_table(spark, data_dir, "keyed_records"))
-        return job
-
+@pytest.fixture(scope="module")
+def survivors(request, spark, awkward_tables, tmp_path_factory):
+    """Each selected job after it was crashed half way through a batch and restarted. Several run side by side."""
+    doomed_roots: set[str] = set()
     append = ChangeLog.append
 
     def append_then_crash(log, batch_id, *args, **options):
         append(log, batch_id, *args, **options)
-        if batch_id == 1:
+        if batch_id == 1 and log.path.startswith(tuple(doomed_roots)):
             raise OSError("lost the cluster half way through a batch")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the cluster"):
+    def run(name: str, folder: Path) -> tuple[StreamJob, str]:
+        table, job_class = JOBS[name]
+        delivered = deliver(awkward_tables[table], table, folder / "inbox")
+        data_dir, root = write_tables(folder / "all", **{**awkward_tables, table: delivered}), str(folder / "job")
+
+        def drained_job() -> StreamJob:
+            needs = [read_table(spark, data_dir, "roads")] if job_class is totals.RoadTraffic else []
+            job = job_class(spark, root, *needs)
+            if job_class is ingest.Subscriber:
+                job.seed(read_table(spark, data_dir, "keyed_records"))
+            job.drain(stream_files(spark, str(folder / "inbox"), TABLES[table], max_files=1))
+            return job
+
+        doomed_roots.add(root)
+        with pytest.raises(StreamingQueryException, match="lost the cluster"):
+            drained_job()
+        doomed_roots.remove(root)
+        return drained_job(), data_dir
+
+    names = [case["name"] for case in selected_cases(request)]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         patch.setattr(ChangeLog, "append", append_then_crash)
-        new_job().drain(stream)
+        yield {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in names}
 
-    job = new_job()
-    assert_same(job.drain(stream), defined(name, data_dir))
+
+@pytest.mark.parametrize("name", JOBS)
+def test_result_survives_disorder_and_a_crash(survivors, name):
+    job, data_dir = survivors[name].result()
+    assert_same(job.result(), defined(name, data_dir))
     if isinstance(job, TimelyJob):
         late = "SELECT DISTINCT * FROM readings WHERE epoch_us(received_at) - time_us > 60000000"
         assert_same(job.late_rows.read(), run_sql(late, data_dir))
