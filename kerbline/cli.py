@@ -15,7 +15,7 @@ from kerbline.functions.clock import micros
 from kerbline.jobs import refresh
 from kerbline.jobs.history import ReadingHistory
 from kerbline.jobs.roads import RoadTable
-from kerbline.operators.polls import age_s
+from kerbline.operators.polls import CHARTED, HISTORY_SIZE, RANGES, age_s, history_range, metric_history, overview_chart
 from kerbline.operators.reports import report
 from kerbline.queries.catalog import QUERIES
 from kerbline.rules import Rules
@@ -142,6 +142,15 @@ def _show(spark: SparkSession, args: Arguments) -> None:
     stamp.select(F.timestamp_micros("stamp_us").alias("stamp"), age.alias("age_s")).show(truncate=False)
 
 
+def _chart(spark: SparkSession, args: Arguments) -> None:
+    """Print the overview chart: the published counts over a range of time up to the newest stamp."""
+    published = ResultStore(spark, args.results).count_log().withColumn("site_id", F.lit(0))
+    history = metric_history(published)
+    clocks = published.groupBy("site_id").agg(F.max("stamp_us").alias("clock_us"))
+    shown = overview_chart(history_range(history, clocks, {args.range: RANGES[args.range]}))
+    shown.orderBy("stamp_us").select("stamp_at", *CHARTED).show(HISTORY_SIZE, truncate=False)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run any query on a folder of input tables."""
     query = QUERIES[args.name]
@@ -215,6 +224,10 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("--whole", action="store_true", help="do not cut a list to its preview")
     show.add_argument("--rows", type=int, default=100, help="how many rows to print")
 
+    chart = command("chart", _chart)
+    chart.add_argument("--results", required=True, help="the folder that the results are published in")
+    chart.add_argument("--range", choices=RANGES, default="10s")
+
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--data", required=True, help="the folder of the input tables")

@@ -14,7 +14,7 @@ from kerbline.plans.staging import materialize, run_together, write_and_read
 from kerbline.rules import DangerRule
 from kerbline.schemas import DATE, LANDED_READING, LONG, READING, READING_FIELDS, READING_KEY, schema
 from kerbline.sources.changelog import ChangeLog
-from kerbline.sources.messages import REJECTED_MESSAGE, parse_messages, rejected_messages
+from kerbline.sources.messages import parse_messages, rejected_messages, rejects_table
 
 
 class ReadingHistory:
@@ -28,19 +28,23 @@ class ReadingHistory:
         self.spark = spark
         columns = schema(LANDED_READING, revision=LONG, reading_date=DATE)
         self.readings = ChangeLog(spark, f"{root}/readings", columns, READING_KEY, ["revision", "seq"], "reading_date")
-        self.rejects = ChangeLog(spark, f"{root}/rejects", REJECTED_MESSAGE, ["seq", "received_at"])
+        self.rejects = rejects_table(spark, root)
 
     def store(self, landed: DataFrame) -> None:
         """Compact landed rows into the table. Storing the same rows again writes nothing."""
         self.readings.upsert(self.readings.next_batch(), _dated(dedupe_into_tracks(landed)), clustered=True)
 
-    def ingest(self, batch_id: int, messages: DataFrame) -> None:
-        """Add a micro-batch of raw messages. Nothing stored is read, so the cost does not grow with the history."""
+    def ingest(self, messages: DataFrame) -> None:
+        """Add raw messages. Nothing stored is read, so the cost does not grow with the history.
+
+        Adding the same messages again only writes the same versions, so a stream may repeat a batch, and may
+        take turns with ``store`` and ``merge``.
+        """
         parsed = parse_messages(messages)
         run_together(
             self.spark,
-            lambda: self.rejects.append(batch_id, rejected_messages(parsed)),
-            lambda: self.readings.append(batch_id, _dated(_valid_readings(parsed))),
+            lambda: self.rejects.append(self.rejects.next_batch(), rejected_messages(parsed)),
+            lambda: self.readings.append(self.readings.next_batch(), _dated(_valid_readings(parsed))),
         )
 
     def merge(self, messages: DataFrame) -> DataFrame:

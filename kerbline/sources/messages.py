@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.text import INTEGER, NAME, TIME, Layout
 from kerbline.schemas import MESSAGE, STRING, schema
+from kerbline.sources.changelog import ChangeLog
 from kerbline.sources.records import parse_records
 from kerbline.sources.tables import stream_files
 
@@ -23,7 +24,7 @@ WIRE = Layout(
         "speed_limit": INTEGER,
     },
 )
-REJECTED_MESSAGE = schema(MESSAGE, reject_reason=STRING)
+_REJECTED = schema(MESSAGE, reject_reason=STRING)
 
 # The low bits of a text line's ``seq``, below its file's time in milliseconds.
 _LINE_BITS = 21
@@ -53,7 +54,7 @@ def read_messages(
 def as_messages(rows: DataFrame, seq: Column, received_at: Column) -> DataFrame:
     """Messages from any source that has its payloads in ``value``, such as a broker's topic.
 
-    ``seq`` must tell messages apart, and grow with the arrival of each plate's messages.
+    ``seq`` must grow with the arrival of each plate's messages, as the offset does in a topic keyed by plate.
     """
     return rows.select(seq, received_at, F.lit("message"), F.col("value").cast("string")).toDF(*MESSAGE.names)
 
@@ -70,7 +71,12 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 def rejected_messages(checked: DataFrame) -> DataFrame:
     """The invalid messages with their raw payloads, copies counted once."""
-    return checked.where("NOT valid").select(*REJECTED_MESSAGE.names).distinct()
+    return checked.where("NOT valid").select(*_REJECTED.names).distinct()
+
+
+def rejects_table(spark: SparkSession, root: str) -> ChangeLog:
+    """Where the job under ``root`` keeps its ``rejected_messages``."""
+    return ChangeLog(spark, f"{root}/rejects", _REJECTED, ["seq", "payload"])
 
 
 def encode_messages(landed: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from kerbline.plans.ranking import newest_per_key
 from kerbline.plans.staging import run_together, staged
 from kerbline.schemas import KEYED_RECORD, LONG, READING, STRING, schema
 from kerbline.sources.keyed_store import message_records
-from kerbline.sources.messages import REJECTED_MESSAGE, parse_messages, rejected_messages
+from kerbline.sources.messages import parse_messages, rejected_messages, rejects_table
 from kerbline.streaming.job import StreamJob
 
 
@@ -21,7 +21,7 @@ class Subscriber(StreamJob):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         self.store = self.table("store", schema(KEYED_RECORD, seq=LONG), ["record_key"], versions=["seq"])
-        self.rejects = self.table("rejects", REJECTED_MESSAGE, ["seq"])
+        self.rejects = rejects_table(spark, root)
 
     def seed(self, records: DataFrame) -> None:
         """Let a new store begin as a copy of ``records``, which any message outranks. A store in use is left alone."""
@@ -50,7 +50,7 @@ class Ingest(StreamJob):
         self.history = ReadingHistory(spark, root)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.history.ingest(batch_id, batch)
+        self.history.ingest(batch)
 
     def result(self) -> DataFrame:
         return self.history.scan().select(*READING.names, "seq", "reading_date")

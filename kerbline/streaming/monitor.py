@@ -11,7 +11,7 @@ from kerbline.operators.danger import verdict_reach_us
 from kerbline.operators.live import current_vehicles
 from kerbline.plans.staging import run_together
 from kerbline.rules import Rules
-from kerbline.sources.messages import REJECTED_MESSAGE, parse_messages, rejected_messages
+from kerbline.sources.messages import parse_messages, rejected_messages, rejects_table
 from kerbline.sources.results import ResultStore
 from kerbline.streaming.job import StreamJob
 from kerbline.streaming.totals import RoadTotals, Visits, advance_stamp
@@ -27,7 +27,7 @@ class Monitor(StreamJob):
     def __init__(self, spark: SparkSession, root: str, rules: Rules = Rules()) -> None:
         super().__init__(spark, root)
         self.rules = rules
-        self.rejects = self.table("rejects", REJECTED_MESSAGE, ["seq"])
+        self.rejects = rejects_table(spark, root)
         self.kinematics = KinematicsTable(spark, root)
         self.road_totals = RoadTotals(spark, root)
         self.visits = Visits(spark, root)

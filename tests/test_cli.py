@@ -49,7 +49,7 @@ def test_ingest_and_refresh_by_the_wall_clock(spark, inbox, tmp_path):
     assert values(store.lists()["list_roads"], "road_name", "mean_speed") == [("A1", 40.0)]
 
 
-def test_monitor_resumes_with_new_files_and_rules(spark, inbox, tmp_path):
+def test_monitor_resumes_with_new_files_and_rules(spark, inbox, tmp_path, capsys):
     run("monitor", inbox, "--format", "text", "--out", tmp_path / "job")
     (inbox / "2.txt").write_text("101.0,B2,008,0,0,500,15\n")
     run("monitor", inbox, "--format", "text", "--out", tmp_path / "job", "--rules", '{"ban": {"min_episodes": 1}}')
@@ -58,6 +58,10 @@ def test_monitor_resumes_with_new_files_and_rules(spark, inbox, tmp_path):
     log = store.count_log()
     assert values(log.where("metric = 'n_cars'"), "stamp_us", "metric_value") == [(100_900_000, 1), (101_000_000, 2)]
 
+    run("chart", "--results", tmp_path / "job" / "results")
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert printed.index(":40.9|1|1|0|") < printed.index(":41|2|1|0|")
+
 
 def test_load_roads_and_follow_their_traffic(tmp_path, capsys):
     (tmp_path / "roads.txt").write_text("A1 2 1 500 015 20 15 03 004 018 -02 001 20\n")

@@ -10,11 +10,11 @@ from kerbline.jobs.kinematics import KinematicsTable
 from kerbline.jobs.roads import RoadTable
 from kerbline.operators.motion import kinematics
 from kerbline.operators.readings import dedupe_readings
-from kerbline.queries import feed
+from kerbline.queries import feed, streams
 from kerbline.queries.definitions import definition
 from kerbline.schemas import KINEMATICS, LANDED_READING, READING
 from kerbline.sources.tables import read_table
-from tests.support import assert_same, at, defined, files_read, landed, reading, run_sql, values
+from tests.support import assert_same, at, defined, files_read, instant, landed, reading, run_sql, values, write_tables
 
 DAY_S = 86_400
 
@@ -31,6 +31,13 @@ def test_history_is_partitioned_by_date_and_a_rerun_adds_nothing(spark, tmp_path
     assert len(list(tmp_path.glob("readings/*/reading_date=2023-11-1[45]"))) == 2
 
 
+def test_a_stream_can_go_on_with_a_history_that_was_stored_in_batch(spark, tmp_path):
+    ReadingHistory(spark, str(tmp_path)).store(landed(spark, [reading("stored", 0)]))
+    message = {"seq": 1, "received_at": instant(0), "kind": "message", "payload": "5,A1,streamed,0,10,500,15"}
+    data_dir = write_tables(tmp_path / "data", messages=[message])
+    assert values(streams.ingest_stream(spark, data_dir, str(tmp_path)), "car_plate") == ["stored", "streamed"]
+
+
 def test_merging_the_same_messages_again_changes_nothing(spark, awkward_dir, tmp_path):
     feed.merge_messages_into_readings(spark, awkward_dir, str(tmp_path))
     again = feed.merge_messages_into_readings(spark, awkward_dir, str(tmp_path))
