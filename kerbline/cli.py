@@ -16,6 +16,7 @@ from kerbline.jobs import refresh
 from kerbline.jobs.history import ReadingHistory
 from kerbline.jobs.roads import RoadTable
 from kerbline.operators.polls import CHARTED, HISTORY_SIZE, RANGES, age_s, history_range, metric_history, overview_chart
+from kerbline.operators.readings import newest_time_us
 from kerbline.operators.reports import report
 from kerbline.queries.catalog import QUERIES
 from kerbline.rules import Rules
@@ -101,15 +102,19 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Publish the ten results from the keyed store or from the reading history."""
     store = ResultStore(spark, args.out)
 
-    def one_pass() -> None:
-        as_of_us = _wall_clock_us() if args.wall_clock else args.as_of_us
+    def publish(as_of_us: int | None) -> bool:
         if args.history:
-            run, source = refresh.refresh_all, ReadingHistory(spark, args.history).scan(as_of_us)
-        elif args.store:
-            run, source = refresh.refresh_from_store, Subscriber(spark, args.store).result()
+            readings = ReadingHistory(spark, args.history).scan(as_of_us)
+            clock_us = newest_time_us(readings) if as_of_us is None else as_of_us
+            return clock_us is not None and refresh.refresh_all(readings, store, clock_us, args.rules)
+        if args.store:
+            records = Subscriber(spark, args.store).result()
         else:
-            run, source = refresh.refresh_from_store, spark.read.schema(KEYED_RECORD).parquet(args.dump)
-        if not run(source, store, as_of_us, args.rules):
+            records = spark.read.schema(KEYED_RECORD).parquet(args.dump)
+        return refresh.refresh_from_store(records, store, as_of_us, args.rules)
+
+    def one_pass() -> None:
+        if not publish(_wall_clock_us() if args.wall_clock else args.as_of_us):
             _log.info("no readings yet, so nothing is published")
 
     _repeat(one_pass, args.every)

@@ -63,8 +63,15 @@ class Layout:
         return {name: F.get(parts, position) for position, name in enumerate(self.fields)}
 
     def values(self, parts: str) -> dict[str, Column]:
-        """The typed fields of a ``split`` record that the layout ``accepts``."""
-        readers = {TIME: parse_time_us, INTEGER: lambda text: text.try_cast("int"), NAME: lambda text: text}
+        """The typed fields of a ``split`` record that the layout ``accepts``.
+
+        Such a field is never null. Saying so spares Spark from parsing it once more for every later null check.
+        """
+        readers = {
+            TIME: lambda text: F.coalesce(parse_time_us(text), F.lit(0)),
+            INTEGER: lambda text: F.coalesce(text.try_cast("int"), F.lit(0)),
+            NAME: lambda text: F.coalesce(text, F.lit("")),
+        }
         return {name: readers[self.fields[name]](text) for name, text in self.texts(parts).items()}
 
     def fault(self, parts: str) -> Column:

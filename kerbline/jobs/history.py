@@ -14,7 +14,7 @@ from kerbline.plans.staging import materialize, run_together, write_and_read
 from kerbline.rules import DangerRule
 from kerbline.schemas import DATE, LANDED_READING, LONG, READING, READING_FIELDS, READING_KEY, schema
 from kerbline.sources.changelog import ChangeLog
-from kerbline.sources.messages import parse_messages, rejected_messages, rejects_table
+from kerbline.sources.messages import landed_rows, rejected_messages, rejects_table
 
 
 class ReadingHistory:
@@ -40,20 +40,19 @@ class ReadingHistory:
         Adding the same messages again only writes the same versions, so a stream may repeat a batch, and may
         take turns with ``store`` and ``merge``.
         """
-        parsed = parse_messages(messages)
         run_together(
             self.spark,
-            lambda: self.rejects.append(self.rejects.next_batch(), rejected_messages(parsed)),
-            lambda: self.readings.append(self.readings.next_batch(), _dated(_valid_readings(parsed))),
+            lambda: self.rejects.append(self.rejects.next_batch(), rejected_messages(messages)),
+            lambda: self.readings.append(self.readings.next_batch(), _dated(dedupe_readings(landed_rows(messages)))),
         )
 
     def merge(self, messages: DataFrame) -> DataFrame:
         """Lay a batch of raw messages over the table. Returns every reading with the ``action`` taken on it."""
-        parsed, stored = parse_messages(messages), self.readings.read()
+        stored = self.readings.read()
         _, incoming = run_together(
             self.spark,
-            lambda: self.rejects.upsert(self.rejects.next_batch(), rejected_messages(parsed)),
-            lambda: materialize(_valid_readings(parsed)),
+            lambda: self.rejects.upsert(self.rejects.next_batch(), rejected_messages(messages)),
+            lambda: materialize(dedupe_readings(landed_rows(messages))),
         )
         batch_id = self.readings.next_batch()
         contested = self.readings.read(matching=_dated(incoming).select(*READING_KEY, "reading_date"), exact=False)
@@ -86,10 +85,6 @@ class ReadingHistory:
         )
 
 
-def _valid_readings(parsed: DataFrame) -> DataFrame:
-    return dedupe_readings(parsed.where("valid").select(*LANDED_READING.names))
-
-
 def _dated(readings: DataFrame, revision: int = 0) -> DataFrame:
     return readings.withColumns({"revision": F.lit(revision), "reading_date": utc_date("time_us")})
 

@@ -2,30 +2,32 @@
 
 The live group is the four counts and the lists of speeders and of vehicles at risk. The historical group is the
 ranking, the bans, the road statistics and the danger verdicts. A refresh takes all its results from one snapshot
-at ``as_of_us``, by default the time of the newest reading, and stamps them with the newest live reading's time.
+at ``as_of_us``, and stamps them with the newest live reading's time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.functions.clock import micros
 from kerbline.operators import live
-from kerbline.operators.danger import dangerous_driving
+from kerbline.operators.danger import dangerous_driving, verdict_reach_us
 from kerbline.operators.motion import kinematics
 from kerbline.operators.readings import newest_time_us
 from kerbline.operators.replay import scheduled_passes
 from kerbline.operators.reports import REPORTS, list_digest
-from kerbline.operators.roads import road_stats
+from kerbline.operators.roads import road_stats_from_totals, road_totals
 from kerbline.operators.speeding import banned_vehicles
 from kerbline.operators.travel import top_vehicles
 from kerbline.plans.staging import run_together, staged
 from kerbline.rules import Rules
 from kerbline.schemas import COUNTS, LONG, schema
 from kerbline.sources.changelog import ChangeLog
-from kerbline.sources.keyed_store import REJECTED_RECORD, parse_keyed_records, rejected_records, stored_readings
+from kerbline.sources.keyed_store import REJECTED_RECORD, rejected_records, stored_readings, typed_records
 from kerbline.sources.results import Entry, ResultStore
 
 # The column that stands for an entry of each list in the digest.
@@ -45,18 +47,30 @@ def live_lists(flagged: DataFrame) -> dict[str, DataFrame]:
     return {"list_over_speed": live.over_speed(flagged), "list_collisions_risk": at_risk}
 
 
-def verdict_lists(moving: DataFrame, as_of_us: int, rules: Rules = Rules()) -> dict[str, DataFrame]:
-    """The two historical lists that depend only on the last few minutes of the kinematics."""
+def reach_us(rules: Rules) -> int:
+    """How far before the clock a refresh needs single readings. Of older ones it needs only sums."""
+    return max(micros(rules.live_s), micros(rules.ban.window_s), verdict_reach_us(rules.danger, rules.live_s))
+
+
+def historical_lists(
+    visits: DataFrame, totals: DataFrame, recent: DataFrame, as_of_us: int, rules: Rules
+) -> dict[str, DataFrame]:
+    """The historical group, from the roads of each plate, the ``road_totals`` and the kinematics within reach."""
     return {
-        "list_banned_cars": banned_vehicles(moving, as_of_us, rules.ban),
-        "list_dangerous_cars": dangerous_driving(moving, as_of_us, rules.danger, rules.live_s),
+        "top_100": top_vehicles(visits),
+        "list_banned_cars": banned_vehicles(recent, as_of_us, rules.ban),
+        "list_roads": road_stats_from_totals(totals),
+        "list_dangerous_cars": dangerous_driving(recent, as_of_us, rules.danger, rules.live_s),
     }
 
 
-def historical_lists(moving: DataFrame, as_of_us: int, rules: Rules = Rules()) -> dict[str, DataFrame]:
-    """The four historical lists of the kinematics up to ``as_of_us``."""
-    moving = moving.where(F.col("time_us") <= as_of_us)
-    return {"top_100": top_vehicles(moving), "list_roads": road_stats(moving), **verdict_lists(moving, as_of_us, rules)}
+@contextmanager
+def _snapshot(readings: DataFrame, as_of_us: int, rules: Rules) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Totals per road and plate, and the recent kinematics, from a single pass that stages only those."""
+    moving = kinematics(readings).where(F.col("time_us") <= as_of_us)
+    recent = F.when(F.col("time_us") >= as_of_us - reach_us(rules), F.struct(*moving.columns))
+    with staged(road_totals(moving, "car_plate", recent.alias("recent"))) as totals:
+        yield totals, totals.where("recent.time_us IS NOT NULL").select("recent.*")
 
 
 def publish_snapshot(store: ResultStore, current: DataFrame, rules: Rules, others: Mapping[str, DataFrame]) -> None:
@@ -72,34 +86,25 @@ def publish_snapshot(store: ResultStore, current: DataFrame, rules: Rules, other
     store.commit([*[Entry(name, figures[name]) for name in COUNTS], *lists, *other_lists], figures.stamp_us)
 
 
-def refresh_live(landed: DataFrame, store: ResultStore, as_of_us: int | None = None, rules: Rules = Rules()) -> None:
-    """Publish the live group from landed rows. Without any, the counts are 0 and the stamp is null."""
-    if as_of_us is None:
-        as_of_us = newest_time_us(landed) or 0
+def refresh_live(landed: DataFrame, store: ResultStore, as_of_us: int, rules: Rules = Rules()) -> None:
+    """Publish the live group from landed rows. With nobody live, the counts are 0 and the stamp is null."""
     publish_snapshot(store, live.live_snapshot(landed, as_of_us, rules.live_s), rules, {})
 
 
-def refresh_historical(
-    readings: DataFrame, store: ResultStore, as_of_us: int | None = None, rules: Rules = Rules()
-) -> None:
-    """Publish the historical group from kinematics that are computed once. Without readings the lists are empty."""
-    with staged(kinematics(readings)) as moving:
-        stamp_us = newest_time_us(moving if as_of_us is None else moving.where(live.is_live(as_of_us, rules.live_s)))
-        if as_of_us is None:
-            as_of_us = stamp_us or 0
-        store.publish(historical_lists(moving, as_of_us, rules), {}, stamp_us)
+def refresh_historical(readings: DataFrame, store: ResultStore, as_of_us: int, rules: Rules = Rules()) -> None:
+    """Publish the historical group. Without readings the lists are empty."""
+    with _snapshot(readings, as_of_us, rules) as (totals, recent):
+        stamp_us = newest_time_us(recent.where(live.is_live(as_of_us, rules.live_s)))
+        store.publish(historical_lists(totals, totals, recent, as_of_us, rules), {}, stamp_us)
 
 
-def refresh_all(readings: DataFrame, store: ResultStore, as_of_us: int | None = None, rules: Rules = Rules()) -> bool:
-    """Publish all ten results at once. Returns False, having published nothing, if there are no readings."""
-    with staged(kinematics(readings)) as moving:
-        newest_us = newest_time_us(moving)
-        if newest_us is None:
+def refresh_all(readings: DataFrame, store: ResultStore, as_of_us: int, rules: Rules = Rules()) -> bool:
+    """Publish all ten results at once. Returns False, having published nothing, if there are no readings yet."""
+    with _snapshot(readings, as_of_us, rules) as (totals, recent):
+        if totals.isEmpty():
             return False
-        if as_of_us is None:
-            as_of_us = newest_us
-        current = live.current_vehicles(moving, as_of_us, rules.live_s)
-        publish_snapshot(store, current, rules, historical_lists(moving, as_of_us, rules))
+        current = live.current_vehicles(recent, as_of_us, rules.live_s)
+        publish_snapshot(store, current, rules, historical_lists(totals, totals, recent, as_of_us, rules))
     return True
 
 
@@ -114,29 +119,28 @@ def quarantine(spark: SparkSession, root: str) -> ChangeLog:
     return ChangeLog(spark, f"{root}/rejected_records", REJECTED_RECORD, ["record_key"])
 
 
-def _quarantine_invalid(parsed: DataFrame, root: str) -> None:
-    rejects = quarantine(parsed.sparkSession, root)
-    rejects.replace(rejects.next_batch(), rejected_records(parsed))
+def _quarantine_invalid(records: DataFrame, root: str) -> None:
+    rejects = quarantine(records.sparkSession, root)
+    rejects.replace(rejects.next_batch(), rejected_records(records))
 
 
 def load_store(records: DataFrame, root: str) -> DataFrame:
     """The typed readings of the whole keyed store. Invalid records go to the quarantine under ``root``."""
-    parsed = parse_keyed_records(records)
-    _quarantine_invalid(parsed, root)
-    return stored_readings(parsed)
+    _quarantine_invalid(records, root)
+    return stored_readings(typed_records(records))
 
 
 def refresh_from_store(
     records: DataFrame, store: ResultStore, as_of_us: int | None = None, rules: Rules = Rules()
 ) -> bool:
-    """One full pass, from the keyed store's records to the ten results. Invalid records are quarantined."""
-    parsed = parse_keyed_records(records)
-    _, published = run_together(
-        store.spark,
-        lambda: _quarantine_invalid(parsed, store.root),
-        lambda: refresh_all(stored_readings(parsed), store, as_of_us, rules),
+    """One full pass from the keyed store's records, by default as of the newest. Invalid ones are quarantined."""
+    typed = typed_records(records)
+    _, newest_us = run_together(
+        store.spark, lambda: _quarantine_invalid(records, store.root), lambda: newest_time_us(typed)
     )
-    return published
+    if newest_us is None:
+        return False
+    return refresh_all(stored_readings(typed), store, newest_us if as_of_us is None else as_of_us, rules)
 
 
 def record_passes(

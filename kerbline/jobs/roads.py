@@ -8,7 +8,7 @@ from kerbline.plans.joins import merge_rows
 from kerbline.plans.staging import run_together
 from kerbline.schemas import ROAD
 from kerbline.sources.changelog import ChangeLog
-from kerbline.sources.road_file import REJECTED_LINE, listed_roads, parse_road_lines, rejected_lines
+from kerbline.sources.road_file import REJECTED_LINE, listed_roads, rejected_lines
 
 
 class RoadTable:
@@ -25,11 +25,10 @@ class RoadTable:
 
     def load(self, lines: DataFrame) -> DataFrame:
         """Merge a road file in; no road is deleted. Returns every road with the ``action`` taken on it."""
-        parsed = parse_road_lines(lines)
-        before, listed = self.read(), listed_roads(parsed)
+        before, listed = self.read(), listed_roads(lines)
         run_together(
             self.spark,
-            lambda: self.rejects.replace(self.rejects.next_batch(), rejected_lines(parsed)),
+            lambda: self.rejects.replace(self.rejects.next_batch(), rejected_lines(lines)),
             lambda: self.store(listed),
         )
         return merge_rows(before, listed, ["road_name"], ROAD.names[1:])

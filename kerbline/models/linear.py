@@ -9,9 +9,8 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,9 +44,9 @@ def fit_least_squares(rows: DataFrame, label: Column, features: Sequence[str], r
 
 
 def fit_logistic(rows: DataFrame, outcome: Column, features: Sequence[str], ridge: float = 0.001) -> LinearModel:
-    """Logistic regression. If only one outcome occurs, the model is just its smoothed rate."""
+    """Logistic regression in a handful of passes. If only one outcome occurs, the model is just its smoothed rate."""
     yes, no = rows.agg(F.count_if(outcome), F.count_if(~outcome)).first()
     if not yes or not no:
         return LinearModel(math.log((yes + 1) / (no + 1)))
-    fitted = LogisticRegression(regParam=ridge).fit(_examples(rows, outcome, features))
+    fitted = GeneralizedLinearRegression(family="binomial", regParam=ridge).fit(_examples(rows, outcome, features))
     return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))

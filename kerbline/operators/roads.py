@@ -28,13 +28,13 @@ def road_stats(moving: DataFrame) -> DataFrame:
     )
 
 
-def road_totals(moving: DataFrame) -> DataFrame:
-    """The sums behind ``road_stats``.
+def road_totals(moving: DataFrame, *also_by: Column | str) -> DataFrame:
+    """The sums behind ``road_stats``, per road and ``also_by`` any other columns.
 
     The whole parts of the speeds are summed apart and exactly, so that taking back a wild one leaves no residue.
     """
     speed = F.abs("speed")
-    return moving.groupBy("road_name").agg(
+    return moving.groupBy("road_name", *also_by).agg(
         F.count("*").alias("n_readings"),
         F.count("speed").alias("n_speeds"),
         F.sum(F.floor(speed)).alias("whole_speed_sum"),
@@ -47,14 +47,13 @@ def road_totals(moving: DataFrame) -> DataFrame:
 
 def road_stats_from_totals(totals: DataFrame) -> DataFrame:
     """``road_stats``, with ``n_readings``, from ``road_totals``."""
-    speed_sum = F.expr("IF(n_accidents = n_speeds, 0, whole_speed_sum + fraction_speed_sum)")
-    mean_speed = F.try_divide(speed_sum, "n_speeds")
-    return totals.select(
-        "road_name",
-        "n_readings",
+    speed_sum = F.expr("IF(sum(n_accidents) = sum(n_speeds), 0, sum(whole_speed_sum) + sum(fraction_speed_sum))")
+    mean_speed = F.try_divide(speed_sum, F.sum("n_speeds"))
+    return totals.groupBy("road_name").agg(
+        F.sum("n_readings").alias("n_readings"),
         mean_speed.alias("mean_speed"),
-        "n_accidents",
-        F.try_divide(F.try_divide("length_sum", "n_lengths"), mean_speed).alias("avg_traversal_time"),
+        F.sum("n_accidents").alias("n_accidents"),
+        F.try_divide(F.try_divide(F.sum("length_sum"), F.sum("n_lengths")), mean_speed).alias("avg_traversal_time"),
     )
 
 

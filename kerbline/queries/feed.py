@@ -96,7 +96,7 @@ def repair_kinematics(spark: SparkSession, data_dir: str, out_dir: str | None =
 def archive_old_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the history into a working table and an archive without changing any recent speed."""
     landed, root = inputs.landed(spark, data_dir), inputs.output(spark, out_dir, "tiers")
-    tiers = history.archive_old_readings(readings.dedupe_readings(landed), root, inputs.now_us(landed))
+    tiers = history.archive_old_readings(readings.dedupe_readings(landed), root, inputs.now_us(spark, data_dir))
     return tiers.select("car_plate", "time_us", "seq", "tier")
 
 

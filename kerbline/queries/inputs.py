@@ -32,16 +32,15 @@ def roads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "roads")
 
 
-def now_us(rows: DataFrame) -> int:
+def now_us(spark: SparkSession, data_dir: str) -> int:
     """The newest reading serves as the clock. Without readings any moment will do."""
-    return newest_time_us(rows) or 0
+    return newest_time_us(landed(spark, data_dir)) or 0
 
 
 def recent_kinematics(spark: SparkSession, data_dir: str, reach_us: int) -> tuple[DataFrame, int]:
     """Kinematics that are right for the last ``reach_us`` before the clock, and that clock."""
-    rows = landed(spark, data_dir)
-    as_of_us = now_us(rows)
-    recent = dedupe_readings(rows_for_motion_since(rows, as_of_us - reach_us))
+    as_of_us = now_us(spark, data_dir)
+    recent = dedupe_readings(rows_for_motion_since(landed(spark, data_dir), as_of_us - reach_us))
     return kinematics(sliced_every(recent, _RECENT_SLICE_US)), as_of_us
 
 

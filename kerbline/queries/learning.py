@@ -15,7 +15,7 @@ HOLDOUT_S = 1200
 
 
 def _cut_us(spark: SparkSession, data_dir: str, holdout_s: float) -> int:
-    return inputs.now_us(inputs.landed(spark, data_dir)) - micros(holdout_s)
+    return inputs.now_us(spark, data_dir) - micros(holdout_s)
 
 
 def crossing_time_model(spark: SparkSession, data_dir: str, holdout_s: float = HOLDOUT_S) -> DataFrame:

@@ -15,13 +15,13 @@ from kerbline.schemas import READING
 
 def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = inputs.landed(spark, data_dir)
-    return live.live_snapshot(landed, inputs.now_us(landed))
+    return live.live_snapshot(landed, inputs.now_us(spark, data_dir))
 
 
 def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot without motion, for which the scan can skip all but the last minute."""
     landed = inputs.landed(spark, data_dir)
-    return live.current_vehicles(dedupe_readings(landed), inputs.now_us(landed))
+    return live.current_vehicles(dedupe_readings(landed), inputs.now_us(spark, data_dir))
 
 
 def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def snapshot_as_of(spark: SparkSession, data_dir: str, as_of_us: int | None = No
     """The live vehicles at a past moment: ``as_of_us``, or else ``ago_s`` before the newest reading."""
     landed = inputs.landed(spark, data_dir)
     if as_of_us is None:
-        as_of_us = inputs.now_us(landed) - micros(ago_s)
+        as_of_us = inputs.now_us(spark, data_dir) - micros(ago_s)
     return live.live_snapshot(landed, as_of_us).select(
         *READING.names, "speed", is_over_speed().alias("over_speed"), F.lit(as_of_us).cast("long").alias("as_of_us")
     )
@@ -100,7 +100,7 @@ def snapshot_as_of(spark: SparkSession, data_dir: str, as_of_us: int | None = No
 
 def overview_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four live counts at every ten seconds of the history."""
-    until_us = inputs.now_us(inputs.landed(spark, data_dir))
+    until_us = inputs.now_us(spark, data_dir)
     return replay.overview_backfill(motion.kinematics(inputs.readings(spark, data_dir)), until_us)
 
 

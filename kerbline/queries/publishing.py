@@ -38,14 +38,14 @@ def refresh_all(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def refresh_live(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the four counts and the two live lists from one snapshot."""
     store = _store(spark, out_dir)
-    refresh.refresh_live(inputs.landed(spark, data_dir), store)
+    refresh.refresh_live(inputs.landed(spark, data_dir), store, inputs.now_us(spark, data_dir))
     return store.counts()
 
 
 def refresh_historical(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the ranking, the bans, the road statistics and the danger verdicts from one snapshot."""
     store = _store(spark, out_dir)
-    refresh.refresh_historical(inputs.readings(spark, data_dir), store)
+    refresh.refresh_historical(inputs.readings(spark, data_dir), store, inputs.now_us(spark, data_dir))
     seen = {name: reports.flagged(rows, name) for name, rows in store.lists(list(_HISTORICAL_FIGURES)).items()}
     return reports.list_digest(seen, _HISTORICAL_FIGURES)
 
@@ -65,7 +65,7 @@ def publish_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Publish the collision-risk list as sorted CSV, and read it back with its rows numbered."""
     store, name = _store(spark, out_dir), "list_collisions_risk"
     landed = inputs.landed(spark, data_dir)
-    as_of_us = inputs.now_us(landed)
+    as_of_us = inputs.now_us(spark, data_dir)
     flagged = live.with_collision_risk(live.live_snapshot(landed, as_of_us))
     store.publish({name: refresh.live_lists(flagged)[name]}, {}, as_of_us)
     numbered = store.numbered(name, reports.REPORTS[name].order)
@@ -75,7 +75,7 @@ def publish_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None =
 def report_preview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish all results from the readings, and stack the six tables that the dashboard shows of them."""
     store = _store(spark, out_dir)
-    refresh.refresh_all(inputs.readings(spark, data_dir), store)
+    refresh.refresh_all(inputs.readings(spark, data_dir), store, inputs.now_us(spark, data_dir))
     shown = [
         reports.report(rows, name).select(F.lit(name).alias("result_name"), "*") for name, rows in store.lists().items()
     ]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.text import INTEGER, NAME, TIME, Layout, join_fields
@@ -10,7 +10,7 @@ from kerbline.functions.traffic import holds
 from kerbline.plans.ranking import newest_per_key
 from kerbline.schemas import KEYED_RECORD, READING, READING_KEY, STRING, schema
 from kerbline.sources.messages import WIRE, telemetry
-from kerbline.sources.records import parse_records
+from kerbline.sources.records import invalid_records, parse_records, valid_records
 
 # The two halves of a stored record.
 LAYOUTS = {
@@ -28,34 +28,41 @@ def to_keyed_records(readings: DataFrame) -> DataFrame:
     return readings.select(*[layout.format().alias(name) for name, layout in LAYOUTS.items()])
 
 
+def _has_all_fields() -> Column:
+    return holds(F.size(WIRE.split("payload")) >= len(WIRE.fields))
+
+
 def message_records(messages: DataFrame) -> DataFrame:
-    """Each telemetry message with its record. Fields are copied unchecked; only a short message is not ``valid``."""
-    fields = WIRE.texts("fields")
-    valid = holds(F.size("fields") >= len(fields))
-    return (
-        telemetry(messages)
-        .withColumn("fields", WIRE.split("payload"))
-        .select(
-            *messages.columns,
-            valid.alias("valid"),
-            *[
-                join_fields(layout.separator, [fields[field] for field in layout.fields]).alias(name)
-                for name, layout in LAYOUTS.items()
-            ],
-            F.when(~valid, f"fewer than {len(fields)} fields").alias("reject_reason"),
-        )
-    )
+    """``seq`` and the record of each telemetry message that is not short. Fields are copied unchecked."""
+    texts = WIRE.texts("fields")
+    halves = [
+        join_fields(layout.separator, [texts[field] for field in layout.fields]).alias(name)
+        for name, layout in LAYOUTS.items()
+    ]
+    complete = telemetry(messages).where(_has_all_fields())
+    return complete.withColumn("fields", WIRE.split("payload")).select("seq", *halves)
+
+
+def short_messages(messages: DataFrame) -> DataFrame:
+    """The telemetry messages that give no record, copies counted once."""
+    short = telemetry(messages).where(~_has_all_fields()).distinct()
+    return short.withColumn("reject_reason", F.lit(f"fewer than {len(WIRE.fields)} fields"))
 
 
 def parse_keyed_records(records: DataFrame) -> DataFrame:
     """Each record with its verdict and its typed reading."""
-    return parse_records(records.select(*KEYED_RECORD.names), **LAYOUTS)
+    return parse_records(records, **LAYOUTS)
+
+
+def typed_records(records: DataFrame) -> DataFrame:
+    """The valid records with their typed readings."""
+    return valid_records(records, **LAYOUTS)
 
 
-def stored_readings(parsed: DataFrame) -> DataFrame:
-    """The readings of the valid records. Where keys spell one instant differently, the greatest key wins."""
-    return newest_per_key(parsed.where("valid"), READING_KEY, "record_key").select(*READING.names)
+def stored_readings(typed: DataFrame) -> DataFrame:
+    """The readings of ``typed_records``. Where keys spell one instant differently, the greatest key wins."""
+    return newest_per_key(typed, READING_KEY, "record_key").select(*READING.names)
 
 
-def rejected_records(parsed: DataFrame) -> DataFrame:
-    return parsed.where("NOT valid").select(*REJECTED_RECORD.names)
+def rejected_records(records: DataFrame) -> DataFrame:
+    return invalid_records(records, **LAYOUTS)

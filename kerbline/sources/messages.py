@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.text import INTEGER, NAME, TIME, Layout
-from kerbline.schemas import MESSAGE, STRING, schema
+from kerbline.schemas import LANDED_READING, MESSAGE, STRING, schema
 from kerbline.sources.changelog import ChangeLog
-from kerbline.sources.records import parse_records
+from kerbline.sources.records import invalid_records, parse_records, valid_records
 from kerbline.sources.tables import stream_files
 
 # A position report on the wire.
@@ -69,9 +69,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return parse_records(telemetry(messages), payload=WIRE)
 
 
-def rejected_messages(checked: DataFrame) -> DataFrame:
+def landed_rows(messages: DataFrame) -> DataFrame:
+    """The valid messages as landed rows."""
+    return valid_records(telemetry(messages), payload=WIRE).select(*LANDED_READING.names)
+
+
+def rejected_messages(messages: DataFrame) -> DataFrame:
     """The invalid messages with their raw payloads, copies counted once."""
-    return checked.where("NOT valid").select(*_REJECTED.names).distinct()
+    return invalid_records(telemetry(messages), payload=WIRE).distinct()
 
 
 def rejects_table(spark: SparkSession, root: str) -> ChangeLog:

@@ -1,29 +1,55 @@
-"""Validating delimited records, so that a bad one is set aside and never stops a job."""
+"""Validating delimited records, so that a bad one is set aside and never stops a job.
+
+Each function takes, by keyword, the text columns to parse and the layout of each.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.text import Layout
 
 
 def parse_records(rows: DataFrame, **layouts: Layout) -> DataFrame:
-    """Parse each named text column by its layout, adding ``valid``, the typed fields and ``reject_reason``.
-
-    A valid row has all its fields and no reason. An invalid one has a reason and no fields.
-    """
-    parts = {text: f"_{text}_parts" for text in layouts}
-    accepted = F.lit(True)
-    values = {}
-    for text, layout in layouts.items():
-        accepted &= layout.accepts(text)
-        values.update(layout.values(parts[text]))
+    """Every row with ``valid``, and either all its typed fields or a ``reject_reason``."""
     valid = F.col("valid")
-    reason = F.coalesce(*[layout.fault(parts[text]) for text, layout in layouts.items()])
-    return rows.withColumns({"valid": accepted, **{parts[text]: layouts[text].split(text) for text in layouts}}).select(
-        *rows.columns,
-        valid,
-        *[F.when(valid, value).alias(name) for name, value in values.items()],
-        F.when(~valid, reason).alias("reject_reason"),
-    )
+    checked = _with_parts(rows, layouts).withColumn("valid", _accepted(layouts))
+    fields = [F.when(valid, value).alias(name) for name, value in _values(layouts).items()]
+    return checked.select(*rows.columns, valid, *fields, F.when(~valid, _fault(layouts)).alias("reject_reason"))
+
+
+def valid_records(rows: DataFrame, **layouts: Layout) -> DataFrame:
+    """The valid rows with their typed fields. Filtering ``parse_records`` would check each row several times."""
+    fields = [value.alias(name) for name, value in _values(layouts).items()]
+    return _with_parts(rows.where(_accepted(layouts)), layouts).select(*rows.columns, *fields)
+
+
+def invalid_records(rows: DataFrame, **layouts: Layout) -> DataFrame:
+    """The invalid rows as they came, with their ``reject_reason``."""
+    invalid = _with_parts(rows.where(~_accepted(layouts)), layouts)
+    return invalid.select(*rows.columns, _fault(layouts).alias("reject_reason"))
+
+
+def _parts(text: str) -> str:
+    return f"_{text}_parts"
+
+
+def _with_parts(rows: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
+    return rows.withColumns({_parts(text): layout.split(text) for text, layout in layouts.items()})
+
+
+def _accepted(layouts: Mapping[str, Layout]) -> Column:
+    return reduce(and_, [layout.accepts(text) for text, layout in layouts.items()])
+
+
+def _fault(layouts: Mapping[str, Layout]) -> Column:
+    return F.coalesce(*[layout.fault(_parts(text)) for text, layout in layouts.items()])
+
+
+def _values(layouts: Mapping[str, Layout]) -> dict[str, Column]:
+    return {name: value for text, layout in layouts.items() for name, value in layout.values(_parts(text)).items()}

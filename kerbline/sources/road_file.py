@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.text import INTEGER, NAME, Layout
 from kerbline.plans.ranking import newest_per_key, number_rows
 from kerbline.schemas import ROAD, ROAD_LINE, STRING, schema
-from kerbline.sources.records import parse_records
+from kerbline.sources.records import invalid_records, valid_records
 
 _LINE = Layout(" ", {name: NAME if name == "road_name" else INTEGER for name in ROAD.names}, ignores_extra=False)
 REJECTED_LINE = schema(ROAD_LINE, reject_reason=STRING)
@@ -24,20 +24,15 @@ def read_road_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_rows(lines, "split", ["split", "read_order"], "line_no").select(*ROAD_LINE.names)
 
 
-def parse_road_lines(lines: DataFrame) -> DataFrame:
-    """Each line with its verdict and its typed road. Zero-padded numbers are decimal."""
-    return parse_records(lines, line_text=_LINE)
+def listed_roads(lines: DataFrame) -> DataFrame:
+    """One row per road, from its last valid line. Zero-padded numbers are decimal."""
+    return newest_per_key(valid_records(lines, line_text=_LINE), ["road_name"], "line_no").select(*ROAD.names)
 
 
-def listed_roads(parsed: DataFrame) -> DataFrame:
-    """One row per road, from its last valid line."""
-    return newest_per_key(parsed.where("valid"), ["road_name"], "line_no").select(*ROAD.names)
-
-
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where("NOT valid").select(*REJECTED_LINE.names)
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    return invalid_records(lines, line_text=_LINE)
 
 
 def read_roads(spark: SparkSession, path: str) -> DataFrame:
     """The road table of a road file, without keeping its invalid lines."""
-    return listed_roads(parse_road_lines(read_road_lines(spark, path)))
+    return listed_roads(read_road_lines(spark, path))

@@ -10,8 +10,8 @@ from kerbline.operators.quality import feed_health
 from kerbline.plans.ranking import newest_per_key
 from kerbline.plans.staging import run_together, staged
 from kerbline.schemas import KEYED_RECORD, LONG, READING, STRING, schema
-from kerbline.sources.keyed_store import message_records
-from kerbline.sources.messages import parse_messages, rejected_messages, rejects_table
+from kerbline.sources.keyed_store import message_records, short_messages
+from kerbline.sources.messages import parse_messages, rejects_table
 from kerbline.streaming.job import StreamJob
 
 
@@ -29,12 +29,11 @@ class Subscriber(StreamJob):
             self.store.append(0, records.withColumn("seq", F.lit(None)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        checked = message_records(batch)
-        records = newest_per_key(checked.where("valid"), ["record_key"], "seq")
+        records = newest_per_key(message_records(batch), ["record_key"], "seq")
         # The store's batch 0 is reserved for the seed.
         run_together(
             self.spark,
-            lambda: self.rejects.append(batch_id, rejected_messages(checked)),
+            lambda: self.rejects.append(batch_id, short_messages(batch)),
             lambda: self.store.append(batch_id + 1, records),
         )
 

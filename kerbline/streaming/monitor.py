@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.functions.clock import micros
 from kerbline.jobs.kinematics import KinematicsTable
-from kerbline.jobs.refresh import digest, publish_snapshot, verdict_lists
-from kerbline.operators.danger import verdict_reach_us
+from kerbline.jobs.refresh import digest, historical_lists, publish_snapshot, reach_us
 from kerbline.operators.live import current_vehicles
 from kerbline.plans.staging import run_together
 from kerbline.rules import Rules
-from kerbline.sources.messages import parse_messages, rejected_messages, rejects_table
+from kerbline.sources.messages import landed_rows, rejected_messages, rejects_table
 from kerbline.sources.results import ResultStore
 from kerbline.streaming.job import StreamJob
 from kerbline.streaming.totals import RoadTotals, Visits, advance_stamp
@@ -34,11 +32,10 @@ class Monitor(StreamJob):
         self.results = ResultStore(spark, f"{root}/results")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_messages(batch)
         _, written = run_together(
             self.spark,
-            lambda: self.rejects.append(batch_id, rejected_messages(parsed)),
-            lambda: self.kinematics.merge(batch_id, parsed.where("valid")),
+            lambda: self.rejects.append(batch_id, rejected_messages(batch)),
+            lambda: self.kinematics.merge(batch_id, landed_rows(batch)),
         )
         replaced = self.kinematics.replaced(batch_id)
         as_of_us, _, _ = run_together(
@@ -51,15 +48,9 @@ class Monitor(StreamJob):
             self._publish(as_of_us)
 
     def _publish(self, as_of_us: int) -> None:
-        rules = self.rules
-        reach_us = max(micros(rules.live_s), micros(rules.ban.window_s), verdict_reach_us(rules.danger, rules.live_s))
-        recent = self.kinematics.since(as_of_us - reach_us)
-        lists = {
-            "top_100": self.visits.ranking(),
-            "list_roads": self.road_totals.stats(),
-            **verdict_lists(recent, as_of_us, rules),
-        }
-        publish_snapshot(self.results, current_vehicles(recent, as_of_us, rules.live_s), rules, lists)
+        recent = self.kinematics.since(as_of_us - reach_us(self.rules))
+        lists = historical_lists(self.visits.read(), self.road_totals.read(), recent, as_of_us, self.rules)
+        publish_snapshot(self.results, current_vehicles(recent, as_of_us, self.rules.live_s), self.rules, lists)
 
     def result(self) -> DataFrame:
         """A digest of the ten results. The whole lists are in ``results``."""

@@ -38,9 +38,6 @@ class RoadTotals(RunningTotals):
     def revise(self, batch_id: int, written: DataFrame, replaced: DataFrame) -> None:
         self.add(batch_id, roads.road_totals(written), roads.road_totals(replaced))
 
-    def stats(self) -> DataFrame:
-        return roads.road_stats_from_totals(self.read())
-
 
 class Visits(RunningTotals):
     """The readings of each plate on each road. A visit is withdrawn when corrections leave it none."""
@@ -53,9 +50,6 @@ class Visits(RunningTotals):
         counted = F.count("*").alias("n_readings")
         self.add(batch_id, written.groupBy(*self.keys).agg(counted), replaced.groupBy(*self.keys).agg(counted))
 
-    def ranking(self) -> DataFrame:
-        return top_vehicles(self.read())
-
 
 def advance_stamp(results: ResultStore, written: DataFrame) -> int | None:
     """The time of the newest reading so far, from the last publication and the rows that a batch wrote."""
@@ -76,7 +70,7 @@ class RoadStats(StreamJob):
         self.totals.revise(batch_id, written, self.kinematics.replaced(batch_id))
 
     def result(self) -> DataFrame:
-        return self.totals.stats()
+        return roads.road_stats_from_totals(self.totals.read())
 
 
 class TopVehicles(StreamJob):
@@ -102,7 +96,7 @@ class TopVehicles(StreamJob):
 
         written = self.sightings.changes(batch_id)
         self.visits.revise(batch_id, written, stored.join(written, list(READING_KEY), "left_semi"))
-        self.results.publish({"top_100": self.visits.ranking()}, {}, advance_stamp(self.results, written))
+        self.results.publish({"top_100": top_vehicles(self.visits.read())}, {}, advance_stamp(self.results, written))
 
     def result(self) -> DataFrame:
         ranking = self.results.lists(["top_100"])["top_100"]

@@ -61,7 +61,7 @@ def test_a_failed_publication_changes_nothing(spark, store):
 
 
 def test_a_full_refresh_publishes_every_list_whole(spark, store, awkward_dir):
-    assert refresh.refresh_all(dedupe_readings(read_table(spark, awkward_dir, "readings")), store)
+    assert refresh.refresh_all(dedupe_readings(read_table(spark, awkward_dir, "readings")), store, at(0))
     queries = ["over_speed", "collision_risk", "top_vehicles", "banned_vehicles", "road_stats", "dangerous_driving"]
     for published, query in zip(store.lists().values(), queries):
         assert_same(published.drop("stamp_us"), defined(query, awkward_dir))

@@ -65,7 +65,7 @@ def test_every_message_and_record_gets_one_verdict(request, spark, tables):
     assert_same(sent.select("seq"), run_sql("SELECT DISTINCT seq FROM messages WHERE kind = 'message'", data_dir))
     assert_same(sent.where("valid").drop("valid", "reject_reason"), defined("valid_messages", data_dir))
     assert_same(stored.select("record_key"), run_sql("SELECT record_key FROM keyed_records", data_dir))
-    assert_same(keyed_store.stored_readings(stored), defined("load_store", data_dir))
+    assert_same(keyed_store.stored_readings(stored.where("valid")), defined("load_store", data_dir))
     for verdicts in (sent, stored):
         assert verdicts.where("valid IS DISTINCT FROM (reject_reason IS NULL)").isEmpty()
         assert values(verdicts.where("NOT valid").select(*READING.names).distinct()) == [(None,) * 7]
@@ -88,7 +88,7 @@ def test_a_later_text_file_corrects_an_earlier_one(spark, tmp_path):
 
 def test_keyed_records_parse_back_to_the_same_readings(spark):
     rows = landed(spark, REPORTS).select(*READING.names)
-    assert_same(keyed_store.stored_readings(keyed_store.parse_keyed_records(keyed_store.to_keyed_records(rows))), rows)
+    assert_same(keyed_store.stored_readings(keyed_store.typed_records(keyed_store.to_keyed_records(rows))), rows)
 
 
 def test_a_road_file_keeps_its_line_order_when_split(spark, tmp_path):
