@@ -53,9 +53,9 @@ def reach_us(rules: Rules) -> int:
 
 
 def historical_lists(
-    visits: DataFrame, totals: DataFrame, recent: DataFrame, as_of_us: int, rules: Rules
+    recent: DataFrame, as_of_us: int, rules: Rules, *, visits: DataFrame, totals: DataFrame
 ) -> dict[str, DataFrame]:
-    """The historical group, from the roads of each plate, the ``road_totals`` and the kinematics within reach."""
+    """The historical group, from the kinematics within reach, the roads of each plate and the ``road_totals``."""
     return {
         "top_100": top_vehicles(visits),
         "list_banned_cars": banned_vehicles(recent, as_of_us, rules.ban),
@@ -95,7 +95,7 @@ def refresh_historical(readings: DataFrame, store: ResultStore, as_of_us: int, r
     """Publish the historical group. Without readings the lists are empty."""
     with _snapshot(readings, as_of_us, rules) as (totals, recent):
         stamp_us = newest_time_us(recent.where(live.is_live(as_of_us, rules.live_s)))
-        store.publish(historical_lists(totals, totals, recent, as_of_us, rules), {}, stamp_us)
+        store.publish(historical_lists(recent, as_of_us, rules, visits=totals, totals=totals), {}, stamp_us)
 
 
 def refresh_all(readings: DataFrame, store: ResultStore, as_of_us: int, rules: Rules = Rules()) -> bool:
@@ -104,7 +104,7 @@ def refresh_all(readings: DataFrame, store: ResultStore, as_of_us: int, rules: R
         if totals.isEmpty():
             return False
         current = live.current_vehicles(recent, as_of_us, rules.live_s)
-        publish_snapshot(store, current, rules, historical_lists(totals, totals, recent, as_of_us, rules))
+        publish_snapshot(store, current, rules, historical_lists(recent, as_of_us, rules, visits=totals, totals=totals))
     return True
 
 

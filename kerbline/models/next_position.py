@@ -24,7 +24,7 @@ def step_features(readings: DataFrame, roads: DataFrame) -> DataFrame:
     """One row per step. ``actual_cell`` and ``jumped`` are its outcome; the rest use only earlier readings."""
     paired = with_previous(readings, TRACK, time_us=3, road_name=3, car_length=3, road_length=1, speed_limit=1)
     listing = roads.select("road_name", "length", F.col("speed_limit").alias("listed_limit"))
-    steps = lookup(paired.where(stays_on_road() & cells_moved().isNotNull()), listing, ["road_name"])
+    steps = lookup(paired.where(stays_on_road() & cells_moved().isNotNull()), listing, ["road_name"], costly=True)
 
     def seen(back: int) -> Column:
         return stays_on_road(1) & stays_on_road(back) & cells_moved(back).isNotNull()

@@ -47,7 +47,7 @@ def trip_traits(readings: DataFrame, roads: DataFrame, min_s: float = 3) -> Data
     limit = F.coalesce(*[F.when(F.col(name) > 0, F.col(name)) for name in ("speed_limit", "own_limit")])
     driven_s = F.when((F.col("driven_s") >= min_s) & limit.isNotNull(), F.col("driven_s"))
     mean = F.col("speed_sum") / driven_s
-    return lookup(summed, roads.select("road_name", "speed_limit"), ["road_name"]).select(
+    return lookup(summed, roads.select("road_name", "speed_limit"), ["road_name"], costly=True).select(
         "car_plate",
         "start_us",
         "end_us",

@@ -34,10 +34,11 @@ def companions(readings: DataFrame, within_s: float = 3, min_roads: int = 3) ->
     quiet = materialize(_without_most_crowded(travelled, entries, min_roads - 1))
 
     # The plate with fewer entries comes first, so that checking a pair never walks a restless plate's history.
+    fewer_first = F.expr("n_entries < other_n_entries OR n_entries = other_n_entries AND src < dst")
     candidates = (
         _own_side(quiet, within_us)
         .join(_other_side(quiet), ["road_name", "period_us"])
-        .where(_together(within_us) & F.expr("(n_entries, src) < (other_n_entries AS n_entries, dst AS src)"))
+        .where(_together(within_us) & fewer_first)
         .select("src", "dst")
         .distinct()
     )

@@ -32,7 +32,7 @@ def standstills(readings: DataFrame, min_s: float = STANDSTILL_S) -> DataFrame:
 def with_overdue(stops: DataFrame, roads: DataFrame) -> DataFrame:
     """Add ``overdue``: whether a standstill outlasted its road's time to clear a crash; null for unknown roads."""
     overdue = F.col("end_us") - F.col("start_us") > F.col("collision_fix_time").cast("long") * SECOND_US
-    timed = lookup(stops, roads.select("road_name", "collision_fix_time"), ["road_name"])
+    timed = lookup(stops, roads.select("road_name", "collision_fix_time"), ["road_name"], costly=True)
     return timed.select(*stops.columns, overdue.alias("overdue"))
 
 

@@ -28,7 +28,7 @@ def audit_readings(landed: DataFrame, roads: DataFrame) -> DataFrame:
         return F.when(listed, F.count_if(F.expr(fault)))
 
     faults = (
-        lookup(landed.distinct(), listing, ["road_name"])
+        lookup(landed.distinct(), listing, ["road_name"], costly=True)
         .groupBy("road_name")
         .agg(
             listed.alias("listed"),

@@ -103,7 +103,7 @@ def hourly_direction_stats(steps: DataFrame, roads: DataFrame) -> DataFrame:
         .otherwise("unknown")
     )
     return (
-        lookup(per_vehicle, roads.select("road_name", "lanes_f", "lanes_b"), ["road_name"])
+        lookup(per_vehicle, roads.select("road_name", "lanes_f", "lanes_b"), ["road_name"], costly=True)
         .groupBy("road_name", direction.alias("direction"), "hour_us")
         .agg(
             _n_vehicles(),

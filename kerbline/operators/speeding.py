@@ -64,7 +64,7 @@ def _banned_readings(moving: DataFrame, rule: BanRule) -> DataFrame:
     # The episodes in a window are those that ended in it, and the one that is under way.
     ended = trailing_sum(F.col("ends").cast("int"), window, micros(rule.window_s), 1)
     return (
-        with_lookback(moving, "time_us", max(2 * MINUTE_US, reach_us), reach_us, "slice_us")
+        with_lookback(moving, "time_us", max(MINUTE_US, reach_us), reach_us, "slice_us")
         .withColumn("ends", is_speeding() & ~F.lead(is_speeding(), 1, False).over(window))
         .withColumn("episodes", ended + is_speeding().cast("int"))
         .withColumns(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.plans.skew import fan_out, hot_key_test, row_salt
+from kerbline.plans.staging import materialize
 
 # The number of values that keys are hashed to for a prefilter, which bounds its broadcast.
 _FILTER_SLOTS = 1 << 22
@@ -19,14 +20,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+def lookup(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], costly: bool = False) -> DataFrame:
     """Left-join a ``dimension`` that has one row per key.
 
     A small dimension is broadcast. A large one is shuffled, after one pass that finds the hot keys: their rows
-    are salted over all partitions, and only their dimension rows are repeated to match.
+    are salted over all partitions, and only their dimension rows are repeated to match. Rows that are ``costly``
+    to compute are written once for the two passes.
     """
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(keys), "left")
+    if costly:
+        rows = materialize(rows)
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
         return rows.join(dimension, list(keys), "left")

@@ -49,7 +49,8 @@ class Monitor(StreamJob):
 
     def _publish(self, as_of_us: int) -> None:
         recent = self.kinematics.since(as_of_us - reach_us(self.rules))
-        lists = historical_lists(self.visits.read(), self.road_totals.read(), recent, as_of_us, self.rules)
+        visits, totals = self.visits.read(), self.road_totals.read()
+        lists = historical_lists(recent, as_of_us, self.rules, visits=visits, totals=totals)
         publish_snapshot(self.results, current_vehicles(recent, as_of_us, self.rules.live_s), self.rules, lists)
 
     def result(self) -> DataFrame:

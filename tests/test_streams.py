@@ -94,6 +94,7 @@ def survivors(request, spark, awkward_tables, tmp_path_factory):
     names = [case["name"] for case in selected_cases(request)]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         patch.setattr(ChangeLog, "append", append_then_crash)
+        patch.setattr("kerbline.sources.changelog.COMPACT_EVERY", 2)
         yield {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in names}
 
 
