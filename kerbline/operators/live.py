@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.clock import micros
 from kerbline.functions.traffic import at_exit, holds, is_over_speed, is_stopped
 from kerbline.operators.motion import MOTION_DEPTHS, with_motion
-from kerbline.operators.readings import dedupe_readings, latest_readings, rows_for_latest_motion
+from kerbline.operators.readings import latest_readings_since
 from kerbline.plans.ranking import newest_per_key
 from kerbline.plans.series import Series, previous_name, with_previous
 from kerbline.rules import LIVE_S, TWO_SECOND_RULE, CollisionRule
@@ -32,14 +32,14 @@ def current_vehicles(readings: DataFrame, as_of_us: int, live_s: float = LIVE_S)
 
 def live_snapshot(landed: DataFrame, as_of_us: int, live_s: float = LIVE_S) -> DataFrame:
     """``current_vehicles`` of the kinematics, straight from landed rows: only three readings a plate are used."""
-    needed = rows_for_latest_motion(landed.where(F.col("time_us") <= as_of_us), as_of_us - micros(live_s))
+    last_three = latest_readings_since(landed.where(F.col("time_us") <= as_of_us), as_of_us - micros(live_s), 3)
     newest_first = Window.partitionBy("car_plate").orderBy(F.desc("time_us"))
     before = {
         previous_name(column, back): F.lead(column, back).over(newest_first)
         for column, depth in MOTION_DEPTHS.items()
         for back in range(1, depth + 1)
     }
-    latest = latest_readings(dedupe_readings(needed), 3).withColumns(before).where("place = 1")
+    latest = last_three.withColumns(before).where("place = 1")
     return with_motion(latest.where(is_live(as_of_us, live_s))).select(*KINEMATICS.names)
 
 

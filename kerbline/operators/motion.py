@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.clock import SECOND_US, micros, seconds_between, ticks_between
 from kerbline.functions.traffic import holds
-from kerbline.operators.readings import TRACK
+from kerbline.operators.readings import TRACK, readings_since, sliced_every
 from kerbline.plans.series import previous_name, with_previous
 from kerbline.rules import LIVE_S, SMOOTHING_S
 from kerbline.schemas import KINEMATICS
@@ -20,6 +20,8 @@ MOTION_DEPTHS = {"time_us": 1, "car_length": 2, "car_lane": 1}
 # No vehicle covers more cells a second, and a true position is off by no more cells.
 _TOP_SPEED = 70
 _JITTER_CELLS = 2
+# A few minutes must spread over the cluster too, so they get shorter slices than a whole history.
+_RECENT_SLICE_US = 10 * SECOND_US
 
 LaneRule = Literal["same", "changed"]
 
@@ -91,6 +93,12 @@ def kinematics(readings: DataFrame, eps: float = SMOOTHING_S, lane_rule: LaneRul
     return moving.withColumn("lane_change", ~F.col("lane_change")) if lane_rule == "changed" else moving
 
 
+def kinematics_since(landed: DataFrame, since_us: int) -> DataFrame:
+    """The rows of ``kinematics`` from ``since_us`` on, straight from landed rows and without shuffling the rest."""
+    readings = sliced_every(readings_since(landed, since_us), _RECENT_SLICE_US)
+    return kinematics(readings).where(F.col("time_us") >= since_us)
+
+
 def steps(readings: DataFrame) -> DataFrame:
     """Pairs of consecutive readings with positions, on one road and with no silence between them.
 

@@ -100,20 +100,22 @@ def latest_readings(readings: DataFrame, n: int) -> DataFrame:
     return top_per_key(readings, ["car_plate"], [F.desc("time_us")], n)
 
 
-def rows_for_motion_since(landed: DataFrame, since_us: int) -> DataFrame:
-    """Narrow a long history to the rows that the motion of readings from ``since_us`` on can depend on.
+def readings_since(landed: DataFrame, since_us: int) -> DataFrame:
+    """The readings from ``since_us`` on, and at least the two before of each of their plates, however old.
 
-    A reading depends on its plate's previous two, however old. For most plates those are just before ``since_us``.
+    For most plates those two lie just before ``since_us``.
     """
-    return _recent_rows(landed, since_us - _CONTEXT_US, F.col("time_us") < since_us, enough=2)
+    recent, older = _split_history(landed, since_us - _CONTEXT_US, F.col("time_us") < since_us, enough=2)
+    return dedupe_readings(recent).union(latest_readings(dedupe_readings(older), 2).drop("place"))
 
 
-def rows_for_latest_motion(landed: DataFrame, since_us: int) -> DataFrame:
-    """Narrow a long history to what holds the last three readings of each plate heard from since ``since_us``."""
-    return _recent_rows(landed, since_us, F.lit(True), enough=3)
+def latest_readings_since(landed: DataFrame, since_us: int, n: int) -> DataFrame:
+    """``latest_readings`` of the plates heard from since ``since_us``, and of a few others."""
+    recent, older = _split_history(landed, since_us, F.lit(True), enough=n)
+    return latest_readings(dedupe_readings(recent.union(older)), n)
 
 
-def _recent_rows(landed: DataFrame, from_us: int, counts: Column, enough: int) -> DataFrame:
+def _split_history(landed: DataFrame, from_us: int, counts: Column, enough: int) -> tuple[DataFrame, DataFrame]:
     """The rows from ``from_us`` on, and the older rows of those plates that lack ``enough`` times that count.
 
     The rest of the history is scanned but never shuffled.
@@ -124,7 +126,7 @@ def _recent_rows(landed: DataFrame, from_us: int, counts: Column, enough: int) -
     time_bit = F.when(counts, F.expr("shiftleft(1L, hash(time_us))"))
     plates = recent.groupBy("car_plate").agg(F.bit_count(F.bit_or(time_bit)).alias("times"))
     lacking = plates.where(~holds(F.col("times") >= enough))
-    return recent.union(prefilter(landed.where(F.col("time_us") < from_us), lacking, ["car_plate"]))
+    return recent, prefilter(landed.where(F.col("time_us") < from_us), lacking, ["car_plate"])
 
 
 def working_set(readings: DataFrame, after_us: int) -> DataFrame:

@@ -5,20 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.folders import scratch_folder
-from kerbline.functions.clock import SECOND_US
-from kerbline.operators.motion import kinematics
-from kerbline.operators.readings import (
-    dedupe_into_tracks,
-    dedupe_readings,
-    newest_time_us,
-    rows_for_motion_since,
-    sliced_every,
-)
+from kerbline.operators.readings import dedupe_into_tracks, newest_time_us
 from kerbline.sources.tables import read_table
 
-# A few minutes must spread over the cluster too, so they get shorter slices than a whole history.
-_RECENT_SLICE_US = 10 * SECOND_US
-
 
 def landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "readings")
@@ -37,12 +26,5 @@ def now_us(spark: SparkSession, data_dir: str) -> int:
     return newest_time_us(landed(spark, data_dir)) or 0
 
 
-def recent_kinematics(spark: SparkSession, data_dir: str, reach_us: int) -> tuple[DataFrame, int]:
-    """Kinematics that are right for the last ``reach_us`` before the clock, and that clock."""
-    as_of_us = now_us(spark, data_dir)
-    recent = dedupe_readings(rows_for_motion_since(landed(spark, data_dir), as_of_us - reach_us))
-    return kinematics(sliced_every(recent, _RECENT_SLICE_US)), as_of_us
-
-
 def output(spark: SparkSession, out_dir: str | None, label: str) -> str:
     return out_dir or scratch_folder(spark, label).path

@@ -58,7 +58,8 @@ def top_speeders_per_road(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def banned_vehicles(spark: SparkSession, data_dir: str, rule: BanRule = BanRule()) -> DataFrame:
     """The vehicles with ten or more speeding episodes in the last ten seconds."""
-    moving, as_of_us = inputs.recent_kinematics(spark, data_dir, micros(rule.window_s))
+    as_of_us = inputs.now_us(spark, data_dir)
+    moving = motion.kinematics_since(inputs.landed(spark, data_dir), as_of_us - micros(rule.window_s))
     return speeding.banned_vehicles(moving, as_of_us, rule)
 
 
@@ -69,7 +70,8 @@ def ban_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dangerous_driving(spark: SparkSession, data_dir: str, rule: DangerRule = DangerRule()) -> DataFrame:
     """The rolling risk score and verdict of every live vehicle, by the rule of the published list."""
-    moving, as_of_us = inputs.recent_kinematics(spark, data_dir, danger.verdict_reach_us(rule))
+    as_of_us = inputs.now_us(spark, data_dir)
+    moving = motion.kinematics_since(inputs.landed(spark, data_dir), as_of_us - danger.verdict_reach_us(rule))
     return danger.dangerous_driving(materialize(moving), as_of_us, rule)
 
 
