@@ -21,7 +21,7 @@ from kerbline.operators.reports import report
 from kerbline.queries.catalog import QUERIES
 from kerbline.rules import Rules
 from kerbline.schemas import COUNTS, KEYED_RECORD, LANDED_READING, LISTS, METRIC_POLL
-from kerbline.session import build_session, local_session
+from kerbline.session import cluster_session, local_session
 from kerbline.sources.messages import read_messages
 from kerbline.sources.results import ResultStore
 from kerbline.sources.road_file import read_road_lines
@@ -252,7 +252,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     _log.setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or (local_session(args.local) if args.local else build_session()), args)
+    args.run(SparkSession.getActiveSession() or (local_session(args.local) if args.local else cluster_session()), args)
 
 
 if __name__ == "__main__":

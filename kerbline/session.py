@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -23,10 +24,10 @@ _DEFAULTS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the package's defaults. Without ``master``, ``spark-submit`` decides it."""
-    builder = SparkSession.builder.appName("kerbline").config(map={**_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+def cluster_session() -> SparkSession:
+    """Return the session that ``spark-submit`` describes, with the package's defaults wherever it sets nothing."""
+    unset = {name: value for name, value in _DEFAULTS.items() if SparkContext.getSystemProperty(name) is None}
+    return SparkSession.builder.config(map=unset).getOrCreate()
 
 
 def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -42,4 +43,5 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
         "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
     }
-    return build_session(f"local[{cores}]", {**sized, **(settings or {})})
+    builder = SparkSession.builder.appName("kerbline").master(f"local[{cores}]")
+    return builder.config(map={**_DEFAULTS, **sized, **(settings or {})}).getOrCreate()
