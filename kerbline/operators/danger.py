@@ -50,6 +50,7 @@ def dangerous_driving(
 
     One score per vehicle takes only aggregates, which a busy plate cannot unbalance. Time is cut into periods
     as long as a frame; a frame then holds a lane flag only if it holds the first or the last flag of a period.
+    ``moving`` is read more than once, so it should be stored or staged.
     """
     frame_us, settle_us = micros(rule.frame_s), micros(rule.settle_s)
     time, latest = F.col("time_us"), F.col("latest_us")

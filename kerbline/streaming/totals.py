@@ -100,6 +100,7 @@ class TopVehicles(StreamJob):
 
     def result(self) -> DataFrame:
         ranking = self.results.lists(["top_100"])["top_100"]
+        # The published ranking has at most a hundred rows, so one window may number them all.
         place = F.row_number().over(Window.orderBy(F.desc("n_roads"), "car_plate"))
         return ranking.select("car_plate", "n_roads", place.alias("place"))
 
