@@ -73,6 +73,29 @@ def test_load_roads_and_follow_their_traffic(tmp_path, capsys):
     assert f"|A1|{at(0)}|3|1.0|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_seeded_store_and_its_dump_are_both_usable(spark, inbox, tmp_path):
+    write_tables(tmp_path, keyed_records=[{"record_key": "100.0 007", "record_value": "B2 0 5 500 15"}])
+    dump = tmp_path / "keyed_records.parquet"
+    run("subscribe", inbox, "--format", "text", "--seed", dump, "--out", tmp_path / "store")
+    assert dict(values(Subscriber(spark, str(tmp_path / "store")).result()))["100.0 007"] == "A1 0 0 500 15"
+    run("refresh", "--dump", dump, "--out", tmp_path / "results")
+    assert values(ResultStore(spark, str(tmp_path / "results")).lists()["list_roads"], "road_name") == ["B2"]
+
+
+def test_log_passes_holds_back_unfinished_periods(spark, tmp_path):
+    in_a_century_s = 100 * 365 * 86_400
+    write_tables(tmp_path, readings=arrived([reading("X", -5), reading("X", in_a_century_s)]))
+    run("log-passes", tmp_path / "readings.parquet", "--out", tmp_path / "log")
+    assert values(spark.read.parquet(str(tmp_path / "log" / "passes")), "pass_us", "n_cars") == [(at(0), 1)]
+
+
+@pytest.mark.parametrize("rules", ["{", '{"bans": {}}', '{"ban": {"window": 5}}'])
+def test_misspelt_rules_are_refused(inbox, tmp_path, capsys, rules):
+    with pytest.raises(SystemExit):
+        run("monitor", inbox, "--out", tmp_path, "--rules", rules)
+    assert "argument --rules: invalid" in capsys.readouterr().err
+
+
 def test_query_takes_its_own_options_only(awkward_dir, tmp_path):
     run("query", "snapshot_as_of", "--data", awkward_dir, "--as-of-us", at(-600), "--save", tmp_path / "snapshot")
     assert set(pq.read_table(tmp_path / "snapshot")["as_of_us"].to_pylist()) == {at(-600)}

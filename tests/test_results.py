@@ -52,6 +52,16 @@ def test_publishing_replaces_only_the_given_results(spark, store):
     assert values(store.count_log().where("metric = 'n_cars'"), "seq", "metric_value") == [(0, 3), (1, 0)]
 
 
+def test_a_job_clears_only_its_own_old_editions(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr("kerbline.sources.results._KEPT_EDITIONS", 2)
+    ResultStore(spark, str(tmp_path)).publish({"top_100": ranking(spark, ["earlier run"])}, {}, 1)
+    for plate in "abc":
+        store.publish({"top_100": ranking(spark, [plate])}, {}, 2)
+    on_disk = spark.read.csv(str(tmp_path / "top_100" / "*"), header=True)
+    assert values(on_disk, "car_plate") == ["b", "c", "earlier run"]
+    assert values(store.lists()["top_100"], "car_plate") == ["c"]
+
+
 def test_a_failed_publication_changes_nothing(spark, store):
     store.publish({"top_100": ranking(spark, ["old"])}, {"n_cars": 1}, 10)
     broken = spark.range(1).selectExpr("string(raise_error('no bans today')) AS car_plate", "id AS count_speeding")

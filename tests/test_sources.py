@@ -86,6 +86,14 @@ def test_a_later_text_file_corrects_an_earlier_one(spark, tmp_path):
     assert values(dedupe_readings(parsed), "car_length") == [12]
 
 
+def test_a_source_with_binary_values_and_offsets_serves_as_the_channel(spark):
+    topic = spark.range(2).selectExpr(
+        "id AS offset", "timestamp_seconds(id) AS timestamp", "binary(concat('5,A1,007,0,', id, ',500,15')) AS value"
+    )
+    rows = messages.landed_rows(messages.as_messages(topic, topic["offset"], topic["timestamp"]))
+    assert values(dedupe_readings(rows), "car_plate", "car_length") == [("007", 1)]
+
+
 def test_keyed_records_parse_back_to_the_same_readings(spark):
     rows = landed(spark, REPORTS).select(*READING.names)
     assert_same(keyed_store.stored_readings(keyed_store.typed_records(keyed_store.to_keyed_records(rows))), rows)
