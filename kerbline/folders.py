@@ -6,6 +6,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +32,25 @@ class FreshFolder:
         file_system.delete(path, True)
 
 
+_SCOPE: ContextVar[list[FreshFolder]] = ContextVar("scratch_scope")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of the ``with`` block, every scratch folder that was made inside it.
+
+    A query's result may read such folders, so write or collect it within the block.
+    """
+    made: list[FreshFolder] = []
+    outer = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def scratch_folder(spark: SparkSession, label: str) -> FreshFolder:
     """A fresh folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -42,7 +64,9 @@ def scratch_folder(spark: SparkSession, label: str) -> FreshFolder:
         root = tempfile.mkdtemp(prefix="kerbline-")
         atexit.register(shutil.rmtree, root, ignore_errors=True)
         context.setCheckpointDir(root)
-    return FreshFolder(spark, root.rstrip("/"), label)
+    folder = FreshFolder(spark, root.rstrip("/"), label)
+    _SCOPE.get([]).append(folder)
+    return folder
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.plans.joins import join_null_safe, lookup
-from kerbline.plans.staging import materialize, materialize_and_observe
+from kerbline.plans.staging import materialize, materialize_and_observe, release
 
 # Hops that are planned as one job before the state is written and tested for convergence.
 _HOPS_PER_JOB = 6
+# The first sweeps for components go by the nodes' own order, which settles stars around a least node at once.
+_ORDERED_SWEEPS = 2
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -29,9 +31,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     renamings: list[DataFrame] = []
     links = materialize(_both_ways(edges))
+    spent = [links]
     while True:
         sweep = len(renamings)
-        ends = [F.expr(f"struct(xxhash64({sweep}, {end}) AS hash, {end} AS node)") for end in ("src", "dst")]
+        ends = [
+            F.expr(f"struct(IF({sweep} < {_ORDERED_SWEEPS}, 0, xxhash64({sweep}, {end})) AS hash, {end} AS node)")
+            for end in ("src", "dst")
+        ]
         renaming = links.groupBy(F.col("src").alias("node")).agg(F.min(F.least(*ends)).node.alias("label"))
         renamings.append(renaming)
         renamed = links
@@ -39,6 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             renamed = join_null_safe(renamed, renaming.toDF(end, f"new_{end}"), [end], "inner")
         renamed = renamed.selectExpr("new_src AS src", "new_dst AS dst")
         links, seen = materialize_and_observe(renamed.where("src <> dst").distinct(), n_links=F.count("*"))
+        spent.append(links)
         if not seen["n_links"]:
             break
 
@@ -48,6 +55,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "node", F.coalesce("final", "label").alias("label")
         )
     labels = materialize(labels)
+    release(*spent)
     components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("n_nodes"))
     return lookup(labels, components, ["label"]).drop("label")
 
@@ -76,6 +84,7 @@ def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
         F.expr("max(start) FILTER (WHERE stays) AS start"),
     ]
     state = moves.where("stays").select(F.col("dst").alias("node"), F.lit(1 / (1 - damping)).alias("visits"))
+    spent: list[DataFrame] = []
     while True:
         state = state.selectExpr("node", "visits", "visits AS echo", "visits AS start")
         for _ in range(_HOPS_PER_JOB):
@@ -83,8 +92,11 @@ def page_rank(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
         state, seen = materialize_and_observe(
             state, moved=F.expr("max(abs(visits / start - 1))"), kept=F.expr("max(echo / start)")
         )
+        release(*spent)
+        spent = [state]
         moved, kept = seen["moved"] or 0, seen["kept"] or 0
         if max(moved, kept) < 1 and moved * kept / (1 - kept) / (1 - moved) <= tolerance / (2 + tolerance):
+            release(moves)
             return state.select("node", (F.col("visits") / state.agg(F.sum("visits")).scalar()).alias("score"))
 
 
@@ -104,10 +116,14 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
         )) AS best"""
     )
     state = sources.selectExpr("node", "distance", "true AS improved", "NULL AS previous")
+    spent: list[DataFrame] = []
     while True:
         for _ in range(_HOPS_PER_JOB):
             offers = state.join(moves, F.expr("node <=> src AND (stays OR improved)"))
             state = offers.groupBy("dst").agg(best).selectExpr("dst AS node", "best.*")
         state, seen = materialize_and_observe(state, n_improved=F.count_if("improved"))
+        release(*spent)
+        spent = [state]
         if not seen["n_improved"]:
+            release(moves)
             return state.drop("improved")

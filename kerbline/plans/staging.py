@@ -6,19 +6,29 @@ one. The readers also gain column pruning and a true size for choosing their joi
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from kerbline.folders import scratch_folder
+from kerbline.folders import FreshFolder, scratch_folder
 
+_FOLDERS: WeakKeyDictionary[DataFrame, FreshFolder] = WeakKeyDictionary()
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the checkpoint folder and read them back, which cuts their lineage."""
-    return write_and_read(rows, scratch_folder(rows.sparkSession, "stage").path)
+
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Write ``rows`` to the checkpoint folder, with the writer's ``options``, and read them back without lineage.
+
+    The files stay until they are passed to ``release`` or the surrounding ``scratch_scope`` ends.
+    """
+    folder = scratch_folder(rows.sparkSession, "stage")
+    written = write_and_read(rows, folder.path, options)
+    _FOLDERS[written] = folder
+    return written
 
 
 def materialize_and_observe(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -28,6 +38,12 @@ def materialize_and_observe(rows: DataFrame, **aggregates: Column) -> tuple[Data
     return written, observation.get
 
 
+def release(*spent: DataFrame) -> None:
+    """Remove the files behind results of ``materialize`` that nothing will read again."""
+    for rows in spent:
+        _FOLDERS.pop(rows).remove()
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for rows that are not needed after the ``with`` block."""
@@ -38,14 +54,14 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def write_and_read(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return a scan of it. Fails if ``path`` exists."""
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> tuple:
     """Submit independent Spark actions at once, wait for all of them and return their results."""
     with ThreadPoolExecutor(max(1, len(actions))) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return tuple(future.result() for future in futures)
