@@ -22,8 +22,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node``, ``component`` (its least node) and ``n_nodes`` for both ends of every edge, ignoring direction.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its least node) for both ends of every edge, ignoring direction, materialized.
 
     Each sweep renames every node to the neighbour that hashes lowest, itself included, and drops the edges that
     close up. The graph shrinks by a constant factor whatever its shape, so even a chain takes logarithmically
@@ -34,11 +34,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     spent = [links]
     while True:
         sweep = len(renamings)
-        ends = [
-            F.expr(f"struct(IF({sweep} < {_ORDERED_SWEEPS}, 0, xxhash64({sweep}, {end})) AS hash, {end} AS node)")
-            for end in ("src", "dst")
-        ]
-        renaming = links.groupBy(F.col("src").alias("node")).agg(F.min(F.least(*ends)).node.alias("label"))
+        if sweep < _ORDERED_SWEEPS:
+            label = F.min(F.least("src", "dst"))
+        else:
+            ends = [F.expr(f"struct(xxhash64({sweep}, {end}) AS hash, {end} AS node)") for end in ("src", "dst")]
+            label = F.min(F.least(*ends)).node
+        renaming = links.groupBy(F.col("src").alias("node")).agg(label.alias("label"))
         renamings.append(renaming)
         renamed = links
         for end in ("src", "dst"):
@@ -49,15 +50,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if not seen["n_links"]:
             break
 
-    labels = renamings.pop()
-    for renaming in reversed(renamings):
-        labels = renaming.join(labels.toDF("label", "final"), "label", "left").select(
+    labels = renamings[-1]
+    for renaming in reversed(renamings[:-1]):
+        labels = join_null_safe(renaming, labels.toDF("label", "final"), ["label"], "left").select(
             "node", F.coalesce("final", "label").alias("label")
         )
-    labels = materialize(labels)
+    if len(renamings) > _ORDERED_SWEEPS:
+        spent.append(materialize(labels))
+        least = spent[-1].groupBy("label").agg(F.min("node").alias("least"))
+        labels = join_null_safe(spent[-1], least, ["label"], "inner").select("node", "least")
+    components = materialize(labels.toDF("node", "component"))
     release(*spent)
-    components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("n_nodes"))
-    return lookup(labels, components, ["label"]).drop("label")
+    return components
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``component_labels``, with the ``n_nodes`` of each node's component."""
+    labels = component_labels(edges)
+    sizes = labels.groupBy("component").agg(F.count("*").alias("n_nodes"))
+    return lookup(labels, sizes, ["component"]).select("node", "component", "n_nodes")
 
 
 def _with_stays(edges: DataFrame, nodes: DataFrame) -> DataFrame:
