@@ -135,10 +135,3 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         held.append(batch.slice(last_group))
     if held:
         yield pa.concat_batches(held)
-
-
-def each_group(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """The groups of ``batches`` that are sorted by ``key``, one at a time."""
-    for batch in whole_groups(batches, key):
-        for start, end in pairwise(run_edges(batch[key].to_numpy())):
-            yield batch.slice(start, end - start)

@@ -63,3 +63,12 @@ def join_notes(docs: DataFrame, notes: DataFrame, how: str) -> DataFrame:
     noted, others = BloomFilter.of(notes, "doc_id").split(docs, "doc_id")
     joined = noted.join(notes, "doc_id", how)
     return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
+
+
+def drop_followers(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Apply staged ``verdicts``: a ``doc_id`` that they name keeps one row if it is ``kept``, else none.
+
+    Other documents pass straight through, and rows without an id go.
+    """
+    named, others = BloomFilter.of(verdicts, "doc_id").split(docs.where(F.col("doc_id").isNotNull()), "doc_id")
+    return others.unionByName(named.join(verdicts.where("NOT kept"), "doc_id", "left_anti").dropDuplicates(["doc_id"]))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.bloom import MAX_BLOCKS, BloomFilter
+from kerbline.llm.bloom import MAX_BLOCKS, BloomFilter, drop_followers
 from kerbline.llm.tables import stage, texts_of
 from kerbline.plans.joins import join_null_safe
 
@@ -43,7 +43,4 @@ def find_copies(docs: DataFrame, max_blocks: int = MAX_BLOCKS) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows that ``find_copies`` keeps, with all their columns. Of a repeated row, one stays."""
     grouped, _ = _grouped_and_unique(docs, MAX_BLOCKS)
-    copies = stage(grouped.where("group_size > 1").select("doc_id", "keep_id"))
-    suspects, unique = BloomFilter.of(copies, "doc_id").split(docs, "doc_id")
-    firsts = suspects.join(copies.where("doc_id <> keep_id"), "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return unique.unionByName(firsts).where(F.col("doc_id").isNotNull())
+    return drop_followers(docs, stage(grouped.where("group_size > 1").selectExpr("doc_id", "doc_id = keep_id AS kept")))

@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.llm import chunked_bpe, exact_dedup, language_id, packing, secret_scan
+from kerbline.llm import (
+    chunked_bpe,
+    embedding_dedup,
+    exact_dedup,
+    katz,
+    language_id,
+    near_dedup,
+    packing,
+    repeated_spans,
+    secret_scan,
+)
 from kerbline.llm.encoder import tokenizer_file
 from kerbline.llm.tables import texts_of
 from kerbline.llm.token_counts import count_tokens
@@ -61,6 +71,21 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a trigram model, beside a unigram baseline. A fifth is held out from learning."""
+    docs, held_out = documents(spark, data_dir), in_fold(SCORING_TEST_FOLD)
+    model = katz.fit_katz(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return katz.score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding with its links, at a cosine of 0.98 within its label, and the first vector of its group."""
+    return embedding_dedup.find_near_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 1,024 tokens: one row for each piece."""
     return packing_manifest(documents(spark, data_dir))
@@ -91,6 +116,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the first one of its group, which is linked by sharing 80% of four-word shingles."""
+    return near_dedup.find_near_copies(documents(spark, data_dir), near_dedup.Similarity(shingle_words=4))
+
+
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of each document, with the winner's margin. A fifth is held out from learning."""
     docs = documents(spark, data_dir)
@@ -98,6 +128,17 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", in_fold(LANGUAGE_TEST_FOLD).alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 400 bytes or more that occur twice in the corpus."""
+    return repeated_spans.remove_repeats(documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded and decoded again: its number of tokens and digests of the ids and of the decoded text."""
     encoded = chunked_bpe.encode_documents(documents(spark, data_dir), tokenizer_file(WORD_TOKENIZER), decode=True)

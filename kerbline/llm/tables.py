@@ -10,7 +10,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.plans.staging import materialize
+from kerbline.plans.staging import materialize, write_and_read
 
 _EAGER_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A row may hold megabytes, so the writer has to look at the size of its buffers early and often.
@@ -37,6 +37,12 @@ def stage(rows: DataFrame) -> DataFrame:
         return materialize(rows, _WRITER)
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Like ``stage``, to a new folder that the caller looks after."""
+    with _eager_shuffle_cleanup(rows.sparkSession):
+        return write_and_read(rows, path, _WRITER)
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """The session's number of shuffle partitions. Asking for it keeps small but costly partitions apart."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
