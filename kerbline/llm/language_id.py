@@ -6,9 +6,9 @@ the dictionary of its own language. Where the runner-up does nearly as well, the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
-import numpy as np
 import pyarrow as pa
 import regex
 import zstandard
@@ -18,23 +18,23 @@ from pyspark.sql import functions as F
 from kerbline.llm.tables import share, unused_name
 
 UNDETERMINED = "und"
-MIN_MARGIN = 0.01
+MIN_MARGIN = 0.02
 
 # A long text would soon be its own best dictionary, so it is compressed in windows and their sizes are added.
 _WINDOW_BYTES = 4096
-# Sizes are whole bytes, which is coarse for a short text. Those get the slow and thorough level.
-_SHORT_BYTES = 400
-_FAST_LEVEL, _THOROUGH_LEVEL = 3, 16
+# The shortest matches that count. Long ones tell most; shorter ones are added while the lead is below so many bytes.
+_MATCH_BYTES = (6, 5, 4)
+_CLEAR_LEAD_BYTES = 24
 _LETTER = regex.compile(r"\p{L}")
 
 
 def fit_dictionaries(
-    labelled: DataFrame, sample_docs: int = 1000, excerpt_chars: int = 200, max_languages: int = 500
+    labelled: DataFrame, sample_docs: int = 1000, dictionary_chars: int = 100_000, max_languages: int = 500
 ) -> dict[str, bytes]:
     """A dictionary for each ``lang``, from the rows that have one and a text.
 
-    It joins an excerpt of ``excerpt_chars`` from each of at most ``sample_docs`` documents, both chosen by hash. With
-    ``max_languages``, beyond which this raises ValueError, that bounds the size of the model.
+    It joins excerpts of at most ``sample_docs`` documents, both chosen by hash, that make up ``dictionary_chars``. So a
+    common language has no larger dictionary than a rare one. More than ``max_languages`` raise ValueError.
     """
     usable = labelled.where("lang IS NOT NULL AND text <> ''").select("doc_id", "lang", "text")
     counts = usable.groupBy("lang").count().limit(max_languages + 1).collect()
@@ -42,12 +42,13 @@ def fit_dictionaries(
         raise ValueError(f"more than {max_languages} languages")
     if not counts:
         return {}
-    # Twice the wanted share of each language is drawn in the scan, so that ranking sees few rows of even the largest.
-    shares = F.create_map([F.lit(value) for lang, count in counts for value in (lang, 2 * sample_docs / count)])
+    n_docs = F.create_map([F.lit(value) for row in counts for value in row])[F.col("lang")]
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52)
+    excerpt_chars = F.ceil(dictionary_chars / F.least(n_docs, F.lit(sample_docs))).cast("int")
     start = F.pmod(F.hash("doc_id"), F.greatest(F.length("text") - excerpt_chars, F.lit(1))) + 1
+    # Twice the wanted share of each language is drawn in the scan, so that ranking sees few rows of even the largest.
     sample = (
-        usable.where(draw < shares[F.col("lang")])
+        usable.where(draw * n_docs < 2 * sample_docs)
         .select("lang", draw.alias("draw"), F.substring("text", start, excerpt_chars).cast("binary").alias("excerpt"))
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt")))
         .where(F.col("rank") <= sample_docs)
@@ -65,21 +66,31 @@ class _Classifier:
         self._contents = [dictionaries[lang] for lang in self._languages]
         self._compressors: dict[int, list[zstandard.ZstdCompressor]] = {}
 
-    def _at_level(self, level: int) -> list[zstandard.ZstdCompressor]:
-        if level not in self._compressors:
+    def _matching(self, match_bytes: int) -> list[zstandard.ZstdCompressor]:
+        if match_bytes not in self._compressors:
+            # In this mode unmatched bytes are stored as they are, so that only the dictionary makes a difference.
+            settings = zstandard.ZstdCompressionParameters(
+                strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=match_bytes, window_log=19, hash_log=16
+            )
             prepared = [zstandard.ZstdCompressionDict(raw, zstandard.DICT_TYPE_RAWCONTENT) for raw in self._contents]
             for dictionary in prepared:
-                dictionary.precompute_compress(level=level)
-            self._compressors[level] = [zstandard.ZstdCompressor(level, dictionary) for dictionary in prepared]
-        return self._compressors[level]
+                dictionary.precompute_compress(compression_params=settings)
+            self._compressors[match_bytes] = [
+                zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings) for dictionary in prepared
+            ]
+        return self._compressors[match_bytes]
 
     def classify(self, text: bytes) -> tuple[str, float]:
         if not self._languages or not _LETTER.search(text.decode(errors="replace")):
             return UNDETERMINED, 0.0
         windows = [text[start : start + _WINDOW_BYTES] for start in range(0, len(text), _WINDOW_BYTES)]
-        compressors = self._at_level(_THOROUGH_LEVEL if len(text) < _SHORT_BYTES else _FAST_LEVEL)
-        sizes = [sum(len(compressor.compress(window)) for window in windows) for compressor in compressors]
-        best, runner_up, *_ = *sorted(sizes), np.inf
+        sizes = [0] * len(self._languages)
+        for match_bytes in _MATCH_BYTES:
+            for at, compressor in enumerate(self._matching(match_bytes)):
+                sizes[at] += sum(len(compressor.compress(window)) for window in windows)
+            best, runner_up, *_ = *sorted(sizes), math.inf
+            if runner_up - best >= _CLEAR_LEAD_BYTES:
+                break
         return self._languages[sizes.index(best)], 1 - best / runner_up
 
 
