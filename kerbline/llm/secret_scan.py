@@ -97,7 +97,7 @@ def _chi_squared_z(cells: str) -> Column:
 
 
 def _runs_z() -> Column:
-    """How far the number of runs of one character class is from chance."""
+    """How far the runs of one character class are fewer than by chance, as they are in words and numbers."""
     two_alike, three_alike = (
         F.expr(f"aggregate(classes, 0D, (total, cell) -> total + pow(length(cell) / length(alphabet), {power}))")
         for power in (2, 3)
@@ -105,7 +105,7 @@ def _runs_z() -> Column:
     steps = F.col("n") - 1
     changes = F.regexp_count("symbols", F.lit("[0-9]+|[A-Z]+|[a-z]+|[+/]+")) - 1
     variance = steps * two_alike * (1 - two_alike) + 2 * (steps - 1) * (three_alike - two_alike * two_alike)
-    return (changes - steps * (1 - two_alike)) / F.sqrt(variance)
+    return (steps * (1 - two_alike) - changes) / F.sqrt(variance)
 
 
 def _serial_z() -> Column:
@@ -134,11 +134,10 @@ def randomness(strings: DataFrame) -> DataFrame:
         "symbol_z": _chi_squared_z("split(alphabet, '')"),
         "class_z": _chi_squared_z("classes"),
         "runs_z": _runs_z(),
-        "serial_z": _serial_z(),
+        "serial_z": F.abs(_serial_z()),
     }
-    one_sided = [_normal_tail(F.col(name)) for name in ("symbol_z", "class_z")]
-    two_sided = [2 * _normal_tail(F.abs(name)) for name in ("runs_z", "serial_z")]
-    adjusted = F.transform(F.sort_array(F.array(one_sided + two_sided)), lambda p, rank: p * len(deviates) / (rank + 1))
+    p_values = F.array([_normal_tail(F.col(name)) * (2 if name == "serial_z" else 1) for name in deviates])
+    adjusted = F.transform(F.sort_array(p_values), lambda p, rank: p * len(deviates) / (rank + 1))
     return (
         strings.withColumns({"symbols": symbols, "n": F.length("value").cast("double"), "encoding": encoding})
         .where(F.col("encoding").isNotNull() & ~F.col("value").rlike(_NOT_ENCODED))
