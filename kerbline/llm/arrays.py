@@ -53,6 +53,34 @@ def run_edges(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def sorted_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit ``values`` in ascending order, and where each came from.
+
+    Sorting the high bits with each place packed below them is several times faster than an argsort.
+    """
+    places = (1 << len(values).bit_length()) - 1
+    packed = values << np.uint64(64 - int(values.max(initial=1)).bit_length())
+    packed &= ~np.uint64(places)
+    packed |= np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    order = packed.view(np.int64) & places
+    ascending = values[order]
+    if (ascending[1:] < ascending[:-1]).any():
+        by_low_bits = np.argsort(ascending, kind="stable")
+        return ascending[by_low_bits], order[by_low_bits]
+    return ascending, order
+
+
+def dense_ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rank of each of ``values`` among the distinct ones; those in ascending order; and a place of each."""
+    ascending, order = sorted_with_order(values)
+    is_new, ranks = np.ones(len(values), bool), np.empty(len(values), np.int32)
+    is_new[1:] = ascending[1:] != ascending[:-1]
+    ranks[order] = is_new.cumsum(dtype=np.int32) - 1
+    firsts = np.flatnonzero(is_new)
+    return ranks, ascending[firsts], order[firsts]
+
+
 def mix(*columns: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row of some integer ``columns``. The constants are those of SplitMix64."""
     state = np.full(len(columns[0]), 0x9E3779B97F4A7C15, np.uint64)

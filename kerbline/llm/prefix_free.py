@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow.compute as pc
 
-from kerbline.llm.arrays import binary_column, expand, flat_bytes, offsets_of, rolling_hash
+from kerbline.llm.arrays import binary_column, dense_ranks, expand, flat_bytes, offsets_of, rolling_hash, sorted_with_order
 
 _TRIGGER_BYTES = 4
 _MEAN_PHRASE_BYTES = 24
@@ -26,7 +26,7 @@ def suffix_ranks(symbols: np.ndarray, offsets: np.ndarray, depth: int) -> np.nda
     while True:
         top, finished = ranks.max(), covered >= min(depth, left.max())
         if finished or top >= (1 << 32) - 1:
-            distinct, dense = np.unique(ranks, return_inverse=True)
+            dense, distinct, _ = dense_ranks(ranks)
             if finished or len(distinct) == n_ranks:
                 return dense + 1
             ranks, top, n_ranks = dense.astype(np.uint64) + 1, len(distinct), len(distinct)
@@ -57,4 +57,5 @@ def sort_suffixes(data: np.ndarray, offsets: np.ndarray, suffixes: np.ndarray, d
     letters, entries = flat_bytes(dictionary.filter(needed))
     in_dictionary = entries[(needed.cumsum() - 1)[parse[home]]] + suffixes - starts[home]
     head_rank = suffix_ranks(letters, entries, depth)[in_dictionary]
-    return suffixes[np.argsort(head_rank * (len(parse) + 1) + rest_rank[home])]
+    combined = head_rank.astype(np.int64) * (len(parse) + 1) + rest_rank[home]
+    return suffixes[sorted_with_order(combined.view(np.uint64))[1]]
