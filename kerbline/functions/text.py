@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -115,3 +116,9 @@ def parse_csv_text(text: Column | str, columns: T.StructType) -> Column:
         return F.struct(*[parse_value(text, field.dataType).alias(field.name) for text, field in zip(texts, columns)])
 
     return F.transform(F.filter(records, lambda record: F.size(record) == F.size(header)), typed)
+
+
+def canonical_name(column: str) -> Column:
+    """A plate or road name without outer spaces, with ASCII letters in upper case and ASCII digits; null if empty."""
+    unified = F.translate(F.trim(column), ascii_lowercase + "０１２３４５６７８９", ascii_uppercase + digits)
+    return F.when(F.trim(column) != "", unified)

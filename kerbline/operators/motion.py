@@ -18,8 +18,8 @@ from kerbline.schemas import KINEMATICS
 MOTION_DEPTHS = {"time_us": 1, "car_length": 2, "car_lane": 1}
 
 # No vehicle covers more cells a second, and a true position is off by no more cells.
-_TOP_SPEED = 70
-_JITTER_CELLS = 2
+TOP_SPEED = 70
+JITTER_CELLS = 2
 # A few minutes must spread over the cluster too, so they get shorter slices than a whole history.
 _RECENT_SLICE_US = 10 * SECOND_US
 
@@ -51,7 +51,7 @@ def stays_on_road(back: int = 0) -> Column:
 
 
 def _is_possible(back: int) -> Column:
-    return cells_moved(back).between(-_JITTER_CELLS, elapsed_s(back) * _TOP_SPEED + _JITTER_CELLS)
+    return cells_moved(back).between(-JITTER_CELLS, elapsed_s(back) * TOP_SPEED + JITTER_CELLS)
 
 
 def is_sound_move(back: int = 0) -> Column:

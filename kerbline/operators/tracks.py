@@ -1,96 +1,236 @@
-"""Telling apart the vehicles that report under one plate."""
+"""Telling apart the vehicles, however many, that report under one plate.
+
+Within each slice of a shared plate's history, a reading continues the fragment whose speed best predicts its position.
+Only a summary of each fragment then meets the plate's others, to be linked in the same way into legs, each one
+vehicle's way along one road. Legs that follow one another are chained into tracks.
+"""
 
 from __future__ import annotations
 
-from dataclasses import replace
+import math
+import sys
+from dataclasses import dataclass, field
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from kerbline.functions.clock import MINUTE_US, floor_to, micros
+from kerbline.functions.clock import MINUTE_US, SECOND_US, floor_to
+from kerbline.functions.text import canonical_name
 from kerbline.functions.traffic import holds
-from kerbline.operators.motion import cells_moved, elapsed_s, is_jump, speed, stays_on_road
+from kerbline.operators.motion import JITTER_CELLS, TOP_SPEED, cells_moved, speed, stays_on_road
 from kerbline.operators.quality import is_flip
 from kerbline.operators.readings import TRACK
-from kerbline.plans.graphs import connected_components
-from kerbline.plans.joins import lookup
-from kerbline.plans.series import Series, with_previous, with_running_max, with_running_sum
+from kerbline.plans.joins import join_null_safe, lookup
+from kerbline.plans.ranking import top_per_key
+from kerbline.plans.series import Series, with_previous
 from kerbline.plans.staging import materialize
 from kerbline.rules import LIVE_S
-from kerbline.schemas import CELL, READING_KEY
-
-# A vehicle that has not reported on a road for this long has left it.
-_LEG_GAP_S = 10
-# A plate is shared if this share of its readings in some minute clash. Faulty readings alone stay below it.
-_CLASH_SHARE = 0.02
-
-
-def split_shared_plates(readings: DataFrame) -> DataFrame:
-    """Every reading with its vehicle's ``track``, whether its plate is ``shared``, and its true ``speed``.
+from kerbline.schemas import CELL, DOUBLE, LONG, READING_KEY, STRING, schema
 
-    The readings of a shared plate are sorted into legs, each one vehicle's way along one road, and the legs are
-    chained into tracks named ``<plate>@<time of the first reading>``. Any other plate is its own track, and so
-    is what cannot be placed for want of a road. No speed is taken across roads or vehicles.
-    """
-    screened = materialize(_screened(readings))
-    marked = lookup(screened, materialize(_shared_plates(screened)), ["car_plate"]).fillna(False, ["shared"])
-    to_split = F.col("shared") & F.col("road_name").isNotNull()
+# The code below travels with the job, so executors do not need the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-    placed = materialize(_with_leg(marked.where(to_split).select(*READING_KEY, *CELL, "shared")))
-    legs = placed.groupBy("car_plate", "leg_us").agg(F.max("time_us").alias("end_us"))
-    chains = connected_components(_handovers(legs)).select("node.*", F.col("component.leg_us").alias("track_us"))
-    track = F.concat_ws("@", "car_plate", F.coalesce("track_us", "leg_us"))
-    columns = [*READING_KEY, *CELL, "shared", "speed"]
-    split = lookup(placed, materialize(chains), ["car_plate", "leg_us"]).select(*columns, track.alias("track"))
-    return split.union(marked.where(~to_split).select(*columns, "car_plate"))
+# A plate is shared if so many of its readings in some minute clash, and so large a share. One fault makes one clash.
+_MIN_CLASHES, _CLASH_SHARE = 5, 0.03
+# A vehicle that has not reported on a road for this long has left it.
+_LEG_GAP_US = 10 * SECOND_US
+# Speed is averaged over about this long, since positions are whole cells.
+_SPEED_MEMORY_S = 2
+# How many later readings are looked at for the speed with which a fragment opens.
+_LOOKAHEAD = 32
+# A leg with fewer readings is taken for faults of a vehicle that was already there.
+_MIN_LEG_READINGS = 3
+_FEEDERS_PER_ROAD = 32
+
+
+@dataclass
+class _Piece:
+    """Consecutive readings of one vehicle on one road, with its speed at their end. ``parts`` are their starts."""
+
+    road: str | None
+    start_us: int
+    start_cell: int | None
+    end_us: int
+    end_cell: int | None
+    n_readings: int = 1
+    speed: float | None = None
+    parts: list[int] = field(default_factory=list)
+    feeders: list[str] | None = None
+
+    def way_to(self, later: _Piece) -> tuple[float, int]:
+        """The seconds and cells from this piece's end to the start of a ``later`` one."""
+        return (later.start_us - self.end_us) / SECOND_US, later.start_cell - self.end_cell
+
+    def misfit(self, later: _Piece) -> float:
+        """How unlikely it is that ``later`` is the same vehicle going on, or infinity if it cannot be."""
+        if not (self.road and self.road == later.road and 0 < later.start_us - self.end_us < _LEG_GAP_US):
+            return math.inf
+        seconds, cells = self.way_to(later)
+        if not -JITTER_CELLS <= cells <= seconds * TOP_SPEED + JITTER_CELLS:
+            return math.inf
+        pace = later.speed if self.speed is None else self.speed
+        if pace is None:
+            return math.log(1 + seconds * TOP_SPEED) + 2
+        spread = 1 + seconds + seconds**2
+        error = abs(cells - pace * seconds) / spread
+        # Where two vehicles pass each other, only the rhythm of their reports tells them apart.
+        offbeat = min(1.5, 3 * abs(math.log(seconds * SECOND_US / self.period_us())))
+        return math.log(spread) + 2 * math.log(1 + error**2) + offbeat if error < 8 else math.inf
+
+    def extend(self, later: _Piece) -> None:
+        seconds = (later.end_us - self.end_us) / SECOND_US
+        pace = (later.end_cell - self.end_cell) / seconds if later.n_readings < 3 else later.speed
+        weight = seconds / min((later.end_us - self.start_us) / SECOND_US, max(seconds, _SPEED_MEMORY_S))
+        self.speed = weight * pace + (1 - weight) * (self.speed or 0.0)
+        self.end_us, self.end_cell, self.n_readings = later.end_us, later.end_cell, self.n_readings + later.n_readings
+        self.parts += later.parts
+
+    def period_us(self) -> float:
+        return (self.end_us - self.start_us + 1) / max(1, self.n_readings - 1)
+
+
+_SUMMARY = schema(
+    road=STRING, start_us=LONG, start_cell=LONG, end_us=LONG, end_cell=LONG, n_readings=LONG, speed=DOUBLE
+)
+
+
+def _opening_speed(first: _Piece, following: list[_Piece]) -> float | None:
+    """The slope of the line from a single reading that most of the ``following`` lie on, if at least two do."""
+    ahead = [first.way_to(later) for later in following if first.misfit(later) < math.inf]
+
+    def support(pace: float) -> float:
+        return sum(max(0.0, 1 - abs(cells - pace * seconds) / (3 + 2 * seconds)) for seconds, cells in ahead)
+
+    best = max((cells / seconds for seconds, cells in ahead), key=support, default=None)
+    return best if best is not None and support(best) > 1.3 else None
+
+
+def _link(pieces: list[_Piece]) -> list[_Piece]:
+    """Let each of ``pieces``, in order of time, extend the one that predicts it best."""
+    linked: list[_Piece] = []
+    active: list[_Piece] = []
+    for at, piece in enumerate(pieces):
+        active = [each for each in active if each.road and piece.start_us - each.end_us < _LEG_GAP_US]
+        misfit, best = min(((each.misfit(piece), n) for n, each in enumerate(active)), default=(math.inf, None))
+        if misfit < math.inf:
+            active[best].extend(piece)
+            continue
+        if piece.speed is None:
+            piece.speed = _opening_speed(piece, pieces[at : at + _LOOKAHEAD])
+        linked.append(piece)
+        active.append(piece)
+    return linked
+
+
+def _fragments(readings: pa.Table) -> pa.Table:
+    """One slice's readings, each with the start of its fragment. The first of a fragment carries its ``summary``."""
+    readings = readings.sort_by("time_us")
+    times, roads, cells = (readings[name].to_pylist() for name in ("time_us", "road_name", "car_length"))
+    singles = [_Piece(None if x is None else road, t, x, t, x, parts=[t]) for t, road, x in zip(times, roads, cells)]
+    owner = {time: fragment for fragment in _link(singles) for time in fragment.parts}
+    summaries = [vars(owner[time]) if owner[time].start_us == time else None for time in times]
+    labelled = readings.append_column("fragment_us", pa.array([owner[time].start_us for time in times]))
+    return labelled.append_column("summary", pa.array(summaries, to_arrow_type(_SUMMARY)))
+
+
+def _handover_cost(last: _Piece, leg: _Piece) -> float:
+    """A vehicle goes on a few reports later, on a road that others take next, and its unit keeps its own rate."""
+    silence_us = min(leg.start_us - last.end_us, LIVE_S * SECOND_US)
+    goes_on = last.road == leg.road and leg.start_cell >= last.end_cell - JITTER_CELLS
+    by_rate = abs(math.log(silence_us / last.period_us() / 3)) + 4 * abs(math.log(leg.period_us() / last.period_us()))
+    return by_rate - 3 * (goes_on or last.road in (leg.feeders or ()))
+
+
+def _regret(last: _Piece, leg: _Piece, rivals: list[_Piece]) -> float:
+    """How much worse ``leg`` suits the vehicle of ``last`` than the best of the legs that start just after it."""
+    return _handover_cost(last, leg) - min((_handover_cost(last, rival) for rival in rivals), default=0)
+
+
+def _tracks(fragments: pa.Table) -> pa.Table:
+    """The ``track_us`` of each fragment of a plate, and whether it is a ``stray`` that gives no speed."""
+    described = zip(fragments["summary"].to_pylist(), fragments["feeders"].to_pylist())
+    pieces = [_Piece(**summary, parts=[summary["start_us"]], feeders=feeders) for summary, feeders in described]
+    pieces = _link(sorted(pieces, key=lambda piece: piece.start_us))
+    legs = [piece for piece in pieces if piece.n_readings >= _MIN_LEG_READINGS] or pieces[:1]
+    # A new track begins only when all others are under way, so there are as many as vehicles were seen at once.
+    track_of: dict[int, int] = {}
+    last_legs: dict[int, _Piece] = {}
+    for at, leg in enumerate(legs):
+        free = [track for track, last in last_legs.items() if last.end_us < leg.start_us]
+        rivals = [rival for rival in legs[at + 1 : at + len(free)] if rival.start_us - leg.start_us < _LEG_GAP_US]
+        track = min(free, key=lambda each: _regret(last_legs[each], leg, rivals), default=leg.start_us)
+        track_of[leg.start_us], last_legs[track] = track, leg
+
+    rows, nearest = [], {track_of[legs[0].start_us]: legs[0]}
+    for piece in pieces:
+        if stray := piece.start_us not in track_of:
+            track = min(
+                nearest, key=lambda t: (max(0, piece.start_us - nearest[t].end_us), nearest[t].road != piece.road)
+            )
+        else:
+            nearest[track := track_of[piece.start_us]] = piece
+        rows += [{"fragment_us": part, "track_us": track, "stray": stray} for part in piece.parts]
+    return pa.Table.from_pylist(rows).append_column("car_plate", fragments["car_plate"])
 
 
 def _screened(readings: DataFrame) -> DataFrame:
-    """Add the speed along the road, and ``clash``: a flip between roads, or the third jump running on one."""
-    zigzags = F.lit(True)
-    for back in range(3):
-        zigzags &= stays_on_road(back) & is_jump(back)
-    return with_previous(readings, TRACK, time_us=3, road_name=3, car_length=3).select(
-        *READING_KEY, *CELL, F.when(stays_on_road(), speed()).alias("speed"), holds(is_flip() | zigzags).alias("clash")
+    """Add the speed along the road, however it is ``spelt``, and ``clash``: a flip between roads or a jump back."""
+    named = readings.withColumns({"spelt": F.col("road_name"), "road_name": canonical_name("road_name")})
+    clash = holds(is_flip() | stays_on_road() & (cells_moved() < -JITTER_CELLS))
+    changes_road = F.expr(f"road_name <> prev_road_name AND time_us - prev_time_us < {_LEG_GAP_US}")
+    return TRACK.cut(with_previous(named, TRACK, time_us=2, road_name=2, car_length=1)).select(
+        *READING_KEY,
+        *CELL,
+        "spelt",
+        F.when(changes_road & ~clash, F.col("prev_road_name")).alias("feeder"),
+        F.col("_slice").alias(TRACK.own_slice),
+        F.when(stays_on_road(), speed()).alias("speed"),
+        clash.alias("clash"),
     )
 
 
 def _shared_plates(screened: DataFrame) -> DataFrame:
+    needed = F.greatest(F.lit(_MIN_CLASHES), _CLASH_SHARE * F.count("*"))
     minutes = screened.groupBy("car_plate", floor_to("time_us", MINUTE_US))
-    clashing = minutes.agg(F.avg(F.col("clash").cast("int")).alias("share")).where(F.col("share") >= _CLASH_SHARE)
-    return clashing.select("car_plate", F.lit(True).alias("shared")).distinct()
+    clashing = minutes.agg((F.count_if("clash") >= needed).alias("shared")).where("shared")
+    return clashing.select("car_plate", "shared").distinct()
 
 
-def _with_leg(readings: DataFrame) -> DataFrame:
-    """Add ``leg_us``, the start of a reading's leg, and its ``speed`` there.
-
-    Of two vehicles on one road, the first to enter is ahead. A jump back passes the word to the one behind, and a
-    jump forward returns it.
-    """
-    on_road = replace(TRACK, keys=("car_plate", "road_name"))
-    enters = ~holds(elapsed_s() < _LEG_GAP_S)
-    turn = F.when(enters | is_jump(), F.struct("time_us", (enters | (cells_moved() > 0)).alias("ahead")))
-    turns = with_running_max(with_previous(readings, on_road, time_us=1, car_length=1), on_road, turn, "turn")
-    sided = materialize(turns.select(*readings.columns, "turn.ahead"))
-
-    on_side = replace(TRACK, keys=(*on_road.keys, "ahead"))
-    paired = with_previous(sided, on_side, time_us=1, car_length=1)
-    return with_running_max(paired, on_side, F.when(enters, F.col("time_us")), "leg_us").select(
-        *readings.columns, "leg_us", F.when(~enters, speed()).alias("speed")
-    )
+def _feeders(unshared: DataFrame) -> DataFrame:
+    """For each road, the ``feeders`` that most vehicles with a plate of their own come from."""
+    flows = unshared.where("feeder IS NOT NULL").groupBy("road_name", "feeder").count()
+    busiest = top_per_key(flows, ["road_name"], [F.desc("count"), "feeder"], _FEEDERS_PER_ROAD)
+    return busiest.groupBy("road_name").agg(F.collect_list("feeder").alias("feeders"))
 
 
-def _handovers(legs: DataFrame) -> DataFrame:
-    """Link each leg to the one that ended last before it and is not yet continued, if the plate stayed live.
+def split_shared_plates(readings: DataFrame) -> DataFrame:
+    """Every reading with whether its plate is ``shared``, its true ``speed`` and its vehicle's ``track``.
 
-    Ends and starts pair up like brackets: counting ends up and starts down gives both of a pair the same level.
+    The tracks of a shared plate are named ``<plate>@<time of the first reading>``; any other plate is its own track.
+    A faulty or incomplete reading of a shared plate joins the nearest track and has no speed. No speed is taken
+    across roads or vehicles.
     """
-    events = legs.selectExpr("car_plate", "leg_us", "stack(2, leg_us, false, end_us, true) AS (time_us, ends)")
-    in_order = Series(("car_plate",), ("time_us", "ends"), TRACK.slice)
-    counted = with_running_sum(events, in_order, F.when(F.col("ends"), 1).otherwise(-1), "level")
-    levelled = counted.withColumn("level", F.col("level") + F.when(F.col("ends"), 0).otherwise(1))
-    return (
-        with_previous(levelled, replace(in_order, keys=("car_plate", "level")), time_us=1, leg_us=1)
-        .where(~F.col("ends") & (F.col("time_us") - F.col("prev_time_us") < micros(LIVE_S)))
-        .selectExpr("struct(car_plate, prev_leg_us AS leg_us) AS src", "struct(car_plate, leg_us) AS dst")
+    screened = materialize(_screened(readings))
+    marked = lookup(screened, materialize(_shared_plates(screened)), ["car_plate"]).fillna(False, ["shared"])
+
+    tangled = marked.where("shared").drop("speed", "clash", "feeder")
+    columns = schema(tangled.schema, fragment_us=LONG, summary=_SUMMARY).toNullable()
+    cut = materialize(tangled.groupBy("car_plate", TRACK.own_slice).applyInArrow(_fragments, columns))
+    summaries = cut.where("summary IS NOT NULL").select("car_plate", "road_name", "summary")
+    described = join_null_safe(summaries, _feeders(marked.where("NOT shared")), ["road_name"], "left")
+    tracks = described.groupBy("car_plate").applyInArrow(
+        _tracks, "fragment_us long, track_us long, stray boolean, car_plate string"
+    )
+    placed = cut.drop("summary").join(materialize(tracks), ["car_plate", "fragment_us"])
+
+    along_track = Series(("car_plate", "track_us", "stray"), TRACK.order, TRACK.slice, TRACK.own_slice, sparse=True)
+    split = (
+        with_previous(placed, along_track, time_us=1, road_name=1, car_length=1)
+        .withColumn("speed", F.when(stays_on_road() & ~F.col("stray"), speed()))
+        .withColumn("track", F.concat_ws("@", "car_plate", "track_us"))
     )
+    shown = [*READING_KEY, F.col("spelt").alias("road_name"), "car_lane", "car_length", "shared", "speed"]
+    return split.select(*shown, "track").union(marked.where("NOT shared").select(*shown, "car_plate"))

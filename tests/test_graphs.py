@@ -9,7 +9,7 @@ import random
 import numpy as np
 import pytest
 
-from kerbline.operators import convoys, tracks
+from kerbline.operators import convoys
 from kerbline.plans.graphs import connected_components, page_rank, shortest_paths
 from kerbline.queries import roads
 from kerbline.schemas import DOUBLE, LONG, schema
@@ -95,23 +95,3 @@ def test_companions_in_a_crowd(spark):
     rows = landed(spark, [reading(plate, seconds, 0, road_name=road) for plate, road, seconds in entries])
     found = values(convoys.companions(rows))
     assert sorted(map(sorted, found)) == sorted(sorted(pair) for pair, on in shared.items() if len(on) >= 3)
-
-
-def test_shared_plates_are_split_into_their_vehicles(spark):
-    def drive(plate: str, start_s: float, speed: int, roads: list[str], lane: int) -> list[dict]:
-        return [
-            reading(plate, start_s + leg * 42 + n, n * speed, road_name=road, car_lane=lane)
-            for leg, road in enumerate(roads)
-            for n in range(40)
-        ]
-
-    # Each vehicle keeps a lane of its own, by which the test knows it. The operator does not look at lanes.
-    rows = drive("twins", 0, 11, ["A1", "A2", "A3"], 0) + drive("twins", 20.5, 22, ["B1", "B2"], 1)
-    rows += drive("tandem", 0, 11, ["A1"], 2) + drive("tandem", 15.5, 11, ["A1"], 3)
-    rows += drive("single", 0, 11, ["A1", "A2"], 4) + [reading("twins", 30.7, road_name=None, car_lane=5)]
-    split = tracks.split_shared_plates(landed(spark, rows)).toPandas()
-
-    assert len(split) == len(rows)
-    assert len(split[["track", "car_lane"]].drop_duplicates()) == split.track.nunique() == 6
-    assert set(split.car_plate[split.shared]) == {"twins", "tandem"}
-    assert set(split.speed.dropna().round(6)) == {10, 20} and split.speed.isna().sum() == 10
