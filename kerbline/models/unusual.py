@@ -11,16 +11,23 @@ from kerbline.operators.travel import trips
 from kerbline.plans import runs
 from kerbline.plans.joins import lookup
 from kerbline.plans.series import with_previous
+from kerbline.plans.staging import materialize
 from kerbline.rules import SMOOTHING_S
 
 TRAITS = ("pace", "unsteadiness", "weaving", "standing")
-# One trip in a thousand would score this high if the four traits were independent and normal.
-UNUSUAL_SCORE = 4.3
+# At most this share of the scored trips is flagged, an equal part of it for each trait.
+FLAG_RATE = 0.01
 
 # A road's norm is drawn toward that of all roads as if it had this many more, average trips.
 _PRIOR_TRIPS = 20
 # No trait is taken to vary by less, so that a road where all trips are alike does not flag a trifle.
 _MIN_SPREAD = 0.02
+# So large a share of each trait's values at either end counts as no more extreme than the rest, so that an unusual trip
+# cannot widen the norm that it is held against.
+_TRIMMED = 0.02
+# However even the traffic is, no smaller departure is unusual.
+_MIN_BAR = 3.5
+_ACCURACY = 100_000
 
 
 def trip_traits(readings: DataFrame, roads: DataFrame, min_s: float = 3) -> DataFrame:
@@ -59,8 +66,7 @@ def trip_traits(readings: DataFrame, roads: DataFrame, min_s: float = 3) -> Data
     )
 
 
-def road_norms(traits: DataFrame) -> DataFrame:
-    """The ``<trait>_mean`` and ``<trait>_spread`` of each road. Quiet roads borrow from the whole network."""
+def _moments(traits: DataFrame) -> DataFrame:
     moments = [(trait, power) for trait in TRAITS for power in (1, 2)]
     overall = dict(zip(moments, traits.agg(*[F.avg(F.pow(trait, power)) for trait, power in moments]).first()))
 
@@ -75,16 +81,29 @@ def road_norms(traits: DataFrame) -> DataFrame:
     return traits.groupBy("road_name").agg(*norms)
 
 
-def score_trips(traits: DataFrame, norms: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
-    """Add ``score``, the distance from the road's norm in spreads, the trait that is the main ``reason`` for it,
-    and whether that makes the trip ``unusual``.
+def road_norms(traits: DataFrame) -> DataFrame:
+    """The winsorised ``<trait>_mean`` and ``<trait>_spread`` of each road. Quiet roads borrow from all others."""
+    ends = traits.agg(*[F.percentile_approx(trait, [_TRIMMED, 1 - _TRIMMED], _ACCURACY) for trait in TRAITS]).first()
+    bounds = {trait: usual for trait, usual in zip(TRAITS, ends) if usual}
+    clipped = {trait: F.least(F.greatest(trait, F.lit(low)), F.lit(high)) for trait, (low, high) in bounds.items()}
+    return _moments(traits.dropna(subset=list(TRAITS)).withColumns(clipped))
+
+
+def score_trips(traits: DataFrame, norms: DataFrame, flag_rate: float = FLAG_RATE) -> DataFrame:
+    """Add ``score``, the trait that is the ``reason`` for it, and ``unusual``: whether the score exceeds 1.
+
+    Traits are far from normal, so each has a bar of its own: the departure from the road's norm, in spreads, that only
+    its part of ``flag_rate`` exceeds. The score is the greatest departure over its bar. All three are null for a
+    trip without traits.
     """
-    departures = {trait: (F.col(trait) - F.col(f"{trait}_mean")) / F.col(f"{trait}_spread") for trait in TRAITS}
-    score = F.sqrt(sum(departure * departure for departure in departures.values()))
-    sizes = [F.struct(F.abs(departures[trait]).alias("size"), F.lit(trait).alias("trait")) for trait in TRAITS]
-    return lookup(traits, norms, ["road_name"]).select(
-        *traits.columns,
-        score.alias("score"),
-        F.when(score.isNotNull(), F.greatest(*sizes).trait).alias("reason"),
-        F.coalesce(score >= threshold, F.lit(False)).alias("unusual"),
+    departures = {trait: F.abs(F.col(trait) - F.col(f"{trait}_mean")) / F.col(f"{trait}_spread") for trait in TRAITS}
+    compared, usual = lookup(traits, materialize(norms), ["road_name"]), 1 - flag_rate / len(TRAITS)
+    bars = compared.agg(*[F.percentile_approx(size, usual, _ACCURACY) for size in departures.values()]).first()
+    worst = F.greatest(
+        *[
+            F.struct((departures[trait] / max(bar or 0.0, _MIN_BAR)).alias("score"), F.lit(trait).alias("reason"))
+            for trait, bar in zip(TRAITS, bars)
+        ]
     )
+    judged = compared.select(*traits.columns, F.when(F.col("pace").isNotNull(), worst).alias("worst"))
+    return judged.select(*traits.columns, "worst.*").withColumn("unusual", F.col("score") > 1)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from kerbline.models.unusual import FLAG_RATE
 from kerbline.queries import learning
 from kerbline.queries.definitions import definition
 from tests.support import arrived, assert_same, at, reading, run_sql, values, write_tables
@@ -110,4 +112,21 @@ def test_a_trip_is_unusual_for_its_own_road(spark, tmp_path):
     scored = learning.unusual_trips(spark, write_tables(tmp_path, readings=arrived(rows)))
 
     assert values(scored.where("unusual"), "car_plate", "reason") == [("racer", "pace"), ("weaver", "weaving")]
-    assert values(scored.where("score IS NULL"), "car_plate", "reason", "unusual") == [("glimpse", None, False)]
+    assert values(scored.where("score IS NULL"), "car_plate", "reason", "unusual") == [("glimpse", None, None)]
+
+
+def test_planted_trips_are_flagged_within_the_stated_rate(spark, sample_dir, tmp_path):
+    tables = {name: pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist() for name in ("readings", "roads")}
+    planted = []
+    for road in tables["roads"][:3]:
+        name, limit = road["road_name"], road["speed_limit"]
+        planted += [reading(f"racer on {name}", n, n * 68, road_name=name) for n in range(9)]
+        planted += [
+            reading(f"weaver on {name}", n / 2, n * limit // 2, road_name=name, car_lane=n % 2) for n in range(20)
+        ]
+    tables["readings"] += [{**row, "seq": -1 - row["seq"]} for row in arrived(planted)]
+    scored = learning.unusual_trips(spark, write_tables(tmp_path, **tables)).toPandas()
+
+    assert scored[scored.car_plate.str.contains(" on ")].unusual.tolist() == [True] * 6
+    assert scored.unusual.dropna().mean() <= FLAG_RATE
+    assert scored.unusual.isna().equals(scored.score.isna())
