@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import micros, seconds_between
 from kerbline.plans import runs
-from kerbline.plans.ranking import top_per_key
 from kerbline.plans.series import Series, with_quantile_slices
 from kerbline.schemas import COUNTS
 
@@ -40,10 +39,18 @@ def latest_samples(polls: DataFrame, n: int) -> DataFrame:
     """The last ``n`` samples of each site and charted metric, with ``place`` 1 for the latest.
 
     A sample is a poll whose stamp differs from the one before, so a result that was not refreshed is drawn once.
+    A copy follows its own poll, and so is none. Each slice of the log passes on its last samples, and one more
+    because its first poll may turn out to repeat the stamp with which the slice before ended.
     """
-    samples = _stamp_runs(charted_polls(polls), metric_value=runs.first("metric_value"))
-    named = samples.select(*METRIC_KEY, F.col("first_seq").alias("seq"), "stamp_us", "metric_value")
-    return top_per_key(named, METRIC_KEY, [F.desc("seq")], n)
+
+    def last_changes(rows: DataFrame, count: int, *within: str) -> DataFrame:
+        newest_first = Window.partitionBy(*METRIC_KEY, *within).orderBy(F.desc("seq"))
+        paired = rows.withColumn("prev_stamp_us", F.lead("stamp_us").over(newest_first))
+        changes = paired.where("prev_stamp_us IS DISTINCT FROM stamp_us").drop("prev_stamp_us")
+        return changes.withColumn("place", F.row_number().over(newest_first)).where(F.col("place") <= count)
+
+    sliced = with_quantile_slices(charted_polls(polls), "seq", _POLLS.slice)
+    return last_changes(last_changes(sliced, n + 1, _POLLS.slice), n).drop(_POLLS.slice)
 
 
 def metric_history(polls: DataFrame, limit: int = HISTORY_SIZE) -> DataFrame:
