@@ -35,17 +35,21 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], *versions: str) -> Data
     return top_per_key(rows, keys, [F.desc(version) for version in versions], 1, "_age").drop("_age")
 
 
-def number_rows(rows: DataFrame, chunk: str, order: Sequence[str], name: str) -> DataFrame:
+def number_rows(rows: DataFrame, chunk: str, order: Sequence[str], name: str, consecutive: bool = False) -> DataFrame:
     """Number all rows from 1 by ascending ``order``, without bringing them into one task.
 
     ``chunk`` must label stretches of that order, as the files of a sorted table do. Rows are numbered within
-    their chunk, and only one count per chunk is added up centrally.
+    their chunk, and only one count per chunk is added up centrally. If the last column of ``order`` is
+    ``consecutive`` within a chunk, the rows need no sorting.
     """
     earlier_chunks = Window.orderBy("_lowest").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         rows.groupBy(chunk)
         .agg(F.count("*").alias("_rows"), F.min(F.struct(*order)).alias("_lowest"))
-        .select(chunk, F.coalesce(F.sum("_rows").over(earlier_chunks), F.lit(0)).alias("_offset"))
+        .select(chunk, "_lowest", F.coalesce(F.sum("_rows").over(earlier_chunks), F.lit(0)).alias("_offset"))
     )
-    within_chunk = F.row_number().over(Window.partitionBy(chunk).orderBy(*order))
+    if consecutive:
+        within_chunk = F.col(order[-1]) - F.col("_lowest")[order[-1]] + 1
+    else:
+        within_chunk = F.row_number().over(Window.partitionBy(chunk).orderBy(*order))
     return rows.join(offsets, chunk).select(*rows.columns, (F.col("_offset") + within_chunk).alias(name))

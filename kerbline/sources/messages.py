@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.text import INTEGER, NAME, TIME, Layout
+from kerbline.plans.ranking import number_rows
+from kerbline.plans.staging import materialize
 from kerbline.schemas import LANDED_READING, MESSAGE, STRING, schema
 from kerbline.sources.changelog import ChangeLog
 from kerbline.sources.records import invalid_records, parse_records, valid_records
@@ -26,8 +28,10 @@ WIRE = Layout(
 )
 _REJECTED = schema(MESSAGE, reject_reason=STRING)
 
-# The low bits of a text line's ``seq``, below its file's time in milliseconds.
-_LINE_BITS = 21
+# Where a streamed text line comes from, until ``in_arrival_order`` turns that into its ``seq``.
+_ORIGIN = "origin"
+# The low bits of a text line's ``seq``, below the number of its micro-batch.
+_LINE_BITS = 38
 
 
 def read_messages(
@@ -35,8 +39,8 @@ def read_messages(
 ) -> DataFrame:
     """Messages from a Parquet log of the channel, or from ``"text"`` files with one payload per line.
 
-    Text has no arrival numbers. A line counts as received when its file was written, and the lines of one file
-    are ordered by their hashes, so that every run resolves a re-sent reading alike.
+    Text has no arrival numbers. A line counts as received when its file was written, and lines are numbered by that
+    time, the file's path and their place in it. A stream gets its numbers batch by batch, from ``in_arrival_order``.
     """
     is_text = file_format == "text"
     stored = schema(value=STRING) if is_text else MESSAGE
@@ -46,9 +50,23 @@ def read_messages(
         rows = spark.read.schema(stored).format(file_format).load(path)
     if not is_text:
         return rows
-    written = F.col("_metadata.file_modification_time")
-    seq = F.shiftleft(F.unix_millis(written), _LINE_BITS) + F.pmod(F.xxhash64("value"), F.lit(1 << _LINE_BITS))
-    return as_messages(rows, seq, written)
+    origin = F.struct(*[f"_metadata.file_{fact}" for fact in ("modification_time", "path", "block_start")])
+    lines = rows.select(
+        F.lit(None).cast("long"), "_metadata.file_modification_time", F.lit("message"), "value", origin
+    ).toDF(*MESSAGE.names, _ORIGIN)
+    return lines if streaming else in_arrival_order(lines)
+
+
+def in_arrival_order(batch: DataFrame, batch_id: int = 0) -> DataFrame:
+    """Give the text lines of a micro-batch a ``seq`` above those of earlier batches. Other rows stay as they are.
+
+    The numbers do not depend on how files are split, so a repeated batch gets the same ones.
+    """
+    if _ORIGIN not in batch.columns:
+        return batch
+    lines = materialize(batch.withColumn("read_order", F.monotonically_increasing_id()))
+    numbered = number_rows(lines, _ORIGIN, [_ORIGIN, "read_order"], "line_no", consecutive=True)
+    return numbered.withColumn("seq", F.col("line_no") + (batch_id << _LINE_BITS)).select(*MESSAGE.names)
 
 
 def as_messages(rows: DataFrame, seq: Column, received_at: Column) -> DataFrame:

@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from kerbline.folders import scratch_scope
 from kerbline.operators.readings import LATE_S, is_late
 from kerbline.plans.staging import run_together
 from kerbline.schemas import LANDED_READING
 from kerbline.sources.changelog import ChangeLog
+from kerbline.sources.messages import in_arrival_order
 
 _log = logging.getLogger(__name__)
 
@@ -58,7 +60,8 @@ class StreamJob(ABC):
 
     def _process_and_log(self, batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
-        self.process(batch, batch_id)
+        with scratch_scope():
+            self.process(in_arrival_order(batch, batch_id), batch_id)
         _log.info("%s took in batch %d in %.1f s", type(self).__name__, batch_id, time.monotonic() - started)
 
 
