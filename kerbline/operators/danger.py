@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from kerbline.functions.clock import floor_to, micros
 from kerbline.functions.traffic import holds
 from kerbline.operators.live import is_live
-from kerbline.operators.readings import TRACK
+from kerbline.operators.readings import FLOOD, TRACK, split_busy_plates
 from kerbline.plans.joins import lookup
-from kerbline.plans.series import trailing_sum, with_lookback
+from kerbline.plans.series import trailing_sum, with_lookback, with_previous, with_trailing_sums
+from kerbline.plans.staging import materialize, staged
 from kerbline.rules import LIVE_S, DangerRule
 from kerbline.schemas import KINEMATICS
 
@@ -95,25 +96,44 @@ def _scored_slices(moving: DataFrame, rule: DangerRule, reach_us: int) -> DataFr
     )
 
 
-def risk_scores(moving: DataFrame, rule: DangerRule = DangerRule()) -> DataFrame:
-    """The score and verdict at every reading of the history."""
+def _scored_floods(moving: DataFrame, rule: DangerRule) -> DataFrame:
+    """Scores for plates so busy that a frame's readings would crowd a task."""
+    frame = micros(rule.frame_s), micros(rule.settle_s)
+    needed = _with_own_points(moving, rule).select("car_plate", "time_us", "road_name", "lane_change", "risk_counter")
+    with staged(needed) as own:
+        framed = with_trailing_sums(own, FLOOD, *frame, n_flags=_point(_lane_flag(rule)), frame_size=F.lit(1))
+        lane_point = _point(_lane_flag(rule) & (F.col("n_flags") > 0))
+        counted = materialize(framed.withColumn("risk_counter", F.col("risk_counter") + lane_point))
     return (
-        _scored_slices(moving, rule, 2 * micros(rule.frame_s))
-        .where("time_us >= slice_us")
-        .select("car_plate", "time_us", "risk_counter", "risk_i", "dangerous_driving")
+        with_trailing_sums(counted, FLOOD, *frame, points=F.col("risk_counter"))
+        .withColumn("risk_i", F.when(F.col("frame_size") > 0, F.col("points")))
+        .withColumn("dangerous_driving", _verdict(rule))
     )
 
 
+def risk_scores(moving: DataFrame, rule: DangerRule = DangerRule(), census: DataFrame | None = None) -> DataFrame:
+    """The score and verdict at every reading of the history. For ``census``, see ``split_busy_plates``."""
+    columns = ["car_plate", "time_us", "risk_counter", "risk_i", "dangerous_driving"]
+    calm, busy = split_busy_plates(moving, census)
+    scores = _scored_slices(calm, rule, 2 * micros(rule.frame_s)).where("time_us >= slice_us").select(columns)
+    return scores if busy is None else scores.union(_scored_floods(busy, rule).select(columns))
+
+
 def alert_reach_us(rule: DangerRule) -> int:
     """How far back the readings lie that decide an alert, which also needs the previous reading's score."""
     return 3 * micros(rule.frame_s)
 
 
 def danger_alerts(moving: DataFrame, rule: DangerRule = DangerRule()) -> DataFrame:
-    """The readings at which a plate's driving turns dangerous."""
-    return (
-        _scored_slices(moving, rule, alert_reach_us(rule))
-        .withColumn("was_dangerous", F.lag("dangerous_driving", 1, False).over(TRACK.window("slice_us")))
-        .where("time_us >= slice_us AND dangerous_driving AND NOT was_dangerous")
-        .select("car_plate", "time_us", "road_name", "risk_i")
+    """The readings at which a plate's driving turns dangerous. ``moving`` is read more than once."""
+    calm, busy = split_busy_plates(moving)
+    judged = (
+        _scored_slices(calm, rule, alert_reach_us(rule))
+        .withColumn("prev_dangerous_driving", F.lag("dangerous_driving").over(TRACK.window("slice_us")))
+        .where("time_us >= slice_us")
     )
+    if busy is not None:
+        flooded = with_previous(_scored_floods(busy, rule), FLOOD, dangerous_driving=1)
+        judged = judged.unionByName(flooded, allowMissingColumns=True)
+    turning = judged.where("dangerous_driving AND prev_dangerous_driving IS NOT TRUE")
+    return turning.select("car_plate", "time_us", "road_name", "risk_i")

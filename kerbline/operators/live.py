@@ -47,23 +47,18 @@ def with_follower(current: DataFrame, moment: Sequence[str] = ()) -> DataFrame:
     """Add ``follower_plate``, ``follower_cell`` and ``follower_speed`` of the next vehicle behind in the lane.
 
     Vehicles in one cell line up by plate. Those without a speed form a line of their own, so they shield nobody.
-    A crowded lane is split by cell, and a crowded cell, such as the exit, by how the plates begin.
+    All lines are cut into even ranges of their own order, so a crowded cell is split whatever its plates look like.
     """
-    lane = Series(
-        keys=(*moment, "road_name", "car_lane", "_has_speed"),
-        order=("car_length", "car_plate"),
-        slice="struct(car_length, left(car_plate, 2))",
-        sparse=True,
-    )
-    lined_up = with_previous(
-        current.withColumn("_has_speed", F.col("speed").isNotNull()), lane, car_plate=1, car_length=1, speed=1
-    )
-    return lined_up.drop("_has_speed").withColumnsRenamed(
+    lane = Series((*moment, "road_name", "car_lane", "_has_speed"), ("car_length", "car_plate"), "_range", sparse=True)
+    ranged = current.withColumn("_has_speed", F.col("speed").isNotNull()).repartitionByRange(*lane.keys, *lane.order)
+    ranged = ranged.withColumn("_range", F.spark_partition_id())
+    lined_up = with_previous(ranged, lane, car_plate=1, car_length=1, speed=1)
+    return lined_up.drop("_has_speed", "_range").withColumnsRenamed(
         {"prev_car_plate": "follower_plate", "prev_car_length": "follower_cell", "prev_speed": "follower_speed"}
     )
 
 
-def _is_reached(rule: CollisionRule) -> Column:
+def is_reached(rule: CollisionRule) -> Column:
     speed = F.col("follower_speed")
     catches_up = (speed > 0) & (F.col("follower_cell") + speed * rule.horizon_s >= F.col("car_length"))
     return holds(catches_up | (speed < 0) if rule.reverse else catches_up)
@@ -73,7 +68,7 @@ def with_collision_risk(
     current: DataFrame, rule: CollisionRule = CollisionRule(), moment: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``collision_risk``, never null: whether the vehicle behind would reach this one under ``rule``."""
-    return with_follower(current, moment).select(*current.columns, _is_reached(rule).alias("collision_risk"))
+    return with_follower(current, moment).select(*current.columns, is_reached(rule).alias("collision_risk"))
 
 
 def collision_risk(flagged: DataFrame) -> DataFrame:
@@ -93,7 +88,7 @@ def close_followers(
     gap = F.col("car_length").cast("long") - F.col("follower_cell")
     return (
         with_follower(current.where("speed IS NOT NULL"), moment)
-        .where(_is_reached(rule))
+        .where(is_reached(rule))
         .select(*moment, "car_plate", *CELL, "speed", "follower_plate", "follower_speed", gap.alias("gap"))
     )
 

@@ -21,6 +21,8 @@ from kerbline.schemas import READING_KEY
 LATE_S = 60
 # A plate's readings in time order, handled a minute at a time unless they carry shorter slices.
 TRACK = Series(["car_plate"], ["time_us"], slice=f"time_us - pmod(time_us, {MINUTE_US})", own_slice="track_slice")
+# The same a second at a time, which holds a million readings at most.
+FLOOD = Series(["car_plate"], ["time_us"], slice=f"time_us - pmod(time_us, {SECOND_US})", sparse=True)
 
 # Units report every few seconds at the least, so this span nearly always holds two readings of a moving vehicle.
 _CONTEXT_US = 10 * SECOND_US
@@ -31,12 +33,12 @@ def identified(landed: DataFrame) -> DataFrame:
     return landed.where("car_plate IS NOT NULL AND time_us IS NOT NULL")
 
 
-def dedupe_readings(landed: DataFrame) -> DataFrame:
-    """One row per plate and time: the one with the highest ``seq``, whole.
+def dedupe_readings(landed: DataFrame, version: str = "seq") -> DataFrame:
+    """One row per plate and time: the one with the highest ``version``, whole.
 
     Copies are cut before the shuffle, and a later filter on time still reaches the scan.
     """
-    return newest_per_key(identified(landed), READING_KEY, "seq")
+    return newest_per_key(identified(landed), READING_KEY, version)
 
 
 def sliced_every(readings: DataFrame, width_us: int) -> DataFrame:
@@ -44,7 +46,7 @@ def sliced_every(readings: DataFrame, width_us: int) -> DataFrame:
     return readings.withColumn(TRACK.own_slice, floor_to("time_us", width_us))
 
 
-def dedupe_into_tracks(landed: DataFrame) -> DataFrame:
+def dedupe_into_tracks(landed: DataFrame, version: str = "seq") -> DataFrame:
     """The rows of ``dedupe_readings``, laid out so that kinematics, trips and the like need no further shuffle.
 
     This is the cheaper way through a whole history. A scan of plates and times first looks for minutes in which
@@ -56,13 +58,22 @@ def dedupe_into_tracks(landed: DataFrame) -> DataFrame:
     if is_flood is None:
         landed = sliced_every(landed, MINUTE_US)
     else:
-        floods = sliced_every(dedupe_readings(landed.where(is_flood)), SECOND_US)
+        floods = sliced_every(dedupe_readings(landed.where(is_flood), version), SECOND_US)
         landed = sliced_every(landed.where(~is_flood), MINUTE_US).union(floods)
-    next_us = F.lead("time_us").over(TRACK.in_slice().orderBy("time_us", "seq"))
-    versions = TRACK.cut(TRACK.arrange(landed, "seq")).withColumn("_next_us", next_us)
+    next_us = F.lead("time_us").over(TRACK.in_slice().orderBy("time_us", version))
+    versions = TRACK.cut(TRACK.arrange(landed, version)).withColumn("_next_us", next_us)
     return versions.where("_next_us IS DISTINCT FROM time_us").drop("_slice", "_next_us")
 
 
+def split_busy_plates(rows: DataFrame, census: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary plates, and those of plates that would crowd a task, or None if there are no such plates.
+
+    Plates are counted in ``rows``, or in a ``census`` of much the same rows that is cheaper to scan.
+    """
+    is_busy = hot_key_test(identified(rows if census is None else census), ["car_plate"])
+    return (rows, None) if is_busy is None else (rows.where(~is_busy), rows.where(is_busy))
+
+
 def dedupe_with_versions(landed: DataFrame) -> DataFrame:
     """``dedupe_readings`` plus ``n_versions``, the number of times that the reading was sent."""
     landed = identified(landed)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.traffic import is_speeding
 from kerbline.operators.motion import MOTION_DEPTHS, speed, with_motion
-from kerbline.operators.readings import TRACK
+from kerbline.operators.readings import FLOOD, TRACK
 from kerbline.plans.series import with_previous
 from kerbline.schemas import BOOLEAN, KINEMATICS, LONG, READING, READING_KEY, STRING, schema
 
@@ -37,7 +37,7 @@ def repair_kinematics(stored: DataFrame, readings: DataFrame) -> DataFrame:
 
     A reading changes its own row and at most the next two, so ``stored`` need only hold each reading's own
     row, if any, and the two on either side; repeats do no harm. ``action`` is 'inserted' or 'updated', or
-    'unchanged' where only ``seq`` or ``fined`` moves.
+    'unchanged' where only ``seq`` or ``fined`` moves. Rows are handled a second at a time, so a flood is split.
     """
     old = F.col("old")
 
@@ -50,14 +50,14 @@ def repair_kinematics(stored: DataFrame, readings: DataFrame) -> DataFrame:
         readings.select(*reported, F.lit(False).alias("stored")), allowMissingColumns=True
     )
     # The last version of an instant wins, the stored one if they tie. An arrival that wins follows the stored one.
-    in_order = TRACK.in_slice().orderBy("time_us", "seq", "stored")
+    in_order = FLOOD.in_slice().orderBy("time_us", "seq", "stored")
     replaced = F.when(F.lag("time_us").over(in_order) == F.col("time_us"), F.lag("old").over(in_order))
     merged = (
-        TRACK.cut(TRACK.arrange(versions, "seq", "stored"))
+        FLOOD.cut(FLOOD.arrange(versions, "seq", "stored"))
         .withColumns({"old": F.coalesce(old, replaced), "next_us": F.lead("time_us").over(in_order)})
         .where("next_us IS DISTINCT FROM time_us")
         .withColumn("arrived", ~F.col("stored"))
     )
-    affected = with_previous(merged, TRACK, arrived=2, **_DEPTHS).where("arrived OR prev_arrived OR prev2_arrived")
+    affected = with_previous(merged, FLOOD, arrived=2, **_DEPTHS).where("arrived OR prev_arrived OR prev2_arrived")
     action = F.when(old.isNull(), "inserted").when(differs(_VALUES), "updated").when(differs(_BOOKKEEPING), "unchanged")
     return _derive(affected).withColumn("action", action).where("action IS NOT NULL").select(*REPAIRABLE.names)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from kerbline.functions.clock import MINUTE_US, SECOND_US, micros
 from kerbline.functions.traffic import is_over_speed, is_speeding
 from kerbline.operators.motion import speed
-from kerbline.operators.readings import TRACK, sliced_every
+from kerbline.operators.readings import FLOOD, TRACK, sliced_every, split_busy_plates
 from kerbline.plans import runs
 from kerbline.plans.ranking import top_per_key
-from kerbline.plans.series import trailing_sum, with_lookback, with_previous
+from kerbline.plans.series import trailing_sum, with_lookback, with_previous, with_trailing_sums
+from kerbline.plans.staging import materialize
 from kerbline.rules import BanRule
 
 
@@ -55,10 +56,7 @@ def ban_reach_us(rule: BanRule) -> int:
     return 2 * micros(rule.window_s)
 
 
-def _banned_readings(moving: DataFrame, rule: BanRule) -> DataFrame:
-    """The readings at which the plate is banned, with their ``episodes`` and whether the ban ``begins`` there."""
-    if rule.min_episodes < 2:
-        raise ValueError("replaying bans needs min_episodes of 2 or more; for single episodes use speeding_episodes")
+def _episodes_in_slices(moving: DataFrame, rule: BanRule) -> DataFrame:
     reach_us = ban_reach_us(rule)
     window = TRACK.window("slice_us")
     # The episodes in a window are those that ended in it, and the one that is under way.
@@ -67,25 +65,45 @@ def _banned_readings(moving: DataFrame, rule: BanRule) -> DataFrame:
         with_lookback(moving, "time_us", max(MINUTE_US, reach_us), reach_us, "slice_us")
         .withColumn("ends", is_speeding() & ~F.lead(is_speeding(), 1, False).over(window))
         .withColumn("episodes", ended + is_speeding().cast("int"))
-        .withColumns(
-            {
-                "prev_time_us": F.lag("time_us").over(window),
-                "begins": F.lag("episodes", 1, 0).over(window) < rule.min_episodes,
-            }
-        )
-        .where((F.col("time_us") >= F.col("slice_us")) & (F.col("episodes") >= rule.min_episodes))
+        .withColumns({f"prev_{name}": F.lag(name).over(window) for name in ("time_us", "episodes")})
+        .where("time_us >= slice_us")
     )
 
 
-def ban_periods(moving: DataFrame, rule: BanRule = BanRule()) -> DataFrame:
-    """The ban rule replayed at every reading: from when to when each plate was banned, and its peak count."""
+def _episodes_in_floods(moving: DataFrame, rule: BanRule) -> DataFrame:
+    """The same for plates so busy that a window's readings would crowd a task."""
+    flags = moving.select("car_plate", "time_us", "road_name", "speed", is_speeding().alias("speeding"))
+    paired = materialize(with_previous(flags, FLOOD, time_us=1, speeding=1))
+    ends = F.expr("int(prev_speeding IS TRUE AND NOT speeding)")
+    counted = with_trailing_sums(paired, FLOOD, micros(rule.window_s), 1, dated="prev_time_us", ended=ends)
+    return with_previous(counted.withColumn("episodes", F.expr("ended + int(speeding)")), FLOOD, episodes=1)
+
+
+def _banned_readings(moving: DataFrame, rule: BanRule, census: DataFrame | None = None) -> DataFrame:
+    """The readings at which the plate is banned, with their ``episodes`` and the previous reading's."""
+    if rule.min_episodes < 2:
+        raise ValueError("replaying bans needs min_episodes of 2 or more; for single episodes use speeding_episodes")
+    calm, busy = split_busy_plates(moving, census)
+    counted = sliced_every(_episodes_in_slices(calm, rule), MINUTE_US)
+    if busy is not None:
+        flooded = sliced_every(_episodes_in_floods(busy, rule), SECOND_US)
+        counted = counted.unionByName(flooded, allowMissingColumns=True)
+    return counted.where(F.col("episodes") >= rule.min_episodes)
+
+
+def ban_periods(moving: DataFrame, rule: BanRule = BanRule(), census: DataFrame | None = None) -> DataFrame:
+    """The ban rule replayed at every reading: from when to when each plate was banned, and its peak count.
+
+    For ``census``, see ``split_busy_plates``.
+    """
     period = _unbroken(peak_episodes=runs.greatest("episodes"))
-    return runs.fold_runs(_banned_readings(moving, rule), TRACK, period).drop("follows_us")
+    return runs.fold_runs(_banned_readings(moving, rule, census), TRACK, period).drop("follows_us")
 
 
 def ban_alerts(moving: DataFrame, rule: BanRule = BanRule()) -> DataFrame:
-    """The readings at which a ban begins."""
-    return _banned_readings(moving, rule).where("begins").select("car_plate", "time_us", "road_name", "speed")
+    """The readings at which a ban begins. ``moving`` is read more than once."""
+    beginning = _banned_readings(moving, rule).where(F.col("prev_episodes") < rule.min_episodes)
+    return beginning.select("car_plate", "time_us", "road_name", "speed")
 
 
 def top_speeders_per_road(steps: DataFrame, n: int = 5) -> DataFrame:

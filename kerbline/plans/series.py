@@ -8,8 +8,10 @@ then mend the seams from a few rows per slice. The results equal those of the pl
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -98,35 +100,78 @@ def with_previous(rows: DataFrame, series: Series, **depths: int) -> DataFrame:
     return mended.drop("_slice", "_opens", "_closes")
 
 
+def with_neighbours(rows: DataFrame, series: Series, *columns: str) -> DataFrame:
+    """Add ``prev_x`` and ``next_x`` for each of ``columns``. Only a slice's first and last row look outside it."""
+    shifts = {"prev": F.lag, "next": F.lead}
+
+    def beside(window: WindowSpec) -> dict[str, Column]:
+        return {f"{side}_{column}": shift(column).over(window) for side, shift in shifts.items() for column in columns}
+
+    in_slice = series.in_slice()
+    outside = {side: shift(F.lit(False), 1, True).over(in_slice) for side, shift in shifts.items()}
+    marked = series.cut(rows).withColumns(beside(in_slice) | {f"_{side}": test for side, test in outside.items()})
+    mended = {
+        name: F.when(F.col(f"_{name.partition('_')[0]}"), across).otherwise(F.col(name))
+        for name, across in beside(series.window()).items()
+    }
+    seams = marked.where("_prev OR _next").withColumns(mended)
+    return marked.where("NOT (_prev OR _next)").union(seams).drop("_slice", "_prev", "_next")
+
+
 def with_running_max(rows: DataFrame, series: Series, value: Column, name: str) -> DataFrame:
     """Add ``name``, the greatest non-null ``value`` of the series up to this row. Keys must not be null."""
-    return _with_running(rows, series, value, name, F.max, F.greatest)
+    return _with_running(rows, series, {name: value}, F.max, F.greatest)
 
 
-def with_running_sum(rows: DataFrame, series: Series, value: Column, name: str) -> DataFrame:
-    """Add ``name``, the sum of a non-null ``value`` over the series up to this row. Keys must not be null."""
-    return _with_running(rows, series, value, name, F.sum, lambda carried, own: F.coalesce(carried + own, own))
+def with_running_sums(rows: DataFrame, series: Series, **values: Column) -> DataFrame:
+    """Add the sum of each of the non-null ``values`` over the series up to this row. Keys must not be null."""
+    return _with_running(rows, series, values, F.sum, lambda carried, own: F.coalesce(carried, F.lit(0)) + own)
 
 
 def _with_running(
     rows: DataFrame,
     series: Series,
-    value: Column,
-    name: str,
-    aggregate: Callable[[Column], Column],
+    values: Mapping[str, Column],
+    aggregate: Callable[[Column | str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Aggregate within each slice, starting from what one row per earlier slice adds up to."""
-    sliced, carried = series.cut(rows), F.col("_carried")
+    sliced, carried = series.cut(rows), {name: f"_carried_{name}" for name in values}
     earlier_slices = Window.partitionBy(*series.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
         sliced.groupBy(*series.keys, "_slice")
-        .agg(aggregate(value).alias("_carried"))
-        .withColumn("_carried", aggregate(carried).over(earlier_slices))
+        .agg(*[aggregate(value).alias(carried[name]) for name, value in values.items()])
+        .withColumns({name: aggregate(name).over(earlier_slices) for name in carried.values()})
+    )
+    so_far = series.in_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = [
+        combine(F.col(carried[name]), aggregate(value).over(so_far)).alias(name) for name, value in values.items()
+    ]
+    return sliced.join(openings, [*series.keys, "_slice"]).select(*rows.columns, *totals)
+
+
+def with_trailing_sums(
+    rows: DataFrame, series: Series, oldest: int, newest: int, dated: str | None = None, **values: Column
+) -> DataFrame:
+    """Add the ``trailing_sum`` of each of the non-null ``values``, for frames of any number of slices.
+
+    A value is added to a running sum at the moment when it enters the frames and is taken back when it leaves them,
+    so no task holds a frame. It dates from its row's own time, or from the column ``dated``. ``series`` must be
+    sliced by its order alone. ``rows`` are read several times, so they should be staged.
+    """
+    (time,), steps = series.order, {name: f"_step_{name}" for name in values}
+    moves = F.expr(f"stack(2, {dated or time} + {newest}, 1, {dated or time} + {oldest + 1}, -1) AS (_at, _sign)")
+    signed = [(value * F.col("_sign")).alias(steps[name]) for name, value in values.items()]
+    changes = (
+        rows.where(reduce(or_, [value != 0 for value in values.values()]))
+        .select("*", moves)
+        .select(*series.keys, F.col("_at").alias(time), *signed)
     )
-    own = aggregate(value).over(series.in_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    joined = sliced.join(openings, [*series.keys, "_slice"])
-    return joined.select(*rows.columns, combine(carried, own).alias(name))
+    askers = rows.withColumns({"_asks": F.lit(True), **dict.fromkeys(steps.values(), F.lit(0))})
+    # At one instant the changes come first, since null sorts first.
+    events, in_order = askers.unionByName(changes, allowMissingColumns=True), replace(series, order=(time, "_asks"))
+    summed = with_running_sums(events, in_order, **{name: F.col(step) for name, step in steps.items()})
+    return summed.where("_asks").select(*rows.columns, *values)
 
 
 def with_lookback(rows: DataFrame, time: str, width: int, reach: int, name: str) -> DataFrame:

@@ -65,7 +65,7 @@ def banned_vehicles(spark: SparkSession, data_dir: str, rule: BanRule = BanRule(
 
 def ban_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each vehicle was banned, over all history."""
-    return speeding.ban_periods(kinematics(spark, data_dir))
+    return speeding.ban_periods(kinematics(spark, data_dir), census=inputs.landed(spark, data_dir))
 
 
 def dangerous_driving(spark: SparkSession, data_dir: str, rule: DangerRule = DangerRule()) -> DataFrame:
@@ -88,4 +88,4 @@ def dangerous_vehicles_corrected(spark: SparkSession, data_dir: str) -> DataFram
 
 def risk_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk score and verdict at every reading, so that any past verdict can be looked up."""
-    return danger.risk_scores(kinematics(spark, data_dir))
+    return danger.risk_scores(kinematics(spark, data_dir), census=inputs.landed(spark, data_dir))

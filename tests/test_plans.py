@@ -18,10 +18,12 @@ from kerbline.plans.ranking import number_rows, top_per_key
 from kerbline.plans.series import (
     Series,
     trailing_sum,
+    with_neighbours,
     with_previous,
     with_quantile_slices,
     with_running_max,
-    with_running_sum,
+    with_running_sums,
+    with_trailing_sums,
 )
 from kerbline.plans.skew import hot_key_test
 from kerbline.schemas import DOUBLE, LONG, STRING, schema
@@ -67,12 +69,18 @@ def test_previous_values(rows, sparse):
 def test_running_aggregates(rows):
     bumpy = F.col("t") * F.col("x")
     assert_same(with_running_max(rows, SERIES, bumpy, "y"), rows.withColumn("y", F.max(bumpy).over(SERIES.window())))
-    assert_same(with_running_sum(rows, SERIES, F.col("t"), "y"), rows.withColumn("y", F.sum("t").over(SERIES.window())))
+    assert_same(with_running_sums(rows, SERIES, y=F.col("t")), rows.withColumn("y", F.sum("t").over(SERIES.window())))
 
 
 def test_trailing_sum(rows):
     sliding = F.coalesce(F.sum("x").over(SERIES.window().rangeBetween(-25, -2)), F.lit(0))
     assert_same(rows.withColumn("y", trailing_sum(F.col("x"), SERIES.window(), 25, 2)), rows.withColumn("y", sliding))
+    assert_same(with_trailing_sums(rows, SERIES, 25, 2, y=F.coalesce("x", F.lit(0))), rows.withColumn("y", sliding))
+
+
+def test_neighbours(rows):
+    plain = {"prev_x": F.lag("x").over(SERIES.window()), "next_x": F.lead("x").over(SERIES.window())}
+    assert_same(with_neighbours(rows, SERIES, "x"), rows.withColumns(plain))
 
 
 @pytest.mark.parametrize("min_size", [1, 4])
