@@ -8,20 +8,22 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import micros
+from kerbline.folders import scratch_scope, subfolders
+from kerbline.functions.clock import micros, wall_clock_us
 from kerbline.jobs import refresh
 from kerbline.jobs.history import ReadingHistory
 from kerbline.jobs.roads import RoadTable
-from kerbline.operators.polls import CHARTED, HISTORY_SIZE, RANGES, age_s, history_range, metric_history, overview_chart
+from kerbline.operators.polls import HISTORY_SIZE, RANGES, age_s
 from kerbline.operators.readings import newest_time_us
 from kerbline.operators.reports import report
 from kerbline.queries.catalog import QUERIES
 from kerbline.rules import Rules
 from kerbline.schemas import COUNTS, KEYED_RECORD, LANDED_READING, LISTS, METRIC_POLL
 from kerbline.session import cluster_session, local_session
+from kerbline.sources.changelog import superseded_folders
 from kerbline.sources.messages import read_messages
 from kerbline.sources.results import ResultStore
 from kerbline.sources.road_file import read_road_lines
@@ -30,7 +32,7 @@ from kerbline.streaming import alerts, totals, vehicles
 from kerbline.streaming.ingest import Ingest, Subscriber
 from kerbline.streaming.job import StreamJob
 from kerbline.streaming.metrics import MetricHistory
-from kerbline.streaming.monitor import Monitor
+from kerbline.streaming.monitor import Monitor, WallClockMonitor
 
 Arguments = argparse.Namespace
 
@@ -50,13 +52,16 @@ _FOLLOWERS = {
 }
 
 
-def _wall_clock_us() -> int:
-    return micros(time.time())
+def _messages(spark: SparkSession, args: Arguments) -> DataFrame:
+    return read_messages(spark, args.messages, args.format, streaming=True, max_files=args.max_files)
 
 
 def _follow_messages(job: StreamJob, args: Arguments) -> None:
-    stream = read_messages(job.spark, args.messages, args.format, streaming=True, max_files=args.max_files)
-    job.start(stream, args.every).awaitTermination()
+    job.start(_messages(job.spark, args), args.every).awaitTermination()
+
+
+def _clock_us(args: Arguments) -> int | None:
+    return wall_clock_us() if args.wall_clock else args.as_of_us
 
 
 def _repeat(action: Callable[[], None], every_s: float | None) -> None:
@@ -81,7 +86,11 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 
 def _monitor(spark: SparkSession, args: Arguments) -> None:
     """Stream messages in and keep the ten results under OUT/results current."""
-    _follow_messages(Monitor(spark, args.out, args.rules), args)
+    if _clock_us(args) is None:
+        _follow_messages(Monitor(spark, args.out, args.rules), args)
+    else:
+        job = WallClockMonitor(spark, args.out, args.rules, lambda: _clock_us(args))
+        _repeat(lambda: job.run_pass(_messages(spark, args)), args.every)
 
 
 def _follow(spark: SparkSession, args: Arguments) -> None:
@@ -114,7 +123,7 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
         return refresh.refresh_from_store(records, store, as_of_us, args.rules)
 
     def one_pass() -> None:
-        if not publish(_wall_clock_us() if args.wall_clock else args.as_of_us):
+        if not publish(_clock_us(args)):
             _log.info("no readings yet, so nothing is published")
 
     _repeat(one_pass, args.every)
@@ -125,7 +134,7 @@ def _log_passes(spark: SparkSession, args: Arguments) -> None:
 
     def catch_up() -> None:
         landed = spark.read.schema(LANDED_READING).parquet(args.readings)
-        refresh.record_passes(landed, args.out, _wall_clock_us() - micros(args.grace), args.period)
+        refresh.record_passes(landed, args.out, wall_clock_us() - micros(args.grace), args.period)
 
     _repeat(catch_up, args.every)
 
@@ -143,17 +152,22 @@ def _show(spark: SparkSession, args: Arguments) -> None:
     else:
         store.counts().where(F.col("metric") == args.name).drop("stamp_us").show()
     stamp = store.stamps().where(F.col("result_name") == args.name)
-    age = age_s(F.lit(_wall_clock_us()))
+    age = age_s(F.lit(wall_clock_us()))
     stamp.select(F.timestamp_micros("stamp_us").alias("stamp"), age.alias("age_s")).show(truncate=False)
 
 
 def _chart(spark: SparkSession, args: Arguments) -> None:
-    """Print the overview chart: the published counts over a range of time up to the newest stamp."""
-    published = ResultStore(spark, args.results).count_log().withColumn("site_id", F.lit(0))
-    history = metric_history(published)
-    clocks = published.groupBy("site_id").agg(F.max("stamp_us").alias("clock_us"))
-    shown = overview_chart(history_range(history, clocks, {args.range: RANGES[args.range]}))
-    shown.orderBy("stamp_us").select("stamp_at", *CHARTED).show(HISTORY_SIZE, truncate=False)
+    """Print the overview chart: the published counts over a range of time up to the clock."""
+    shown = refresh.recorded_chart(ResultStore(spark, args.results), args.range, _clock_us(args))
+    shown.orderBy("stamp_us").drop("stamp_us").show(HISTORY_SIZE, truncate=False)
+
+
+def _superseded(spark: SparkSession, args: Arguments) -> None:
+    """Print the folders of a job that earlier runs wrote and nothing reads any more, for a retention task to delete."""
+    for root in (args.out, f"{args.out}/results"):
+        tables = [path for table in subfolders(spark, root) for path in superseded_folders(spark, table)]
+        for path in tables + ResultStore(spark, root).superseded_editions():
+            print(path)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -163,11 +177,12 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     options = {name: value for name, value in given.items() if value is not None}
     if unknown := options.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{args.name} takes no {', '.join(sorted(unknown))}")
-    result = query(spark, args.data, **options)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(args.rows)
+    with scratch_scope():
+        result = query(spark, args.data, **options)
+        if args.save:
+            result.write.parquet(args.save)
+        else:
+            result.show(args.rows)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -203,16 +218,13 @@ def _parser() -> argparse.ArgumentParser:
     following.add_argument("--max-files", type=int, help="files per micro-batch")
     following.add_argument("--roads", help="the folder of the road table, for road-traffic")
 
-    refreshing = job("refresh", _refresh)
-    for publisher in (stream("monitor", _monitor), refreshing):
+    monitoring, refreshing = stream("monitor", _monitor), job("refresh", _refresh)
+    for publisher in (monitoring, refreshing):
         publisher.add_argument("--rules", type=Rules.from_json, default=Rules(), help="other thresholds, as JSON")
     source = refreshing.add_mutually_exclusive_group(required=True)
     source.add_argument("--store", help="the folder of a subscribe job")
     source.add_argument("--history", help="the folder of an ingest job")
     source.add_argument("--dump", help="the keyed store's records as Parquet")
-    clock = refreshing.add_mutually_exclusive_group()
-    clock.add_argument("--as-of-us", type=int, help="the moment of the snapshot; by default the newest reading")
-    clock.add_argument("--wall-clock", action="store_true", help="let vehicles expire while the feed is silent")
 
     passes = job("log-passes", _log_passes)
     passes.add_argument("readings", help="landed readings as Parquet")
@@ -232,6 +244,12 @@ def _parser() -> argparse.ArgumentParser:
     chart = command("chart", _chart)
     chart.add_argument("--results", required=True, help="the folder that the results are published in")
     chart.add_argument("--range", choices=RANGES, default="10s")
+    for timed in (monitoring, refreshing, chart):
+        clock = timed.add_mutually_exclusive_group()
+        clock.add_argument("--as-of-us", type=int, help="a fixed clock; by default it is the newest reading")
+        clock.add_argument("--wall-clock", action="store_true", help="let time go on while the feed is silent")
+
+    command("superseded", _superseded).add_argument("--out", required=True, help="the job's folder")
 
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="NAME")

@@ -75,6 +75,13 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
 
 
+def subfolders(spark: SparkSession, parent: str) -> list[str]:
+    """The paths of the folders in ``parent``."""
+    file_system, children = _resolve(spark, f"{parent}/*")
+    found = file_system.globStatus(children) or []
+    return [f"{parent}/{child.getPath().getName()}" for child in found if child.isDirectory()]
+
+
 def _resolve(spark: SparkSession, path: str):
     resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,10 @@ def micros(seconds: float) -> int:
     return round(seconds * SECOND_US)
 
 
+def wall_clock_us() -> int:
+    return time.time_ns() // 1000
+
+
 def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 

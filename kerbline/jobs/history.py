@@ -1,4 +1,4 @@
-"""The reading history as a table, and its split into a working set and an archive."""
+"""The reading history as a table, its split into a working set and an archive, and its cleaned copy."""
 
 from __future__ import annotations
 
@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import DAY_US, micros, utc_date
+from kerbline.operators.cleaning import judge_readings, with_canonical_names
 from kerbline.operators.readings import dedupe_into_tracks, dedupe_readings, working_set
 from kerbline.plans.joins import merge_rows
-from kerbline.plans.staging import materialize, run_together, write_and_read
+from kerbline.plans.staging import materialize, run_together, staged, write_and_read
 from kerbline.rules import DangerRule
-from kerbline.schemas import DATE, LANDED_READING, LONG, READING, READING_FIELDS, READING_KEY, schema
+from kerbline.schemas import DATE, LANDED_READING, LONG, READING, READING_FIELDS, READING_KEY, STRING, schema
 from kerbline.sources.changelog import ChangeLog
 from kerbline.sources.messages import landed_rows, rejected_messages, rejects_table
+from kerbline.sources.tables import table_path
 
 
 class ReadingHistory:
@@ -89,15 +91,52 @@ def _dated(readings: DataFrame, revision: int = 0) -> DataFrame:
     return readings.withColumns({"revision": F.lit(revision), "reading_date": utc_date("time_us")})
 
 
+class Tiers:
+    """The history under ``root`` as a small ``working`` table and an ``archive`` that is partitioned by UTC date."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.working = ChangeLog(spark, f"{root}/working", schema(LANDED_READING, tier=STRING), READING_KEY)
+        dated = schema(LANDED_READING, reading_date=DATE)
+        self.archive = ChangeLog(spark, f"{root}/archive", dated, READING_KEY, ["seq"], "reading_date")
+
+    def read(self) -> DataFrame:
+        """Every reading once, with its ``tier``. One that was archived and is needed again counts as context."""
+        working = self.working.read()
+        archived = self.archive.read().join(working.select(*READING_KEY), list(READING_KEY), "left_anti")
+        return working.unionByName(archived.drop("reading_date").withColumn("tier", F.lit("archived")))
+
+
 def archive_old_readings(
     readings: DataFrame, root: str, as_of_us: int, keep_s: float = DangerRule.lookback_s
 ) -> DataFrame:
-    """Write the new tables ``working`` and ``archive`` under ``root``, and return both with each row's ``tier``.
+    """Add what is old in ``readings`` to the archive under ``root``, make the rest the working table, and return both.
 
-    The live results, the bans and the danger verdicts can be refreshed from the working table alone.
+    ``readings`` may be the whole history, or the last working table with what has arrived since. The archive is
+    written first, so a run that fails loses nothing. The live results, the bans and the danger verdicts can be
+    refreshed from the working table alone.
     """
-    after_us = as_of_us - micros(keep_s)
-    working = write_and_read(working_set(readings, after_us), f"{root}/working")
-    context = working.where("tier = 'context'")
-    old = readings.where(F.col("time_us") <= after_us).join(context, list(READING_KEY), "left_anti")
-    return working.unionByName(write_and_read(old.withColumn("tier", F.lit("archived")), f"{root}/archive"))
+    tiers, after_us = Tiers(readings.sparkSession, root), as_of_us - micros(keep_s)
+    with staged(working_set(readings, after_us)) as working:
+        context = working.where("tier = 'context'")
+        old = readings.where(F.col("time_us") <= after_us).join(context, list(READING_KEY), "left_anti")
+        tiers.archive.upsert(tiers.archive.next_batch(), _dated(old))
+        tiers.working.replace(tiers.working.next_batch(), working)
+    return tiers.read()
+
+
+def write_clean_readings(landed: DataFrame, roads: DataFrame, out_dir: str) -> DataFrame:
+    """Write three new tables to ``out_dir``, and return every reading with its ``verdict``.
+
+    ``readings`` holds the sound ones in the form of landed rows, so queries can take ``out_dir`` as their data
+    folder. ``quarantine`` holds the others with their verdict, and ``unidentified`` the rows without a time or plate.
+    """
+    named = with_canonical_names(landed)
+    unidentified = named.where("car_plate IS NULL OR time_us IS NULL")
+    with staged(judge_readings(named, roads)) as judged:
+        sound, faulty, _ = run_together(
+            landed.sparkSession,
+            lambda: write_and_read(judged.where("verdict = 'ok'").drop("verdict"), table_path(out_dir, "readings")),
+            lambda: write_and_read(judged.where("verdict <> 'ok'"), table_path(out_dir, "quarantine")),
+            lambda: unidentified.write.parquet(table_path(out_dir, "unidentified")),
+        )
+    return sound.withColumn("verdict", F.lit("ok")).unionByName(faulty)

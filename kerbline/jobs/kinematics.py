@@ -1,8 +1,11 @@
 """Stored kinematics that take in new, late and corrected readings without recomputing the history.
 
-A plate's rows are grouped in blocks of ten minutes. A batch reads back the blocks that it has readings for.
-What it needs of other blocks, however old, is their first two and last two rows, and those are kept in a small
-table of their own. Hours that the batch does not touch are therefore never opened.
+A reading that is newer than all its plate's others needs only the last two of those, which a table of tails holds. A
+batch of such readings opens no stored kinematics at all.
+
+For the others, a plate's rows are grouped in blocks of ten minutes, and a batch reads back the blocks that it has late
+readings for. What it needs of other blocks, however old, is their first two and last two rows. Those are kept in a
+third table, which is brought up to date when a batch needs it.
 """
 
 from __future__ import annotations
@@ -10,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbline.folders import scratch_scope
 from kerbline.functions.clock import HOUR_US, MINUTE_US, floor_to, periods_touched
-from kerbline.operators.readings import dedupe_into_tracks, dedupe_readings, identified
+from kerbline.operators.readings import dedupe_into_tracks, dedupe_readings, latest_readings
 from kerbline.operators.repair import REPAIRABLE, first_kinematics, repair_kinematics
 from kerbline.plans.ranking import top_per_key
-from kerbline.plans.staging import staged
+from kerbline.plans.staging import materialize, materialize_and_observe, run_together
 from kerbline.schemas import INT, LONG, READING, READING_KEY, schema
 from kerbline.sources.changelog import ChangeLog
 
@@ -58,20 +62,17 @@ class KinematicsTable:
     def __init__(self, spark: SparkSession, root: str) -> None:
         columns = schema(REPAIRABLE, block_us=LONG, hour_us=LONG)
         self.rows = ChangeLog(spark, f"{root}/kinematics", columns, READING_KEY, partition_by="hour_us")
+        self._tails = ChangeLog(spark, f"{root}/tails", schema(columns, place=INT), ["car_plate", "place"])
         self._block_ends = ChangeLog(spark, f"{root}/block_ends", schema(columns, place=INT), [*BLOCK, "place"])
 
     def merge(self, batch_id: int, landed: DataFrame) -> DataFrame:
         """Take in landed rows as batch ``batch_id``, and return the rows that this wrote."""
         landed = landed.select(*READING.names, "seq")
-        previous = self.rows.last_batch(before=batch_id)
-        if previous is None:
-            self.rows.append(batch_id, with_block(first_kinematics(dedupe_into_tracks(landed))))
+        if self.rows.last_batch(before=batch_id) is None:
+            self._append(batch_id, first_kinematics(dedupe_into_tracks(landed)))
         elif self.rows.last_batch() != batch_id:
-            self._update_block_ends(previous)
-            with staged(blocks_around(identified(landed))) as touched:
-                ends = self._block_ends.read(matching=touched.select("car_plate")).drop("place")
-                nearby = self.rows.read(batch_id, touched).union(ends)
-                self.rows.append(batch_id, with_block(repair_kinematics(nearby, dedupe_readings(landed))))
+            with scratch_scope():
+                self._repair(batch_id, landed)
         return self.rows.changes(batch_id)
 
     def replaced(self, batch_id: int) -> DataFrame:
@@ -83,7 +84,40 @@ class KinematicsTable:
         """The rows from ``time_us`` on; earlier hours are not opened."""
         return self.rows.read().where((F.col("hour_us") > time_us - HOUR_US) & (F.col("time_us") >= time_us))
 
+    def _append(self, batch_id: int, rows: DataFrame) -> None:
+        # In order of time, the pages of a file that lie outside a scan's bounds are skipped too.
+        self.rows.append(batch_id, with_block(rows).sortWithinPartitions("hour_us", "time_us"))
+
+    def _repair(self, batch_id: int, landed: DataFrame) -> None:
+        spark, previous = self.rows.spark, self.rows.last_batch(before=batch_id)
+        arrived, _ = run_together(
+            spark, lambda: materialize(dedupe_readings(landed)), lambda: self._update_tails(previous)
+        )
+        tails = materialize(self._tails.read(matching=arrived.select("car_plate")))
+        newest = tails.where("place = 1").select("car_plate", F.col("time_us").alias("newest_us"))
+        late = arrived.join(newest, "car_plate").where("time_us <= newest_us")
+        touched, seen = materialize_and_observe(blocks_around(late), first_us=F.min("block_us"))
+        nearby = tails.drop("place")
+        if seen["first_us"] is not None:
+            self._update_block_ends(previous)
+            ends = self._block_ends.read(matching=touched.select("car_plate")).drop("place")
+            nearby = nearby.union(ends).union(self.rows.read(batch_id, touched, bound=f"time_us >= {seen['first_us']}"))
+        self._append(batch_id, repair_kinematics(nearby, arrived))
+
+    def _update_tails(self, batch_id: int) -> None:
+        written = latest_readings(self.rows.changes_between(self._tails.last_batch(), batch_id + 1), 2)
+        former = self._tails.read(batch_id, written.select("car_plate"))
+        in_order = Window.partitionBy("car_plate").orderBy(F.desc("time_us"), F.desc("is_new"))
+        tails = (
+            written.withColumn("is_new", F.lit(True))
+            .union(former.withColumn("is_new", F.lit(False)))
+            .withColumn("later_us", F.lag("time_us").over(in_order))
+            .where("later_us IS DISTINCT FROM time_us")
+            .withColumn("place", F.row_number().over(in_order))
+        )
+        self._tails.append(batch_id, tails.where("place <= 2"))
+
     def _update_block_ends(self, batch_id: int) -> None:
-        written = self.rows.changes(batch_id)
+        written = self.rows.changes_between(self._block_ends.last_batch(), batch_id + 1)
         ends = self._block_ends.read(batch_id, written.select(*BLOCK))
         self._block_ends.append(batch_id, _revised_ends(ends, written))

@@ -13,21 +13,28 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.folders import scratch_scope
 from kerbline.functions.clock import micros
-from kerbline.operators import live
+from kerbline.operators import live, polls
 from kerbline.operators.danger import dangerous_driving, verdict_reach_us
 from kerbline.operators.motion import kinematics
-from kerbline.operators.readings import newest_time_us
+from kerbline.operators.readings import dedupe_into_tracks, newest_time_us
 from kerbline.operators.replay import scheduled_passes
 from kerbline.operators.reports import REPORTS, list_digest
 from kerbline.operators.roads import road_stats_from_totals, road_totals
 from kerbline.operators.speeding import banned_vehicles
 from kerbline.operators.travel import top_vehicles
-from kerbline.plans.staging import run_together, staged
+from kerbline.plans.staging import materialize_and_observe, run_together, staged
 from kerbline.rules import Rules
-from kerbline.schemas import COUNTS, LONG, schema
+from kerbline.schemas import COUNTS, LONG, READING, schema
 from kerbline.sources.changelog import ChangeLog
-from kerbline.sources.keyed_store import REJECTED_RECORD, rejected_records, stored_readings, typed_records
+from kerbline.sources.keyed_store import (
+    REJECTED_RECORD,
+    parse_keyed_records,
+    rejected_records,
+    stored_readings,
+    typed_records,
+)
 from kerbline.sources.results import Entry, ResultStore
 
 # The column that stands for an entry of each list in the digest.
@@ -53,11 +60,11 @@ def reach_us(rules: Rules) -> int:
 
 
 def historical_lists(
-    recent: DataFrame, as_of_us: int, rules: Rules, *, visits: DataFrame, totals: DataFrame
+    recent: DataFrame, as_of_us: int, rules: Rules, *, ranking: DataFrame, totals: DataFrame
 ) -> dict[str, DataFrame]:
-    """The historical group, from the kinematics within reach, the roads of each plate and the ``road_totals``."""
+    """The historical group, from the kinematics within reach, the ``ranking`` and the ``road_totals``."""
     return {
-        "top_100": top_vehicles(visits),
+        "top_100": ranking,
         "list_banned_cars": banned_vehicles(recent, as_of_us, rules.ban),
         "list_roads": road_stats_from_totals(totals),
         "list_dangerous_cars": dangerous_driving(recent, as_of_us, rules.danger, rules.live_s),
@@ -73,8 +80,10 @@ def _snapshot(readings: DataFrame, as_of_us: int, rules: Rules) -> Iterator[tupl
         yield totals, totals.where("recent.time_us IS NOT NULL").select("recent.*")
 
 
-def publish_snapshot(store: ResultStore, current: DataFrame, rules: Rules, others: Mapping[str, DataFrame]) -> None:
-    """Publish the live group of the vehicles in ``current``, together with ``others``."""
+def publish_snapshot(
+    store: ResultStore, current: DataFrame, rules: Rules, others: Mapping[str, DataFrame], stamp_us: int | None = None
+) -> None:
+    """Publish the live group of ``current`` with ``others``, by default stamped by the newest live vehicle."""
 
     def write_live_group() -> tuple[Row, list[Entry]]:
         with staged(live.with_collision_risk(current, rules.collision)) as flagged:
@@ -83,7 +92,8 @@ def publish_snapshot(store: ResultStore, current: DataFrame, rules: Rules, other
             )
 
     (figures, lists), other_lists = run_together(store.spark, write_live_group, lambda: store.write_lists(others))
-    store.commit([*[Entry(name, figures[name]) for name in COUNTS], *lists, *other_lists], figures.stamp_us)
+    counts = [Entry(name, figures[name]) for name in COUNTS]
+    store.commit([*counts, *lists, *other_lists], figures.stamp_us if stamp_us is None else stamp_us)
 
 
 def refresh_live(landed: DataFrame, store: ResultStore, as_of_us: int, rules: Rules = Rules()) -> None:
@@ -95,7 +105,8 @@ def refresh_historical(readings: DataFrame, store: ResultStore, as_of_us: int, r
     """Publish the historical group. Without readings the lists are empty."""
     with _snapshot(readings, as_of_us, rules) as (totals, recent):
         stamp_us = newest_time_us(recent.where(live.is_live(as_of_us, rules.live_s)))
-        store.publish(historical_lists(recent, as_of_us, rules, visits=totals, totals=totals), {}, stamp_us)
+        lists = historical_lists(recent, as_of_us, rules, ranking=top_vehicles(totals), totals=totals)
+        store.publish(lists, {}, stamp_us)
 
 
 def refresh_all(readings: DataFrame, store: ResultStore, as_of_us: int, rules: Rules = Rules()) -> bool:
@@ -103,8 +114,8 @@ def refresh_all(readings: DataFrame, store: ResultStore, as_of_us: int, rules: R
     with _snapshot(readings, as_of_us, rules) as (totals, recent):
         if totals.isEmpty():
             return False
-        current = live.current_vehicles(recent, as_of_us, rules.live_s)
-        publish_snapshot(store, current, rules, historical_lists(recent, as_of_us, rules, visits=totals, totals=totals))
+        lists = historical_lists(recent, as_of_us, rules, ranking=top_vehicles(totals), totals=totals)
+        publish_snapshot(store, live.current_vehicles(recent, as_of_us, rules.live_s), rules, lists)
     return True
 
 
@@ -114,19 +125,28 @@ def digest(store: ResultStore) -> DataFrame:
     return list_digest(store.lists(), _FIGURES).union(counts)
 
 
+def recorded_chart(store: ResultStore, range_name: str, clock_us: int | None = None) -> DataFrame:
+    """The published counts over one of the chart's ranges, which ends at ``clock_us`` or else at the newest stamp."""
+    published = store.count_log().withColumn("site_id", F.lit(0))
+    end_us = F.max("stamp_us") if clock_us is None else F.lit(clock_us)
+    clocks = published.groupBy("site_id").agg(end_us.alias("clock_us"))
+    shown = polls.history_range(polls.metric_history(published), clocks, {range_name: polls.RANGES[range_name]})
+    return polls.overview_chart(shown).select("stamp_us", "stamp_at", *polls.CHARTED)
+
+
 def quarantine(spark: SparkSession, root: str) -> ChangeLog:
     """The invalid records that the keyed store held when it was last loaded."""
     return ChangeLog(spark, f"{root}/rejected_records", REJECTED_RECORD, ["record_key"])
 
 
-def _quarantine_invalid(records: DataFrame, root: str) -> None:
-    rejects = quarantine(records.sparkSession, root)
-    rejects.replace(rejects.next_batch(), rejected_records(records))
+def _quarantine_invalid(rejected: DataFrame, root: str) -> None:
+    rejects = quarantine(rejected.sparkSession, root)
+    rejects.replace(rejects.next_batch(), rejected)
 
 
 def load_store(records: DataFrame, root: str) -> DataFrame:
     """The typed readings of the whole keyed store. Invalid records go to the quarantine under ``root``."""
-    _quarantine_invalid(records, root)
+    _quarantine_invalid(rejected_records(records), root)
     return stored_readings(typed_records(records))
 
 
@@ -134,13 +154,21 @@ def refresh_from_store(
     records: DataFrame, store: ResultStore, as_of_us: int | None = None, rules: Rules = Rules()
 ) -> bool:
     """One full pass from the keyed store's records, by default as of the newest. Invalid ones are quarantined."""
-    typed = typed_records(records)
-    _, newest_us = run_together(
-        store.spark, lambda: _quarantine_invalid(records, store.root), lambda: newest_time_us(typed)
-    )
-    if newest_us is None:
-        return False
-    return refresh_all(stored_readings(typed), store, newest_us if as_of_us is None else as_of_us, rules)
+    # Parsing costs more than staging its result. Only a rejected record still needs its raw value.
+    verdicts = parse_keyed_records(records).withColumn("record_value", F.when(~F.col("valid"), F.col("record_value")))
+    with scratch_scope():
+        parsed, seen = materialize_and_observe(verdicts, newest_us=F.max("time_us"))
+
+        def publish() -> bool:
+            readings = dedupe_into_tracks(parsed.select(*READING.names, "record_key"), version="record_key")
+            return refresh_all(readings, store, seen["newest_us"] if as_of_us is None else as_of_us, rules)
+
+        _, published = run_together(
+            store.spark,
+            lambda: _quarantine_invalid(parsed.where("NOT valid"), store.root),
+            lambda: seen["newest_us"] is not None and publish(),
+        )
+    return published
 
 
 def record_passes(

@@ -94,23 +94,24 @@ def _latest_as_seen(visible: DataFrame) -> DataFrame:
     )
 
 
-def tailgating_history(readings: DataFrame, rule: CollisionRule = TWO_SECOND_RULE) -> DataFrame:
-    """Who followed whom too closely on which road, for how many seconds, and at what least gap.
-
-    Each second is a snapshot of every plate's last reading within it.
-    """
+def second_snapshots(readings: DataFrame) -> DataFrame:
+    """Every plate's last reading of each second (``second_us``) with its speed, if in a lane short of the exit."""
     # Seconds do not straddle slices, so the last reading of each is found in the shuffle that pairs readings.
     next_us = F.lead("time_us").over(TRACK.in_slice())
     timed = TRACK.cut(readings).withColumn("second_us", floor_to("time_us", SECOND_US))
     marked = timed.withColumn("outdated", holds(next_us < F.col("second_us") + SECOND_US))
-    snapshots = (
+    return (
         with_previous(marked, TRACK, time_us=1, car_length=1)
         .where(~F.col("outdated") & ~at_exit())
         .dropna(subset=["road_name", "car_lane"])
         .select("second_us", "car_plate", *CELL, speed().alias("speed"))
     )
+
+
+def tailgating_history(readings: DataFrame, rule: CollisionRule = TWO_SECOND_RULE) -> DataFrame:
+    """Who followed whom too closely on which road, in how many ``second_snapshots``, and at what least gap."""
     return (
-        close_followers(snapshots, rule, ["second_us"])
+        close_followers(second_snapshots(readings), rule, ["second_us"])
         .groupBy("road_name", "follower_plate", F.col("car_plate").alias("leader_plate"))
         .agg(F.count("*").alias("n_seconds"), F.min("gap").alias("min_gap"))
     )

@@ -9,7 +9,7 @@ from kerbline.jobs.kinematics import KinematicsTable
 from kerbline.jobs.roads import RoadTable
 from kerbline.operators import quality, readings
 from kerbline.queries import inputs
-from kerbline.schemas import KINEMATICS, READING
+from kerbline.schemas import KINEMATICS, READING, READING_FIELDS, READING_KEY
 from kerbline.sources import keyed_store, messages
 from kerbline.sources.tables import read_table
 
@@ -100,6 +100,13 @@ def archive_old_readings(spark: SparkSession, data_dir: str, out_dir: str | None
     return tiers.select("car_plate", "time_us", "seq", "tier")
 
 
+def clean_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a history with one spelling per name and no impossible reports, and give a verdict on every reading."""
+    root = inputs.output(spark, out_dir, "clean")
+    judged = history.write_clean_readings(inputs.landed(spark, data_dir), inputs.roads(spark, data_dir), root)
+    return judged.select(*READING_KEY, "seq", *READING_FIELDS, "verdict")
+
+
 def audit_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incomplete, superseded, misplaced and outdated rows, counted per road."""
     return quality.audit_readings(inputs.landed(spark, data_dir), inputs.roads(spark, data_dir))

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.functions.clock import micros
 from kerbline.jobs import refresh
 from kerbline.operators import live, reports
+from kerbline.operators.readings import dedupe_readings, delay_us, newest_time_us
 from kerbline.queries import inputs
 from kerbline.schemas import CELL
+from kerbline.sources.messages import landed_rows
 from kerbline.sources.results import ResultStore
 from kerbline.sources.tables import read_table, stream_table
-from kerbline.streaming.monitor import Monitor
+from kerbline.streaming.monitor import Monitor, WallClockMonitor
 
 # The historical lists, and the column that stands for an entry of each.
 _HISTORICAL_FIGURES = {
@@ -61,6 +65,23 @@ def monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> D
     return job.drain(stream_table(spark, data_dir, "messages"))
 
 
+def monitor_wall_clock(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, silences_s: Sequence[float] = (5, 30, 60)
+) -> DataFrame:
+    """What the monitor publishes by the wall clock as the feed falls silent: vehicles and bans expire.
+
+    One pass runs after each of ``silences_s``, counted from the newest reading that is not dated after its arrival.
+    """
+    readings = dedupe_readings(landed_rows(read_table(spark, data_dir, "messages")))
+    last_heard_us = newest_time_us(readings.where(delay_us() >= 0))
+    root, passes = inputs.output(spark, out_dir, "monitor"), []
+    for clock_us in [(last_heard_us or 0) + micros(silence_s) for silence_s in silences_s]:
+        job = WallClockMonitor(spark, root, clock=lambda now_us=clock_us: now_us)
+        job.run_pass(stream_table(spark, data_dir, "messages"))
+        passes.append(job.result().select(F.lit(clock_us).cast("long").alias("clock_us"), "*"))
+    return reduce(DataFrame.union, passes).where(F.lit(last_heard_us is not None))
+
+
 def publish_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the collision-risk list as sorted CSV, and read it back with its rows numbered."""
     store, name = _store(spark, out_dir), "list_collisions_risk"

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.operators import estimates, incidents, motion, network, roads, travel
+from kerbline.operators import backtest, estimates, incidents, motion, network, roads, travel
+from kerbline.plans.staging import materialize, run_together
 from kerbline.queries import inputs
 
 
@@ -73,7 +74,19 @@ def crash_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicles_approaching_standstills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vehicles that came up behind a standing one in its lane."""
-    return incidents.approaching_vehicles(inputs.readings(spark, data_dir), _stops(spark, data_dir))
+    readings = inputs.readings(spark, data_dir)
+    return incidents.approaching_vehicles(readings, materialize(incidents.standstills(readings)))
+
+
+def collision_warning_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each road and collision rule: how many warnings came true, how many crashes were foreseen, and how early."""
+    readings = inputs.readings(spark, data_dir)
+    warnings, crashes = run_together(
+        spark,
+        lambda: materialize(backtest.collision_warnings(readings)),
+        lambda: materialize(incidents.crash_events(incidents.standstills(readings))),
+    )
+    return backtest.backtest(warnings, crashes)
 
 
 def standstill_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,6 @@
-WITH seconds AS (
-    SELECT *, floor(time_us / 1e6) AS second FROM $kinematics
-    QUALIFY time_us = max(time_us) OVER (PARTITION BY car_plate, floor(time_us / 1e6))
-), lined_up AS (
+WITH lined_up AS (
     SELECT *, lead(car_plate) OVER lane AS leader_plate, lead(car_length) OVER lane AS leader_cell
-    FROM seconds
-    WHERE speed IS NOT NULL AND road_name IS NOT NULL AND car_lane IS NOT NULL
-      AND car_length IS DISTINCT FROM road_length::BIGINT - 1
+    FROM $second_snapshots
     WINDOW lane AS (PARTITION BY second, road_name, car_lane ORDER BY car_length, car_plate)
 )
 SELECT road_name, car_plate AS follower_plate, leader_plate,

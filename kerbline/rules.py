@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from fractions import Fraction
 
 # A vehicle that has been silent this long is no longer live, and its trip is over.
 LIVE_S = 60
@@ -68,6 +69,22 @@ class Rules:
     ban: BanRule = BanRule()
     danger: DangerRule = DangerRule()
 
+    def reaching_further(self, extra_us: int) -> Rules:
+        """These rules with every period that ends at the clock begun ``extra_us`` earlier, or later if negative.
+
+        Applied at a moment that much after a clock, they start their periods where that clock does.
+        """
+
+        def longer(seconds: float) -> Fraction:
+            return Fraction(seconds) + Fraction(extra_us, 1_000_000)
+
+        return replace(
+            self,
+            live_s=longer(self.live_s),
+            ban=replace(self.ban, window_s=longer(self.ban.window_s)),
+            danger=replace(self.danger, lookback_s=longer(self.danger.lookback_s)),
+        )
+
     @classmethod
     def from_json(cls, text: str) -> Rules:
         """Rules that differ from the defaults as ``text`` says, for example ``{"ban": {"window_s": 60}}``."""

@@ -35,6 +35,32 @@ class _Folder(NamedTuple):
     name: str
 
 
+def _folders(spark: SparkSession, path: str) -> list[_Folder]:
+    names = map(_FOLDER_NAME.fullmatch, finished_folders(spark, path))
+    found = [_Folder(int(name[1]), int(name[2]), name[0]) for name in names if name]
+    return sorted(found, key=lambda folder: (folder.first, -folder.last, folder.name))
+
+
+def _covering(folders: Sequence[_Folder], before: int | None) -> list[_Folder]:
+    """The fewest folders that hold each batch once, oldest first."""
+    current: list[_Folder] = []
+    for folder in folders:
+        if (before is None or folder.last < before) and (not current or folder.first > current[-1].last):
+            current.append(folder)
+    return current
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of the table at ``path`` that neither a new reader nor a repeat of the last batch will open.
+
+    A job removes only what it wrote in the same run, so these are left to the storage's own retention.
+    """
+    folders = _folders(spark, path)
+    last = max((folder.last for folder in folders), default=0)
+    needed = {*_covering(folders, None), *_covering(folders, last)}
+    return [f"{path}/{folder.name}" for folder in folders if folder not in needed and folder.first < last - 1]
+
+
 def empty_table(spark: SparkSession, columns: StructType) -> DataFrame:
     nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in columns)
     return spark.sql(f"SELECT {nulls} LIMIT 0")
@@ -69,30 +95,38 @@ class ChangeLog:
         last = self.last_batch()
         return 0 if last is None else last + 1
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None, exact: bool = True) -> DataFrame:
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None, exact: bool = True, bound: str = "true"
+    ) -> DataFrame:
         """The table, or the table as it stood ``before`` a batch; empty and typed if nothing is written.
 
         ``matching`` narrows it, ahead of any shuffle, to the rows that agree with one of its own, or unless
         ``exact``, to those and a few others. Its columns must follow from the keys. If the partition column is
-        among them, other partitions are not opened.
+        among them, other partitions are not opened. The test ``bound`` goes to the scan, so a key's newest version
+        must pass it if an older one does.
         """
-        folders = self._current_folders(before)
-        if not folders:
-            return empty_table(self.spark, self.columns)
-        rows = self._scan(folders)
-        if matching is not None:
-            rows = self._narrow(rows, matching, exact)
-        if len(folders) > 1:
-            rows = self._newest(rows)
-        return rows.where("NOT _withdrawn").drop("_batch", "_withdrawn")
+        return self._read(self._current_folders(before), matching, exact, bound)
+
+    def not_before(self, batch_id: int, rows: DataFrame, time: str) -> str:
+        """A ``bound`` that skips what is stored with a ``time`` before that of all ``rows``."""
+        if self.last_batch(batch_id) is None:
+            return "true"
+        (earliest,) = rows.agg(F.min(time)).first()
+        return "false" if earliest is None else f"{time} >= {earliest}"
 
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that one of the latest batches inserted or updated."""
-        own = [folder for folder in self._folders() if folder.first == folder.last == batch_id]
+        own = [folder for folder in _folders(self.spark, self.path) if folder.first == folder.last == batch_id]
         if not own:
             raise ValueError(f"{self.path} has no folder for batch {batch_id}")
         return self._scan(own[:1]).where("NOT _withdrawn").drop("_batch", "_withdrawn")
 
+    def changes_between(self, after: int | None, before: int) -> DataFrame:
+        """The rows whose newest version, as of the batch ``before``, was written ``after`` a batch, or at any time."""
+        first = 0 if after is None else after + 1
+        folders = [folder for folder in self._current_folders(before) if folder.last >= first]
+        return self._read(folders, None, True, f"_batch >= {first}")
+
     def append(self, batch_id: int, rows: DataFrame, withdrawn: str = "false", clustered: bool = False) -> None:
         """Write ``rows`` without looking at the table; those that pass the test ``withdrawn`` delete their keys.
 
@@ -109,37 +143,38 @@ class ChangeLog:
         self._write(stored, batch_id, batch_id, clustered)
         self._compact()
 
-    def upsert(self, batch_id: int, rows: DataFrame, clustered: bool = False) -> None:
+    def upsert(self, batch_id: int, rows: DataFrame, clustered: bool = False, bound: str = "true") -> None:
         """Write those of ``rows`` that the table does not hold yet, so that ``changes`` gives only the news."""
         if self.last_batch(batch_id) is not None:
-            stored = self.read(batch_id, rows.select(*self.keys, *self._partitions), exact=False)
+            stored = self.read(batch_id, rows.select(*self.keys, *self._partitions), exact=False, bound=bound)
             rows = join_null_safe(rows, stored, self.columns.names, "left_anti")
         self.append(batch_id, rows, clustered=clustered)
 
-    def replace(self, batch_id: int, rows: DataFrame, scope: DataFrame | None = None) -> None:
-        """Make ``rows`` all that the table holds, or all that matches ``scope``. Keys must not be null."""
+    def replace(self, batch_id: int, rows: DataFrame, scope: DataFrame | None = None, bound: str = "true") -> None:
+        """Make ``rows`` all that the table holds, or all within ``scope`` and ``bound``. Keys must not be null."""
         if self.last_batch(batch_id) is None:
             self.append(batch_id, rows)
             return
         values = [name for name in self.columns.names if name not in self.keys]
-        merged = merge_rows(self.read(batch_id, scope), rows.select(*self.columns.names), self.keys, values)
+        stored = self.read(batch_id, scope, bound=bound)
+        merged = merge_rows(stored, rows.select(*self.columns.names), self.keys, values)
         self.append(batch_id, merged.where("action <> 'unchanged'"), withdrawn="action = 'kept'")
 
+    def _read(self, folders: Sequence[_Folder], matching: DataFrame | None, exact: bool, bound: str) -> DataFrame:
+        if not folders:
+            return empty_table(self.spark, self.columns)
+        rows = self._scan(folders).where(bound)
+        if matching is not None:
+            rows = self._narrow(rows, matching, exact)
+        if len(folders) > 1:
+            rows = self._newest(rows)
+        return rows.where("NOT _withdrawn").drop("_batch", "_withdrawn")
+
     def _stored(self) -> StructType:
         return schema(self.columns, _batch=LONG, _withdrawn=BOOLEAN)
 
-    def _folders(self) -> list[_Folder]:
-        names = map(_FOLDER_NAME.fullmatch, finished_folders(self.spark, self.path))
-        found = [_Folder(int(name[1]), int(name[2]), name[0]) for name in names if name]
-        return sorted(found, key=lambda folder: (folder.first, -folder.last, folder.name))
-
     def _current_folders(self, before: int | None = None) -> list[_Folder]:
-        """The fewest folders that hold each batch once, oldest first."""
-        current: list[_Folder] = []
-        for folder in self._folders():
-            if (before is None or folder.last < before) and (not current or folder.first > current[-1].last):
-                current.append(folder)
-        return current
+        return _covering(_folders(self.spark, self.path), before)
 
     def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         reader = self.spark.read.schema(self._stored()).option("basePath", self.path)
@@ -148,6 +183,8 @@ class ChangeLog:
     def _narrow(self, rows: DataFrame, matching: DataFrame, exact: bool) -> DataFrame:
         for partition in set(self._partitions) & set(matching.columns):
             wanted = [row[0] for row in matching.select(partition).distinct().collect()]
+            if not wanted:
+                return rows.limit(0)
             rows, matching = rows.where(F.col(partition).isin(wanted)), matching.drop(partition)
         if not (exact and fits_broadcast(matching)):
             rows = prefilter(rows, matching, matching.columns)
@@ -168,7 +205,7 @@ class ChangeLog:
         """Merge the newest folders while enough of them are of like size.
 
         Merged folders stay until the next compaction, for the sake of running readers and of a repeated batch.
-        Those written by an earlier run are never removed.
+        Those written by an earlier run are never removed; ``superseded_folders`` lists them.
         """
         folders = self._current_folders()
         in_use = {folder.name for folder in folders}
@@ -197,7 +234,8 @@ class SeenRows(ChangeLog):
 
     def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Record distinct ``rows``, and return those that no earlier batch had."""
-        self.upsert(batch_id, rows.withColumn("hour_us", floor_to(self._time, HOUR_US)))
+        hourly = rows.withColumn("hour_us", floor_to(self._time, HOUR_US))
+        self.upsert(batch_id, hourly, bound=self.not_before(batch_id, rows, self._time))
         return self.changes(batch_id)
 
 

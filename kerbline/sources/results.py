@@ -14,10 +14,10 @@ from functools import partial
 from itertools import starmap
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbline.folders import FreshFolder
+from kerbline.folders import MARK_SUCCESS, FreshFolder, finished_folders
 from kerbline.plans.ranking import number_rows
 from kerbline.plans.staging import run_together
 from kerbline.schemas import COUNTS, LISTS, LONG, STRING, schema
@@ -67,7 +67,7 @@ class ResultStore:
         def write(name: str) -> Entry:
             folder = FreshFolder(self.spark, f"{self.root}/{name}", "edition")
             writer = lists[name].select(*LISTS[name].names).write
-            writer.save(folder.path, self.file_format, **_options(self.file_format))
+            writer.save(folder.path, self.file_format, **_options(self.file_format), **MARK_SUCCESS)
             return Entry(name, folder=folder)
 
         return run_together(self.spark, *[partial(write, name) for name in lists])
@@ -110,6 +110,15 @@ class ResultStore:
         """The named lists as of one moment, each with its ``stamp_us``. One never published is empty and typed."""
         return {name: rows.drop("_file") for name, rows in self._read(names).items()}
 
+    def superseded_editions(self) -> list[str]:
+        """The folders of lists that still exist although several newer editions have been published."""
+        newer = F.row_number().over(Window.partitionBy("metric").orderBy(F.desc("seq")))
+        published = self._metrics.read().dropna(subset="folder")
+        editions = published.groupBy("metric", "folder").agg(F.max("seq").alias("seq"))
+        present = [folder for name in LISTS for folder in finished_folders(self.spark, f"{self.root}/{name}")]
+        aged = editions.withColumn("age", newer).where((F.col("age") > _KEPT_EDITIONS) & F.col("folder").isin(present))
+        return sorted(f"{self.root}/{row.metric}/{row.folder}" for row in aged.collect())
+
     def numbered(self, name: str, order: Sequence[str]) -> DataFrame:
         """A list that was published sorted by ``order``, with each row's place in ``row_no``."""
         return number_rows(self._read([name])[name], "_file", order, "row_no").drop("_file")

@@ -16,7 +16,7 @@ from kerbline.jobs.kinematics import BLOCK, BLOCK_US, KinematicsTable, blocks_ar
 from kerbline.operators import danger, speeding
 from kerbline.operators.incidents import cell_sightings, crash_alerts
 from kerbline.operators.readings import LATE_S
-from kerbline.plans.staging import staged
+from kerbline.plans.staging import materialize, staged
 from kerbline.rules import WEAVING_RULE, BanRule, DangerRule
 from kerbline.schemas import DOUBLE, INT, LONG, READING_KEY, STRING, STRINGS, schema
 from kerbline.sources.changelog import SeenRows
@@ -35,12 +35,15 @@ class Fines(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         judged = self.kinematics.merge(batch_id, batch).where("fined OR action <> 'inserted'")
         self.fines.append(batch_id, judged, withdrawn="NOT fined")
+        # New fines are added to a plate's entry. Its stored ones are counted again only if a reading was rewritten.
+        single = ["car_plate", "1L AS n_fines", "time_us AS last_fine_us"]
         plates = judged.select("car_plate").distinct()
-        entries = (
-            self.fines.read(matching=plates)
-            .groupBy("car_plate")
-            .agg(F.count("*").alias("n_fines"), F.max("time_us").alias("last_fine_us"))
-        )
+        revised = judged.where("action <> 'inserted'").select("car_plate")
+        parts = judged.where("fined").selectExpr(*single).union(self.register.read(batch_id, plates))
+        if not revised.isEmpty():
+            recounted = self.fines.read(matching=revised).selectExpr(*single)
+            parts = parts.join(revised.distinct(), "car_plate", "left_anti").union(recounted)
+        entries = parts.groupBy("car_plate").agg(F.sum("n_fines"), F.max("last_fine_us")).toDF(*parts.columns)
         self.register.replace(batch_id, entries, plates)
 
     def result(self) -> DataFrame:
@@ -68,7 +71,7 @@ class _TrackAlerts(TimelyJob):
             return
         with staged(blocks_around(written, after_us=self.reach_us).select(*BLOCK)) as revised:
             context = blocks_around(revised, self.reach_us, BLOCK_US - 1, time="block_us")
-            found = with_block(self.detect(self.kinematics.rows.read(matching=context)))
+            found = with_block(self.detect(materialize(self.kinematics.rows.read(matching=context))))
             self.alerts.replace(batch_id, found.join(revised, list(BLOCK), "left_semi"), revised)
 
     def result(self) -> DataFrame:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.folders import scratch_scope
+from kerbline.functions.clock import wall_clock_us
 from kerbline.jobs.kinematics import KinematicsTable
-from kerbline.jobs.refresh import digest, historical_lists, publish_snapshot, reach_us
+from kerbline.jobs.refresh import digest, historical_lists, publish_snapshot, reach_us, recorded_chart
 from kerbline.operators.live import current_vehicles
-from kerbline.plans.staging import run_together
+from kerbline.plans.staging import run_together, staged
 from kerbline.rules import Rules
+from kerbline.sources.changelog import empty_table
 from kerbline.sources.messages import landed_rows, rejected_messages, rejects_table
 from kerbline.sources.results import ResultStore
 from kerbline.streaming.job import StreamJob
@@ -18,8 +23,9 @@ from kerbline.streaming.totals import RoadTotals, Visits, advance_stamp
 class Monitor(StreamJob):
     """Keeps the readings with their kinematics, and republishes the ten results after every batch.
 
-    No batch goes over the history again: the ranking and the road statistics come from running totals, and
-    everything else from the last few minutes. The clock is the newest reading, so a replay gives the same results.
+    No batch goes over the history again: the road statistics come from running totals, the ranking from the last one
+    and the plates that moved, and everything else from the last few minutes. The clock is the newest reading, so a
+    replay gives the same results.
     """
 
     def __init__(self, spark: SparkSession, root: str, rules: Rules = Rules()) -> None:
@@ -38,21 +44,52 @@ class Monitor(StreamJob):
             lambda: self.kinematics.merge(batch_id, landed_rows(batch)),
         )
         replaced = self.kinematics.replaced(batch_id)
-        as_of_us, _, _ = run_together(
+        stamp_us, _, _ = run_together(
             self.spark,
             lambda: advance_stamp(self.results, written),
             lambda: self.road_totals.revise(batch_id, written, replaced),
             lambda: self.visits.revise(batch_id, written, replaced),
         )
-        if as_of_us is not None:
-            self._publish(as_of_us)
+        if stamp_us is not None:
+            self._publish(stamp_us, self.rules, written)
 
-    def _publish(self, as_of_us: int) -> None:
-        recent = self.kinematics.since(as_of_us - reach_us(self.rules))
-        visits, totals = self.visits.read(), self.road_totals.read()
-        lists = historical_lists(recent, as_of_us, self.rules, visits=visits, totals=totals)
-        publish_snapshot(self.results, current_vehicles(recent, as_of_us, self.rules.live_s), self.rules, lists)
+    def _publish(self, stamp_us: int, rules: Rules, written: DataFrame) -> None:
+        with staged(self.kinematics.since(stamp_us - reach_us(rules))) as recent:
+            ranking = self.visits.ranking(self.results, written)
+            lists = historical_lists(recent, stamp_us, rules, ranking=ranking, totals=self.road_totals.read())
+            publish_snapshot(self.results, current_vehicles(recent, stamp_us, rules.live_s), rules, lists, stamp_us)
 
     def result(self) -> DataFrame:
         """A digest of the ten results. The whole lists are in ``results``."""
         return digest(self.results)
+
+
+class WallClockMonitor(Monitor):
+    """A monitor that judges by ``clock``, so that vehicles and bans expire on a silent feed.
+
+    A reading dated after the clock counts, but hides nobody. The stamp is still the newest reading's time.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, rules: Rules = Rules(), clock: Callable[[], int] = wall_clock_us
+    ) -> None:
+        super().__init__(spark, root, rules)
+        self.clock = clock
+        self._published = False
+
+    def run_pass(self, stream: DataFrame) -> None:
+        """Take in what has arrived and republish all results, also if that is nothing."""
+        self._published = False
+        self.start(stream).awaitTermination()
+        nothing = empty_table(self.spark, self.kinematics.rows.columns)
+        if not self._published and (stamp_us := advance_stamp(self.results, nothing)) is not None:
+            with scratch_scope():
+                self._publish(stamp_us, self.rules, nothing)
+
+    def chart(self, range_name: str) -> DataFrame:
+        """The recorded counts over one of the chart's ranges, which ends at the clock."""
+        return recorded_chart(self.results, range_name, self.clock())
+
+    def _publish(self, stamp_us: int, rules: Rules, written: DataFrame) -> None:
+        super()._publish(stamp_us, rules.reaching_further(stamp_us - self.clock()), written)
+        self._published = True

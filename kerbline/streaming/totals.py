@@ -5,7 +5,7 @@ When a late or corrected reading rewrites a kinematics row, the row's old contri
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import HOUR_US, floor_to
@@ -13,6 +13,8 @@ from kerbline.jobs.kinematics import KinematicsTable
 from kerbline.operators import roads
 from kerbline.operators.readings import dedupe_readings, identified
 from kerbline.operators.travel import top_vehicles
+from kerbline.plans.staging import materialize
+from kerbline.rules import RANKING_SIZE
 from kerbline.schemas import DOUBLE, LONG, READING_KEY, STRING, schema
 from kerbline.sources.changelog import RunningTotals, SeenRows
 from kerbline.sources.results import ResultStore
@@ -50,6 +52,27 @@ class Visits(RunningTotals):
         counted = F.count("*").alias("n_readings")
         self.add(batch_id, written.groupBy(*self.keys).agg(counted), replaced.groupBy(*self.keys).agg(counted))
 
+    def ranking(self, results: ResultStore, written: DataFrame) -> DataFrame:
+        """The most-travelled vehicles, from those last published in ``results`` and the plates ``written`` since.
+
+        Any other plate ranked below the last of them and has not changed. So all plates are ranked again only if a
+        correction has let that last place fall.
+        """
+
+        def standing(row: Row) -> tuple[int, str]:
+            return -row.n_roads, row.car_plate
+
+        if self.last_batch() == 0:
+            return top_vehicles(self.read())
+        former = results.lists(["top_100"])["top_100"]
+        leaders = former.collect()
+        if len(leaders) == RANKING_SIZE:
+            contenders = former.select("car_plate").union(written.select("car_plate"))
+            ranked = materialize(top_vehicles(self.read(matching=contenders)))
+            if max(map(standing, ranked.collect())) <= max(map(standing, leaders)):
+                return ranked
+        return top_vehicles(self.read())
+
 
 def advance_stamp(results: ResultStore, written: DataFrame) -> int | None:
     """The time of the newest reading so far, from the last publication and the rows that a batch wrote."""
@@ -86,7 +109,8 @@ class TopVehicles(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         hour = floor_to("time_us", HOUR_US).alias("hour_us")
         landed = identified(batch).select(*READING_KEY, "road_name", "seq", hour)
-        stored = self.sightings.read(batch_id, landed.select(*READING_KEY, "hour_us"), exact=False)
+        bound = self.sightings.not_before(batch_id, landed, "time_us")
+        stored = self.sightings.read(batch_id, landed.select(*READING_KEY, "hour_us"), exact=False, bound=bound)
         newer = (
             dedupe_readings(landed)
             .join(stored.select(*READING_KEY, F.col("seq").alias("stored_seq")), list(READING_KEY), "left")
@@ -96,7 +120,8 @@ class TopVehicles(StreamJob):
 
         written = self.sightings.changes(batch_id)
         self.visits.revise(batch_id, written, stored.join(written, list(READING_KEY), "left_semi"))
-        self.results.publish({"top_100": top_vehicles(self.visits.read())}, {}, advance_stamp(self.results, written))
+        ranking = self.visits.ranking(self.results, written)
+        self.results.publish({"top_100": ranking}, {}, advance_stamp(self.results, written))
 
     def result(self) -> DataFrame:
         ranking = self.results.lists(["top_100"])["top_100"]

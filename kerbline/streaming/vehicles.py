@@ -79,7 +79,11 @@ class Sessions(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         unseen = self.times.add(batch_id, identified(batch).select(*READING_KEY).distinct())
         plates = unseen.select("car_plate").distinct()
-        self.sessions.replace(batch_id, extend_sessions(self.sessions.read(batch_id, plates), unseen), plates)
+        # Only a session that ended within a silence of a new time can change, and its end never moves back.
+        reached = unseen.select((F.col("time_us") - micros(LIVE_S)).alias("end_us"))
+        bound = self.sessions.not_before(batch_id, reached, "end_us")
+        extended = extend_sessions(self.sessions.read(batch_id, plates, bound=bound), unseen)
+        self.sessions.replace(batch_id, extended, plates, bound)
 
     def result(self) -> DataFrame:
         sessions = self.sessions.read()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 
 import pytest
 
@@ -102,3 +103,21 @@ def test_compaction_keeps_the_contents_and_removes_only_folders_of_this_run(spar
     assert dict(values(log.read())) == {key: n for key, n in expected.items() if n}
     assert len({path.rsplit("/", 1)[0] for path in log.read().inputFiles()}) == 2
     assert inherited.exists() and len(list(tmp_path.iterdir())) == 6
+
+
+def test_deleting_superseded_folders_bounds_the_storage_of_separate_runs(spark, tmp_path, rows):
+    (tmp_path / "notes").mkdir()
+    for batch in range(40):
+        log = ChangeLog(spark, str(tmp_path), COLUMNS, ["key"])
+        log.append(batch, rows(**{"latest": batch, f"key{batch}": 1}))
+        for path in changelog.superseded_folders(spark, str(tmp_path)):
+            shutil.rmtree(path)
+        assert len(list(tmp_path.iterdir())) <= 2 * changelog.COMPACT_EVERY
+    assert (tmp_path / "notes").exists() and log.read().count() == 41
+    assert values(log.read(before=39).where("n > 1")) == [("latest", 38)] and log.changes(39).count() == 2
+
+
+def test_changes_between_two_batches(log, rows):
+    for batch, written in enumerate([rows(a=0, b=0, c=0), rows(a=1, b=1), rows(a=2), rows(c=3)]):
+        log.append(batch, written)
+    assert values(log.changes_between(0, 3)) == [("a", 2), ("b", 1)]

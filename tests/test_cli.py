@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import shutil
+from collections import Counter
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from kerbline.cli import main
 from kerbline.queries.catalog import QUERIES
 from kerbline.sources.results import ResultStore
-from kerbline.streaming.ingest import Subscriber
-from tests.support import arrived, at, reading, values, write_tables
+from kerbline.streaming.ingest import Ingest, Subscriber
+from kerbline.streaming.monitor import Monitor
+from tests.support import arrived, at, reading, settings, values, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -49,6 +54,45 @@ def test_ingest_and_refresh_by_the_wall_clock(spark, inbox, tmp_path):
     assert values(store.lists()["list_roads"], "road_name", "mean_speed") == [("A1", 40.0)]
 
 
+@pytest.mark.parametrize("command", ["subscribe", "ingest", "monitor"])
+def test_corrections_in_one_text_file_win_however_it_is_split(spark, tmp_path, command):
+    def deliver(name: str, cells: list[int]) -> list[tuple]:
+        lines = [f"{100 + n}.0,A1,007,0,{cell},500,15\n" for n in range(200) for cell in cells]
+        (tmp_path / "inbox" / name).write_text("".join(lines[::2] + lines))
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+            run(command, tmp_path / "inbox", "--format", "text", "--out", root := str(tmp_path / "job"))
+        if command == "subscribe":
+            return values(Subscriber(spark, root).store.read().selectExpr("seq", "int(split(record_value, ' ')[2])"))
+        stored = Ingest(spark, root).result() if command == "ingest" else Monitor(spark, root).kinematics.rows.read()
+        return values(stored, "seq", "car_length")
+
+    (tmp_path / "inbox").mkdir()
+    assert deliver("b.txt", [9, 4]) == [(202 + 2 * n, 4) for n in range(200)]
+    restarted = dict(deliver("a.txt", [1, 2]))
+    assert list(restarted.values()) == [2] * 200
+
+
+def test_monitor_and_chart_by_the_wall_clock(spark, inbox, tmp_path, capsys):
+    run("monitor", inbox, "--format", "text", "--out", tmp_path, "--wall-clock")
+    counts = ResultStore(spark, f"{tmp_path}/results").counts()
+    assert values(counts, "metric_value", "stamp_us") == [(0, 100_900_000)] * 4
+    for clock, n_rows in [(["--wall-clock"], 0), (["--as-of-us", 110_000_000], 1)]:
+        run("chart", "--results", tmp_path / "results", *clock)
+        assert capsys.readouterr().out.count("1970-01-01") == n_rows
+
+
+def test_superseded_names_only_folders_that_no_reader_needs(spark, tmp_path, capsys):
+    for n in range(10):
+        ranking = spark.sql(f"SELECT 'X' AS car_plate, {n}L AS n_roads")
+        ResultStore(spark, str(tmp_path)).publish({"top_100": ranking}, {}, n)
+    run("superseded", "--out", tmp_path)
+    listed = [Path(line) for line in capsys.readouterr().out.split()]
+    assert Counter(path.parent.name for path in listed) == {"metrics": 8, "top_100": 2}
+    for path in listed:
+        shutil.rmtree(path)
+    assert values(ResultStore(spark, str(tmp_path)).lists()["top_100"]) == [("X", 9, 9)]
+
+
 def test_monitor_resumes_with_new_files_and_rules(spark, inbox, tmp_path, capsys):
     run("monitor", inbox, "--format", "text", "--out", tmp_path / "job")
     (inbox / "2.txt").write_text("101.0,B2,008,0,0,500,15\n")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from kerbline.jobs import refresh
-from kerbline.jobs.history import ReadingHistory, archive_old_readings
+from kerbline.jobs.history import ReadingHistory, Tiers, archive_old_readings
 from kerbline.jobs.kinematics import KinematicsTable
 from kerbline.jobs.roads import RoadTable
 from kerbline.operators.motion import kinematics
@@ -90,10 +90,12 @@ def test_a_late_reading_repairs_rows_days_later_without_opening_their_hours(spar
 
 def test_archiving_loses_no_reading_and_changes_no_recent_speed(spark, awkward_dir, tmp_path):
     readings = dedupe_readings(read_table(spark, awkward_dir, "readings"))
-    archive_old_readings(readings, str(tmp_path), at(0), keep_s=500)
-    working, archive = spark.read.parquet(str(tmp_path / "working")), spark.read.parquet(str(tmp_path / "archive"))
-    assert not archive.isEmpty()
-    assert_same(working.unionByName(archive).select(*LANDED_READING.names), readings)
+    archive_old_readings(readings.where(f"time_us < {at(-900)}"), str(tmp_path), at(-900), keep_s=500)
+    everything = archive_old_readings(readings, str(tmp_path), at(0), keep_s=500)
+    assert_same(everything, archive_old_readings(readings, str(tmp_path / "at_once"), at(0), keep_s=500))
+    assert set(values(everything, "tier")) == {"recent", "context", "archived"}
+    assert_same(everything.select(*LANDED_READING.names), readings)
+    working = Tiers(spark, str(tmp_path)).working.read()
     recent = f"time_us > {at(-500)}"
     assert_same(kinematics(working).where(recent), kinematics(readings).where(recent))
 

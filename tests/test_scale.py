@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+import os
+import uuid
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from kerbline.folders import scratch_folder
-from kerbline.operators import danger, live, motion, readings
-from kerbline.plans.staging import materialize, staged
+from kerbline.folders import scratch_folder, scratch_scope
+from kerbline.jobs import refresh
+from kerbline.operators import danger, live, motion, readings, speeding
+from kerbline.operators.repair import REPAIRABLE, repair_kinematics
+from kerbline.plans.staging import materialize, run_together, staged
 from kerbline.queries.catalog import QUERIES
+from kerbline.rules import BanRule
+from kerbline.sources.changelog import empty_table
+from kerbline.sources.messages import WIRE
+from kerbline.sources.results import ResultStore
+from kerbline.sources.tables import read_table
+from kerbline.streaming.alerts import Fines
+from kerbline.streaming.monitor import Monitor
 from tests.support import arrived, assert_same, defined, executed, reading, run_sql, settings, values, write_tables
 
 ROWS = 90_000
@@ -74,6 +85,21 @@ def test_a_burst_within_a_minute_is_spread_over_the_tasks(spark, burst_dir):
     assert largest_partition(spark, QUERIES["kinematics"](spark, burst_dir)) < 9500 / 6
 
 
+def test_rolling_rules_and_repairs_spread_a_burst_too(spark, burst_dir):
+    moving = materialize(QUERIES["kinematics"](spark, burst_dir))
+    assert largest_partition(spark, danger.risk_scores(moving)) < 9500 / 6
+    banned = speeding._banned_readings(moving.withColumn("speed_limit", F.lit(1)), BanRule())
+    assert largest_partition(spark, banned) < 9500 / 6
+    arrivals = readings.dedupe_readings(read_table(spark, burst_dir, "readings"))
+    assert largest_partition(spark, repair_kinematics(empty_table(spark, REPAIRABLE), arrivals)) < 9500 / 6
+
+
+@pytest.mark.parametrize("name", ["risk_score_history", "ban_periods", "stream_ban_alerts", "stream_danger_alerts"])
+def test_rolling_rules_are_the_same_if_every_plate_counts_as_busy(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(readings, "hot_key_test", lambda rows, keys: F.lit(True))
+    assert_same(QUERIES[name](spark, awkward_dir), defined(name, awkward_dir))
+
+
 @pytest.mark.parametrize("name", ["kinematics", "trips", "standstills", "speeding_episodes", "tailgating_history"])
 def test_shorter_slices_change_no_result(spark, burst_dir, name):
     assert_same(QUERIES[name](spark, burst_dir), defined(name, burst_dir))
@@ -81,7 +107,7 @@ def test_shorter_slices_change_no_result(spark, burst_dir, name):
 
 def test_a_jam_in_one_cell_is_spread_over_the_tasks(spark):
     jam = spark.range(ROWS).selectExpr(
-        "reverse(string(id)) AS car_plate", "'A1' AS road_name", "0 AS car_lane", "499 AS car_length", "1D AS speed"
+        "concat('FLEET-', id) AS car_plate", "'A1' AS road_name", "0 AS car_lane", "499 AS car_length", "1D AS speed"
     )
     assert largest_partition(spark, live.with_collision_risk(jam)) < ROWS / 8
 
@@ -107,6 +133,58 @@ def test_how_many_times_over_a_query_shuffles_its_input(spark, sample_dir, name,
     assert rows_shuffled(QUERIES[name](spark, sample_dir)) <= times * n_rows
 
 
+def test_the_metric_history_shuffles_the_polls_twice_at_most(spark, sample_dir):
+    n_polls = run_sql("SELECT seq FROM metric_polls", sample_dir).num_rows
+    assert rows_shuffled(QUERIES["metric_history"](spark, sample_dir)) <= 2 * n_polls
+
+
+def test_a_refresh_shuffles_the_store_once(spark, sample_dir, tmp_path, monkeypatch):
+    shuffled, records = [], read_table(spark, sample_dir, "keyed_records")
+    monkeypatch.setattr(
+        refresh, "refresh_all", lambda rows, *_: shuffled.append(rows_shuffled(motion.kinematics(rows)))
+    )
+    refresh.refresh_from_store(records, ResultStore(spark, str(tmp_path)))
+    assert 0 < sum(shuffled) <= 1.3 * records.count()
+
+
+def rows_read_by(spark, action) -> int:
+    """How many rows the tasks of an ``action`` read from files, by Spark's own record of its stages."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
+@pytest.mark.parametrize("job_class", [Monitor, Fines])
+def test_a_small_batch_reads_no_more_when_the_history_grows_tenfold(spark, tmp_path, job_class):
+    def reports(first_s: int, end_s: int):
+        rows = spark.range(120 * first_s // 10, 120 * end_s // 10, numPartitions=2).selectExpr(
+            "id AS seq",
+            "timestamp_seconds(0) AS received_at",
+            "string(id % 120) AS car_plate",
+            "(id div 120) * 10000000 AS time_us",
+            "concat('A', id % 7) AS road_name",
+            "0 AS car_lane",
+            "int(id div 120 % 2 * 400) AS car_length",
+            "500 AS road_length",
+            "15 AS speed_limit",
+        )
+        sent = rows.select("seq", "received_at", F.lit("message").alias("kind"), WIRE.format().alias("payload"))
+        return sent if job_class is Monitor else rows
+
+    def cost(hours: int) -> int:
+        job, now_s = job_class(spark, str(tmp_path / str(hours))), 100 * 3600
+        job.process(reports(now_s - hours * 3600, now_s), 0)
+        job.process(reports(now_s, now_s + 10), 1)
+        return rows_read_by(spark, lambda: job.process(reports(now_s + 10, now_s + 30), 2))
+
+    assert 0 < cost(10) <= 1.1 * cost(1)
+
+
 @pytest.mark.parametrize(
     "name", ["overview", "dangerous_driving", "crash_events", "load_vehicle_lists", "heavy_reporters"]
 )
@@ -130,6 +208,16 @@ def test_staged_rows_lie_in_the_checkpoint_folder_until_released(spark):
         spark.read.parquet(*files)
 
 
+def test_a_scope_removes_what_a_query_staged_and_nothing_else(spark, awkward_dir):
+    outside, scratch = materialize(spark.range(3)), spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(scratch))
+    with scratch_scope():
+        assert not QUERIES["fastest_routes"](spark, awkward_dir).isEmpty()
+        run_together(spark, lambda: materialize(outside))
+        assert set(os.listdir(scratch)) > before
+    assert set(os.listdir(scratch)) == before and outside.count() == 3
+
+
 def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

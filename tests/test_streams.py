@@ -12,11 +12,12 @@ from pyspark.errors import StreamingQueryException
 
 from kerbline.schemas import METRIC_POLL, TABLES
 from kerbline.sources.changelog import ChangeLog
+from kerbline.sources.messages import read_messages
 from kerbline.sources.tables import read_table, stream_files
 from kerbline.streaming import alerts, ingest, totals, vehicles
 from kerbline.streaming.job import StreamJob, TimelyJob
 from kerbline.streaming.metrics import MetricHistory
-from kerbline.streaming.monitor import Monitor
+from kerbline.streaming.monitor import Monitor, WallClockMonitor
 from tests.support import (
     arrow_table,
     assert_same,
@@ -147,3 +148,33 @@ def test_metric_history_lets_old_polls_go_but_still_places_late_ones(spark, tmp_
     assert values(job.polls.read(), "seq") == [30, 40, 50]
     job.process(polled({25: 4, 35: 4}), 1)
     assert values(job.result(), "seq", "stamp_us") == [(35, 4), (50, 5)]
+
+
+def test_the_ranking_takes_in_a_climber_and_replaces_a_member_that_falls(spark, tmp_path):
+    job = totals.TopVehicles(spark, str(tmp_path))
+    fleet = [f"P{n:03}" for n in range(110)]
+    job.process(landed(spark, [reading(plate, n, road_name=f"A{n}") for plate in fleet for n in range(2)]), 0)
+    job.process(landed(spark, [reading("P109", 5, road_name="B")]), 1)
+    assert values(job.result(), "car_plate") == [*fleet[:99], "P109"]
+    job.process(landed(spark, [reading("P000", 1, road_name="A0", seq=999)]), 2)
+    assert values(job.result(), "car_plate") == [*fleet[1:100], "P109"]
+
+
+def test_by_the_wall_clock_vehicles_expire_and_a_message_from_the_future_hides_nobody(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    stream = read_messages(spark, str(tmp_path / "inbox"), "text", streaming=True)
+
+    def live_at(clock_s: float, *lines: str) -> list[str]:
+        if lines:
+            (tmp_path / "inbox" / f"{clock_s}.txt").write_text("\n".join(lines))
+        job = WallClockMonitor(spark, str(tmp_path / "job"), clock=lambda: round(clock_s * 10**6))
+        job.run_pass(stream)
+        return values(job.results.lists()["list_dangerous_cars"], "car_plate")
+
+    assert live_at(159.999999, "100,A1,X,0,0,500,15") == ["X"]
+    assert live_at(160) == []
+    assert live_at(205, "200,A1,X,0,9,500,15", "9999999999,A1,F,0,0,500,15") == ["F", "X"]
+    counts = Monitor(spark, str(tmp_path / "job")).results.count_log().where("metric = 'n_cars'")
+    assert values(counts, "seq", "metric_value", "stamp_us") == [
+        (0, 1, 10**8), (1, 0, 10**8), (2, 2, 9999999999 * 10**6)
+    ]
