@@ -32,7 +32,8 @@ class BloomFilter:
         Occurrences are counted per bit, as in a counting filter, and only the bits that reach the count are set.
         """
         n_blocks = min(max_blocks, rows.count() * _BITS_PER_KEY // _BLOCK_BITS + 1)
-        bits = rows.select(_block(rows[key], n_blocks).alias("block"), F.explode(F.array(_bits(rows[key]))).alias("bit"))
+        block, bit = _block(rows[key], n_blocks), F.explode(F.array(_bits(rows[key])))
+        bits = rows.select(block.alias("block"), bit.alias("bit"))
         if at_least > 1:
             bits = bits.groupBy("block", "bit").count().where(F.col("count") >= at_least)
         # Bits travel singly. Otherwise every task would send a nearly blank copy of the whole filter.

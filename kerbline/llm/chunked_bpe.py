@@ -58,7 +58,7 @@ class _Chunks:
         self.keys = hash_spans(self.data, self.starts, self.ends)
 
     def cores(self, encoder: Encoder, chosen: np.ndarray, known: Mapping[int, np.ndarray]) -> dict[int, Core]:
-        """The cores of the ``chosen`` chunks that have two whole words. Those whose key is ``known`` are not encoded."""
+        """The cores of the ``chosen`` chunks that have two whole words. ``known`` ones are not encoded again."""
         places = np.flatnonzero(encoder.safe_places(self.data))
         first = np.searchsorted(places, self.starts[chosen] + CONTEXT_BYTES)
         last = np.searchsorted(places, self.ends[chosen] - CONTEXT_BYTES) - 1

@@ -4,8 +4,8 @@ Every vector joins the shards of its few nearest clusters. Each shard builds a r
 adjacency lists are united over its shards. Every vector then searches its shards, and the links are verified in double
 precision. Last, recall is audited against brute force, and the work is redone more thoroughly if it falls short.
 
-Equal vectors are handled once. A shard that a crowd of near copies overfills is dealt to parts, each with a graph of its
-own that the other parts search too. Links are counted where they are found and are never listed.
+Equal vectors are handled once. A shard that a crowd of near copies overfills is dealt to parts, each with a graph of
+its own that the other parts search too. Links are counted where they are found and are never listed.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ _ATTEMPTS = 4
 
 @dataclass(frozen=True)
 class GraphIndex:
-    """A vector is in ``overlap`` shards of about ``shard_size``, picks ``degree`` neighbours and searches with ``beam``.
+    """A vector is in ``overlap`` shards of about ``shard_size``, picks ``degree`` edges and searches with ``beam``.
 
     Clusters are fitted on at most ``sample_size`` vectors, of which ``n_probes`` audit that ``recall`` is reached.
     """
@@ -88,7 +88,8 @@ def nearest_clusters(vectors: np.ndarray, codebooks: list[np.ndarray], overlap:
     for centres in codebooks:
         distances = (residuals**2).sum(axis=2, keepdims=True) - 2 * residuals @ centres.T + (centres**2).sum(axis=1)
         path, centre = np.divmod(np.argsort(distances.reshape(len(vectors), -1), axis=1)[:, :overlap], len(centres))
-        residuals, numbers = residuals[everyone, path] - centres[centre], numbers[everyone, path] * len(centres) + centre
+        residuals = residuals[everyone, path] - centres[centre]
+        numbers = numbers[everyone, path] * len(centres) + centre
     return numbers
 
 
@@ -107,7 +108,9 @@ def _members(vectors: DataFrame, codebooks: dict, index: GraphIndex) -> DataFram
     assigned = stage(vectors.mapInArrow(assign, schema))
     members = assigned.withColumn("shard", F.explode("shards"))
     sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / (1.5 * index.shard_size)).alias("n_parts"))
-    placed = {"part": F.expr("pmod(xxhash64(shard, vec_id), n_parts)"), "earlier": F.expr("filter(shards, s -> s < shard)")}
+    placed = {
+        "part": F.expr("pmod(xxhash64(shard, vec_id), n_parts)"), "earlier": F.expr("filter(shards, s -> s < shard)")
+    }
     staged = stage(join_null_safe(members, sizes, ["shard"], "inner").withColumns(placed).drop("shards"))
     release(assigned)
     return staged
@@ -230,11 +233,12 @@ def find_near_vectors(embeddings: DataFrame, threshold: float = 0.98, index: Gra
     usable = rows.where(
         "label IS NOT NULL AND exists(embedding, x -> x <> 0) AND forall(embedding, x -> abs(x) < double('inf'))"
     )
-    keys = {"space": F.xxhash64("label", F.size("embedding")), "digest": F.xxhash64("embedding"), "check": F.hash("embedding")}
-    keyed = usable.withColumns(keys).drop("label")
-    equal = keyed.groupBy(*keys).agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    classed = stage(join_null_safe(keyed, equal, list(keys), "inner").drop("digest", "check"))
-    distinct = classed.where("vec_id = first_id").distinct().withColumn("dimensions", F.size("embedding"))
+    digest = F.struct(F.xxhash64("embedding"), F.hash("embedding"))
+    keyed = usable.withColumns({"space": F.xxhash64("label", F.size("embedding")), "digest": digest})
+    equal = keyed.groupBy("space", "digest").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    classed = stage(join_null_safe(keyed, equal, ["space", "digest"], "inner").drop("label", "digest"))
+    firsts = classed.where("copies > 1 AND vec_id = first_id").distinct()
+    distinct = classed.where("copies = 1").union(firsts).withColumn("dimensions", F.size("embedding"))
     shards_filled = F.count("*") / index.shard_size
     bits = F.when(shards_filled > 1, F.ceil(F.log2(shards_filled * index.overlap))).otherwise(0)
     vectors = stage(join_null_safe(distinct, distinct.groupBy("space").agg(bits.alias("bits")), ["space"], "inner"))
@@ -242,15 +246,11 @@ def find_near_vectors(embeddings: DataFrame, threshold: float = 0.98, index: Gra
     links, recall = _audited_links(vectors, threshold, index)
     release(vectors)
     components = component_labels(links.selectExpr("vec_id AS src", "least AS dst")).toDF("first_id", "component_id")
-    linked = links.groupBy(F.col("vec_id").alias("first_id")).agg(F.sum("n_links").alias("n_others"))
-    verdicts = (
-        classed.select("vec_id", "first_id", "copies")
-        .join(linked.join(components, "first_id").hint("rebalance"), "first_id", "left")
-        .groupBy("vec_id")
-        .agg(
-            F.expr("max(copies - 1 + coalesce(n_others, 0)) AS n_links"),
-            F.expr("min(coalesce(component_id, first_id)) AS component_id"),
-        )
+    totals = links.groupBy(F.col("vec_id").alias("first_id")).agg(F.sum("n_links").alias("n_others"))
+    linked = join_null_safe(classed, totals.join(components, "first_id"), ["first_id"], "left")
+    verdicts = linked.groupBy("vec_id").agg(
+        F.expr("max(copies - 1 + coalesce(n_others, 0)) AS n_links"),
+        F.expr("min(coalesce(component_id, first_id)) AS component_id"),
     )
     return (
         rows.join(verdicts, "vec_id", "left")

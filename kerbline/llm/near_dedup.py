@@ -112,13 +112,14 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
         for batch in byte_batches(batches, limit=_BATCH_BYTES):
             sets = list(shingle_sets(batch["text"], similarity.shingle_words))
             roots = [_least_products(own, root_factors).view(np.int64) for own in sets]
+            sketches = [_least_products(own.astype(np.uint32), sketch_factors) for own in sets]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_shingles": [len(own) for own in sets],
                     "digest": [xxhash.xxh3_128_digest(own.tobytes()) for own in sets],
                     "roots": pa.array(roots, pa.list_(pa.int64())),
-                    "sketch": [_least_products(s.astype(np.uint32), sketch_factors).astype("u1").tobytes() for s in sets],
+                    "sketch": [tokens.astype(np.uint8).tobytes() for tokens in sketches],
                 }
             )
 
@@ -133,7 +134,9 @@ def _suspects(leaves: DataFrame, similarity: Similarity) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "leaf"):
-            leaf, doc_ids, labels, sizes = (batch[name].to_numpy() for name in ("leaf", "doc_id", "label", "n_shingles"))
+            leaf, doc_ids, labels, sizes = (
+                batch[name].to_numpy() for name in ("leaf", "doc_id", "label", "n_shingles")
+            )
             sketches = flat_bytes(batch["sketch"])[0].reshape(-1, _SKETCH_TOKENS)
             everyone = cluster = active = np.arange(len(batch))
             leaf_ends, step = np.searchsorted(leaf, leaf, side="right"), 1
@@ -148,7 +151,9 @@ def _suspects(leaves: DataFrame, similarity: Similarity) -> DataFrame:
             names = np.zeros(len(batch), np.int64)
             np.add.at(names, cluster, mix(doc_ids).view(np.int64))
             joined = everyone[np.bincount(cluster)[cluster] > 1]
-            yield pa.record_batch({"cluster": names[cluster[joined]], "doc_id": doc_ids[joined], "label": labels[joined]})
+            yield pa.record_batch(
+                {"cluster": names[cluster[joined]], "doc_id": doc_ids[joined], "label": labels[joined]}
+            )
 
     percent, least_agreement = similarity.percent, similarity.least_agreement
     members = leaves.select("leaf", "doc_id", "label", "n_shingles", "sketch")
@@ -204,7 +209,9 @@ def _tiles(members: DataFrame, leaf_size: int) -> DataFrame:
 
 def _child(branch: int) -> Column:
     """The node that a document reaches on a ``branch``, by the tokens that its present node selects for it."""
-    selected = [F.pmod(F.hash("node", F.lit(branch), F.lit(at)), F.lit(_SKETCH_TOKENS)) for at in range(_TOKENS_PER_BRANCH)]
+    selected = [
+        F.pmod(F.hash("node", F.lit(branch), F.lit(at)), F.lit(_SKETCH_TOKENS)) for at in range(_TOKENS_PER_BRANCH)
+    ]
     return F.xxhash64("node", F.lit(branch), *[F.substring("sketch", token + 1, 1) for token in selected])
 
 

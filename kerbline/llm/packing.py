@@ -30,7 +30,7 @@ _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequ
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
-    """Encode each text, append ``end_id``, and cut it only if it exceeds ``capacity``; the first piece is the short one.
+    """Encode each text, append ``end_id``, and cut it if it exceeds ``capacity``; the first piece is the short one.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids before it), ``length`` and ``ids`` (little-endian unsigned
     32-bit integers). An empty text is one piece that holds ``end_id``.

@@ -10,7 +10,15 @@ from __future__ import annotations
 import numpy as np
 import pyarrow.compute as pc
 
-from kerbline.llm.arrays import binary_column, dense_ranks, expand, flat_bytes, offsets_of, rolling_hash, sorted_with_order
+from kerbline.llm.arrays import (
+    binary_column,
+    dense_ranks,
+    expand,
+    flat_bytes,
+    offsets_of,
+    rolling_hash,
+    sorted_with_order,
+)
 
 _TRIGGER_BYTES = 4
 _MEAN_PHRASE_BYTES = 24
@@ -35,7 +43,7 @@ def suffix_ranks(symbols: np.ndarray, offsets: np.ndarray, depth: int) -> np.nda
 
 
 def sort_suffixes(data: np.ndarray, offsets: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
-    """The positions ``suffixes`` of the non-empty strings between ``offsets``, in order of their first ``depth`` bytes."""
+    """The ``suffixes`` of the non-empty strings between ``offsets``, in order of their first ``depth`` bytes."""
     triggers = np.flatnonzero(rolling_hash(data, _TRIGGER_BYTES) < (1 << 32) // _MEAN_PHRASE_BYTES)
     is_start = np.zeros(len(data), bool)
     is_start[triggers[triggers + _TRIGGER_BYTES <= offsets[np.searchsorted(offsets, triggers, side="right")]]] = True

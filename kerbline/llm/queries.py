@@ -72,7 +72,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is under a trigram model, beside a unigram baseline. A fifth is held out from learning."""
+    """How likely each document is under a trigram model, beside a unigram baseline. A fifth is held out."""
     docs, held_out = documents(spark, data_dir), in_fold(SCORING_TEST_FOLD)
     model = katz.fit_katz(docs.where(~held_out))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
@@ -143,5 +143,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded and decoded again: its number of tokens and digests of the ids and of the decoded text."""
     encoded = chunked_bpe.encode_documents(documents(spark, data_dir), tokenizer_file(WORD_TOKENIZER), decode=True)
     return encoded.selectExpr(
-        "doc_id", "length(ids) DIV 4 AS n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+        "doc_id",
+        "length(ids) DIV 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )

@@ -5,8 +5,8 @@ suffix array of a whole corpus fits nowhere, so suffixes are sorted in buckets.
 anchor, a half of it chosen by content alone, and equal windows meet in the bucket of their anchor. Consecutive windows
 mostly share an anchor and travel together as one segment.
 
-A bucket with one distinct segment needs no sorting, and its text is never moved. The other buckets are highly repetitive,
-which suits prefix-free parsing. A bucket too large for one task is split by the whole window instead.
+A bucket with one distinct segment needs no sorting, and its text is never moved. The other buckets are highly
+repetitive, which suits prefix-free parsing. A bucket too large for one task is split by the whole window instead.
 """
 
 from __future__ import annotations
@@ -134,7 +134,7 @@ def _repeats_by_sorting(variants: DataFrame, window: int) -> DataFrame:
 
 
 def _repeats_by_window(variants: DataFrame, window: int) -> DataFrame:
-    """All windows of ``variants`` but the single ones. Those are few, and each knows its place, so no join is needed."""
+    """All windows of ``variants`` but the single ones. Each of those knows its place, so no join is needed."""
     windows = variants.selectExpr("*", f"explode(sequence(0, length(bytes) - {window})) AS place")
     single = (
         windows.groupBy("anchor", F.xxhash64(F.substring("bytes", F.col("place") + 1, window)))

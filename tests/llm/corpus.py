@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 Documents = list[tuple[int | None, str | None]]
 
 # Names that the operators use for their own purposes.
-CLASHING = "anchor bitmap block count digest ids kept key label length n_tokens node score shard spans start verdict".split()
+CLASHING = "anchor bitmap block count digest ids kept label length n_tokens node score spans start verdict".split()
 ODD_TEXTS = [
     None,
     "",

@@ -51,7 +51,9 @@ def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
     rows = [(1, [1.0, 0.0], 0), (2, at_angle(0.98001), 0), (3, [3e38, 0.0], 0), (4, [1.0, 0.0, 0.0], 0)]
     rows += [(5, [1.0, 0.0], 1), (6, at_angle(0.97999), 1), (7, [1.0, 0.0], None), (8, [1.0, 0.0], None)]
-    rows += [(9, [0.0, 1.0], 0), (9, [0.0, 1.0], 0), (None, [1.0, 0.0], 0), *[(10 + n, v, 0) for n, v in enumerate(odd)]]
+    rows += [
+        (9, [0.0, 1.0], 0), (9, [0.0, 1.0], 0), (None, [1.0, 0.0], 0), *[(10 + n, v, 0) for n, v in enumerate(odd)]
+    ]
     found = values(find_near_vectors(embeddings(spark, rows)), "vec_id", "n_links", "component_id", "kept")
     alone = [(n, 0, n, True) for n in [*range(4, 9), *range(10, 22)]]
     assert found == sorted([(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), *[(9, 1, 9, True)] * 2, *alone])
@@ -76,6 +78,8 @@ def test_several_codebooks_give_many_clusters_that_near_vectors_share():
     draw = np.random.default_rng(2)
     vectors = unit(draw.normal(size=(3000, 16)))
     codebooks = fit_codebooks(vectors, 10)
-    one, other = (nearest_clusters(v, codebooks, 3) for v in (vectors, unit(vectors + draw.normal(0, 0.02, vectors.shape))))
+    one, other = (
+        nearest_clusters(v, codebooks, 3) for v in (vectors, unit(vectors + draw.normal(0, 0.02, vectors.shape)))
+    )
     assert [len(book) for book in codebooks] == [32, 32] and len(np.unique(one)) > 900
     assert (one[:, :, None] == other[:, None, :]).any(axis=(1, 2)).mean() > 0.95

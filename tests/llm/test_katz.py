@@ -35,7 +35,9 @@ class PlainKatz:
                     self.following[tuple(words[start:at])][words[at]] += 1
         self.shares = []
         for length in range(order):
-            seen = Counter(n for context, after in self.following.items() if len(context) == length for n in after.values())
+            seen = Counter(
+                n for context, after in self.following.items() if len(context) == length for n in after.values()
+            )
             self.shares.append(katz.good_turing([seen[n] for n in range(7)], 1 if length < singleton_order else 2))
         self.listed, self.weight = cache(self.listed), cache(self.weight)
 
@@ -50,12 +52,16 @@ class PlainKatz:
         return (1 - sum(listed.values())) / (1 - sum(self.chance(word, context[1:]) for word in listed if context))
 
     def chance(self, word: bytes, context: tuple) -> float:
-        return self.listed(context).get(word) or self.weight(context) * (self.chance(word, context[1:]) if context else 1)
+        return self.listed(context).get(word) or self.weight(context) * (
+            self.chance(word, context[1:]) if context else 1
+        )
 
     def row(self, text: str) -> tuple:
         words, counts = tokens(text), self.following[()]
         base_total = counts.total() + 0.5 * (len(counts) + 1)
-        chances = [self.chance(words[at], tuple(words[max(0, at - self.order + 1) : at])) for at in range(1, len(words))]
+        chances = [
+            self.chance(words[at], tuple(words[max(0, at - self.order + 1) : at])) for at in range(1, len(words))
+        ]
         base = sum(math.log10((counts[word] + 0.5) / base_total) for word in words[1:])
         return len(chances), sum(word in counts for word in words[1:]), base, sum(map(math.log10, chances))
 

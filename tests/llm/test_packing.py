@@ -62,13 +62,17 @@ def test_sequences_hold_every_document_whole_and_without_gaps(spark):
     rows, capacity = with_odd_rows([prose(n, n) for n in range(90)] + [" a" * 63, " a" * 64, " a" * 127]), 64
     library = Tokenizer.from_file(path := tokenizer_file(BYTE_TOKENIZER))
     placed = packing.place_pieces(packing.cut_pieces(documents(spark, rows), path, capacity, 2), capacity)
-    sequences = {n: np.frombuffer(ids, "<u4") for n, ids in values(packing.assemble_sequences(placed), "sequence_id", "ids")}
+    sequences = {
+        n: np.frombuffer(ids, "<u4") for n, ids in values(packing.assemble_sequences(placed), "sequence_id", "ids")
+    }
 
     expected = []
     for doc_id, text in identified(rows):
         ids = [*library.encode(text).ids, 2]
         ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
-        expected += [(doc_id, n, max(end - capacity, 0), ids[max(end - capacity, 0) : end]) for n, end in enumerate(ends)]
+        expected += [
+            (doc_id, n, max(end - capacity, 0), ids[max(end - capacity, 0) : end]) for n, end in enumerate(ends)
+        ]
     pieces = placed.collect()
     found = [(p.doc_id, p.piece, p.start, sequences[p.sequence_id][p.offset :][: p.length].tolist()) for p in pieces]
     assert sorted(found) == sorted(expected)

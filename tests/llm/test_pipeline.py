@@ -18,7 +18,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir):
     clean = list(fluent.values())[:80]
     first, second, third = (row["text"] for row in clean[:3])
     # The password is made up for the test.
-    texts = [row["text"] for row in clean[:2]] + [f"{third} password=not-a-real-one"] + [row["text"] for row in clean[3:]]
+    texts = [first, second, f"{third} password=not-a-real-one"] + [row["text"] for row in clean[3:]]
     planted = [None, "", "1234 5678", first.replace(" ", "  "), edited(second, 1, 2)]
     rows = [*enumerate(texts + planted), (3, texts[3]), (None, first)]
     docs = documents(spark, rows, lang=[row["lang"] for row in clean] + [None] * 7)
@@ -35,7 +35,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir):
 
 
 def test_an_empty_corpus_runs_through_and_leaves_only_its_result(spark, sample_dir, tmp_path):
-    pq.write_table(pa.Table.from_batches([], pq.read_schema(f"{sample_dir}/documents.parquet")), tmp_path / "documents.parquet")
+    pq.write_table(
+        pa.Table.from_batches([], pq.read_schema(f"{sample_dir}/documents.parquet")), tmp_path / "documents.parquet"
+    )
     scratch = spark.conf.get("spark.checkpoint.dir")
     before = set(os.listdir(scratch))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

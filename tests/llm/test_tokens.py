@@ -84,7 +84,9 @@ def test_reused_chunks_give_the_librarys_ids_and_text(spark, name, chunk_bytes):
 
 def test_most_of_a_shared_passage_is_handed_out_encoded(spark):
     encoder, texts = load_encoder(tokenizer_file(WORD_TOKENIZER)), texts_of(documents(spark, ROWS[:6] + ROWS[-3:-2]))
-    shared = dict(values(chunked_bpe.shared_chunks(texts, share(texts, encoder), 256).selectExpr("doc_id", "shared.ids")))
+    shared = dict(
+        values(chunked_bpe.shared_chunks(texts, share(texts, encoder), 256).selectExpr("doc_id", "shared.ids"))
+    )
     assert set(shared) == {doc_id for doc_id, _ in ROWS[:6]}
     assert all(len(b"".join(ids)) / 2 > 0.6 * encoder.count(pa.array([PASSAGE]))[0] for ids in shared.values())
 
@@ -93,7 +95,8 @@ def test_a_join_widens_across_a_core_that_disagrees():
     encoder, text = load_encoder(tokenizer_file(BYTE_TOKENIZER)), b"the understanding of many different things here"
     # This core was cut inside a token, so its first ids are not those of the whole text.
     torn = chunked_bpe.Core(np.array(encoder.encode_whole(["standing of many"])[0]), 17, 20, 1, 1)
-    assert chunked_bpe.repair_joins(encoder, text, 0, len(text), [torn]).tolist() == encoder.encode_whole([text.decode()])[0]
+    repaired = chunked_bpe.repair_joins(encoder, text, 0, len(text), [torn])
+    assert repaired.tolist() == encoder.encode_whole([text.decode()])[0]
 
 
 def test_encoding_no_documents(spark):
