@@ -112,6 +112,11 @@ class Encoder:
                 self._token_texts = pa.array([self._library.id_to_token(number) for number in range(self.n_ids)])
         self._choose_shortcuts(merger)
 
+    def __setstate__(self, state: dict) -> None:
+        # This is an executor, where Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        vars(self).update(state)
+
     def _choose_shortcuts(self, merger: _LetterMerger | None) -> None:
         """Keep the shortcuts that agree with the library on all short texts over one character of each sort."""
         probes = ["".join(characters) for characters in product("sAé1 \n.'", repeat=4)]

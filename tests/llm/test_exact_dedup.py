@@ -2,11 +2,12 @@ from __future__ import annotations
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from kerbline.llm import exact_dedup
 from kerbline.llm.bloom import BloomFilter
-from kerbline.llm.queries import EXACT_COPIES_SQL
+from kerbline.llm.queries import EXACT_COPIES_SQL, exact_copies
 from tests.llm.corpus import documents, has_python, prose, with_odd_rows
 from tests.support import assert_same, values
 
@@ -26,6 +27,11 @@ def test_copies_are_those_of_the_definition(spark, rows):
     assert not has_python(found) and not has_python(kept)
 
 
+def test_the_query_matches_its_definition_on_the_sample(spark, sample_dir):
+    connection = duckdb.connect().register("documents", pq.read_table(f"{sample_dir}/documents.parquet"))
+    assert_same(exact_copies(spark, sample_dir), pa.table(connection.sql(EXACT_COPIES_SQL)))
+
+
 def test_nearly_all_unique_rows_pass_the_filter_and_no_repeated_one_does(spark):
     rows = spark.range(60_000).selectExpr("IF(id % 3 = 0, -1, IF(id < 600, id div 6, id)) AS key")
     suspects, unique = BloomFilter.of(rows, "key", at_least=2).split(rows, "key")
