@@ -25,6 +25,8 @@ _WINDOW_BYTES = 4096
 # The shortest matches that count. Long ones tell most; shorter ones are added while the lead is below so many bytes.
 _MATCH_BYTES = (6, 5, 4)
 _CLEAR_LEAD_BYTES = 24
+# The compressor finds no match in its last few bytes and gives up on a block that shrinks little. This prevents both.
+_PADDING = b" " + bytes(63)
 _LETTER = regex.compile(r"\p{L}")
 
 
@@ -83,14 +85,16 @@ class _Classifier:
     def classify(self, text: bytes) -> tuple[str, float]:
         if not self._languages or not _LETTER.search(text.decode(errors="replace")):
             return UNDETERMINED, 0.0
-        windows = [text[start : start + _WINDOW_BYTES] for start in range(0, len(text), _WINDOW_BYTES)]
         sizes = [0] * len(self._languages)
         for match_bytes in _MATCH_BYTES:
+            windows = [b" " + text[at : at + _WINDOW_BYTES] + _PADDING for at in range(0, len(text), _WINDOW_BYTES)]
             for at, compressor in enumerate(self._matching(match_bytes)):
                 sizes[at] += sum(len(compressor.compress(window)) for window in windows)
             best, runner_up, *_ = *sorted(sizes), math.inf
             if runner_up - best >= _CLEAR_LEAD_BYTES:
                 break
+            # A text that repeats itself matches mostly itself, so the closer look takes each word once.
+            text = b" ".join(dict.fromkeys(text.split()))
         return self._languages[sizes.index(best)], 1 - best / runner_up
 
 
