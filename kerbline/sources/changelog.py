@@ -26,6 +26,8 @@ from kerbline.schemas import BOOLEAN, LONG, schema
 COMPACT_EVERY = 8
 # A partition is written by at least this many tasks, unless it is small.
 _WRITERS_PER_PARTITION = 8
+# Small pages let a scan with a bound on time skip nearly all that lies outside it.
+_WRITER = {"parquet.page.row.count.limit": "2000", **MARK_SUCCESS}
 _FOLDER_NAME = re.compile(r"batches=(\d+)-(\d+)-\w+")
 
 
@@ -198,7 +200,7 @@ class ChangeLog:
             writer = F.pmod(F.xxhash64(*self.keys), F.lit(_WRITERS_PER_PARTITION))
             rows = rows.withColumn("_writer", writer).hint("rebalance", *self._partitions, "_writer").drop("_writer")
         folder = FreshFolder(self.spark, self.path, f"batches={first:010d}-{last:010d}")
-        rows.write.options(**MARK_SUCCESS).parquet(folder.path, partitionBy=self._partitions or None)
+        rows.write.options(**_WRITER).parquet(folder.path, partitionBy=self._partitions or None)
         self._made.append(folder)
 
     def _compact(self) -> None:

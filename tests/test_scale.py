@@ -182,7 +182,8 @@ def test_a_small_batch_reads_no_more_when_the_history_grows_tenfold(spark, tmp_p
         job.process(reports(now_s, now_s + 10), 1)
         return rows_read_by(spark, lambda: job.process(reports(now_s + 10, now_s + 30), 2))
 
-    assert 0 < cost(10) <= 1.1 * cost(1)
+    # A larger load is written by more tasks, and the scan of each one's file for the hour starts at a whole page.
+    assert 0 < cost(10) <= 1.25 * cost(1)
 
 
 @pytest.mark.parametrize(
