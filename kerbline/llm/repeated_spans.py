@@ -61,31 +61,34 @@ def _segments(texts: DataFrame, window: int) -> DataFrame:
     Periodic text has the same segment many times in a row. That is one row, with its ``copies`` and their ``extent``.
     """
 
+    def cut_stretch(data: np.ndarray, offsets: np.ndarray, doc_ids: pa.Array) -> pa.RecordBatch:
+        anchors = _anchors(data, window)
+        for text_end in offsets[(offsets > 0) & (offsets < len(data))]:
+            anchors[max(0, text_end - window + 1) : text_end] = -1
+        edges = run_edges(anchors)
+        inside = anchors[edges[:-1]] >= 0
+        starts, ends = edges[:-1][inside], edges[1:][inside] + window - 1
+        rows, content = np.searchsorted(offsets, starts, side="right") - 1, hash_spans(data, starts, ends)
+        runs = run_edges(rows, content)
+        starts, rows = starts[runs[:-1]], rows[runs[:-1]]
+        return pa.record_batch(
+            {
+                "doc_id": doc_ids.take(rows),
+                "start": starts - offsets[rows],
+                "length": ends[runs[:-1]] - starts,
+                "extent": ends[runs[1:] - 1] - starts,
+                "copies": np.diff(runs),
+                "anchor": hash_spans(data, anchors[starts], anchors[starts] + window // 2),
+                "content": content[runs[:-1]],
+            }
+        )
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in byte_batches(batches, limit=8 * _BATCH_BYTES):
+        # A run that two stretches share becomes two segments, which changes no verdict.
+        for batch in batches:
             data, offsets = flat_bytes(batch["text"])
-            anchors = np.empty(len(data), np.int32)
             for at in range(0, len(data) - window + 1, _BATCH_BYTES):
-                some = _anchors(data[at : at + _BATCH_BYTES + window - 1], window)
-                anchors[at : at + len(some)] = at + some
-            anchors[offsets[1:, None] - np.arange(1, window)] = -1
-            edges = run_edges(anchors)
-            inside = anchors[edges[:-1]] >= 0
-            starts, ends = edges[:-1][inside], edges[1:][inside] + window - 1
-            rows, content = np.searchsorted(offsets, starts, side="right") - 1, hash_spans(data, starts, ends)
-            runs = run_edges(rows, content)
-            starts, rows = starts[runs[:-1]], rows[runs[:-1]]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(rows),
-                    "start": starts - offsets[rows],
-                    "length": ends[runs[:-1]] - starts,
-                    "extent": ends[runs[1:] - 1] - starts,
-                    "copies": np.diff(runs),
-                    "anchor": hash_spans(data, anchors[starts], anchors[starts] + window // 2),
-                    "content": content[runs[:-1]],
-                }
-            )
+                yield cut_stretch(data[at : at + _BATCH_BYTES + window - 1], offsets - at, batch["doc_id"])
 
     schema = "doc_id long, start long, length long, extent long, copies long, anchor long, content long"
     return texts.where(F.octet_length("text") >= window).mapInArrow(cut, schema)

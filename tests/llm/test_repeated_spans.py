@@ -24,6 +24,7 @@ ROWS = with_odd_rows(
         *[OTHER[:400], f"<{OTHER[:400]}>", OTHER[500:899], f"<{OTHER[500:899]}>", OTHER[1000:1200], OTHER[1200:1400]],
         *[f"[{OTHER[1000:1400]}]", prose(2, 100) + "|" + prose(2, 100), "z" * 400, "y" * 401, "漢字" * 90],
         prose(3, 3000, "ab"),
+        prose(-1, 60_000)[90_000:240_000] + "xy" * 70_000,
     ]
 )
 
