@@ -11,7 +11,7 @@ from kerbline.functions.clock import wall_clock_us
 from kerbline.jobs.kinematics import KinematicsTable
 from kerbline.jobs.refresh import digest, historical_lists, publish_snapshot, reach_us, recorded_chart
 from kerbline.operators.live import current_vehicles
-from kerbline.plans.staging import run_together, staged
+from kerbline.plans.staging import materialize, run_together
 from kerbline.rules import Rules
 from kerbline.sources.changelog import empty_table
 from kerbline.sources.messages import landed_rows, rejected_messages, rejects_table
@@ -54,8 +54,12 @@ class Monitor(StreamJob):
             self._publish(stamp_us, self.rules, written)
 
     def _publish(self, stamp_us: int, rules: Rules, written: DataFrame) -> None:
-        with staged(self.kinematics.since(stamp_us - reach_us(rules))) as recent:
-            ranking = self.visits.ranking(self.results, written)
+        with scratch_scope():
+            recent, ranking = run_together(
+                self.spark,
+                lambda: materialize(self.kinematics.since(stamp_us - reach_us(rules))),
+                lambda: self.visits.ranking(self.results, written),
+            )
             lists = historical_lists(recent, stamp_us, rules, ranking=ranking, totals=self.road_totals.read())
             publish_snapshot(self.results, current_vehicles(recent, stamp_us, rules.live_s), rules, lists, stamp_us)
 
@@ -83,8 +87,7 @@ class WallClockMonitor(Monitor):
         self.start(stream).awaitTermination()
         nothing = empty_table(self.spark, self.kinematics.rows.columns)
         if not self._published and (stamp_us := advance_stamp(self.results, nothing)) is not None:
-            with scratch_scope():
-                self._publish(stamp_us, self.rules, nothing)
+            self._publish(stamp_us, self.rules, nothing)
 
     def chart(self, range_name: str) -> DataFrame:
         """The recorded counts over one of the chart's ranges, which ends at the clock."""
