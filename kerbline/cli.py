@@ -17,7 +17,7 @@ from kerbline.jobs import refresh
 from kerbline.jobs.history import ReadingHistory
 from kerbline.jobs.roads import RoadTable
 from kerbline.operators.polls import HISTORY_SIZE, RANGES, age_s
-from kerbline.operators.readings import newest_time_us
+from kerbline.operators.readings import dedupe_into_tracks, newest_time_us
 from kerbline.operators.reports import report
 from kerbline.queries.catalog import QUERIES
 from kerbline.rules import Rules
@@ -115,7 +115,8 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
         if args.history:
             readings = ReadingHistory(spark, args.history).scan(as_of_us)
             clock_us = newest_time_us(readings) if as_of_us is None else as_of_us
-            return clock_us is not None and refresh.refresh_all(readings, store, clock_us, args.rules)
+            tracks = dedupe_into_tracks(readings)
+            return clock_us is not None and refresh.refresh_all(tracks, store, clock_us, args.rules)
         if args.store:
             records = Subscriber(spark, args.store).result()
         else:
