@@ -12,6 +12,7 @@ import xxhash
 
 # Tasks work on about this much text at a time, which bounds their memory.
 BATCH_BYTES = 6 << 20
+_CACHED_ROWS = 1 << 14
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -84,11 +85,13 @@ def dense_ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 def mix(*columns: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row of some integer ``columns``. The constants are those of SplitMix64."""
     state = np.full(len(columns[0]), 0x9E3779B97F4A7C15, np.uint64)
-    for column in columns:
-        state += column.astype(np.uint64, copy=False)
-        for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
-            state *= np.uint64(factor)
-            state ^= state >> np.uint64(31)
+    for start in range(0, len(state), _CACHED_ROWS):
+        some = state[start : start + _CACHED_ROWS]
+        for column in columns:
+            some += column[start : start + _CACHED_ROWS].astype(np.uint64, copy=False)
+            for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+                some *= np.uint64(factor)
+                some ^= some >> np.uint64(31)
     return state
 
 
@@ -124,19 +127,22 @@ def least_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.nda
     return label
 
 
-def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cut ``texts`` at ASCII white space and lower-case A to Z.
-
-    Returns the 64-bit hashes of the distinct words, each word as an index into them, and the offsets between texts.
-    """
+def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word, cut at ASCII white space with A to Z lower-cased, and the offsets between texts."""
     spaced = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), "", " ", null_handling="replace")
     data, offsets = flat_bytes(spaced)
     solid = (data != 32) & (data - np.uint8(9) > 4)
     edges = np.flatnonzero(np.diff(solid, prepend=False))
     starts, ends = edges[::2], edges[1::2]
-    words = pc.dictionary_encode(binary_column(data[solid], offsets_of(ends - starts)))
-    letters, cuts = flat_bytes(words.dictionary)
-    return hash_spans(letters, cuts[:-1], cuts[1:]), words.indices.to_numpy(), np.searchsorted(starts, offsets)
+    # A word of up to 16 bytes is given by its length and its first and last eight, which are read as numbers.
+    eights = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    lengths = ends - starts
+    hashes = mix(lengths, eights[starts] << (64 - 8 * np.minimum(lengths, 8)).view(np.uint64))
+    longer = np.flatnonzero(lengths > 8)
+    hashes[longer] = mix(hashes[longer], eights[ends[longer] - 8])
+    longest = longer[lengths[longer] > 16]
+    hashes[longest] = hash_spans(data, starts[longest], ends[longest]).view(np.uint64)
+    return hashes, np.searchsorted(starts, offsets)
 
 
 def byte_batches(

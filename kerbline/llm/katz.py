@@ -6,7 +6,8 @@ freed over the mass that the suffix gives to the unlisted words. So the probabil
 (Katz, "Estimation of probabilities from sparse data", 1987).
 
 Tokens are the words of a text with A to Z lower-cased, and then an end mark, which is also the context of a first
-word. All unseen words are one token, which gets the mass freed among the unigrams. Words are told apart by 64-bit hashes.
+word. All unseen words are one token, which gets the mass freed among the unigrams. Words are told apart by 64-bit
+hashes.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import byte_batches, expand, offsets_of, split_words
+from kerbline.llm.arrays import byte_batches, dense_ranks, expand, offsets_of, split_words
 from kerbline.llm.shards import (
     PARCELS,
     Columns,
@@ -108,10 +109,10 @@ def _blocks(docs: DataFrame) -> tuple[DataFrame, Shards]:
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_batches(batches):
-            hashes, words, offsets = split_words(batch["text"])
-            tokens = np.insert(words, offsets[1:], len(hashes))
-            payload = pack([batch["doc_id"].to_numpy(), np.diff(offsets) + 1, tokens, np.append(hashes, _END_HASH)])
-            yield pa.record_batch({"payload": [payload], "n_tokens": [len(tokens)], "n_words": [len(hashes) + 1]})
+            words, offsets = split_words(batch["text"])
+            tokens, hashes, _ = dense_ranks(np.insert(words, offsets[1:], _END_HASH))
+            payload = pack([batch["doc_id"].to_numpy(), np.diff(offsets) + 1, tokens, hashes])
+            yield pa.record_batch({"payload": [payload], "n_tokens": [len(tokens)], "n_words": [len(hashes)]})
 
     blocks = texts_of(docs).mapInArrow(tokenize, "payload binary, n_tokens long, n_words long")
     place = F.monotonically_increasing_id() % (1 << 33)
@@ -133,6 +134,7 @@ def _numbered(blocks: Shards, vocabulary: Shards) -> Shards:
 def _ngrams(order: int, block: Columns) -> Columns:
     """The n-gram that ends at each token. One that would reach back past its text's opening mark starts with 0."""
     _, lengths, tokens = block
+    tokens = tokens.astype(np.int32) if tokens.max() < 1 << 31 else tokens
     words = [np.roll(tokens, back) for back in reversed(range(order))]
     if order > 2:
         words[0][expand(lengths)[1] < order - 2] = 0

@@ -88,8 +88,8 @@ class Similarity:
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
     """The sorted 64-bit hashes of each text's distinct shingles. Too few words for one are a shingle together."""
-    hashes, words, offsets = split_words(texts)
-    padded = np.insert(hashes[words], np.repeat(offsets[1:], shingle_words), 0)
+    words, offsets = split_words(texts)
+    padded = np.insert(words, np.repeat(offsets[1:], shingle_words), 0)
     shingles = mix(*[padded[at : len(padded) - shingle_words + at] for at in range(shingle_words)])
     for row, (start, end) in enumerate(pairwise(offsets.tolist())):
         first = start + row * shingle_words

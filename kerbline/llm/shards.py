@@ -15,13 +15,12 @@ from functools import reduce
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import mix, run_edges
+from kerbline.llm.arrays import dense_ranks, mix, run_edges, sorted_with_order
 from kerbline.llm.tables import stage
 from kerbline.plans.staging import release
 
@@ -39,35 +38,52 @@ class Shards:
     n: int
 
 
-def pack(columns: Sequence[np.ndarray], compressor: zstandard.ZstdCompressor | None = None) -> bytes:
-    """Compress integer columns of any lengths. Bytes of equal weight are coded together, rising values as steps."""
-    stream = (compressor or zstandard.ZstdCompressor(level=1)).compressobj()
-    header, body = [len(columns)], []
+def _pack_parts(columns: Sequence[np.ndarray], parts: Sequence[slice]) -> list[bytes]:
+    """Compress ``parts`` of integer columns. Bytes of equal weight are coded together, rising values as steps."""
+    prepared = []
     for column in columns:
-        column = np.ascontiguousarray(column, "<i8")
-        rising = bool(len(column) and (column[1:] >= column[:-1]).all())
-        values = column[1:] - column[:-1] if rising else column
-        width = (int(values.view("<u8").max(initial=0)).bit_length() + 7) // 8
-        header += [len(column), width, rising, column[0] if rising else 0]
-        for weight in range(width):
-            body.append(stream.compress(values.view(np.uint8)[weight::8].copy()))
-            body.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-    return b"".join([np.array(header, "<i8").tobytes(), *body, stream.flush()])
+        column = np.ascontiguousarray(column, "<i4" if column.dtype == np.int32 else "<i8")
+        rises, falls = (np.count_nonzero(test(column[1:], column[:-1])) for test in (np.greater, np.less))
+        rising = bool(len(column) and 10 * falls <= rises)
+        values = np.diff(column, prepend=column[:1]) if rising else column
+        width = (int(values.view(f"<u{values.itemsize}").max(initial=0)).bit_length() + 7) // 8
+        prepared.append((column, rising, values.view(np.uint8).reshape(-1, values.itemsize)[:, :width].T.copy()))
+    compressor, payloads = zstandard.ZstdCompressor(compression_params=_entropy_coding()), []
+    for part in parts:
+        stream, header, body = compressor.compressobj(), [len(columns)], []
+        for column, rising, planes in prepared:
+            header += [len(column[part]), column.itemsize, len(planes), rising, column[part][0] if rising else 0]
+            for plane in planes:
+                body += [stream.compress(plane[part]), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+        payloads.append(b"".join([np.array(header, "<i8").tobytes(), *body, stream.flush()]))
+    return payloads
+
+
+def _entropy_coding() -> zstandard.ZstdCompressionParameters:
+    """The bytes are skewed but hardly ever repeat, so next to no effort goes into finding matches."""
+    return zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_FAST, hash_log=6, min_match=7, window_log=17)
+
+
+def pack(columns: Sequence[np.ndarray]) -> bytes:
+    """Compress integer columns of any lengths. Those of 32 bits keep their type, and all others get 64."""
+    return _pack_parts(columns, [slice(None)])[0]
 
 
 def unpack(payloads: pa.Array | pa.ChunkedArray) -> Columns:
     """The columns of some results of ``pack``, end to end."""
     decompressor, parcels = zstandard.ZstdDecompressor(), []
     for payload in payloads.to_pylist():
-        header = np.frombuffer(payload, "<i8", 1 + 4 * int.from_bytes(payload[:8], "little"))
+        header = np.frombuffer(payload, "<i8", 1 + 5 * int.from_bytes(payload[:8], "little"))
         planes = np.frombuffer(decompressor.decompressobj().decompress(payload[header.nbytes :]), np.uint8)
         parcels.append([])
-        for length, width, rising, first in header[1:].reshape(-1, 4).tolist():
-            column = np.zeros(length, "<i8")
-            column[:rising] = first
+        for length, size, width, rising, first in header[1:].reshape(-1, 5).tolist():
+            column = np.zeros(length, f"<i{size}")
             for weight in range(width):
-                column[rising:].view(np.uint8)[weight::8], planes = planes[: length - rising], planes[length - rising :]
-            parcels[-1].append(column.cumsum() if rising else column)
+                column.view(np.uint8)[weight::size], planes = planes[:length], planes[length:]
+            if rising:
+                column[0] = first
+                column = column.cumsum(dtype=column.dtype)
+            parcels[-1].append(column)
     return [np.concatenate(parts) for parts in zip(*parcels)]
 
 
@@ -78,7 +94,13 @@ def shard_row(shard: int, columns: Sequence[np.ndarray], **facts: object) -> pa.
 
 def find(keys: Columns, among: Columns) -> np.ndarray:
     """The place of each of ``keys`` in the distinct keys ``among``, or -1."""
-    return pd.Index(mix(*among)).get_indexer(mix(*keys))
+    (wanted, asker), (listed, place) = sorted_with_order(mix(*keys)), sorted_with_order(mix(*among))
+    places = np.full(len(wanted), -1, np.int32)
+    if len(listed):
+        nearest = np.searchsorted(listed[:-1], wanted)
+        hits = np.flatnonzero(listed[nearest] == wanted)
+        places[asker[hits]] = place[nearest[hits]]
+    return places
 
 
 def _spans(n_shards: int) -> list[int]:
@@ -97,27 +119,29 @@ def _parcels(records: Columns, span: int) -> pa.Table:
     if (address[1:] < address[:-1]).any():
         order = _stable_order(address)
         address, records = address[order], [column[order] for column in records]
-    edges, compressor = run_edges(address), zstandard.ZstdCompressor(level=1)
-    payloads = [pack([column[start:end] for column in records], compressor) for start, end in pairwise(edges)]
-    return pa.table({"shard": address[edges[:-1]], "payload": pa.array(payloads, pa.binary())})
+    edges = run_edges(address)
+    payloads = _pack_parts(records, [slice(start, end) for start, end in pairwise(edges)])
+    return pa.table({"shard": address[edges[:-1]].astype(np.int64), "payload": pa.array(payloads, pa.binary())})
 
 
 def _relayed(parcels: DataFrame, spans: list[int]) -> DataFrame:
     """Repack ``parcels`` until each is meant for a single shard."""
     if len(spans) == 1:
         return parcels
+
+    def repack(got: pa.Table) -> pa.Table:
+        # In a fixed order, so that a retried task makes the same parcels and sends them the same way.
+        return _parcels(unpack(got.sort_by("payload")["payload"]), spans[1])
+
     # As many relays as shards share the parcels for a span, so each handles about one shard's worth.
     relays = parcels.withColumn("relay", F.pmod(F.hash("payload"), F.lit(spans[0]))).groupBy("shard", "relay")
-    return _relayed(relays.applyInArrow(lambda got: _parcels(unpack(got["payload"]), spans[1]), PARCELS), spans[1:])
+    return _relayed(relays.applyInArrow(repack, PARCELS), spans[1:])
 
 
 def _deal(keys: Columns, n_shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Number the distinct ``keys`` in order of shard. Returns each row's number, and each number's shard and a row."""
-    codes, hashes = pd.factorize(mix(*keys))
-    shards = (hashes % np.uint64(n_shards)).view(np.int64)
-    order, numbers, rows = _stable_order(shards), np.empty(len(hashes), np.int64), np.empty(len(hashes), np.int64)
-    numbers[order], rows[codes] = np.arange(len(hashes)), np.arange(len(codes))
-    return numbers[codes], shards[order], rows[order]
+    numbers, hashes, rows = dense_ranks(mix(*keys))
+    return numbers, ((hashes >> np.uint64(32)).view(np.int64) * n_shards >> 32).astype(np.int32), rows
 
 
 def map_shards(rows: DataFrame, function: Callable[[int, Columns], pa.Table], schema: str) -> DataFrame:
@@ -177,7 +201,7 @@ def _replies(holders: Shards, question: Question) -> DataFrame:
     def ask(holder: int, columns: Columns) -> pa.Table:
         keys = keys_of(columns)
         _, shards, rows = _deal(keys, n_shards)
-        sender = [np.full(len(rows), holder), np.arange(len(rows))]
+        sender = [np.full(len(rows), holder, np.int32), np.arange(len(rows), dtype=np.int32)]
         return _parcels([shards, *sender, *[column[rows] for column in keys]], outward[0])
 
     def reply(asked: pa.Table, stored: pa.Table) -> pa.Table:
