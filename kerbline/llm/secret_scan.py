@@ -21,9 +21,10 @@ BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "random")
 MARKER = "[REDACTED]"
 
-_KEY = "[A-Za-z0-9+/_-]"
+# Spelt out, since Java tests a list of characters by table and ranges one after another.
+_KEY = f"[{ascii_uppercase}{ascii_lowercase}{digits}+/_-]"
 _ASSIGNMENT = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-_MIN_ASSIGNED = 8
+_MIN_ASSIGNED, _MIN_ACCESS = 8, 16
 
 # The encodings that a string can be in, narrowest first, each as the character classes of its alphabet.
 _ENCODINGS = {
@@ -46,13 +47,19 @@ def _matches(docs: DataFrame, min_length: int) -> DataFrame:
     """``doc_id``, ``kind``, ``value``, ``start`` and ``end`` of each kind's leftmost non-overlapping matches."""
     patterns = {
         "assign": _ASSIGNMENT,
-        "access": "AKIA[A-Z0-9]{12,}",
+        "access": f"AKIA[A-Z0-9]{{{_MIN_ACCESS - 4},}}",
         "hex": "[0-9a-f]{32,}",
         "random": f"(?<!{_KEY})(?={_KEY}{{{min_length}}})(?={_KEY}+?[0-9A-Z]){_KEY}+",
     }
-    found = texts_of(docs).withColumns(
-        {kind: F.regexp_extract_all("text", F.lit(pattern), 0) for kind, pattern in patterns.items()}
-    )
+    # Three kinds lie within long runs of key characters, so one pass for those rules them out for nearly all texts.
+    runs = F.array_join(F.regexp_extract_all("text", F.lit(f"{_KEY}{{{min(min_length, _MIN_ACCESS)},}}"), 0), " ")
+    may_match = {kind: F.col("runs").rlike(pattern) for kind, pattern in patterns.items()}
+    may_match["assign"] = F.col("text").contains(":") | F.col("text").contains("=")
+    extracted = {
+        kind: F.when(may_match[kind], F.regexp_extract_all("text", F.lit(pattern), 0))
+        for kind, pattern in patterns.items()
+    }
+    found = texts_of(docs).withColumn("runs", runs).withColumns(extracted)
     per_kind = [
         F.struct(
             F.lit(kind).alias("kind"),
