@@ -60,6 +60,27 @@ class KatzModel:
     unknown_count: float
     unigram_total: float
 
+    def ngrams(self, order: int) -> DataFrame:
+        """One table as plain rows: the ``words`` by number, the ``count``, what is ``kept`` of it, and the weight."""
+        shares = self.discounts[order - 1]
+
+        def spell_out(_: int, table: Columns) -> pa.Table:
+            counts = table[order]
+            spare, weight = table[order + 1 :] or np.zeros((2, len(counts)), np.int64)
+            offsets = np.arange(len(counts) + 1, dtype=np.int32) * order
+            return pa.table(
+                {
+                    "words": pa.ListArray.from_arrays(offsets, np.column_stack(table[:order]).ravel().astype(np.int64)),
+                    "count": counts,
+                    "kept": _discounted(counts, shares),
+                    "spare": spare,
+                    "log10_backoff": weight.astype(np.uint32).view(np.float32),
+                }
+            )
+
+        schema = "words array<long>, count long, kept double, spare long, log10_backoff float"
+        return map_shards(self.tables[order - 1].rows, spell_out, schema)
+
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
         parts = [self.vocabulary, *self.tables]

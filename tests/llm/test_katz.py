@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kerbline.llm import katz, shards
+from kerbline.llm import katz, queries, shards
 from tests.llm.corpus import documents, identified, prose, with_odd_rows
 from tests.support import values
 
@@ -88,6 +88,18 @@ def test_scores_equal_those_of_the_plain_model(spark, monkeypatch, tmp_path, ord
     assert found == [pytest.approx((doc_id, *plain.row(text))) for doc_id, text in sorted(identified(SCORED))]
 
 
+def test_the_stored_weights_normalise_every_context_and_held_out_text_beats_the_baseline(spark, sample_dir):
+    docs, held_out = queries.documents(spark, sample_dir), queries.in_fold(queries.SCORING_TEST_FOLD)
+    model = katz.fit_katz(docs.where(~held_out), order=2)
+    words = model.ngrams(1).selectExpr("words[0] AS word", "*").toPandas().set_index("word")
+    pairs = model.ngrams(2).selectExpr("words[0] AS context", "words[1] AS word", "kept").toPandas()
+    listed = pairs.assign(alone=pairs.word.map(words.kept / model.unigram_total)).groupby("context").sum()
+    totals = listed.kept / (words["count"] + words.spare) + 10 ** words.log10_backoff.astype(float) * (1 - listed.alone)
+    assert np.allclose(totals, 1, rtol=0, atol=1e-6) and len(totals) == model.n_words
+    assert words.kept.sum() + model.unknown_count == pytest.approx(model.unigram_total)
+    assert katz.score_documents(docs.where(held_out), model).selectExpr("avg(int(score > base_score))").first()[0] > 0.9
+
+
 def test_a_model_learned_from_nothing(spark):
     model = katz.fit_katz(documents(spark, []), order=2)
     assert values(katz.score_documents(documents(spark, [(7, "two words")]), model)) == [(7, 3, 0, 0.0, 0.0)]
