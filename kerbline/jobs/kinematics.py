@@ -1,11 +1,11 @@
 """Stored kinematics that take in new, late and corrected readings without recomputing the history.
 
 A reading that is newer than all its plate's others needs only the last two of those, which a table of tails holds. A
-batch of such readings opens no stored kinematics at all.
+batch of such readings opens only what the batch before it wrote.
 
 For the others, a plate's rows are grouped in blocks of ten minutes, and a batch reads back the blocks that it has late
 readings for. What it needs of other blocks, however old, is their first two and last two rows. Those are kept in a
-third table, which is brought up to date when a batch needs it.
+third table. Hours that the batch does not touch are therefore never opened.
 """
 
 from __future__ import annotations
@@ -90,18 +90,21 @@ class KinematicsTable:
 
     def _repair(self, batch_id: int, landed: DataFrame) -> None:
         spark, previous = self.rows.spark, self.rows.last_batch(before=batch_id)
-        arrived, _ = run_together(
-            spark, lambda: materialize(dedupe_readings(landed)), lambda: self._update_tails(previous)
-        )
-        tails = materialize(self._tails.read(matching=arrived.select("car_plate")))
-        newest = tails.where("place = 1").select("car_plate", F.col("time_us").alias("newest_us"))
-        late = arrived.join(newest, "car_plate").where("time_us <= newest_us")
-        touched, seen = materialize_and_observe(blocks_around(late), first_us=F.min("block_us"))
-        nearby = tails.drop("place")
-        if seen["first_us"] is not None:
-            self._update_block_ends(previous)
+
+        def sort_out() -> tuple[DataFrame, DataFrame, DataFrame, int | None]:
+            arrived, _ = run_together(
+                spark, lambda: materialize(dedupe_readings(landed)), lambda: self._update_tails(previous)
+            )
+            tails = materialize(self._tails.read(matching=arrived.select("car_plate")))
+            newest = tails.where("place = 1").select("car_plate", F.col("time_us").alias("newest_us"))
+            late = arrived.join(newest, "car_plate").where("time_us <= newest_us")
+            touched, seen = materialize_and_observe(blocks_around(late), first_us=F.min("block_us"))
+            return arrived, tails.drop("place"), touched, seen["first_us"]
+
+        (arrived, nearby, touched, first_us), _ = run_together(spark, sort_out, lambda: self._update_ends(previous))
+        if first_us is not None:
             ends = self._block_ends.read(matching=touched.select("car_plate")).drop("place")
-            nearby = nearby.union(ends).union(self.rows.read(batch_id, touched, bound=f"time_us >= {seen['first_us']}"))
+            nearby = nearby.union(ends).union(self.rows.read(batch_id, touched, bound=f"time_us >= {first_us}"))
         self._append(batch_id, repair_kinematics(nearby, arrived))
 
     def _update_tails(self, batch_id: int) -> None:
@@ -117,7 +120,8 @@ class KinematicsTable:
         )
         self._tails.append(batch_id, tails.where("place <= 2"))
 
-    def _update_block_ends(self, batch_id: int) -> None:
-        written = self.rows.changes_between(self._block_ends.last_batch(), batch_id + 1)
-        ends = self._block_ends.read(batch_id, written.select(*BLOCK))
-        self._block_ends.append(batch_id, _revised_ends(ends, written))
+    def _update_ends(self, batch_id: int) -> None:
+        written = self.rows.changes(batch_id)
+        bound = self._block_ends.not_before(batch_id, written, "block_us")
+        ends = self._block_ends.read(batch_id, written.select(*BLOCK), bound=bound)
+        self._block_ends.append(batch_id, _revised_ends(ends, written).sortWithinPartitions("block_us"))

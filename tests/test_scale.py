@@ -183,7 +183,8 @@ def test_a_small_batch_reads_no_more_when_the_history_grows_tenfold(spark, tmp_p
         return rows_read_by(spark, lambda: job.process(reports(now_s + 10, now_s + 30), 2))
 
     # A larger load is written by more tasks, and the scan of each one's file for the hour starts at a whole page.
-    assert 0 < cost(10) <= 1.25 * cost(1)
+    short, long = cost(1), cost(10)
+    assert 0 < long <= 1.25 * short
 
 
 @pytest.mark.parametrize(
