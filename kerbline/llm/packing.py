@@ -145,7 +145,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Pieces of equal length are dealt in a fixed pseudo-random order. Other columns are carried along.
     """
-    pieces = stage(pieces.drop("sequence_id", "offset"))
+    pieces = stage(pieces.drop("sequence_id", "offset"), codec="zstd")
     # Full-length pieces may be most of all, so each length is numbered in salted parts.
     salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(4 * fan_out(pieces)))
     salted = pieces.select("length", salt.alias("salt"), F.struct("*").alias("row"))

@@ -59,10 +59,10 @@ def language_dictionaries(docs: DataFrame) -> dict[str, bytes]:
     return language_id.fit_dictionaries(docs.where(~in_fold(LANGUAGE_TEST_FOLD)))
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Where each piece of ``docs`` goes in the training sequences, with a checksum of its ids."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of ``docs`` that go into training sequences, with their ids and a checksum of those."""
     pieces = packing.cut_pieces(docs, tokenizer_file(BYTE_TOKENIZER), SEQUENCE_TOKENS, END_ID)
-    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 1,024 tokens: one row for each piece."""
-    return packing_manifest(documents(spark, data_dir))
+    return packing.place_pieces(training_pieces(documents(spark, data_dir)).drop("ids"), SEQUENCE_TOKENS)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,10 +31,10 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, codec: str = "snappy") -> DataFrame:
     """Write ``rows`` to the shared checkpoint folder, free the shuffle files that led to them, and read them back."""
     with _eager_shuffle_cleanup(rows.sparkSession):
-        return materialize(rows, _WRITER)
+        return materialize(rows, {**_WRITER, "compression": codec})
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -32,6 +32,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir):
     assert values(docs.where("doc_id = 2"), "text")[0].endswith(" password=[REDACTED]")
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, sample_dir)
     assert values(pieces.where("piece = 0"), "doc_id") == values(docs, "doc_id") and docs.count() >= 76
+    assert pieces.where("length(ids) <> 4 * length").isEmpty()
 
 
 def test_an_empty_corpus_runs_through_and_leaves_only_its_result(spark, sample_dir, tmp_path):
