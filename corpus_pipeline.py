@@ -14,7 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.folders import scratch_folder, scratch_scope
-from kerbline.llm import exact_dedup, language_id, near_dedup, queries, secret_scan
+from kerbline.llm import exact_dedup, language_id, near_dedup, packing, queries, secret_scan
 from kerbline.llm.tables import write_table
 from kerbline.session import cluster_session
 
@@ -40,8 +40,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 1,024 tokens. An empty text is one end token."""
-    return queries.packing_manifest(docs)
+    """Place every piece of every document, with its ids, in a sequence of 1,024 tokens. An empty text is one token."""
+    return packing.place_pieces(queries.training_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -69,10 +69,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a corpus.")
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
-    parser.add_argument("out_dir", help="a new folder for the pieces and their places in the sequences")
+    parser.add_argument("out_dir", help="a new folder for the sequences")
     arguments = parser.parse_args()
     with scratch_scope():
-        run(cluster_session(), arguments.data_dir).write.parquet(arguments.out_dir)
+        packing.assemble_sequences(run(cluster_session(), arguments.data_dir)).write.parquet(arguments.out_dir)
 
 
 if __name__ == "__main__":
