@@ -63,9 +63,12 @@ class _WithCode:
 
 @contextmanager
 def _eager_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_EAGER_CLEANUP, "false")
-    spark.conf.set(_EAGER_CLEANUP, "true")
+    # Only the caller that turned it on turns it off, so that stages in several threads leave the session as it was.
+    was_off = spark.conf.get(_EAGER_CLEANUP, "false") == "false"
+    if was_off:
+        spark.conf.set(_EAGER_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_EAGER_CLEANUP, before)
+        if was_off:
+            spark.conf.set(_EAGER_CLEANUP, "false")
