@@ -43,6 +43,7 @@ _SPEED_MEMORY_S = 2
 _LOOKAHEAD = 32
 # A leg with fewer readings is taken for faults of a vehicle that was already there.
 _MIN_LEG_READINGS = 3
+# A vehicle is expected to come from one of so many roads that others most often come from.
 _FEEDERS_PER_ROAD = 32
 
 
