@@ -41,6 +41,8 @@ _NOT_ENCODED = "^(?:[^A-Za-z]*|[^a-z0-9]*|[^A-Z0-9]*)$"
 # P-values are rounded up to eighths of a halving, so that their ranks come from a histogram of bounded size.
 _STEPS_PER_HALVING = 8
 _LEAST_P = 1e-30
+# A substring is found by walking from the start of its string, so a text with many secrets is cut from blocks instead.
+_BLOCK_CHARS = 1024
 
 
 def _matches(docs: DataFrame, min_length: int) -> DataFrame:
@@ -197,21 +199,31 @@ def find_secrets(docs: DataFrame, min_length: int = 20, false_discovery_rate: fl
     )
 
 
+def _stretch(blocks: Column, start: Column, end: Column) -> Column:
+    """The code points from ``start`` up to ``end`` of a text that is held in ``blocks``."""
+    first, last = (F.floor(place / _BLOCK_CHARS).cast("int") for place in (start, end))
+    covering = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+    return F.substr(covering, start % _BLOCK_CHARS + 1, end - start)
+
+
 def redact_secrets(docs: DataFrame, marker: str = MARKER) -> DataFrame:
     """All rows, with each secret, or stretch of overlapping ones, replaced by ``marker``.
 
     Other texts, null ones included, stay as they are. If there is a column ``n_chars``, it follows the new text.
     """
-    name = unused_name(docs, "spans")
-    spans, text = F.col(name), F.col("text")
+    spans_name, blocks_name = unused_name(docs, "spans"), unused_name(docs, "blocks")
+    spans, blocks, text = F.col(spans_name), F.col(blocks_name), F.col("text")
 
     def lead_in(span: Column) -> Column:
-        before = F.substr(text, span["reach"] + 1, span["start"] - span["reach"])
+        before = _stretch(blocks, span["reach"], span["start"])
         return F.when(span["start"] >= span["reach"], F.concat(before, F.lit(marker)))
 
-    redacted = F.concat(F.array_join(F.transform(spans, lead_in), ""), F.substr(text, F.array_max(spans["end"]) + 1))
-    secrets = stage(find_secrets(docs).toDF("doc_id", name))
+    rest = _stretch(blocks, F.array_max(spans["end"]), F.size(blocks) * _BLOCK_CHARS)
+    redacted = F.concat(F.array_join(F.transform(spans, lead_in), ""), rest)
+    in_blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), 0)
+    secrets = stage(find_secrets(docs).toDF("doc_id", spans_name))
     rows = join_notes(docs.where(F.col("doc_id").isNotNull()), secrets, "left")
+    rows = rows.withColumn(blocks_name, F.when(spans.isNotNull(), in_blocks))
     rows = rows.withColumn("text", F.when(spans.isNull(), text).otherwise(redacted))
     if "n_chars" in docs.columns:
         recounted = F.length(text).cast(docs.schema["n_chars"].dataType)
