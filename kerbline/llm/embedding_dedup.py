@@ -5,7 +5,9 @@ adjacency lists are united over its shards. Every vector then searches its shard
 precision. Last, recall is audited against brute force, and the work is redone more thoroughly if it falls short.
 
 Equal vectors are handled once. A shard that a crowd of near copies overfills is dealt to parts, each with a graph of
-its own that the other parts search too. Links are counted where they are found and are never listed.
+its own that the other parts search too. Vectors within half a link's angle of the crowd's centre form a clique: by the
+triangle inequality they are all linked, so they are counted and meet only the strays outside it. Links are counted
+where they are found and are never listed.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import expand, least_reachable, mix, offsets_of
@@ -33,6 +35,8 @@ _ROWS_AT_ONCE = 2048
 # A search also expands the points up to this many times the squared distance of a link.
 _SLACK = 1.5
 _ATTEMPTS = 4
+# Cliques are drawn this much tighter, in cosine, so that rounding cannot let in a pair below the threshold.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -50,6 +54,10 @@ class GraphIndex:
     n_probes: int = 1000
     recall: float = 0.97
 
+    def parts_for(self, n_vectors: Column) -> Column:
+        """How many graphs it takes to hold so many vectors of one shard."""
+        return F.ceil(n_vectors / (1.5 * self.shard_size))
+
 
 def _unit_rows(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     matrix = pc.list_flatten(embeddings).to_numpy().astype(np.float64).reshape(len(embeddings), -1)
@@ -67,11 +75,21 @@ def _alike(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple[tup
                 yield tuple(key.tolist()), rows.slice(at, _ROWS_AT_ONCE)
 
 
-def fit_codebooks(sample: np.ndarray, bits: int) -> list[np.ndarray]:
-    """Residual k-means: each of ``2 ** bits`` cluster centres is a sum of one row of every codebook."""
+def _reach(threshold: float) -> float:
+    """The least cosine of the points that are close enough to a link to be worth following."""
+    return 1 - _SLACK * (1 - threshold) - 1e-5
+
+
+def fit_codebooks(sample: np.ndarray, bits: int, threshold: float) -> list[np.ndarray]:
+    """Residual k-means: each of up to ``2 ** bits`` cluster centres is a sum of one row of every codebook.
+
+    No two seeds are near copies. A crowd would otherwise draw many centres, and be torn between their shards.
+    """
+    head = sample[:_ROWS_AT_ONCE]
+    seeds = np.flatnonzero(~np.tril(head @ head.T >= _reach(threshold), -1).any(axis=1))
     codebooks, n_books = [], math.ceil(bits / _BITS_PER_CODEBOOK)
     for book in range(n_books):
-        centres = sample[: 1 << (bits + book) // n_books].copy()
+        centres = sample[seeds[: 1 << (bits + book) // n_books]]
         for _ in range(_LLOYD_STEPS):
             nearest = ((centres**2).sum(axis=1) - 2 * sample @ centres.T).argmin(axis=1)
             for centre in np.unique(nearest):
@@ -93,8 +111,8 @@ def nearest_clusters(vectors: np.ndarray, codebooks: list[np.ndarray], overlap:
     return numbers
 
 
-def _members(vectors: DataFrame, codebooks: dict, index: GraphIndex) -> DataFrame:
-    """Stage a row for each vector in each ``shard``, with its ``part`` there and its ``earlier`` shards."""
+def _assigned(vectors: DataFrame, codebooks: dict, index: GraphIndex) -> DataFrame:
+    """Each vector with the ``shards`` of its nearest clusters."""
     shared = share(vectors, codebooks)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,15 +123,77 @@ def _members(vectors: DataFrame, codebooks: dict, index: GraphIndex) -> DataFram
             yield rows.select(["vec_id", "copies", "embedding"]).append_column("shards", lists)
 
     schema = f"vec_id long, copies long, embedding {dict(vectors.dtypes)['embedding']}, shards array<long>"
-    assigned = stage(vectors.mapInArrow(assign, schema))
-    members = assigned.withColumn("shard", F.explode("shards"))
-    sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / (1.5 * index.shard_size)).alias("n_parts"))
-    placed = {
-        "part": F.expr("pmod(xxhash64(shard, vec_id), n_parts)"), "earlier": F.expr("filter(shards, s -> s < shard)")
-    }
-    staged = stage(join_null_safe(members, sizes, ["shard"], "inner").withColumns(placed).drop("shards"))
-    release(assigned)
-    return staged
+    return vectors.mapInArrow(assign, schema)
+
+
+def _cliques(assigned: DataFrame, threshold: float, index: GraphIndex) -> DataFrame:
+    """Stage the vectors at the heart of an overfull shard, with their ``clique`` (its least id) and ``n_links`` in it.
+
+    A shard's centre is taken from one part's worth of its members. A vector close to several follows the fullest shard.
+    """
+
+    def find_centre(some: pa.Table) -> pa.Table:
+        points = _unit_rows(some.sort_by("vec_id")["embedding"])
+        near = (points @ points.T >= threshold) | np.eye(len(points), dtype=bool)
+        centre = points[near[near.sum(axis=1).argmax()]].mean(axis=0)
+        return pa.table({"shard": some["shard"].slice(0, 1), "centre": [centre]})
+
+    def keep_close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in _alike(batches, "dimensions"):
+            cosines = np.einsum("ij,ij->i", _unit_rows(rows["embedding"]), _unit_rows(rows["centre"]))
+            yield rows.select(["vec_id", "copies", "shard", "n_parts"]).filter(cosines >= half_angle_cosine)
+
+    half_angle_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING
+    members = assigned.select("vec_id", "copies", "embedding", F.explode("shards").alias("shard"))
+    sizes = members.groupBy("shard").agg(index.parts_for(F.count("*")).alias("n_parts"))
+    crowded = join_null_safe(members, sizes.where("n_parts > 1"), ["shard"], "inner")
+    drawn = crowded.where("pmod(xxhash64(shard, vec_id), n_parts) = 0")
+    centres = stage(drawn.groupBy("shard").applyInArrow(find_centre, "shard long, centre array<double>"))
+    measured = join_null_safe(crowded, centres, ["shard"], "inner").withColumn("dimensions", F.size("embedding"))
+    close = stage(
+        measured.mapInArrow(keep_close, "vec_id long, copies long, shard long, n_parts long")
+        .groupBy("vec_id", "copies")
+        .agg(F.max(F.struct("n_parts", "shard"))["shard"].alias("shard"))
+    )
+    totals = close.groupBy("shard").agg(F.min("vec_id").alias("clique"), F.sum("copies").alias("total"))
+    counted = join_null_safe(close, totals, ["shard"], "inner")
+    cliques = stage(counted.selectExpr("vec_id", "clique", "total - copies AS n_links"))
+    release(centres, close)
+    return cliques
+
+
+def _members(assigned: DataFrame, cliques: DataFrame, index: GraphIndex) -> DataFrame:
+    """A row for each vector in each ``shard``, with its ``clique``, its ``part`` there and its ``earlier`` shards.
+
+    The largest clique of an overfull shard gets the last parts, which need not meet each other: a member meets the
+    first ``n_partners`` parts. A vector in no clique is one by itself.
+    """
+    labelled = assigned.join(cliques.drop("n_links"), "vec_id", "left")
+    members = labelled.withColumn("clique", F.coalesce("clique", "vec_id")).withColumn("shard", F.explode("shards"))
+    largest = F.max(F.struct("count", "clique"))
+    main = F.when((index.parts_for(F.sum("count")) > 1) & (largest["count"] > index.shard_size // 2), largest)
+    n_main = F.coalesce(main["count"], F.lit(0))
+    layouts = (
+        members.groupBy("shard", "clique")
+        .count()
+        .groupBy("shard")
+        .agg(
+            main["clique"].alias("main"),
+            index.parts_for(n_main).alias("main_parts"),
+            index.parts_for(F.sum("count") - n_main).alias("stray_parts"),
+        )
+    )
+    lot = "xxhash64(shard, vec_id)"
+    return join_null_safe(members, layouts.where("stray_parts > 0"), ["shard"], "inner").selectExpr(
+        "vec_id",
+        "copies",
+        "embedding",
+        "clique",
+        "shard",
+        f"IF(clique = main, stray_parts + pmod({lot}, main_parts), pmod({lot}, stray_parts)) AS part",
+        "IF(clique = main, stray_parts, stray_parts + main_parts) AS n_partners",
+        "filter(shards, s -> s < shard) AS earlier",
+    )
 
 
 def _adjacency(members: DataFrame, index: GraphIndex) -> DataFrame:
@@ -140,27 +220,29 @@ def _incidence(lists: pa.ChunkedArray, values: pa.Array | pa.ChunkedArray) -> np
 
 
 def _links(members: DataFrame, threshold: float, index: GraphIndex) -> DataFrame:
-    """Shares of each vector's ``n_links`` to other distinct vectors, each with the ``least`` id that they lead to."""
+    """Shares of each vector's ``n_links`` outside its clique, each with the ``least`` id that they lead to."""
 
     def seen_near(askers: pa.Table, part: pa.Table) -> np.ndarray:
         points = _unit_rows(part["embedding"]).astype(np.float32)
         queries = points if askers is part else _unit_rows(askers["embedding"]).astype(np.float32)
-        reach = 1 - _SLACK * (1 - threshold) - 1e-5
+        reach = _reach(threshold)
         return search(points, _incidence(part["neighbours"], part["vec_id"]), queries, index.beam, reach) >= reach
 
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("vec_id")
         low, high = (np.flatnonzero(tile["part"].to_numpy() == tile[side][0].as_py()) for side in ("low", "high"))
-        if np.array_equal(low, high):
+        # A pair counts in its clique if it has one, and else in the first shard that holds both.
+        clique = tile["clique"].to_numpy()
+        earlier = _incidence(tile["earlier"], pc.list_flatten(tile["earlier"]).unique()).astype(np.float32)
+        counts_here = (clique[low, None] != clique[high]) & (earlier[low] @ earlier[high].T == 0)
+        if not counts_here.any():
+            near = counts_here
+        elif np.array_equal(low, high):
             near = seen_near(tile, tile)
             near = np.triu(near | near.T, 1)
-        elif len(low) and len(high):
-            near = seen_near(tile.take(low), tile.take(high)) | seen_near(tile.take(high), tile.take(low)).T
         else:
-            near = np.zeros((len(low), len(high)), bool)
-        # A pair counts in the first shard that holds both.
-        earlier = _incidence(tile["earlier"], pc.list_flatten(tile["earlier"]).unique()).astype(np.float32)
-        rows, columns = np.nonzero(near & (earlier[low] @ earlier[high].T == 0))
+            near = seen_near(tile.take(low), tile.take(high)) | seen_near(tile.take(high), tile.take(low)).T
+        rows, columns = np.nonzero(near & counts_here)
         exact = _unit_rows(tile["embedding"])
         verified = pair_dots(exact, exact, low[rows], high[columns]) >= threshold
         left, right = low[rows[verified]], high[columns[verified]]
@@ -171,13 +253,24 @@ def _links(members: DataFrame, threshold: float, index: GraphIndex) -> DataFrame
 
     tiles = (
         members.join(_adjacency(members, index), "vec_id")
-        .withColumn("other", F.expr("explode(sequence(0, n_parts - 1))"))
+        .withColumn("other", F.expr("explode(sequence(0, n_partners - 1))"))
         .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
         .repartition(shuffle_width(members), "shard", "low", "high")
     )
     return tiles.groupBy("shard", "low", "high").applyInArrow(link, "vec_id long, n_links long, least long")
 
 
+def _found_links(vectors: DataFrame, codebooks: dict, threshold: float, index: GraphIndex) -> DataFrame:
+    """Stage the ``_links`` that the searches find, together with those inside cliques."""
+    assigned = stage(_assigned(vectors, codebooks, index))
+    cliques = _cliques(assigned, threshold, index)
+    members = stage(_members(assigned, cliques, index))
+    release(assigned)
+    links = stage(_links(members, threshold, index).unionByName(cliques.withColumnRenamed("clique", "least")))
+    release(members, cliques)
+    return links
+
+
 def _true_links(vectors: DataFrame, probes: pa.Table, threshold: float) -> DataFrame:
     """``n_true`` for each probe that has links to other distinct vectors, by comparing it with all of them."""
     shared = share(vectors, probes)
@@ -197,19 +290,17 @@ def _true_links(vectors: DataFrame, probes: pa.Table, threshold: float) -> DataF
 
 
 def _audited_links(vectors: DataFrame, threshold: float, index: GraphIndex) -> tuple[DataFrame, float]:
-    """Staged ``_links`` and their recall: the lower of that over the probes' links and that of the average probe."""
+    """``_found_links`` and their recall: the lower of that over the probes' links and that of the average probe."""
     draw = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 52)) / (1 << 52)
     drawn = vectors.where(draw * vectors.count() < 2 * index.sample_size)
     sample = drawn.orderBy(draw).limit(index.sample_size).toArrow()
     codebooks = {}
     for dimensions, bits in vectors.select("dimensions", "bits").distinct().collect():
         fitting = sample["embedding"].filter(pc.equal(sample["dimensions"], dimensions))
-        codebooks[dimensions, bits] = fit_codebooks(_unit_rows(fitting), bits) if len(fitting) else []
+        codebooks[dimensions, bits] = fit_codebooks(_unit_rows(fitting), bits, threshold) if len(fitting) else []
     truth = stage(_true_links(vectors, sample.take(np.arange(min(len(sample), index.n_probes))), threshold))
     for _ in range(_ATTEMPTS):
-        members = _members(vectors, codebooks, index)
-        links = stage(_links(members, threshold, index))
-        release(members)
+        links = _found_links(vectors, codebooks, threshold, index)
         found = links.join(F.broadcast(truth), "vec_id", "left_semi").groupBy("vec_id").agg(F.sum("n_links").alias("n"))
         audit = truth.join(found, "vec_id", "left").fillna(0)
         (recall,) = audit.selectExpr("coalesce(least(sum(n) / sum(n_true), avg(n / n_true)), 1D)").first()

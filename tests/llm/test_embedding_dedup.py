@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from kerbline.llm import embedding_dedup
 from kerbline.llm.arrays import least_reachable
 from kerbline.llm.embedding_dedup import GraphIndex, find_near_vectors, fit_codebooks, nearest_clusters
 from kerbline.llm.proximity_graph import build_graph, robust_prune, search
@@ -44,6 +45,36 @@ def test_the_audit_drives_recall_up_and_no_link_is_false(spark):
     assert (~found.kept).sum() >= 0.97 * (components != np.arange(len(vectors))).sum()
 
 
+def test_a_tight_crowd_is_counted_exactly_and_meets_only_its_strays(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    lone = draw.normal(size=(400, 32))
+    centre = unit(lone[:1]) * math.sqrt(32)
+    crowd, fringe = centre + draw.normal(0, 0.04, (3000, 32)), centre + draw.normal(0, 0.17, (30, 32))
+    vectors = np.vstack([lone, fringe, crowd, crowd[:20]]).astype(np.float32)
+    linked = unit(vectors.astype(float)) @ unit(vectors.astype(float)).T >= 0.98
+    searched, search_tiles = [], embedding_dedup._links
+
+    def counting(members, *settings):
+        searched.append(members.agg(F.sum("n_partners")).first()[0])
+        return search_tiles(members, *settings)
+
+    monkeypatch.setattr(embedding_dedup, "_links", counting)
+    rows, index = embeddings(spark, [(n, v, 0) for n, v in enumerate(vectors.tolist())]), GraphIndex(shard_size=100)
+    found = find_near_vectors(rows, index=index).toPandas().sort_values("vec_id")
+    assert found.n_links.tolist() == (linked.sum(axis=1) - 1).tolist()
+    assert found.component_id.tolist() == least_reachable(len(vectors), *np.nonzero(linked)).tolist()
+    # Were the crowd's parts to meet each other, each of its vectors would be in twenty tiles of each shard.
+    assert sum(searched) < 2 * index.overlap * len(vectors)
+
+
+def test_a_crowd_is_not_torn_between_clusters():
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(6000, 32))
+    vectors[::3] = vectors[0] + draw.normal(0, 0.05, (2000, 32))
+    clusters = nearest_clusters(unit(vectors), fit_codebooks(unit(vectors), 12, 0.98), 1)
+    assert len(np.unique(clusters[::3])) == 1 and len(np.unique(clusters)) > 1000
+
+
 def test_odd_vectors_link_with_nothing(spark):
     def at_angle(cosine: float) -> list[float]:
         return [cosine, math.sqrt(1 - cosine**2)]
@@ -77,7 +108,7 @@ def test_a_search_from_the_medoid_finds_near_points_without_seeing_most_others()
 def test_several_codebooks_give_many_clusters_that_near_vectors_share():
     draw = np.random.default_rng(2)
     vectors = unit(draw.normal(size=(3000, 16)))
-    codebooks = fit_codebooks(vectors, 10)
+    codebooks = fit_codebooks(vectors, 10, 0.98)
     one, other = (
         nearest_clusters(v, codebooks, 3) for v in (vectors, unit(vectors + draw.normal(0, 0.02, vectors.shape)))
     )
