@@ -226,11 +226,13 @@ def _with_weights(tables: list[Shards], discounts: list[list[float]], unigram_to
     return Shards(weighted, contexts.n)
 
 
-def fit_katz(docs: DataFrame, order: int = 3, singleton_order: int = 2, shard_records: int = 800_000) -> KatzModel:
+def fit_katz(
+    docs: DataFrame, order: int = 3, singleton_order: int | None = None, shard_records: int = 800_000
+) -> KatzModel:
     """Count every n-gram of ``docs`` up to ``order``, and derive discounts and backoff weights from the counts.
 
-    Above ``singleton_order``, an n-gram seen once is discounted to nothing, as Katz suggests: its count goes to the
-    backoff weight and it takes no room. Tables get as many shards as it takes to keep each to ``shard_records``.
+    Every n-gram is kept with its Good-Turing share. Only if a ``singleton_order`` is given, the longer ones seen once
+    are left to the backoff weight. Tables get as many shards as it takes to keep each to ``shard_records``.
     """
     staged, blocks = _blocks(docs)
     n_tokens, n_block_words = staged.selectExpr("coalesce(sum(n_tokens), 0)", "coalesce(sum(n_words), 0)").first()
@@ -243,7 +245,7 @@ def fit_katz(docs: DataFrame, order: int = 3, singleton_order: int = 2, shard_re
     freed = sum(count * n * (1 - share) for count, (n, share) in enumerate(zip(n_with_count, discounts[0])))
     spare = float(_spare(n_tokens - freed, n_tokens))
     for length in range(2, order + 1):
-        min_count = 1 if length <= singleton_order else 2
+        min_count = 1 if singleton_order is None or length <= singleton_order else 2
         table, classes = _counts(blocks, length, min_count, n_tokens // shard_records + 1)
         tables.append(table)
         discounts.append(good_turing(classes, min_count))

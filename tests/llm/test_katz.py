@@ -88,6 +88,16 @@ def test_scores_equal_those_of_the_plain_model(spark, monkeypatch, tmp_path, ord
     assert found == [pytest.approx((doc_id, *plain.row(text))) for doc_id, text in sorted(identified(SCORED))]
 
 
+def test_the_query_scores_with_the_trigrams_seen_once(spark, tmp_path):
+    docs = documents(spark, TRAINING)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    learned = docs.where(~queries.in_fold(queries.SCORING_TEST_FOLD)).select("doc_id", "text").collect()
+    plain = PlainKatz([text for _, text in identified(learned)], 3, 3)
+    scores = queries.language_model_scores(spark, str(tmp_path))
+    found = values(scores, "doc_id", "n_tokens", "n_known", "base_score", "score")
+    assert found == [pytest.approx((doc_id, *plain.row(text))) for doc_id, text in sorted(identified(TRAINING))]
+
+
 def test_the_stored_weights_normalise_every_context_and_held_out_text_beats_the_baseline(spark, sample_dir):
     docs, held_out = queries.documents(spark, sample_dir), queries.in_fold(queries.SCORING_TEST_FOLD)
     model = katz.fit_katz(docs.where(~held_out), order=2)
