@@ -15,6 +15,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +45,8 @@ _ROUNDING = 1e-9
 class GraphIndex:
     """A vector is in ``overlap`` shards of about ``shard_size``, picks ``degree`` edges and searches with ``beam``.
 
-    Clusters are fitted on at most ``sample_size`` vectors, of which ``n_probes`` audit that ``recall`` is reached.
+    Clusters are fitted on at most ``sample_size`` vectors. A ``probe_share`` of all vectors, or about ``n_probes`` if
+    that is more, audit that ``recall`` is reached.
     """
 
     shard_size: int = 512
@@ -53,6 +56,7 @@ class GraphIndex:
     sample_size: int = 20_000
     n_probes: int = 1000
     recall: float = 0.97
+    probe_share: float = 0.01
 
     def parts_for(self, n_vectors: Column) -> Column:
         """How many graphs it takes to hold so many vectors of one shard."""
@@ -261,12 +265,13 @@ def _links(members: DataFrame, threshold: float, index: GraphIndex) -> DataFrame
 
 
 def _found_links(vectors: DataFrame, codebooks: dict, threshold: float, index: GraphIndex) -> DataFrame:
-    """Stage the ``_links`` that the searches find, together with those inside cliques."""
+    """Stage the ``_links`` that the searches find, together with those that are counted ``in_clique``."""
     assigned = stage(_assigned(vectors, codebooks, index))
     cliques = _cliques(assigned, threshold, index)
     members = stage(_members(assigned, cliques, index))
     release(assigned)
-    links = stage(_links(members, threshold, index).unionByName(cliques.withColumnRenamed("clique", "least")))
+    counted = cliques.selectExpr("vec_id", "n_links", "clique AS least", "true AS in_clique")
+    links = stage(_links(members, threshold, index).withColumn("in_clique", F.lit(False)).unionByName(counted))
     release(members, cliques)
     return links
 
@@ -277,8 +282,9 @@ def _true_links(vectors: DataFrame, probes: pa.Table, threshold: float) -> DataF
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (dimensions,), rows in _alike(batches, "dimensions"):
-            asking = shared.value.filter(pc.equal(shared.value["dimensions"], dimensions))
-            if len(asking):
+            concerned = pc.is_in(shared.value["space"], rows["space"].unique())
+            fitting = shared.value.filter(pc.and_(concerned, pc.equal(shared.value["dimensions"], dimensions)))
+            for asking in fitting.combine_chunks().to_batches(_ROWS_AT_ONCE):
                 ids = asking["vec_id"].to_numpy()
                 linked = _unit_rows(asking["embedding"]) @ _unit_rows(rows["embedding"]).T >= threshold
                 linked &= asking["space"].to_numpy()[:, None] == rows["space"].to_numpy()
@@ -289,23 +295,41 @@ def _true_links(vectors: DataFrame, probes: pa.Table, threshold: float) -> DataF
     return counts.groupBy("vec_id").agg(F.sum("n").alias("n_true"))
 
 
-def _audited_links(vectors: DataFrame, threshold: float, index: GraphIndex) -> tuple[DataFrame, float]:
-    """``_found_links`` and their recall: the lower of that over the probes' links and that of the average probe."""
-    draw = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 52)) / (1 << 52)
-    drawn = vectors.where(draw * vectors.count() < 2 * index.sample_size)
+def _recall(links: DataFrame, truth: DataFrame) -> float | None:
+    """The lower of the recall over the probes' links and that of the average probe, or None if they have no link.
+
+    Links inside a clique need no search and are left out. Probes in cliques are judged apart from the others, so that
+    a crowd's links to its strays cannot outweigh the links missed elsewhere.
+    """
+    found = (
+        links.join(truth, "vec_id", "left_semi")
+        .groupBy("vec_id")
+        .agg(F.expr("sum(IF(in_clique, 0, n_links)) AS n"), F.expr("sum(IF(in_clique, n_links, 0)) AS n_counted"))
+    )
+    audit = truth.join(found, "vec_id", "left").fillna(0).withColumn("n_sought", F.expr("n_true - n_counted"))
+    kinds = audit.where("n_sought > 0").groupBy(F.col("n_counted") > 0)
+    recalls = kinds.agg(F.expr("least(sum(n) / sum(n_sought), avg(n / n_sought)) AS recall"))
+    return recalls.agg(F.min("recall")).first()[0]
+
+
+def _audited_links(vectors: DataFrame, threshold: float, index: GraphIndex) -> tuple[DataFrame, float | None]:
+    """``_found_links`` and their ``_recall``. Probes are broadcast in blocks of about ``sample_size`` at most."""
+    draw, n_vectors = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 52)) / (1 << 52), max(1, vectors.count())
+    drawn = vectors.where(draw * n_vectors < 2 * index.sample_size)
     sample = drawn.orderBy(draw).limit(index.sample_size).toArrow()
     codebooks = {}
     for dimensions, bits in vectors.select("dimensions", "bits").distinct().collect():
         fitting = sample["embedding"].filter(pc.equal(sample["dimensions"], dimensions))
         codebooks[dimensions, bits] = fit_codebooks(_unit_rows(fitting), bits, threshold) if len(fitting) else []
-    truth = stage(_true_links(vectors, sample.take(np.arange(min(len(sample), index.n_probes))), threshold))
+    probed = min(1.0, max(index.probe_share, index.n_probes / n_vectors))
+    cuts = np.linspace(0, probed, int(probed * n_vectors / index.sample_size) + 2).tolist()
+    blocks = (vectors.where((draw >= low) & (draw < high)).toArrow() for low, high in pairwise(cuts))
+    truths = [stage(_true_links(vectors, probes, threshold)) for probes in blocks]
     for _ in range(_ATTEMPTS):
         links = _found_links(vectors, codebooks, threshold, index)
-        found = links.join(F.broadcast(truth), "vec_id", "left_semi").groupBy("vec_id").agg(F.sum("n_links").alias("n"))
-        audit = truth.join(found, "vec_id", "left").fillna(0)
-        (recall,) = audit.selectExpr("coalesce(least(sum(n) / sum(n_true), avg(n / n_true)), 1D)").first()
-        if recall >= index.recall:
-            release(truth)
+        recall = _recall(links, reduce(DataFrame.union, truths))
+        if recall is None or recall >= index.recall:
+            release(*truths)
             return links, recall
         release(links)
         index = replace(index, overlap=2 * index.overlap, beam=2 * index.beam)
@@ -316,9 +340,9 @@ def find_near_vectors(embeddings: DataFrame, threshold: float = 0.98, index: Gra
     """Link vectors of equal ``label`` and length whose cosine is ``threshold`` or more.
 
     Takes ``vec_id``, ``embedding`` and ``label``. Returns for each row ``vec_id``, ``n_links``, ``component_id`` (the
-    least id that links lead to), ``kept`` and the ``audited_recall``, which is 1 if no probe has a link. A row links
-    with nothing if its label or vector is null, or the vector is empty, zero or has a null or non-finite component.
-    A row without an id is left out, and a repeated row is a copy like any other.
+    least id that links lead to), ``kept`` and the ``audited_recall``, which is null if no probe has a link outside its
+    clique. A row links with nothing if its label or vector is null, or the vector is empty, zero or has a null or
+    non-finite component. A row without an id is left out, and a repeated row is a copy like any other.
     """
     rows = embeddings.where("vec_id IS NOT NULL").select(F.col("vec_id").cast("long"), "embedding", "label")
     usable = rows.where(
@@ -346,5 +370,6 @@ def find_near_vectors(embeddings: DataFrame, threshold: float = 0.98, index: Gra
     return (
         rows.join(verdicts, "vec_id", "left")
         .selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id")
-        .withColumns({"kept": F.col("vec_id") == F.col("component_id"), "audited_recall": F.lit(recall)})
+        .withColumn("kept", F.col("vec_id") == F.col("component_id"))
+        .withColumn("audited_recall", F.lit(recall).cast("double"))
     )

@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from kerbline.llm import embedding_dedup
@@ -67,6 +68,35 @@ def test_a_tight_crowd_is_counted_exactly_and_meets_only_its_strays(spark, monke
     assert sum(searched) < 2 * index.overlap * len(vectors)
 
 
+def test_probes_grow_with_the_table_and_claim_no_recall_without_a_link(spark, monkeypatch):
+    blocks, compare = [], embedding_dedup._true_links
+
+    def noting(vectors, probes, threshold):
+        blocks.append(probes["vec_id"].to_pylist())
+        return compare(vectors, probes, threshold)
+
+    monkeypatch.setattr(embedding_dedup, "_true_links", noting)
+    vectors = np.random.default_rng(5).normal(size=(5000, 32))
+    rows = embeddings(spark, [(n, v, n % 20) for n, v in enumerate(vectors.tolist())])
+    found = find_near_vectors(rows, index=GraphIndex(sample_size=40, n_probes=5)).select("audited_recall")
+    probes = sum(blocks, [])
+    assert len(set(probes)) == len(probes) >= 35 and len(blocks) == 2
+    assert found.dtypes == [("audited_recall", "double")] and found.distinct().collect() == [(None,)]
+
+
+def test_a_crowd_does_not_hide_the_links_missed_elsewhere(spark, monkeypatch):
+    draw = np.random.default_rng(6)
+    lone = draw.normal(size=(6, 32))
+    pairs = np.repeat(lone[1:], 2, axis=0) + draw.normal(0, 0.02, (10, 32))
+    vectors = np.vstack([pairs, lone[0] + draw.normal(0, 0.02, (900, 32))])
+    search_tiles = embedding_dedup._links
+    monkeypatch.setattr(embedding_dedup, "_links", lambda *given: search_tiles(*given).where("vec_id >= 10"))
+    monkeypatch.setattr(embedding_dedup, "_ATTEMPTS", 1)
+    rows = embeddings(spark, [(n, v, 0) for n, v in enumerate(vectors.tolist())])
+    with pytest.raises(RuntimeError, match="recall is 0.000"):
+        find_near_vectors(rows, index=GraphIndex(shard_size=100))
+
+
 def test_a_crowd_is_not_torn_between_clusters():
     draw = np.random.default_rng(4)
     vectors = draw.normal(size=(6000, 32))
