@@ -3,7 +3,7 @@
 Each of several independent trees sends a document to the node of one of its minwise tokens, so two documents meet
 with a chance equal to their Jaccard similarity. A small node is a leaf and is compared exhaustively: MinHash sketches
 say which of its documents may be alike, and those are confirmed on their full shingle sets. A crowded node branches,
-by further tokens that it selects, again and again.
+by further tokens of its own, again and again.
 
 Copies of one text would never part. So a crowded node is first compared in random leaves, which links most copies,
 and only documents outside its largest component, its strays, count towards branching. Once strays are few, or
@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import (
@@ -207,12 +207,35 @@ def _tiles(members: DataFrame, leaf_size: int) -> DataFrame:
     return paired.withColumn("leaf", F.xxhash64("node", F.least("part", "partner"), F.greatest("part", "partner")))
 
 
-def _child(branch: int) -> Column:
-    """The node that a document reaches on a ``branch``, by the tokens that its present node selects for it."""
-    selected = [
-        F.pmod(F.hash("node", F.lit(branch), F.lit(at)), F.lit(_SKETCH_TOKENS)) for at in range(_TOKENS_PER_BRANCH)
-    ]
-    return F.xxhash64("node", F.lit(branch), *[F.substring("sketch", token + 1, 1) for token in selected])
+def _children(shingles: np.ndarray, node: int, branches: int) -> np.ndarray:
+    """The node that a document with these ``shingles`` reaches on each branch of ``node``.
+
+    The node seeds its own permutations. Tokens from a common pool would fail an unlucky pair in all trees at once.
+    """
+    numbers = np.arange(branches * _TOKENS_PER_BRANCH)
+    tokens = _least_products(shingles, mix(np.full(len(numbers), node), numbers) | np.uint64(1))
+    return mix(*tokens.reshape(_TOKENS_PER_BRANCH, branches)).view(np.int64)
+
+
+def _branched(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Stage ``members`` in the children of their nodes, each with the number of ``strays_above`` it."""
+    carried, branches = ["doc_id", "label", "n_shingles", "places", "sketch"], similarity.branches
+
+    def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in byte_batches(batches, limit=_BATCH_BYTES):
+            sets, parents = list(shingle_sets(batch["text"], similarity.shingle_words)), batch["parents"].flatten()
+            owners, _ = expand(batch["parents"].value_lengths().to_numpy())
+            for at in range(0, len(owners), _BLOCK):
+                rows, some = owners[at : at + _BLOCK], parents.slice(at, _BLOCK)
+                nodes = [_children(sets[row], node, branches) for row, node in zip(rows, some.field("node").to_numpy())]
+                moved = batch.select(carried).take(rows.repeat(branches)).append_column("node", np.concatenate(nodes))
+                yield moved.append_column("strays_above", some.field("strays").to_numpy().repeat(branches))
+
+    notes = stage(members.groupBy(*carried).agg(F.collect_set(F.struct("node", "strays")).alias("parents")))
+    schema = "doc_id long, label long, n_shingles long, places long, sketch binary, node long, strays_above long"
+    children = stage(join_notes(texts, notes, "inner").mapInArrow(branch, schema))
+    release(notes)
+    return children
 
 
 def _deep_links(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -221,7 +244,7 @@ def _deep_links(texts: DataFrame, members: DataFrame, similarity: Similarity) ->
     # Tiling so few strays copies the node no more often than branching would.
     few = F.col("strays") <= similarity.branches * similarity.leaf_size // 2
     settled = few | (2 * F.col("strays") > F.col("strays_above"))
-    while not levels or not levels[-1].where(~settled).isEmpty():
+    while True:
         nodes = (
             members.groupBy("node", "label")
             .agg(F.sum("places").alias("size"))
@@ -229,9 +252,11 @@ def _deep_links(texts: DataFrame, members: DataFrame, similarity: Similarity) ->
             .agg(F.max(F.struct("size", "label")).alias("main"), (F.sum("size") - F.max("size")).alias("strays"))
         )
         levels.append(stage(join_null_safe(members, nodes.where("strays > 0"), ["node"], "inner")))
-        children = F.explode(F.array([_child(branch) for branch in range(similarity.branches)]))
-        members = levels[-1].where(~settled).withColumn("node", children)
-        members = members.withColumn("strays_above", F.col("strays")).drop("main", "strays")
+        if len(levels) > 1:
+            release(members)
+        if levels[-1].where(~settled).isEmpty():
+            break
+        members = _branched(texts, levels[-1].where(~settled), similarity)
     leaves = _tiles(reduce(DataFrame.unionByName, levels).where(settled), similarity.leaf_size)
     links = _links(texts, leaves, similarity)
     release(*levels)

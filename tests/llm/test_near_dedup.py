@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from itertools import combinations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from kerbline.llm import near_dedup
 from kerbline.llm.near_dedup import Similarity, drop_near_copies, find_near_copies
 from tests.llm.corpus import Documents, documents, edited, identified, prose, with_odd_rows
 from tests.support import assert_same, values
@@ -50,6 +53,35 @@ def test_links_right_at_the_threshold_are_found_with_the_promised_recall(spark):
     assert all(doc_id == first + 1 for doc_id, first in linked) and len(linked) >= Similarity.recall * 1500
 
 
+def test_the_promised_recall_holds_deep_in_the_trees():
+    similarity, draw, n_pairs = Similarity(), np.random.default_rng(0), 4000
+
+    def stay_together(pair: tuple, node: int, depth: int) -> bool:
+        one, other = (near_dedup._children(shingles, node, similarity.branches) for shingles in pair)
+        return any(depth == 1 or stay_together(pair, child, depth - 1) for child in one[one == other])
+
+    found = 0
+    for shingles in draw.integers(1 << 64, size=(n_pairs, 50), dtype=np.uint64):
+        common_roots = draw.integers(1 << 63, size=draw.binomial(similarity.trees, 0.8))
+        found += any(stay_together((shingles[:45], shingles[5:]), root, 6) for root in common_roots)
+    assert found >= similarity.recall * n_pairs
+
+
+def test_a_crowded_node_branches_by_tokens_that_are_not_in_the_sketch(spark, monkeypatch):
+    tiled, sign, tile = [], near_dedup._signatures, near_dedup._tiles
+
+    def counting(members, leaf_size):
+        tiled.extend(row.doc_id for row in members.select("doc_id").distinct().collect())
+        return tile(members, leaf_size)
+
+    alike = {"sketch": F.lit(bytes(128)), "roots": F.array(F.lit(1).cast("long"))}
+    monkeypatch.setattr(near_dedup, "_signatures", lambda *given: sign(*given).withColumns(alike))
+    monkeypatch.setattr(near_dedup, "_tiles", counting)
+    texts = [" ".join(WORDS), " ".join(WORDS[1:]), *(prose(n, 30) for n in range(60))]
+    found = find_near_copies(documents(spark, list(enumerate(texts))), Similarity(leaf_size=8))
+    assert values(found.where("NOT kept"), "doc_id", "component_id") == [(1, 0)] and set(tiled) <= {0, 1}
+
+
 def test_one_document_of_each_group_stays(spark):
     firsts = {first for _, _, first, _ in all_pairs(ROWS, 5)}
     kept = documents(spark, [row for row in dict.fromkeys(ROWS) if row[0] in firsts])
