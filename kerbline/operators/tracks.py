@@ -1,8 +1,9 @@
 """Telling apart the vehicles, however many, that report under one plate.
 
 Within each slice of a shared plate's history, a reading continues the fragment whose speed best predicts its position.
-Only a summary of each fragment then meets the plate's others, to be linked in the same way into legs, each one
-vehicle's way along one road. Legs that follow one another are chained into tracks.
+Only a summary of each fragment then meets the others of that visit to its road, to be linked in the same way into legs,
+each one vehicle's way along one road. Legs that follow one another are chained into tracks, from one row per leg.
+Faulty and incomplete readings take no part in that, and find their nearest track slice by slice.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from kerbline.operators.quality import is_flip
 from kerbline.operators.readings import TRACK
 from kerbline.plans.joins import join_null_safe, lookup
 from kerbline.plans.ranking import top_per_key
-from kerbline.plans.series import Series, with_previous
+from kerbline.plans.series import Series, with_previous, with_running_max
 from kerbline.plans.staging import materialize
 from kerbline.rules import LIVE_S
 from kerbline.schemas import CELL, DOUBLE, LONG, READING_KEY, STRING, schema
@@ -126,15 +127,20 @@ def _link(pieces: list[_Piece]) -> list[_Piece]:
     return linked
 
 
+def _labelled(rows: pa.Table, singles: list[_Piece], name: str) -> pa.Table:
+    """Link ``singles``, one for each row. Adds the start of the result as ``name``, and its ``summary`` there."""
+    owner = {time: piece for piece in _link(singles) for time in piece.parts}
+    summaries = [vars(single) if owner[single.start_us] is single else None for single in singles]
+    labelled = rows.append_column(name, pa.array([owner[single.start_us].start_us for single in singles]))
+    return labelled.append_column("summary", pa.array(summaries, to_arrow_type(_SUMMARY)))
+
+
 def _fragments(readings: pa.Table) -> pa.Table:
     """One slice's readings, each with the start of its fragment. The first of a fragment carries its ``summary``."""
     readings = readings.sort_by("time_us")
     times, roads, cells = (readings[name].to_pylist() for name in ("time_us", "road_name", "car_length"))
     singles = [_Piece(None if x is None else road, t, x, t, x, parts=[t]) for t, road, x in zip(times, roads, cells)]
-    owner = {time: fragment for fragment in _link(singles) for time in fragment.parts}
-    summaries = [vars(owner[time]) if owner[time].start_us == time else None for time in times]
-    labelled = readings.append_column("fragment_us", pa.array([owner[time].start_us for time in times]))
-    return labelled.append_column("summary", pa.array(summaries, to_arrow_type(_SUMMARY)))
+    return _labelled(readings, singles, "fragment_us")
 
 
 def _handover_cost(last: _Piece, leg: _Piece) -> float:
@@ -150,12 +156,18 @@ def _regret(last: _Piece, leg: _Piece, rivals: list[_Piece]) -> float:
     return _handover_cost(last, leg) - min((_handover_cost(last, rival) for rival in rivals), default=0)
 
 
-def _tracks(fragments: pa.Table) -> pa.Table:
-    """The ``track_us`` of each fragment of a plate, and whether it is a ``stray`` that gives no speed."""
-    described = zip(fragments["summary"].to_pylist(), fragments["feeders"].to_pylist())
-    pieces = [_Piece(**summary, parts=[summary["start_us"]], feeders=feeders) for summary, feeders in described]
-    pieces = _link(sorted(pieces, key=lambda piece: piece.start_us))
-    legs = [piece for piece in pieces if piece.n_readings >= _MIN_LEG_READINGS] or pieces[:1]
+def _pieces(fragments: pa.Table) -> pa.Table:
+    """One visit's fragments, each with the start of its piece. The first of a piece carries its ``summary``."""
+    fragments = fragments.sort_by("fragment_us")
+    singles = [_Piece(**summary, parts=[summary["start_us"]]) for summary in fragments["summary"].to_pylist()]
+    return _labelled(fragments.drop_columns("summary"), singles, "piece_us")
+
+
+def _tracks(summaries: pa.Table) -> pa.Table:
+    """The ``track_us`` of each leg of a plate."""
+    summaries = summaries.sort_by("piece_us")
+    described = zip(summaries["summary"].to_pylist(), summaries["feeders"].to_pylist())
+    legs = [_Piece(**summary, feeders=feeders) for summary, feeders in described]
     # A new track begins only when all others are under way, so there are as many as vehicles were seen at once.
     track_of: dict[int, int] = {}
     last_legs: dict[int, _Piece] = {}
@@ -164,17 +176,48 @@ def _tracks(fragments: pa.Table) -> pa.Table:
         rivals = [rival for rival in legs[at + 1 : at + len(free)] if rival.start_us - leg.start_us < _LEG_GAP_US]
         track = min(free, key=lambda each: _regret(last_legs[each], leg, rivals), default=leg.start_us)
         track_of[leg.start_us], last_legs[track] = track, leg
-
-    rows, nearest = [], {track_of[legs[0].start_us]: legs[0]}
-    for piece in pieces:
-        if stray := piece.start_us not in track_of:
-            track = min(
-                nearest, key=lambda t: (max(0, piece.start_us - nearest[t].end_us), nearest[t].road != piece.road)
-            )
-        else:
-            nearest[track := track_of[piece.start_us]] = piece
-        rows += [{"fragment_us": part, "track_us": track, "stray": stray} for part in piece.parts]
-    return pa.Table.from_pylist(rows).append_column("car_plate", fragments["car_plate"])
+    return summaries.select(["car_plate", "piece_us", "summary"]).append_column("track_us", pa.array(track_of.values()))
+
+
+def _linked(fragments: DataFrame) -> DataFrame:
+    """The ``_pieces`` of each visit, which lasts until a plate has left a road. A reading without a place is alone."""
+    on_road = Series(("car_plate", "road_name"), TRACK.order, TRACK.slice, TRACK.own_slice, sparse=True)
+    reached = with_running_max(fragments.where("summary.road <> ''"), on_road, F.col("summary.end_us"), "reached_us")
+    opening = F.expr(f"IF(time_us - prev_reached_us < {_LEG_GAP_US}, NULL, time_us)")
+    visits = with_running_max(materialize(with_previous(reached, on_road, reached_us=1)), on_road, opening, "visit_us")
+    carried = ["car_plate", "road_name", TRACK.own_slice, "fragment_us", "visit_us"]
+    unplaced = fragments.where("coalesce(summary.road, '') = ''").withColumn("visit_us", F.col("fragment_us"))
+    alone = unplaced.selectExpr(*carried, "fragment_us AS piece_us", "summary")
+    grouped = visits.select(*carried, "summary").groupBy("car_plate", "road_name", "visit_us")
+    return grouped.applyInArrow(_pieces, alone.schema.toNullable()).union(alone)
+
+
+def _nearest_tracks(strays: DataFrame, legs: DataFrame) -> DataFrame:
+    """For each stray the track that was under way last, by choice on its road, or the first if none has begun."""
+    tracks = legs.where("piece_us = track_us").select("car_plate", "track_us")
+    asking = join_null_safe(strays.select("car_plate", "piece_us", "summary.road"), tracks, ["car_plate"], "inner")
+    ends = legs.selectExpr("car_plate", "piece_us", "track_us", "struct(summary.end_us, summary.road) AS leg")
+    events = asking.unionByName(ends, allowMissingColumns=True).withColumn("time_us", F.col("piece_us"))
+    beside = with_running_max(events, Series(("car_plate", "track_us"), TRACK.order, TRACK.slice), F.col("leg"), "last")
+    distance = "struct(last IS NULL, greatest(0, piece_us - last.end_us), NOT last.road <=> road, track_us)"
+    nearest = F.min(F.expr(distance))["track_us"].alias("track_us")
+    return beside.where("leg IS NULL").groupBy("car_plate", "piece_us").agg(nearest)
+
+
+def _fragment_tracks(fragments: DataFrame, feeders: DataFrame) -> DataFrame:
+    """The ``track_us`` of each fragment, and whether it is a ``stray`` that gives no speed."""
+    linked = materialize(_linked(fragments))
+    pieces, is_long = linked.where("summary IS NOT NULL"), F.col("summary.n_readings") >= _MIN_LEG_READINGS
+    # A plate that has nothing but short pieces takes the first of them for its leg.
+    first_leg = F.coalesce(F.min(F.when(is_long, F.col("piece_us"))), F.min("piece_us")).alias("first_us")
+    pieces = join_null_safe(pieces, pieces.groupBy("car_plate").agg(first_leg), ["car_plate"], "inner")
+    is_leg = is_long | (F.col("piece_us") == F.col("first_us"))
+    columns = schema(car_plate=STRING, piece_us=LONG, summary=_SUMMARY, track_us=LONG)
+    described = join_null_safe(pieces.where(is_leg), feeders, ["road_name"], "left")
+    legs = materialize(described.groupBy("car_plate").applyInArrow(_tracks, columns))
+    strays = _nearest_tracks(pieces.where(~is_leg), legs).withColumn("stray", F.lit(True))
+    tracks = legs.drop("summary").withColumn("stray", F.lit(False)).unionByName(strays)
+    return linked.select("car_plate", "fragment_us", "piece_us").join(tracks, ["car_plate", "piece_us"])
 
 
 def _screened(readings: DataFrame) -> DataFrame:
@@ -220,11 +263,7 @@ def split_shared_plates(readings: DataFrame) -> DataFrame:
     tangled = marked.where("shared").drop("speed", "clash", "feeder")
     columns = schema(tangled.schema, fragment_us=LONG, summary=_SUMMARY).toNullable()
     cut = materialize(tangled.groupBy("car_plate", TRACK.own_slice).applyInArrow(_fragments, columns))
-    summaries = cut.where("summary IS NOT NULL").select("car_plate", "road_name", "summary")
-    described = join_null_safe(summaries, _feeders(marked.where("NOT shared")), ["road_name"], "left")
-    tracks = described.groupBy("car_plate").applyInArrow(
-        _tracks, "fragment_us long, track_us long, stray boolean, car_plate string"
-    )
+    tracks = _fragment_tracks(cut.where("summary IS NOT NULL"), _feeders(marked.where("NOT shared")))
     placed = cut.drop("summary").join(materialize(tracks), ["car_plate", "fragment_us"])
 
     along_track = Series(("car_plate", "track_us", "stray"), TRACK.order, TRACK.slice, TRACK.own_slice, sparse=True)

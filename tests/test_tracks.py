@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
+from kerbline.operators import tracks
 from kerbline.operators.tracks import split_shared_plates
 from kerbline.queries.definitions import definition
 from kerbline.schemas import LANDED_READING
@@ -60,6 +61,23 @@ def test_faults_make_no_plate_shared_and_no_further_track(split):
     assert faulty.track.nunique() == 2 and faulty.speed.dropna().between(9.9, 11).all()
 
 
+def test_incomplete_readings_join_the_nearest_track_without_meeting_in_one_task(spark, monkeypatch):
+    chain = tracks._tracks
+
+    def only_legs(summaries):
+        if len(summaries) > 2:
+            raise ValueError(f"{len(summaries)} rows in the task that chains two legs")
+        return chain(summaries)
+
+    monkeypatch.setattr(tracks, "_tracks", only_legs)
+    blanks = [reading("busy", n + 0.25, None if n % 2 else 5, road_name="A" if n % 2 else None) for n in range(900)]
+    rows = drive("busy", 0, 10, 11) + drive("busy", 1, 15.5, 11, "B") + blanks
+    found = split_shared_plates(landed(spark, rows)).toPandas().sort_values("time_us")
+    first, second = found.dropna(subset="speed").track.unique()
+    blank = found[found.road_name.isna() | found.car_length.isna()]
+    assert len(found) == len(rows) and blank.track.tolist() == [first] * 49 + [second] * 851
+
+
 @pytest.mark.parametrize("size", [2, 3])
 def test_sample_vehicles_put_under_one_plate_are_told_apart(spark, sample_dir, size):
     rows = run_sql(FIRST_MINUTES, sample_dir).to_pylist()
