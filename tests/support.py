@@ -73,8 +73,9 @@ def values(rows: DataFrame, *columns: str) -> list:
 
 
 def selected_cases(request: pytest.FixtureRequest) -> list[dict]:
-    """The parameters of the tests in this run that use the requesting fixture."""
-    return [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    """The parameters of the tests in this run that use the requesting fixture, and not a namesake of it."""
+    own = [item for item in request.session.items if item.module is request.module]
+    return [item.callspec.params for item in own if request.fixturename in item.fixturenames]
 
 
 @contextmanager
