@@ -13,8 +13,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kerbline.llm import katz, queries, shards
+from kerbline.llm.arrays import row_ranks
 from tests.llm.corpus import documents, identified, prose, with_odd_rows
-from tests.support import values
+from tests.support import stages_of, values
 
 END, UNKNOWN = b"<end mark>", b"<unknown word>"
 TRAINING = with_odd_rows([prose(n % 40, 150, "abcé") for n in range(50)] + ["always the same"] * 9)
@@ -110,6 +111,30 @@ def test_the_stored_weights_normalise_every_context_and_held_out_text_beats_the_
     assert katz.score_documents(docs.where(held_out), model).selectExpr("avg(int(score > base_score))").first()[0] > 0.9
 
 
+def test_learning_and_scoring_shuffle_few_bytes_a_token(spark):
+    words = np.random.default_rng(0).zipf(1.1, (400, 500)) % 20_000
+    docs = documents(spark, [(n, " ".join(map(str, text))) for n, text in enumerate(words)])
+    stages = stages_of(spark, lambda: katz.score_documents(docs, katz.fit_katz(docs)))
+    assert sum(stage.shuffleWriteBytes() for stage in stages) / words.size < 36
+
+
+def test_a_very_common_context_is_spread_over_the_shards(spark):
+    rows = [(n, " ".join(f"of the w{(n * 50 + at) % 2500}" for at in range(50))) for n in range(60)]
+    model = katz.fit_katz(documents(spark, rows), shard_records=1000)
+    for table in model.tables:
+        sizes = [len(shards.unpack(pa.array([payload]))[-1]) for payload in values(table.rows, "payload")]
+        assert sum(sizes) > 5000 and max(sizes) < 1500
+    scored, plain = [*rows[:3], (99, "of the of the new w7 the w8")], PlainKatz([text for _, text in rows], 3, 3)
+    found = values(katz.score_documents(documents(spark, scored), model))
+    assert found == [pytest.approx((doc_id, *plain.row(text))) for doc_id, text in scored]
+
+
+def test_a_model_of_single_words(spark):
+    model, plain = katz.fit_katz(documents(spark, [(1, "a b a")]), order=1), PlainKatz(["a b a"], 1, 1)
+    found = values(katz.score_documents(documents(spark, [(7, "a c")]), model))
+    assert found == [pytest.approx((7, *plain.row("a c")))]
+
+
 def test_a_model_learned_from_nothing(spark):
     model = katz.fit_katz(documents(spark, []), order=2)
     assert values(katz.score_documents(documents(spark, [(7, "two words")]), model)) == [(7, 3, 0, 0.0, 0.0)]
@@ -122,3 +147,11 @@ def test_packing_columns_is_lossless(columns):
     columns = [*columns, sorted(columns[0])]
     payload = shards.pack([np.array(column, np.int64) for column in columns])
     assert [column.tolist() for column in shards.unpack(pa.array([payload] * 2))] == [column * 2 for column in columns]
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(*[st.integers(0, 2) | st.integers(0, 2**63 - 1)] * 3)))
+def test_rows_of_any_width_are_ranked_in_order(rows):
+    ranks, places = row_ranks(*np.array(rows, np.int64).reshape(-1, 3).T)
+    assert [rows[place] for place in places] == sorted(set(rows))
+    assert [rows[place] for place in places[ranks]] == rows
