@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import periods_touched
-from kerbline.plans.skew import fan_out
+from kerbline.plans.skew import deal, fan_out
 
 
 @dataclass(frozen=True)
@@ -46,10 +46,13 @@ class Series:
     def in_slice(self) -> WindowSpec:
         return self.window("_slice")
 
-    def arrange(self, rows: DataFrame, *then: Column | str) -> DataFrame:
-        """Shuffle and sort the rows by slice. Later work inside slices then needs neither again."""
+    def arrange(self, rows: DataFrame, *then: Column | str, n_rows: int = 0) -> DataFrame:
+        """Shuffle and sort the rows by slice. Later work inside slices then needs neither again.
+
+        If ``n_rows`` says about how many there are, the number of tasks follows it.
+        """
         slices = [*self.keys, self._slice_of(rows)]
-        return rows.repartition(*slices).sortWithinPartitions(*slices, *self.order, *then)
+        return deal(rows, n_rows, *slices).sortWithinPartitions(*slices, *self.order, *then)
 
     def _slice_of(self, rows: DataFrame) -> Column:
         return F.expr(self.own_slice if self.own_slice in rows.columns else self.slice)

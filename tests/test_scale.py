@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbline.folders import scratch_folder, scratch_scope
 from kerbline.jobs import refresh
-from kerbline.operators import danger, live, motion, readings, speeding
+from kerbline.operators import danger, live, motion, readings, speeding, travel
 from kerbline.operators.repair import REPAIRABLE, repair_kinematics
 from kerbline.plans.staging import materialize, run_together, staged
 from kerbline.queries.catalog import QUERIES
@@ -22,7 +22,18 @@ from kerbline.sources.results import ResultStore
 from kerbline.sources.tables import read_table
 from kerbline.streaming.alerts import Fines
 from kerbline.streaming.monitor import Monitor
-from tests.support import arrived, assert_same, defined, executed, reading, run_sql, settings, values, write_tables
+from tests.support import (
+    arrived,
+    assert_same,
+    defined,
+    executed,
+    reading,
+    run_sql,
+    settings,
+    stages_of,
+    values,
+    write_tables,
+)
 
 ROWS = 90_000
 
@@ -70,6 +81,23 @@ def test_a_hot_plate_is_spread_over_the_tasks(spark, feed):
     assert largest_partition(spark, danger.risk_scores(moving)) < ROWS / 15
 
 
+@pytest.fixture
+def small_tasks(monkeypatch) -> int:
+    monkeypatch.setattr("kerbline.plans.skew.TASK_ROWS", 4000)
+    return 4000
+
+
+def rows_per_task(spark, action) -> float:
+    """The most rows that the tasks of one stage of an ``action`` get from a shuffle, on average."""
+    return max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages_of(spark, action))
+
+
+def test_a_longer_history_gets_more_tasks_for_its_journeys(spark, feed, small_tasks):
+    journeys = travel.origin_destination(readings.dedupe_into_tracks(feed))
+    assert rows_per_task(spark, journeys.toArrow) <= small_tasks
+    assert_same(journeys, travel.origin_destination(readings.dedupe_readings(feed)))
+
+
 @pytest.fixture(scope="module")
 def burst_dir(tmp_path_factory, awkward_tables) -> str:
     """The awkward tables, and one plate that sends most of all rows within a single minute."""
