@@ -56,13 +56,13 @@ def ban_reach_us(rule: BanRule) -> int:
     return 2 * micros(rule.window_s)
 
 
-def _episodes_in_slices(moving: DataFrame, rule: BanRule) -> DataFrame:
+def _episodes_in_slices(moving: DataFrame, n_rows: int, rule: BanRule) -> DataFrame:
     reach_us = ban_reach_us(rule)
     window = TRACK.window("slice_us")
     # The episodes in a window are those that ended in it, and the one that is under way.
     ended = trailing_sum(F.col("ends").cast("int"), window, micros(rule.window_s), 1)
     return (
-        with_lookback(moving, "time_us", max(MINUTE_US, reach_us), reach_us, "slice_us")
+        with_lookback(moving, TRACK, n_rows, max(MINUTE_US, reach_us), reach_us, "slice_us")
         .withColumn("ends", is_speeding() & ~F.lead(is_speeding(), 1, False).over(window))
         .withColumn("episodes", ended + is_speeding().cast("int"))
         .withColumns({f"prev_{name}": F.lag(name).over(window) for name in ("time_us", "episodes")})
@@ -84,7 +84,8 @@ def _banned_readings(moving: DataFrame, rule: BanRule, census: DataFrame | None
     if rule.min_episodes < 2:
         raise ValueError("replaying bans needs min_episodes of 2 or more; for single episodes use speeding_episodes")
     calm, busy = split_busy_plates(moving, census)
-    counted = sliced_every(_episodes_in_slices(calm, rule), MINUTE_US)
+    n_rows = (moving if census is None else census).count()
+    counted = sliced_every(_episodes_in_slices(calm, n_rows, rule), MINUTE_US)
     if busy is not None:
         flooded = sliced_every(_episodes_in_floods(busy, rule), SECOND_US)
         counted = counted.unionByName(flooded, allowMissingColumns=True)

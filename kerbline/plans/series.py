@@ -126,9 +126,12 @@ def with_running_max(rows: DataFrame, series: Series, value: Column, name: str)
     return _with_running(rows, series, {name: value}, F.max, F.greatest)
 
 
-def with_running_sums(rows: DataFrame, series: Series, **values: Column) -> DataFrame:
-    """Add the sum of each of the non-null ``values`` over the series up to this row. Keys must not be null."""
-    return _with_running(rows, series, values, F.sum, lambda carried, own: F.coalesce(carried, F.lit(0)) + own)
+def with_running_sums(rows: DataFrame, series: Series, n_rows: int = 0, /, **values: Column) -> DataFrame:
+    """Add the sum of each of the non-null ``values`` over the series up to this row. Keys must not be null.
+
+    If ``n_rows`` says about how many rows there are, the number of tasks follows it.
+    """
+    return _with_running(rows, series, values, F.sum, lambda carried, own: F.coalesce(carried, F.lit(0)) + own, n_rows)
 
 
 def _with_running(
@@ -137,6 +140,7 @@ def _with_running(
     values: Mapping[str, Column],
     aggregate: Callable[[Column | str], Column],
     combine: Callable[[Column, Column], Column],
+    n_rows: int = 0,
 ) -> DataFrame:
     """Aggregate within each slice, starting from what one row per earlier slice adds up to."""
     sliced, carried = series.cut(rows), {name: f"_carried_{name}" for name in values}
@@ -150,6 +154,8 @@ def _with_running(
     totals = [
         combine(F.col(carried[name]), aggregate(value).over(so_far)).alias(name) for name, value in values.items()
     ]
+    if n_rows:
+        sliced = deal(sliced, n_rows, *series.keys, "_slice")
     return sliced.join(openings, [*series.keys, "_slice"]).select(*rows.columns, *totals)
 
 
@@ -173,16 +179,20 @@ def with_trailing_sums(
     askers = rows.withColumns({"_asks": F.lit(True), **dict.fromkeys(steps.values(), F.lit(0))})
     # At one instant the changes come first, since null sorts first.
     events, in_order = askers.unionByName(changes, allowMissingColumns=True), replace(series, order=(time, "_asks"))
-    summed = with_running_sums(events, in_order, **{name: F.col(step) for name, step in steps.items()})
+    n_events = 3 * rows.count()
+    summed = with_running_sums(events, in_order, n_events, **{name: F.col(step) for name, step in steps.items()})
     return summed.where("_asks").select(*rows.columns, *values)
 
 
-def with_lookback(rows: DataFrame, time: str, width: int, reach: int, name: str) -> DataFrame:
+def with_lookback(rows: DataFrame, series: Series, n_rows: int, width: int, reach: int, name: str) -> DataFrame:
     """Cut time into slices of ``width``, and copy each row into the later slices that look back at it.
 
-    ``name`` is the start of the slice. A row is a copy, there only as context, if its time is before that.
+    ``name`` is the start of the slice. A row is a copy, there only as context, if its time is before that. The slices
+    are dealt to enough tasks for about ``n_rows`` rows and their copies.
     """
-    return rows.withColumn(name, periods_touched(time, F.col(time) + reach, width))
+    (time,) = series.order
+    copied = rows.withColumn(name, periods_touched(time, F.col(time) + reach, width))
+    return deal(copied, n_rows * (width + reach) // width, *series.keys, name)
 
 
 def trailing_sum(value: Column, window: WindowSpec, oldest: int, newest: int) -> Column:

@@ -98,6 +98,14 @@ def test_a_longer_history_gets_more_tasks_for_its_journeys(spark, feed, small_ta
     assert_same(journeys, travel.origin_destination(readings.dedupe_readings(feed)))
 
 
+def test_a_longer_history_gets_more_tasks_for_its_risk_scores(request, spark, feed):
+    dense = feed.withColumn("time_us", F.expr("time_us div 100"))
+    moving = materialize(motion.kinematics(readings.dedupe_into_tracks(dense)))
+    expected = danger.risk_scores(moving).toArrow()
+    small_tasks = request.getfixturevalue("small_tasks")
+    assert rows_per_task(spark, lambda: assert_same(danger.risk_scores(moving), expected)) <= 1.2 * small_tasks
+
+
 @pytest.fixture(scope="module")
 def burst_dir(tmp_path_factory, awkward_tables) -> str:
     """The awkward tables, and one plate that sends most of all rows within a single minute."""
