@@ -12,6 +12,7 @@ from kerbline.operators.travel import time_span, without_silence
 from kerbline.plans import runs
 from kerbline.plans.joins import lookup, prefilter
 from kerbline.plans.series import with_chain_start
+from kerbline.plans.skew import distinct_rows
 from kerbline.rules import STANDSTILL_S
 from kerbline.schemas import CELL
 
@@ -113,7 +114,7 @@ def hot_spots(stops: DataFrame, within_cells: int = 10) -> DataFrame:
 def cell_sightings(landed: DataFrame) -> DataFrame:
     """The distinct cells, other than exits, that each plate reported in each second, in any version of a row."""
     second = floor_to("time_us", SECOND_US).alias("second_us")
-    return on_carriageway(identified(landed)).select(*CELL, second, "car_plate").distinct()
+    return distinct_rows(on_carriageway(identified(landed)).select(*CELL, second, "car_plate"))
 
 
 def crash_alerts(sightings: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from kerbline.jobs.kinematics import BLOCK, BLOCK_US, KinematicsTable, blocks_ar
 from kerbline.operators import danger, speeding
 from kerbline.operators.incidents import cell_sightings, crash_alerts
 from kerbline.operators.readings import LATE_S
+from kerbline.plans.skew import deal
 from kerbline.plans.staging import materialize, staged
 from kerbline.rules import WEAVING_RULE, BanRule, DangerRule
 from kerbline.schemas import DOUBLE, INT, LONG, READING_KEY, STRING, STRINGS, schema
@@ -112,7 +113,8 @@ class CrashAlerts(TimelyJob):
     def process_timely(self, batch: DataFrame, batch_id: int) -> None:
         unseen = self.sightings.add(batch_id, cell_sightings(batch))
         already_there = self.sightings.read(batch_id, unseen.drop("car_plate"))
-        self.alerts.append(batch_id, crash_alerts(unseen.union(already_there)))
+        by_place = deal(unseen.union(already_there), unseen.count(), *self.alerts.keys)
+        self.alerts.append(batch_id, crash_alerts(by_place))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -20,7 +20,7 @@ from kerbline.sources.changelog import empty_table
 from kerbline.sources.messages import WIRE
 from kerbline.sources.results import ResultStore
 from kerbline.sources.tables import read_table
-from kerbline.streaming.alerts import Fines
+from kerbline.streaming.alerts import CrashAlerts, Fines
 from kerbline.streaming.monitor import Monitor
 from tests.support import (
     arrived,
@@ -106,6 +106,16 @@ def test_a_longer_history_gets_more_tasks_for_its_risk_scores(request, spark, fe
     assert rows_per_task(spark, lambda: assert_same(danger.risk_scores(moving), expected)) <= 1.2 * small_tasks
 
 
+def test_a_longer_backlog_gets_more_tasks_for_its_crash_alerts(spark, feed, small_tasks, tmp_path):
+    job, backlog = CrashAlerts(spark, str(tmp_path)), feed.withColumn("received_at", F.timestamp_micros("time_us"))
+    backlog = backlog.withColumn("car_length", F.col("car_length") % 4)
+    assert rows_per_task(spark, lambda: job.process(backlog, 0)) <= small_tasks
+    places = backlog.groupBy("car_length", F.expr("time_us div 1000000 * 1000000 AS second_us"))
+    expected = places.agg(F.sort_array(F.collect_set("car_plate")).alias("plates")).where("size(plates) > 1")
+    assert not expected.isEmpty()
+    assert_same(job.result().select(*expected.columns), expected)
+
+
 @pytest.fixture(scope="module")
 def burst_dir(tmp_path_factory, awkward_tables) -> str:
     """The awkward tables, and one plate that sends most of all rows within a single minute."""
