@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.clock import DAY_US, micros, utc_date
 from kerbline.operators.cleaning import judge_readings, with_canonical_names
 from kerbline.operators.readings import dedupe_into_tracks, dedupe_readings, working_set
-from kerbline.plans.joins import merge_rows
+from kerbline.plans.joins import merge_rows, split_by_prefilter
 from kerbline.plans.staging import materialize, run_together, staged, write_and_read
 from kerbline.rules import DangerRule
 from kerbline.schemas import DATE, LANDED_READING, LONG, READING, READING_FIELDS, READING_KEY, STRING, schema
@@ -18,6 +18,8 @@ from kerbline.sources.changelog import ChangeLog
 from kerbline.sources.messages import landed_rows, rejected_messages, rejects_table
 from kerbline.sources.tables import table_path
 
+_ARRIVAL = ("seq", "received_at")
+
 
 class ReadingHistory:
     """The readings under ``root``, partitioned by UTC date, and the messages that were rejected on the way in.
@@ -34,7 +36,10 @@ class ReadingHistory:
 
     def store(self, landed: DataFrame) -> None:
         """Compact landed rows into the table. Storing the same rows again writes nothing."""
-        self.readings.upsert(self.readings.next_batch(), _dated(dedupe_into_tracks(landed)), clustered=True)
+        batch_id = self.readings.next_batch()
+        # A first load meets no join with stored rows, so the shuffle that resolves copies can also gather the dates.
+        is_first = batch_id == 0
+        self.readings.upsert(batch_id, _dated(dedupe_into_tracks(landed, by_time=is_first)), clustered=not is_first)
 
     def ingest(self, messages: DataFrame) -> None:
         """Add raw messages. Nothing stored is read, so the cost does not grow with the history.
@@ -49,19 +54,29 @@ class ReadingHistory:
         )
 
     def merge(self, messages: DataFrame) -> DataFrame:
-        """Lay a batch of raw messages over the table. Returns every reading with the ``action`` taken on it."""
+        """Lay a batch of raw messages over the table. Returns every reading with the ``action`` taken on it.
+
+        One join decides both what is written and what is reported. Readings that no message can match bypass it.
+        """
         stored = self.readings.read()
         _, incoming = run_together(
             self.spark,
             lambda: self.rejects.upsert(self.rejects.next_batch(), rejected_messages(messages)),
             lambda: materialize(dedupe_readings(landed_rows(messages))),
         )
+        dates = [row.reading_date for row in _dated(incoming).select("reading_date").distinct().collect()]
+        on_those_dates = F.col("reading_date").isin(dates)
+        contested, passed = split_by_prefilter(stored.where(on_those_dates), incoming, READING_KEY)
+        # How a stored reading arrived is neither compared nor reported.
+        contested = contested.withColumns({name: F.lit(None).cast(LANDED_READING[name].dataType) for name in _ARRIVAL})
+        compared = materialize(merge_rows(contested, incoming, READING_KEY, READING_FIELDS))
+
         batch_id = self.readings.next_batch()
-        contested = self.readings.read(matching=_dated(incoming).select(*READING_KEY, "reading_date"), exact=False)
-        compared = merge_rows(contested, incoming, READING_KEY, READING_FIELDS)
         changed = compared.where("action IN ('inserted', 'updated')")
         self.readings.append(batch_id, _dated(changed, revision=batch_id + 1), clustered=True)
-        return merge_rows(stored, incoming.select(*READING.names), READING_KEY, READING_FIELDS)
+        kept = passed.union(stored.where(~on_those_dates)).withColumn("action", F.lit("kept"))
+        reported = [*READING_KEY, *READING_FIELDS, "action"]
+        return compared.select(reported).union(kept.select(reported))
 
     def scan(self, as_of_us: int | None = None) -> DataFrame:
         """The stored readings, or those up to ``as_of_us``, in which case later dates are not opened."""

@@ -46,13 +46,13 @@ def sliced_every(readings: DataFrame, width_us: int) -> DataFrame:
     return readings.withColumn(TRACK.own_slice, floor_to("time_us", width_us))
 
 
-def dedupe_into_tracks(landed: DataFrame, version: str = "seq") -> DataFrame:
+def dedupe_into_tracks(landed: DataFrame, version: str = "seq", by_time: bool = False) -> DataFrame:
     """The rows of ``dedupe_readings``, laid out so that kinematics, trips and the like need no further shuffle.
 
     This is the cheaper way through a whole history. A scan of plates and times first looks for minutes in which
     one plate floods the feed. Only their copies are cut before the shuffle, and they are sliced by the second,
     which holds a million readings at most. The slices travel with the rows as ``track_slice``. A longer history
-    is dealt to more tasks, not to larger ones.
+    is dealt to more tasks, not to larger ones. ``by_time`` gives each task one stretch of time.
     """
     n_rows, landed = landed.count(), identified(landed)
     is_flood = hot_key_test(landed, ["car_plate", F.expr(TRACK.slice)])
@@ -62,7 +62,8 @@ def dedupe_into_tracks(landed: DataFrame, version: str = "seq") -> DataFrame:
         floods = sliced_every(dedupe_readings(landed.where(is_flood), version), SECOND_US)
         landed = sliced_every(landed.where(~is_flood), MINUTE_US).union(floods)
     next_us = F.lead("time_us").over(TRACK.in_slice().orderBy("time_us", version))
-    versions = TRACK.cut(TRACK.arrange(landed, version, n_rows=n_rows)).withColumn("_next_us", next_us)
+    arranged = TRACK.arrange(landed, version, n_rows=n_rows, by_range=by_time)
+    versions = TRACK.cut(arranged).withColumn("_next_us", next_us)
     return versions.where("_next_us IS DISTINCT FROM time_us").drop("_slice", "_next_us")
 
 

@@ -46,13 +46,16 @@ class Series:
     def in_slice(self) -> WindowSpec:
         return self.window("_slice")
 
-    def arrange(self, rows: DataFrame, *then: Column | str, n_rows: int = 0) -> DataFrame:
+    def arrange(self, rows: DataFrame, *then: Column | str, n_rows: int = 0, by_range: bool = False) -> DataFrame:
         """Shuffle and sort the rows by slice. Later work inside slices then needs neither again.
 
-        If ``n_rows`` says about how many there are, the number of tasks follows it.
+        If ``n_rows`` says about how many there are, the number of tasks follows it. ``by_range`` gives each task
+        neighbouring slices, at the cost of a scan for their bounds.
         """
-        slices = [*self.keys, self._slice_of(rows)]
-        return deal(rows, n_rows, *slices).sortWithinPartitions(*slices, *self.order, *then)
+        piece = self._slice_of(rows)
+        slices = [piece, *self.keys] if by_range else [*self.keys, piece]
+        dealt = deal(rows, n_rows, *slices, by_range=by_range)
+        return dealt.sortWithinPartitions(*self.keys, piece, *self.order, *then)
 
     def _slice_of(self, rows: DataFrame) -> Column:
         return F.expr(self.own_slice if self.own_slice in rows.columns else self.slice)

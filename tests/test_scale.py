@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbline.folders import scratch_folder, scratch_scope
 from kerbline.jobs import refresh
+from kerbline.jobs.history import ReadingHistory
 from kerbline.operators import danger, live, motion, readings, speeding, travel
 from kerbline.operators.repair import REPAIRABLE, repair_kinematics
 from kerbline.plans.staging import materialize, run_together, staged
@@ -193,6 +194,32 @@ def test_a_refresh_shuffles_the_store_once(spark, sample_dir, tmp_path, monkeypa
     assert 0 < sum(shuffled) <= 1.3 * records.count()
 
 
+@pytest.mark.parametrize(("filter_slots", "times"), [(1 << 22, 0.1), (1, 1.1)])
+def test_storing_and_merging_each_shuffle_the_history_once_at_most(spark, tmp_path, monkeypatch, filter_slots, times):
+    def shuffled(action) -> int:
+        return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+    def merge() -> None:
+        actions = history.merge(sent).groupBy("action").count()
+        assert values(actions) == [("kept", ROWS - 90), ("updated", 90)]
+
+    monkeypatch.setattr("kerbline.plans.joins._FILTER_SLOTS", filter_slots)
+    landed = spark.range(ROWS).selectExpr(
+        "id AS seq",
+        "timestamp_seconds(0) AS received_at",
+        "string(id % 300) AS car_plate",
+        "id * 2000000 AS time_us",
+        "'A1' AS road_name",
+        *[f"1 AS {name}" for name in ("car_lane", "car_length", "road_length", "speed_limit")],
+    )
+    corrected = landed.where("seq < 45000 AND seq % 500 = 0").withColumn("car_lane", F.lit(2))
+    sent = corrected.select("seq", "received_at", F.lit("message").alias("kind"), WIRE.format().alias("payload"))
+    history = ReadingHistory(spark, str(tmp_path))
+    assert shuffled(lambda: history.store(landed)) <= 1.1 * ROWS
+    assert len(history.scan().inputFiles()) <= 10
+    assert shuffled(merge) <= times * ROWS
+
+
 def rows_read_by(spark, action) -> int:
     """How many rows the tasks of an ``action`` read from files, by Spark's own record of its stages."""
     context, group = spark.sparkContext, uuid.uuid4().hex
