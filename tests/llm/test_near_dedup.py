@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbline.llm import near_dedup
+from kerbline.llm.bloom import BloomFilter
 from kerbline.llm.near_dedup import Similarity, drop_near_copies, find_near_copies
 from tests.llm.corpus import Documents, documents, edited, identified, prose, with_odd_rows
-from tests.support import assert_same, values
+from tests.support import assert_same, executed, values
 
 WORDS = [f"w{n}" for n in range(400)]
 ROWS = with_odd_rows(
@@ -87,3 +88,18 @@ def test_one_document_of_each_group_stays(spark):
     kept = documents(spark, [row for row in dict.fromkeys(ROWS) if row[0] in firsts])
     assert_same(drop_near_copies(documents(spark, ROWS)), kept)
     assert drop_near_copies(documents(spark, [])).isEmpty()
+
+
+def test_dropping_a_crowd_takes_three_filter_bits_a_document(spark, monkeypatch):
+    n_bits, build = [], BloomFilter.of
+
+    def counting(rows, key):
+        bloom = build(rows, key)
+        shuffled = [metrics["shuffleRecordsWritten"] for name, metrics in executed(bloom.blocks) if name == "Exchange"]
+        n_bits.extend(shuffled[:1])
+        return bloom
+
+    monkeypatch.setattr(BloomFilter, "of", counting)
+    crowd = documents(spark, [(n, edited(prose(100, 300), n, 1)) for n in range(40)])
+    assert values(drop_near_copies(crowd, Similarity(leaf_size=16)), "doc_id") == [0]
+    assert 0 < max(n_bits) <= 3 * 40
