@@ -11,6 +11,7 @@ from kerbline.functions.clock import DAY_US, micros, utc_date
 from kerbline.operators.cleaning import judge_readings, with_canonical_names
 from kerbline.operators.readings import dedupe_into_tracks, dedupe_readings, working_set
 from kerbline.plans.joins import merge_rows, split_by_prefilter
+from kerbline.plans.skew import deal
 from kerbline.plans.staging import materialize, run_together, staged, write_and_read
 from kerbline.rules import DangerRule
 from kerbline.schemas import DATE, LANDED_READING, LONG, READING, READING_FIELDS, READING_KEY, STRING, schema
@@ -69,7 +70,9 @@ class ReadingHistory:
         contested, passed = split_by_prefilter(stored.where(on_those_dates), incoming, READING_KEY)
         # How a stored reading arrived is neither compared nor reported.
         contested = contested.withColumns({name: F.lit(None).cast(LANDED_READING[name].dataType) for name in _ARRIVAL})
-        compared = materialize(merge_rows(contested, incoming, READING_KEY, READING_FIELDS))
+        n_rows = contested.count() + incoming.count()
+        sides = [deal(side, n_rows, *READING_KEY) for side in (contested, incoming)]
+        compared = materialize(merge_rows(*sides, READING_KEY, READING_FIELDS))
 
         batch_id = self.readings.next_batch()
         changed = compared.where("action IN ('inserted', 'updated')")
