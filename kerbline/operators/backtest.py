Drop the repeated shuffles of collision_warning_backtest

Symptom: collision_warning_backtest wrote 544 MB and read 805 MB of shuffle for 0.08 GB of readings (4.6M rows).
Evidence: Warnings and crashes each shuffled the history by plate (125 and 122 MB), the first of those was read three times, and lining up the lanes took three more shuffles (68, 90 and 118 MB).
Fix: Shuffle once by plate and keep that layout on disk for both readers, then once by lane; only lanes that would crowd a task are still cut into ranges. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1489 -> 1197 s, shuffle 5.64 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 3.30 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 235 -> 151 MB; at 6 GB of input CPU 6231 -> 4768 s, shuffle 33.20 -> 15.26 GB, spill 0.00 -> 0.00 GB, read 9.94 -> 19.97 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1489 -> 1267 s, shuffle 5.52 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 4.40 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 268 -> 117 MB.

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import SECOND_US, micros, seconds_between, ticks_between
+from kerbline.functions.clock import SECOND_US, floor_to, micros, seconds_between, ticks_between
 from kerbline.operators.live import is_reached, with_follower
 from kerbline.operators.replay import second_snapshots
 from kerbline.rules import TWO_SECOND_RULE, CollisionRule
@@ -17,9 +17,13 @@ RULES = {"original": CollisionRule(), "two_second": TWO_SECOND_RULE}
 
 
 def collision_warnings(readings: DataFrame, rules: Mapping[str, CollisionRule] = RULES) -> DataFrame:
-    """One row for each vehicle, rule and second in which it was at risk. ``warned_us`` is the end of that second."""
+    """One row for each vehicle, rule and second in which it was at risk. ``warned_us`` is the end of that second.
+
+    ``readings`` are read more than once, so they should be ``kept_in_place``.
+    """
     broken = F.array_compact(F.array([F.when(is_reached(rule), name) for name, rule in rules.items()]))
-    lined_up = with_follower(second_snapshots(readings).where("speed IS NOT NULL"), ["second_us"])
+    census = readings.withColumn("second_us", floor_to("time_us", SECOND_US))
+    lined_up = with_follower(second_snapshots(readings).where("speed IS NOT NULL"), ["second_us"], census)
     warned_us = (F.col("second_us") + SECOND_US).alias("warned_us")
     return lined_up.select("road_name", "car_plate", warned_us, F.explode(broken).alias("rule_name"))
 

@@ -17,9 +17,12 @@ from kerbline.operators.motion import MOTION_DEPTHS, with_motion
 from kerbline.operators.readings import latest_readings_since
 from kerbline.plans.ranking import newest_per_key
 from kerbline.plans.series import Series, previous_name, with_previous
+from kerbline.plans.skew import deal, hot_key_test
 from kerbline.rules import LIVE_S, TWO_SECOND_RULE, CollisionRule
 from kerbline.schemas import CELL, COUNTS, KINEMATICS, LISTS
 
+_FOLLOWER = {"car_plate": "follower_plate", "car_length": "follower_cell", "speed": "follower_speed"}
+
 
 def is_live(as_of_us: int, live_s: float = LIVE_S, time: str = "time_us") -> Column:
     return (F.col(time) > as_of_us - micros(live_s)) & (F.col(time) <= as_of_us)
@@ -43,19 +46,35 @@ def live_snapshot(landed: DataFrame, as_of_us: int, live_s: float = LIVE_S) -> D
     return with_motion(latest.where(is_live(as_of_us, live_s))).select(*KINEMATICS.names)
 
 
-def with_follower(current: DataFrame, moment: Sequence[str] = ()) -> DataFrame:
+def with_follower(current: DataFrame, moment: Sequence[str] = (), census: DataFrame | None = None) -> DataFrame:
     """Add ``follower_plate``, ``follower_cell`` and ``follower_speed`` of the next vehicle behind in the lane.
 
     Vehicles in one cell line up by plate. Those without a speed form a line of their own, so they shield nobody.
-    All lines are cut into even ranges of their own order, so a crowded cell is split whatever its plates look like.
+    Lines are cut into even ranges of their own order, so a crowded cell is split whatever its plates look like.
+    That takes three shuffles. Given a ``census`` of much the same rows that is cheap to scan, only the lines that
+    would crowd a task are cut, and the others take one shuffle.
     """
-    lane = Series((*moment, "road_name", "car_lane", "_has_speed"), ("car_length", "car_plate"), "_range", sparse=True)
-    ranged = current.withColumn("_has_speed", F.col("speed").isNotNull()).repartitionByRange(*lane.keys, *lane.order)
-    ranged = ranged.withColumn("_range", F.spark_partition_id())
-    lined_up = with_previous(ranged, lane, car_plate=1, car_length=1, speed=1)
-    return lined_up.drop("_has_speed", "_range").withColumnsRenamed(
-        {"prev_car_plate": "follower_plate", "prev_car_length": "follower_cell", "prev_speed": "follower_speed"}
-    )
+    place = (*moment, "road_name", "car_lane")
+    lane = Series((*place, "_has_speed"), ("car_length", "car_plate"), "_range", sparse=True)
+    has_speed = F.col("speed").isNotNull()
+
+    def in_ranges(rows: DataFrame) -> DataFrame:
+        ranged = rows.withColumn("_has_speed", has_speed).repartitionByRange(*lane.keys, *lane.order)
+        ranged = ranged.withColumn("_range", F.spark_partition_id())
+        lined_up = with_previous(ranged, lane, **dict.fromkeys(_FOLLOWER, 1)).drop("_has_speed", "_range")
+        return lined_up.withColumnsRenamed({previous_name(column): name for column, name in _FOLLOWER.items()})
+
+    def whole(rows: DataFrame) -> DataFrame:
+        dealt = deal(rows, census.count(), *place).withColumn("_has_speed", has_speed)
+        behind = {name: F.lag(column).over(lane.window()) for column, name in _FOLLOWER.items()}
+        return dealt.withColumns(behind).drop("_has_speed")
+
+    if census is None:
+        return in_ranges(current)
+    is_crowded = hot_key_test(census, place)
+    if is_crowded is None:
+        return whole(current)
+    return whole(current.where(~is_crowded)).unionByName(in_ranges(current.where(is_crowded)))
 
 
 def is_reached(rule: CollisionRule) -> Column:

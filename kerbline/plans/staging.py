@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from contextvars import copy_context
 from weakref import WeakKeyDictionary
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from kerbline.folders import FreshFolder, scratch_folder
@@ -54,6 +54,21 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def kept_in_place(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``staged``, for readers that rely on how ``rows`` are partitioned and sorted, which files would forget.
+
+    The rows lie on the executors' disks, as a shuffle does, and what is lost with an executor is computed again.
+    """
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        # Spark plans the readers with the layout only once the rows are there.
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def write_and_read(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return a scan of it. Fails if ``path`` exists."""
     rows.write.options(**(options or {})).parquet(path)

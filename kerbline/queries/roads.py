@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.operators import backtest, estimates, incidents, motion, network, roads, travel
-from kerbline.plans.staging import materialize, run_together
+from kerbline.plans.staging import kept_in_place, materialize, run_together
 from kerbline.queries import inputs
 
 
@@ -81,11 +81,12 @@ def vehicles_approaching_standstills(spark: SparkSession, data_dir: str) -> Data
 def collision_warning_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each road and collision rule: how many warnings came true, how many crashes were foreseen, and how early."""
     readings = inputs.readings(spark, data_dir)
-    warnings, crashes = run_together(
-        spark,
-        lambda: materialize(backtest.collision_warnings(readings)),
-        lambda: materialize(incidents.crash_events(incidents.standstills(readings))),
-    )
+    with kept_in_place(readings.drop("seq", "received_at", "speed_limit")) as tracks:
+        warnings, crashes = run_together(
+            spark,
+            lambda: materialize(backtest.collision_warnings(tracks)),
+            lambda: materialize(incidents.crash_events(incidents.standstills(tracks))),
+        )
     return backtest.backtest(warnings, crashes)
 
 

@@ -159,6 +159,45 @@ def test_a_jam_in_one_cell_is_spread_over_the_tasks(spark):
     assert largest_partition(spark, live.with_collision_risk(jam)) < ROWS / 8
 
 
+def test_a_census_splits_only_the_crowded_line_and_changes_no_follower(spark):
+    traffic = spark.range(ROWS).selectExpr(
+        "concat('FLEET-', id) AS car_plate",
+        "CASE WHEN id % 5 = 0 THEN 'jam' WHEN id % 997 > 0 THEN string(id % 997) END AS road_name",
+        "IF(id % 11 = 0, NULL, 0) AS car_lane",
+        "int(IF(id % 5 = 0, 499, nullif(id % 13, 0))) AS car_length",
+        "double(nullif(id % 17, 0)) AS speed",
+    )
+    lined_up = live.with_follower(traffic, census=traffic)
+    assert_same(lined_up, live.with_follower(traffic))
+    assert largest_partition(spark, lined_up) < ROWS / 12
+    assert rows_shuffled(lined_up) < 1.5 * ROWS
+
+
+def test_the_backtest_shuffles_the_history_once_by_plate_and_once_by_lane(spark, sample_dir):
+    n_rows = run_sql("SELECT seq FROM readings", sample_dir).num_rows
+    held = set(spark.sparkContext._jsc.getPersistentRDDs())
+    stages = stages_of(spark, lambda: QUERIES["collision_warning_backtest"](spark, sample_dir).toArrow())
+    assert sum(stage.shuffleWriteRecords() for stage in stages) <= 2 * n_rows
+    assert sum(stage.shuffleReadRecords() for stage in stages) <= 2 * n_rows
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held
+
+
+@pytest.fixture(scope="module")
+def ragged_dir(tmp_path_factory, awkward_tables) -> str:
+    """The awkward tables and a flood within one second, with nulls in each field and with every row sent twice."""
+    fields = ["car_plate", "time_us", "road_name", "car_lane", "car_length", "road_length", "speed_limit"]
+    flood = [reading("van", n / 2000, n % 400, seq=10**6 + n, car_lane=int(n % 9 == 0)) for n in range(4500)]
+    for n, field in enumerate(3 * fields):
+        flood[200 * n][field] = None
+    twice = {"readings": 2 * (awkward_tables["readings"] + arrived(flood)), "messages": 2 * awkward_tables["messages"]}
+    return write_tables(tmp_path_factory.mktemp("ragged"), **{**awkward_tables, **twice})
+
+
+def test_nulls_repeats_and_floods_do_not_upset_the_backtest(spark, ragged_dir):
+    name = "collision_warning_backtest"
+    assert_same(QUERIES[name](spark, ragged_dir), defined(name, ragged_dir))
+
+
 @pytest.mark.parametrize(
     ("name", "times"),
     [
