@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import DAY_US, micros, utc_date
@@ -12,7 +12,7 @@ from kerbline.operators.cleaning import judge_readings, with_canonical_names
 from kerbline.operators.readings import dedupe_into_tracks, dedupe_readings, working_set
 from kerbline.plans.joins import merge_rows, split_by_prefilter
 from kerbline.plans.skew import deal
-from kerbline.plans.staging import materialize, run_together, staged, write_and_read
+from kerbline.plans.staging import materialize, materialize_and_observe, run_together, staged, write_and_read
 from kerbline.rules import DangerRule
 from kerbline.schemas import DATE, LANDED_READING, LONG, READING, READING_FIELDS, READING_KEY, STRING, schema
 from kerbline.sources.changelog import ChangeLog
@@ -34,13 +34,20 @@ class ReadingHistory:
         columns = schema(LANDED_READING, revision=LONG, reading_date=DATE)
         self.readings = ChangeLog(spark, f"{root}/readings", columns, READING_KEY, ["revision", "seq"], "reading_date")
         self.rejects = rejects_table(spark, root)
+        self._n_loaded: int | None = None
 
     def store(self, landed: DataFrame) -> None:
         """Compact landed rows into the table. Storing the same rows again writes nothing."""
         batch_id = self.readings.next_batch()
         # A first load meets no join with stored rows, so the shuffle that resolves copies can also gather the dates.
         is_first = batch_id == 0
-        self.readings.upsert(batch_id, _dated(dedupe_into_tracks(landed, by_time=is_first)), clustered=not is_first)
+        readings = _dated(dedupe_into_tracks(landed, by_time=is_first))
+        if is_first:
+            load = Observation()
+            self.readings.upsert(batch_id, readings.observe(load, F.count("*").alias("n_rows")))
+            self._n_loaded = load.get["n_rows"]
+        else:
+            self.readings.upsert(batch_id, readings, clustered=True)
 
     def ingest(self, messages: DataFrame) -> None:
         """Add raw messages. Nothing stored is read, so the cost does not grow with the history.
@@ -60,17 +67,17 @@ class ReadingHistory:
         One join decides both what is written and what is reported. Readings that no message can match bypass it.
         """
         stored = self.readings.read()
-        _, incoming = run_together(
+        figures = {"n_rows": F.count("*"), "dates": F.collect_set(utc_date("time_us"))}
+        _, (incoming, batch) = run_together(
             self.spark,
             lambda: self.rejects.upsert(self.rejects.next_batch(), rejected_messages(messages)),
-            lambda: materialize(dedupe_readings(landed_rows(messages))),
+            lambda: materialize_and_observe(dedupe_readings(landed_rows(messages)), **figures),
         )
-        dates = [row.reading_date for row in _dated(incoming).select("reading_date").distinct().collect()]
-        on_those_dates = F.col("reading_date").isin(dates)
+        on_those_dates = F.col("reading_date").isin(batch["dates"])
         contested, passed = split_by_prefilter(stored.where(on_those_dates), incoming, READING_KEY)
         # How a stored reading arrived is neither compared nor reported.
         contested = contested.withColumns({name: F.lit(None).cast(LANDED_READING[name].dataType) for name in _ARRIVAL})
-        n_rows = contested.count() + incoming.count()
+        n_rows = self._most_stored(on_those_dates) + batch["n_rows"]
         sides = [deal(side, n_rows, *READING_KEY) for side in (contested, incoming)]
         compared = materialize(merge_rows(*sides, READING_KEY, READING_FIELDS))
 
@@ -104,6 +111,12 @@ class ReadingHistory:
             F.max("last_us").alias("last_us"),
         )
 
+    def _most_stored(self, on_dates: Column) -> int:
+        """An upper bound on the readings stored ``on_dates``, which takes no pass over them."""
+        if self._n_loaded is not None and self.readings.last_batch() == 0:
+            return self._n_loaded
+        return self.readings.count_versions(on_dates)
+
 
 def _dated(readings: DataFrame, revision: int = 0) -> DataFrame:
     return readings.withColumns({"revision": F.lit(revision), "reading_date": utc_date("time_us")})

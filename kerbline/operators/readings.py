@@ -14,7 +14,7 @@ from kerbline.functions.traffic import holds
 from kerbline.plans.joins import lookup, prefilter
 from kerbline.plans.ranking import newest_per_key, top_per_key
 from kerbline.plans.series import Series
-from kerbline.plans.skew import hot_key_test
+from kerbline.plans.skew import hot_key_test, slot_counts
 from kerbline.schemas import READING_KEY
 
 # A row that takes longer than this to arrive is late.
@@ -54,15 +54,16 @@ def dedupe_into_tracks(landed: DataFrame, version: str = "seq", by_time: bool =
     which holds a million readings at most. The slices travel with the rows as ``track_slice``. A longer history
     is dealt to more tasks, not to larger ones. ``by_time`` gives each task one stretch of time.
     """
-    n_rows, landed = landed.count(), identified(landed)
-    is_flood = hot_key_test(landed, ["car_plate", F.expr(TRACK.slice)])
+    landed, minute = identified(landed), ["car_plate", F.expr(TRACK.slice)]
+    counts = slot_counts(landed, minute)
+    is_flood = hot_key_test(counts, minute)
     if is_flood is None:
         landed = sliced_every(landed, MINUTE_US)
     else:
         floods = sliced_every(dedupe_readings(landed.where(is_flood), version), SECOND_US)
         landed = sliced_every(landed.where(~is_flood), MINUTE_US).union(floods)
     next_us = F.lead("time_us").over(TRACK.in_slice().orderBy("time_us", version))
-    arranged = TRACK.arrange(landed, version, n_rows=n_rows, by_range=by_time)
+    arranged = TRACK.arrange(landed, version, n_rows=sum(counts), by_range=by_time)
     versions = TRACK.cut(arranged).withColumn("_next_us", next_us)
     return versions.where("_next_us IS DISTINCT FROM time_us").drop("_slice", "_next_us")
 

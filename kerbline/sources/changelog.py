@@ -12,7 +12,7 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -109,6 +109,11 @@ class ChangeLog:
         """
         return self._read(self._current_folders(before), matching, exact, bound)
 
+    def count_versions(self, partitions: Column) -> int:
+        """How many rows, old versions included, lie in the ``partitions`` that pass a test. Only footers are read."""
+        folders = self._current_folders()
+        return self._scan(folders).where(partitions).count() if folders else 0
+
     def not_before(self, batch_id: int, rows: DataFrame, time: str) -> str:
         """A ``bound`` that skips what is stored with a ``time`` before that of all ``rows``."""
         if self.last_batch(batch_id) is None:

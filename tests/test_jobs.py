@@ -51,6 +51,13 @@ def test_merging_the_same_messages_again_changes_nothing(spark, awkward_dir, tmp
     assert_same(history.rejects.read().drop("reject_reason"), run_sql(invalid, awkward_dir))
 
 
+def test_messages_can_be_merged_before_anything_is_stored(spark, awkward_dir, tmp_path):
+    history, messages = ReadingHistory(spark, str(tmp_path)), read_table(spark, awkward_dir, "messages")
+    assert set(values(history.merge(messages), "action")) == {"inserted"}
+    assert set(values(history.merge(messages.where("kind <> 'message'")), "action")) == {"kept"}
+    assert set(values(history.merge(messages.limit(0)), "action")) == {"kept"}
+
+
 def test_merging_the_same_road_file_again_changes_nothing(spark, awkward_dir, tmp_path):
     feed.upsert_roads(spark, awkward_dir, str(tmp_path))
     assert set(values(feed.upsert_roads(spark, awkward_dir, str(tmp_path)), "action")) == {"kept", "unchanged"}

@@ -271,6 +271,30 @@ def rows_read_by(spark, action) -> int:
     return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
 
 
+def test_a_merge_makes_no_pass_just_to_count_rows_or_dates(spark, sample_dir):
+    n_rows, n_sent = (run_sql(f"SELECT seq FROM {table}", sample_dir).num_rows for table in ("readings", "messages"))
+    n_read = rows_read_by(spark, lambda: QUERIES["merge_messages_into_readings"](spark, sample_dir).toArrow())
+    assert n_read <= 5 * n_rows + 8 * n_sent
+
+
+@pytest.mark.parametrize("reopened", [False, True])
+def test_a_longer_history_gets_more_tasks_for_its_merge(request, spark, sample_dir, tmp_path, monkeypatch, reopened):
+    history = ReadingHistory(spark, str(tmp_path))
+    history.store(read_table(spark, sample_dir, "readings"))
+    if reopened:
+        history = ReadingHistory(spark, str(tmp_path))
+    monkeypatch.setattr("kerbline.plans.joins._FILTER_SLOTS", 1)
+    small_tasks = request.getfixturevalue("small_tasks")
+    resent = history.scan().where("hash(seq) % 500 = 0")
+    sent = resent.select("seq", "received_at", F.lit("message").alias("kind"), WIRE.format().alias("payload"))
+    assert rows_per_task(spark, lambda: history.merge(sent)) <= small_tasks
+
+
+def test_nulls_repeats_and_floods_do_not_upset_a_merge(spark, ragged_dir):
+    name = "merge_messages_into_readings"
+    assert_same(QUERIES[name](spark, ragged_dir), defined(name, ragged_dir))
+
+
 @pytest.mark.parametrize("job_class", [Monitor, Fines])
 def test_a_small_batch_reads_no_more_when_the_history_grows_tenfold(spark, tmp_path, job_class):
     def reports(first_s: int, end_s: int):
