@@ -68,13 +68,15 @@ def dedupe_into_tracks(landed: DataFrame, version: str = "seq", by_time: bool =
     return versions.where("_next_us IS DISTINCT FROM time_us").drop("_slice", "_next_us")
 
 
-def split_busy_plates(rows: DataFrame, census: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary plates, and those of plates that would crowd a task, or None if there are no such plates.
+def split_busy_plates(rows: DataFrame, census: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None, int]:
+    """The rows of ordinary plates, those of plates that would crowd a task or None without any, and the number of all.
 
-    Plates are counted in ``rows``, or in a ``census`` of much the same rows that is cheaper to scan.
+    One scan counts them in ``rows``, or in a ``census`` of much the same rows that is cheaper to scan.
     """
-    is_busy = hot_key_test(identified(rows if census is None else census), ["car_plate"])
-    return (rows, None) if is_busy is None else (rows.where(~is_busy), rows.where(is_busy))
+    counts = slot_counts(identified(rows if census is None else census), ["car_plate"])
+    is_busy = hot_key_test(counts, ["car_plate"])
+    calm, busy = (rows, None) if is_busy is None else (rows.where(~is_busy), rows.where(is_busy))
+    return calm, busy, sum(counts)
 
 
 def dedupe_with_versions(landed: DataFrame) -> DataFrame:

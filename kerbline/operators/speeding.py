@@ -83,8 +83,7 @@ def _banned_readings(moving: DataFrame, rule: BanRule, census: DataFrame | None
     """The readings at which the plate is banned, with their ``episodes`` and the previous reading's."""
     if rule.min_episodes < 2:
         raise ValueError("replaying bans needs min_episodes of 2 or more; for single episodes use speeding_episodes")
-    calm, busy = split_busy_plates(moving, census)
-    n_rows = (moving if census is None else census).count()
+    calm, busy, n_rows = split_busy_plates(moving, census)
     counted = sliced_every(_episodes_in_slices(calm, n_rows, rule), MINUTE_US)
     if busy is not None:
         flooded = sliced_every(_episodes_in_floods(busy, rule), SECOND_US)

@@ -163,26 +163,36 @@ def _with_running(
 
 
 def with_trailing_sums(
-    rows: DataFrame, series: Series, oldest: int, newest: int, dated: str | None = None, **values: Column
+    rows: DataFrame,
+    series: Series,
+    oldest: int,
+    newest: int,
+    dated: str | None = None,
+    n_rows: int | None = None,
+    **values: Column,
 ) -> DataFrame:
     """Add the ``trailing_sum`` of each of the non-null ``values``, for frames of any number of slices.
 
     A value is added to a running sum at the moment when it enters the frames and is taken back when it leaves them,
     so no task holds a frame. It dates from its row's own time, or from the column ``dated``. ``series`` must be
-    sliced by its order alone. ``rows`` are read several times, so they should be staged.
+    sliced by its order alone. ``rows`` should be staged: they are read twice, and counted unless ``n_rows`` is given.
     """
     (time,), steps = series.order, {name: f"_step_{name}" for name in values}
-    moves = F.expr(f"stack(2, {dated or time} + {newest}, 1, {dated or time} + {oldest + 1}, -1) AS (_at, _sign)")
-    signed = [(value * F.col("_sign")).alias(steps[name]) for name, value in values.items()]
-    changes = (
-        rows.where(reduce(or_, [value != 0 for value in values.values()]))
-        .select("*", moves)
-        .select(*series.keys, F.col("_at").alias(time), *signed)
+    # Every row asks for its sums (sign 0), and one that has a value also enters the frames (1) and leaves them (-1).
+    has_value = reduce(or_, [value != 0 for value in values.values()])
+    signs = F.when(has_value, F.lit([0, 1, -1])).otherwise(F.lit([0]))
+    sign, since = F.col("_sign"), F.col(dated or time)
+    asks = sign == 0
+    events = rows.withColumn("_sign", F.explode(signs)).select(
+        *series.keys,
+        F.when(asks, F.col(time)).when(sign == 1, since + newest).otherwise(since + (oldest + 1)).alias(time),
+        *[F.when(asks, F.col(name)).alias(name) for name in rows.columns if name not in (*series.keys, time)],
+        *[(value * sign).alias(steps[name]) for name, value in values.items()],
+        asks.alias("_asks"),
     )
-    askers = rows.withColumns({"_asks": F.lit(True), **dict.fromkeys(steps.values(), F.lit(0))})
-    # At one instant the changes come first, since null sorts first.
-    events, in_order = askers.unionByName(changes, allowMissingColumns=True), replace(series, order=(time, "_asks"))
-    n_events = 3 * rows.count()
+    # At one instant the changes come first, since false sorts first.
+    in_order = replace(series, order=(time, "_asks"))
+    n_events = 3 * (rows.count() if n_rows is None else n_rows)
     summed = with_running_sums(events, in_order, n_events, **{name: F.col(step) for name, step in steps.items()})
     return summed.where("_asks").select(*rows.columns, *values)
 

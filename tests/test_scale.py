@@ -21,7 +21,7 @@ from kerbline.sources.changelog import empty_table
 from kerbline.sources.messages import WIRE
 from kerbline.sources.results import ResultStore
 from kerbline.sources.tables import read_table
-from kerbline.streaming.alerts import CrashAlerts, Fines
+from kerbline.streaming.alerts import CrashAlerts, DangerAlerts, Fines
 from kerbline.streaming.monitor import Monitor
 from tests.support import (
     arrived,
@@ -295,6 +295,21 @@ def test_nulls_repeats_and_floods_do_not_upset_a_merge(spark, ragged_dir):
     assert_same(QUERIES[name](spark, ragged_dir), defined(name, ragged_dir))
 
 
+def test_danger_alerts_read_their_kinematics_three_times_and_a_busy_plate_four_more(spark, feed, tmp_path):
+    backlog = materialize(feed.where("car_plate <> 'echo'").withColumn("received_at", F.timestamp_micros("time_us")))
+    n_rows, n_busy = backlog.count(), backlog.where("car_plate = 'van'").count()
+    n_read = rows_read_by(spark, lambda: DangerAlerts(spark, str(tmp_path)).process(backlog, 0))
+    # The backlog itself is read three times too, and a few plates share the busy one's hash slot.
+    assert n_read <= 6 * n_rows + 4.1 * n_busy
+
+
+def test_nulls_repeats_and_floods_do_not_upset_the_danger_alerts(spark, ragged_dir):
+    name = "stream_danger_alerts"
+    alerts = QUERIES[name](spark, ragged_dir)
+    assert "van" in values(alerts, "car_plate")
+    assert_same(alerts, defined(name, ragged_dir))
+
+
 @pytest.mark.parametrize("job_class", [Monitor, Fines])
 def test_a_small_batch_reads_no_more_when_the_history_grows_tenfold(spark, tmp_path, job_class):
     def reports(first_s: int, end_s: int):
